@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,11 +19,24 @@ def trigrams(spelling: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(padded, F.lit(_PIECE), 1))
 
 
+def _once(left: Column, right: Column, measure: Callable[[Column, Column], Column]) -> Column:
+    """Evaluate two costly expressions once, however often `measure` uses them."""
+    return F.zip_with(F.array(left), F.array(right), measure)[0]
+
+
+def jaccard(left: Column, right: Column) -> Column:
+    """The elements in both of two non-empty sets, divided by those in either."""
+    shared = F.array_size(F.array_intersect(left, right))
+    return shared / (F.array_size(left) + F.array_size(right) - shared)
+
+
 def spelling_similarity(left: Column, right: Column) -> Column:
     """Similarity of two results of `words`; null if either is null."""
-    first, second = trigrams(left), trigrams(right)
-    share = F.array_size(F.array_intersect(first, second)) / F.array_size(F.array_union(first, second))
-    return F.when(left == right, 1.0).otherwise(share)
+
+    def measure(first: Column, second: Column) -> Column:
+        return F.when(first == second, 1.0).otherwise(_once(trigrams(first), trigrams(second), jaccard))
+
+    return _once(left, right, measure)
 
 
 def similarity(left: Column, right: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.columns import rows_of
 from kinfold.functions.text import compound_key
+from kinfold.jobs import job
 from kinfold.learning import features
 from kinfold.learning.matcher import LABELLED_IDS, training_labels
 from kinfold.model import CUSTOMER, PAIR
@@ -108,6 +109,7 @@ def learn_candidates(warehouse: Warehouse, customers: DataFrame, labels: DataFra
     return pairs
 
 
+@job
 def learned_candidate_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Few pairs that hold nearly all duplicates, selected by conditions learned from judged pairs."""
     return learn_candidates(Warehouse(spark), loaded(spark, folder, CUSTOMER), Inputs(spark, folder).labels())

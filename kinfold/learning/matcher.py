@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kinfold.jobs import job
 from kinfold.learning import features
 from kinfold.model import CUSTOMER, PAIR
 from kinfold.operators.lookup import Lookup
@@ -85,6 +86,7 @@ def held_out_scores(warehouse: Warehouse, customers: DataFrame, labels: DataFram
     return scored.drop(same)
 
 
+@job
 def learned_match_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The learned chance that each held-out pair is one person."""
     return held_out_scores(Warehouse(spark), loaded(spark, folder, CUSTOMER), Inputs(spark, folder).labels())
@@ -124,6 +126,7 @@ def review_queue(customers: DataFrame, labels: DataFrame, sittings: int = 5, per
     return queue.select(sitting, "queue_rank", *PAIR, "score", "similar_pairs", "similar_judged", "worth")
 
 
+@job
 def learned_review_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The unjudged pairs whose review would most improve the learned matcher."""
     return review_queue(loaded_customers(spark, folder), Inputs(spark, folder).labels())

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import rows_of
+from kinfold.jobs import job
 from kinfold.operators.lookup import Lookup
 from kinfold.plans.resolution import Resolution
 from kinfold.policies import CUSTOMERS
@@ -51,6 +52,7 @@ def source_trust(stated: DataFrame, passes: int = 3) -> Lookup:
     return trust
 
 
+@job
 def learned_source_trust(spark: SparkSession, folder: str) -> DataFrame:
     """How reliable each source system is for each customer attribute."""
     resolution = Resolution.of_customers(spark, folder)
@@ -71,6 +73,7 @@ def most_trusted_values(stated: DataFrame, trust: Lookup, like: DataFrame, attri
     )
 
 
+@job
 def trusted_golden_records(spark: SparkSession, folder: str) -> DataFrame:
     """One golden record per person, chosen by learned trust instead of a fixed preference for one source."""
     resolution = Resolution.of_customers(spark, folder)

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import rows_of
+from kinfold.jobs import job
 from kinfold.learning import features
-from kinfold.learning.features import COMPARED_COLUMNS, LEVEL_NAMES, LEVELS
+from kinfold.learning.features import COMPARED_COLUMNS, LEVELS, LEVEL_NAMES
 from kinfold.model import PAIR
 from kinfold.operators.matching import find_matches, with_records
 from kinfold.operators.thinning import in_pair_order
@@ -112,6 +113,7 @@ def score_without_labels(warehouse: Warehouse, customers: DataFrame, labels: Dat
     return scored
 
 
+@job
 def unsupervised_match_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each matched pair is one person, learned from the records alone."""
     return score_without_labels(Warehouse(spark), loaded_customers(spark, folder), Inputs(spark, folder).labels())

@@ -12,40 +12,39 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.limits import TILE_SIDE
 from kinfold.operators.lookup import Lookup
-
-# A block is crowded if it stands for more pairs than a square of this side, which is one unit of work.
-TILE_SETTING = "spark.kinfold.tileSide"
-TILE_SIDE = 256
+from kinfold.sources.scratch import pin
 
 _PAIRS_PER_TASK = 4_000_000
 _MOST_TASKS = 200_000
 _ROLES = ("block", "is_left", "is_right")
 
 
-def _tile_side(members: DataFrame) -> int:
-    return int(members.sparkSession.conf.get(TILE_SETTING, str(TILE_SIDE)))
-
+class Blocks:
+    """Sorts a members table into `ordinary` and `crowded` blocks, leaving out those without a pair.
 
-class Crowds:
-    """Splits a members table into ordinary blocks and crowded ones."""
+    Most records have no duplicate, and few masters meet a new record. Their blocks end here, after a count.
+    """
 
     def __init__(self, members: DataFrame) -> None:
-        # Counting by hash keeps the shuffle narrow. A collision only treats a small block as crowded.
+        self._columns, self._tile_side = members.columns, TILE_SIDE.of(members)
+        # Counting by hash keeps the shuffle narrow. A collision only makes a block seem fuller than it is.
         block_hash = F.xxhash64("block").alias("_block_hash")
-        self._sizes = Lookup(
-            members.groupBy(block_hash)
-            .agg(F.count_if("is_left").alias("_lefts"), F.count_if("is_right").alias("_rights"))
-            .where(F.col("_lefts").cast("double") * F.col("_rights") > _tile_side(members) ** 2),
-            "_block_hash",
+        counts = members.groupBy(block_hash).agg(
+            F.count_if("is_left").alias("_lefts"), F.count_if("is_right").alias("_rights"), F.count("*").alias("_size")
         )
-        self.ordinary = members
-        self.crowded: DataFrame | None = None
-        if self._sizes.count:
-            sized = self._sizes.attach(members.select("*", block_hash))
-            self._sized = sized.where(F.col("_lefts").isNotNull())
-            self.ordinary = sized.where(F.col("_lefts").isNull()).select(*members.columns)
-            self.crowded = self._sized.select(*members.columns)
+        pairs = F.col("_lefts").cast("double") * F.col("_rights")
+        is_crowded = pairs > self._tile_side**2
+        # A large block on one side alone has no pair, but stays listed so that the lookup knows it for hot.
+        listed = counts.where((F.col("_size") > 1) & ((pairs > 0) | (F.col("_size") > self._tile_side)))
+        sizes = Lookup(listed, "_block_hash", crowded_pairs=F.sum(F.when(is_crowded, pairs)))
+        sized = sizes.attach(members.select("*", block_hash), "inner", facts_per_key="_size")
+        sized = sized if sizes.is_small else pin(sized)
+
+        self._crowded_pairs, self._sized = sizes.measures["crowded_pairs"], sized.where(is_crowded)
+        self.ordinary = sized.where(~is_crowded).select(self._columns)
+        self.crowded = self._sized.select(self._columns) if self._crowded_pairs else None
 
     def ordinary_pairs(self) -> DataFrame:
         """The pairs of the ordinary blocks, of which no block has more than one unit of work."""
@@ -55,10 +54,9 @@ class Crowds:
 
     def crowded_pairs(self) -> DataFrame:
         """The pairs of the crowded blocks. Each block is cut into a grid of tiles that spread over tasks."""
-        side = _tile_side(self._sized)
 
         def strips(own: str, other: str) -> Column:
-            return F.ceil(F.col(own) / F.greatest(F.lit(side), side**2 / F.col(other)))
+            return F.ceil(F.col(own) / F.greatest(F.lit(self._tile_side), self._tile_side**2 / F.col(other)))
 
         def one(count: Column) -> Column:
             return F.pmod(F.xxhash64("id"), count)
@@ -71,22 +69,24 @@ class Crowds:
         right = self._side(self._sized, 2, every(rows).alias("_row"), one(columns).alias("_column"))
         tile = ["block", "_row", "_column"]
         # Tiles are tiny going in and large coming out, so the task count follows the pairs, not the bytes.
-        pairs = self._sizes.rows.agg(F.sum(F.col("_lefts").cast("double") * F.col("_rights"))).first()[0]
         cores = left.sparkSession.sparkContext.defaultParallelism
-        tasks = min(max(cores, ceil(pairs / _PAIRS_PER_TASK)), _MOST_TASKS)
+        tasks = min(max(cores, ceil(self._crowded_pairs / _PAIRS_PER_TASK)), _MOST_TASKS)
         left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
         return left.join(right.hint("merge"), tile).drop(*tile)
 
     def _side(self, members: DataFrame, side: int, *extra: Column) -> DataFrame:
-        carried = (F.col(c).alias(f"{c}_{side}") for c in self.ordinary.columns if c not in _ROLES)
-        return members.where(F.col(_ROLES[side])).select("block", *carried, *extra)
+        carried = (F.col(name).alias(f"{name}_{side}") for name in self._columns if name not in _ROLES)
+        return members.where("is_left" if side == 1 else "is_right").select("block", *carried, *extra)
 
 
 def block_pairs(members: DataFrame) -> DataFrame:
-    """One row per block, left member and right member; their columns get the endings _1 and _2."""
-    crowds = Crowds(members)
-    pairs = crowds.ordinary_pairs()
-    return pairs if crowds.crowded is None else pairs.unionByName(crowds.crowded_pairs())
+    """One row per block, left member and right member; their columns get the endings _1 and _2.
+
+    A member on both sides may be paired with itself, which callers rule out by comparing ids.
+    """
+    blocks = Blocks(members)
+    pairs = blocks.ordinary_pairs()
+    return pairs if blocks.crowded is None else pairs.unionByName(blocks.crowded_pairs())
 
 
 def on_sides(rows: DataFrame, *, left: Column | bool = True, right: Column | bool = True) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.limits import SMALL_CLUSTER_RECORDS
 from kinfold.model import PAIR
 from kinfold.operators import graph_tasks
 from kinfold.operators.blocks import block_pairs
@@ -21,15 +22,10 @@ from kinfold.operators.review import mark_rejected, pair_ids, standing
 from kinfold.operators.thinning import in_pair_order, spanning_pairs
 from kinfold.sources.scratch import pin, pin_measured, spool
 
-# The largest cluster that is solved within a task.
-SMALL_CLUSTER_SETTING = "spark.kinfold.smallClusterRecords"
-SMALL_CLUSTER_RECORDS = 1000
-
 
 def _by_size(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The linked records of small clusters, and those of large ones if there are any."""
-    limit = int(links.sparkSession.conf.get(SMALL_CLUSTER_SETTING, str(SMALL_CLUSTER_RECORDS)))
-    is_large = F.col("cluster_size") > limit
+    is_large = F.col("cluster_size") > SMALL_CLUSTER_RECORDS.of(links)
     clusters, measured = pin_measured(linked_clusters(links), in_large=F.count_if(is_large))
     return clusters.where(~is_large), clusters.where(is_large) if measured["in_large"] else None
 

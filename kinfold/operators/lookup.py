@@ -6,16 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from kinfold.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from kinfold.sources.scratch import pin_measured
 
-# A table is broadcast only if it has been measured to be no larger than this.
-BROADCAST_SETTING = "spark.kinfold.broadcastBytes"
-BROADCAST_BYTES = 32 * 2**20
-
-# A key with more rows than this is split among several tasks.
-HOT_KEY_SETTING = "spark.kinfold.hotKeyRows"
-HOT_KEY_ROWS = 500_000
-
 
 def _row_bytes(rows: DataFrame) -> Column:
     size = F.lit(8 + 8 * len(rows.columns))
@@ -28,50 +21,49 @@ def _row_bytes(rows: DataFrame) -> Column:
 
 
 class Measured:
-    """A pinned table whose size is known."""
+    """A pinned table whose size is known, along with any further aggregate `measures`."""
 
-    def __init__(self, rows: DataFrame) -> None:
-        self.rows, size = pin_measured(rows, rows_seen=F.count("*"), bytes_seen=F.sum(_row_bytes(rows)))
-        self.count: int = size["rows_seen"]
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-        self.is_small: bool = size["bytes_seen"] <= limit
+    def __init__(self, rows: DataFrame, **measures: Column) -> None:
+        self.rows, self.measures = pin_measured(
+            rows, row_count=F.count("*"), byte_count=F.sum(_row_bytes(rows)), **measures
+        )
+        self.count: int = self.measures["row_count"]
+        self.is_small: bool = self.measures["byte_count"] <= BROADCAST_BYTES.of(rows)
 
     @property
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast if they are small enough and left to a shuffle if not."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
 
 class Lookup(Measured):
     """A table with at most one row per key, ready to be joined to any number of larger tables."""
 
-    def __init__(self, rows: DataFrame, *key: str) -> None:
-        super().__init__(rows)
+    def __init__(self, rows: DataFrame, *key: str, **measures: Column) -> None:
+        super().__init__(rows, **measures)
         self.key = list(key)
 
-    def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
+    def attach(self, facts: DataFrame, how: str = "left", *, facts_per_key: str | None = None) -> DataFrame:
         """Join by key; `how` is 'left' or 'inner'.
 
         A small table is broadcast. Otherwise the facts of each hot key, null included, are dealt out to
-        several tasks, each of which gets a copy of that key's row.
+        several tasks, each of which gets a copy of that key's row. Hot keys are found by counting the
+        facts, unless the table already has their counts in its column `facts_per_key`.
         """
         if self.is_small:
             return facts.join(self.join_side, self.key, how)
-        limit = int(facts.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-        key_hash = F.xxhash64(*self.key)
-        hot = Measured(
-            facts.groupBy(key_hash.alias("_key_hash"))
-            .agg(F.ceil(F.count("*") / limit).alias("_shares"))
-            .where(F.col("_shares") > 1)
-        )
+        key_hash = F.xxhash64(*self.key).alias("_key_hash")
+        counts = self.rows.select(key_hash, facts_per_key) if facts_per_key else facts.groupBy(key_hash).count()
+        needed = F.ceil(F.col(facts_per_key or "count") / HOT_KEY_ROWS.of(facts))
+        hot = Measured(counts.select("_key_hash", needed.alias("_shares")).where(F.col("_shares") > 1))
         if not hot.count:
-            return facts.join(self.rows, self.key, how)
+            return facts.join(self.join_side, self.key, how)
 
         def salted(rows: DataFrame, salt: Column) -> DataFrame:
-            sized = rows.withColumn("_key_hash", key_hash).join(hot.join_side, "_key_hash", "left")
+            sized = rows.select("*", key_hash).join(hot.join_side, "_key_hash", "left")
             return sized.withColumn("_salt", salt).drop("_key_hash", "_shares")
 
         shares = F.coalesce("_shares", F.lit(1))
-        dealt = salted(facts, F.pmod(F.xxhash64(*facts.columns), shares))
+        dealt = salted(facts, F.pmod(F.xxhash64(*(["id"] if "id" in facts.columns else facts.columns)), shares))
         copied = salted(self.rows, F.explode(F.sequence(F.lit(0), shares - 1)))
-        return dealt.join(copied, [*self.key, "_salt"], how).drop("_salt")
+        return dealt.join(copied.hint("merge"), [*self.key, "_salt"], how).drop("_salt")

@@ -114,8 +114,9 @@ def block_members(
 
 def member_pairs(pairs: DataFrame) -> DataFrame:
     """Give the pairs of a members table the column names of matches. A pair comes once per shared block."""
-    names = {"id_1": "matched_id_1", "id_2": "matched_id_2", "rule_number_1": "rule_number"}
-    return pairs.drop("rule_number_2").withColumnsRenamed(names)
+    names = dict(zip(("id_1", "id_2", "rule_number_1"), MATCH))
+    carried = (name for name in pairs.columns if name not in (*names, "rule_number_2"))
+    return pairs.select(*(F.col(old).alias(new) for old, new in names.items()), *carried)
 
 
 def in_id_order() -> Column:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.similarity import spelling_similarity, trigrams
+from kinfold.functions.similarity import jaccard, trigrams
 from kinfold.functions.text import words
 from kinfold.operators.blocks import block_pairs, on_sides
 from kinfold.operators.thinning import in_pair_order
@@ -28,7 +28,7 @@ def _band_keys(hashes: Column, bands: int, rows: int) -> Column:
 
     @F.arrow_udf("array<long>")
     def keys(texts: pa.Array) -> pa.Array:
-        values = texts.flatten().to_numpy().view(np.uint32)
+        values = texts.flatten().to_numpy().astype(np.uint32)
         ends = np.cumsum(texts.value_lengths().to_numpy())
         lowest = np.stack([np.multiply.outer(text, shuffles).min(axis=0) for text in np.split(values, ends[:-1])])
         mixed = (lowest * mixers).reshape(-1, rows).sum(axis=1).view(np.int64)
@@ -40,17 +40,19 @@ def _band_keys(hashes: Column, bands: int, rows: int) -> Column:
 def similar_texts(records: DataFrame, text: Column, threshold: float, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """matched_id_1, matched_id_2 and similarity of nearly all pairs whose texts are at least this similar."""
     spelled = pin(records.select("id", words(text).alias("spelling")).dropna())
-    texts = pin(spelled.groupBy("spelling").agg(F.min("id").alias("text_id")))
-    keys = _band_keys(F.transform(trigrams(F.col("spelling")), lambda piece: F.hash(piece)), bands, rows)
-    buckets = pin(on_sides(texts.select(F.col("text_id").alias("id"), F.explode_outer(keys).alias("block"))))
-    candidates = block_pairs(buckets).where(F.col("id_1") < F.col("id_2")).distinct()
+    hashes = F.transform(trigrams(F.col("spelling")), lambda piece: F.xxhash64(piece))
+    texts = pin(spelled.groupBy("spelling").agg(F.min("id").alias("id")).withColumn("trigrams", hashes))
+    keys = _band_keys(F.col("trigrams"), bands, rows)
+    buckets = pin(texts.select("id", keys.alias("keys"))).select("id", F.explode("keys").alias("block"))
+    candidates = block_pairs(on_sides(buckets)).where(F.col("id_1") < F.col("id_2")).distinct()
     for side in (1, 2):
-        candidates = candidates.join(texts.toDF(f"spelling_{side}", f"id_{side}"), f"id_{side}")
+        described = texts.toDF(*(f"{name}_{side}" for name in texts.columns))
+        candidates = candidates.join(described.hint("merge"), f"id_{side}")
     similar = pin(
         candidates.select(
             F.col("spelling_1").alias("spelling"),
             F.col("spelling_2").alias("block"),
-            spelling_similarity(F.col("spelling_1"), F.col("spelling_2")).alias("similarity"),
+            jaccard(F.col("trigrams_1"), F.col("trigrams_2")).alias("similarity"),
         ).where(F.col("similarity") >= threshold)
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.model import MATCH, PAIR
-from kinfold.operators.blocks import Crowds, block_pairs
+from kinfold.operators.blocks import Blocks, block_pairs
 from kinfold.operators.lookup import Lookup
 from kinfold.operators.matching import member_pairs
 from kinfold.operators.numbering import running_count
@@ -25,10 +25,10 @@ def in_pair_order(one: str, other: str) -> list[Column]:
 
 
 def _thinned(members: DataFrame, rejected: DataFrame | None, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    crowds = Crowds(members)
-    matches = member_pairs(crowds.ordinary_pairs()).select(*MATCH)
-    if crowds.crowded is not None:
-        matches = matches.union(thin(crowds.crowded))
+    blocks = Blocks(members)
+    matches = member_pairs(blocks.ordinary_pairs()).select(*MATCH)
+    if blocks.crowded is not None:
+        matches = matches.union(thin(blocks.crowded))
     matches = matches.where(F.col("matched_id_1") != F.col("matched_id_2"))
     matches = matches.select(*in_pair_order(*PAIR), "rule_number")
     return (matches if rejected is None else standing(matches, rejected)).select(*PAIR).distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import number_list
+from kinfold.jobs import job
 from kinfold.model import CUSTOMER, PRODUCT, SALES, SUPPLIER
 from kinfold.operators.masters import member_ids
 from kinfold.plans.cycle import Cycle
@@ -31,6 +32,7 @@ def _with_members(cycle: Cycle, policy: Policy, *also: str) -> DataFrame:
     return golden.select("master_id", "reference_id", members, *policy.attributes, *also)
 
 
+@job
 def build_supplier_master(spark: SparkSession, folder: str) -> DataFrame:
     """The golden suppliers with their members."""
     cycle = Cycle(Warehouse(spark))
@@ -38,6 +40,7 @@ def build_supplier_master(spark: SparkSession, folder: str) -> DataFrame:
     return _with_members(cycle, SUPPLIERS)
 
 
+@job
 def build_product_master(spark: SparkSession, folder: str) -> DataFrame:
     """The golden products with their members and their golden supplier."""
     inputs, cycle = Inputs(spark, folder), Cycle(Warehouse(spark))
@@ -45,6 +48,7 @@ def build_product_master(spark: SparkSession, folder: str) -> DataFrame:
     return _with_members(cycle, PRODUCTS, "supplier_master_id")
 
 
+@job
 def link_sales_to_all_masters(spark: SparkSession, folder: str) -> DataFrame:
     """A stored fact table of all loaded sales, keyed by golden customer, product and supplier where known."""
     inputs, cycle = Inputs(spark, folder), Cycle(Warehouse(spark))

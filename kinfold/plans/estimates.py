@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import rows_of, total
+from kinfold.jobs import job
 from kinfold.model import CUSTOMER, SALES
 from kinfold.operators.matching import mark_new
 from kinfold.operators.minhash import similar_texts
@@ -28,6 +29,7 @@ WATCHED_COLUMNS = {
 }
 
 
+@job
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """How selective each matching column is, per source system and (source_system null) overall."""
     names = [CUSTOMER.key, *compared_columns(CUSTOMERS.rules)]
@@ -69,6 +71,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     )
 
 
+@job
 def approx_frequent_values(spark: SparkSession, folder: str, share: float = 0.003) -> DataFrame:
     """Filler values among customers and hot keys among sales."""
     customers, sales = (
@@ -77,6 +80,7 @@ def approx_frequent_values(spark: SparkSession, folder: str, share: float = 0.00
     return customers.unionByName(sales)
 
 
+@job
 def approx_record_matches(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
     """Customers that are alike as whole records, which catches swapped and misspelled names."""
     customers = loaded_customers(spark, folder)
@@ -84,6 +88,7 @@ def approx_record_matches(spark: SparkSession, folder: str, threshold: float = 0
     return mark_new(similar_texts(customers, text, threshold), customers, CUSTOMERS.rules)
 
 
+@job
 def approx_spend_quantiles(
     spark: SparkSession, folder: str, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
@@ -97,6 +102,7 @@ def approx_spend_quantiles(
     return by_currency.select("currency", rows_of(tiers))
 
 
+@job
 def approx_active_masters(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
     """For each day with a sale, the sales and the distinct golden customers of the last `days` days."""
     daily = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import rows_of
+from kinfold.jobs import job
 from kinfold.model import CUSTOMER, LINEAGE
 from kinfold.operators import masters, survivorship
 from kinfold.operators.lookup import Lookup
@@ -25,6 +26,7 @@ def first_customer_cycle(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
+@job
 def golden_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each reference customer merged with its direct matches, attribute by attribute."""
     resolution = Resolution.of_customers(spark, folder)
@@ -32,17 +34,20 @@ def golden_records(spark: SparkSession, folder: str) -> DataFrame:
     return golden.withColumn("source_system", F.lit(MASTER_SOURCE))
 
 
+@job
 def build_customer_master(spark: SparkSession, folder: str) -> DataFrame:
     """The customer master after the first cycle: merged customers first, then the unmatched ones."""
     return first_customer_cycle(spark, folder).read(CUSTOMERS.master_table).select(*MASTER_COLUMNS)
 
 
+@job
 def merge_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """The ids and rules that go into each merged master, and its number of members."""
     lineage = masters.lineage(Resolution.of_customers(spark, folder).standing_matches())
     return lineage.withColumn("member_count", F.array_size(masters.member_ids()).cast("long"))
 
 
+@job
 def master_cross_reference(spark: SparkSession, folder: str) -> DataFrame:
     """A stored lookup from every customer record to the masters that it is a member of."""
     warehouse = first_customer_cycle(spark, folder)
@@ -57,12 +62,14 @@ def master_cross_reference(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def golden_value_provenance(spark: SparkSession, folder: str) -> DataFrame:
     """Which record supplied each value of each golden customer, and on what ground."""
     resolution = Resolution.of_customers(spark, folder)
     return survivorship.provenance(resolution.deciding_pairs, resolution.records, CUSTOMERS)
 
 
+@job
 def master_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Attributes on which a master's members disagree, with the support for the commonest and the golden value."""
     resolution = Resolution.of_customers(spark, folder)
@@ -93,6 +100,7 @@ def master_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def unmerge_rejected_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The masters that change when the decisions arrive only after the first cycle has merged everything."""
     inputs, cycle = Inputs(spark, folder), Cycle(Warehouse(spark))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.columns import moment, rule_set
 from kinfold.functions.text import words
+from kinfold.jobs import job
 from kinfold.model import CUSTOMER, MATCH, PAIR, SALES, Entity
 from kinfold.operators import loading, masters
 from kinfold.operators.linking import LINKED_SALE
@@ -51,22 +52,26 @@ def _second_master(spark: SparkSession, folder: str, *, grow_singletons: bool =
     return warehouse.read(CUSTOMERS.master_table).select(*MASTER_COLUMNS, change.alias("change"))
 
 
+@job
 def find_delta_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The second cycle's matches between golden records and new customers, after the review."""
     warehouse = _second_customer_cycle(first_customer_cycle(spark, folder), folder, stop_after="review")
     return warehouse.read(CUSTOMERS.match_table).where(F.col("cycle") == 2).select(*MATCH, "to_be_merged")
 
 
+@job
 def merge_delta_into_master(spark: SparkSession, folder: str) -> DataFrame:
     """The customer master after the second cycle. A new customer matched to a singleton also becomes one."""
     return _second_master(spark, folder)
 
 
+@job
 def merge_delta_keeping_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """The customer master after a second cycle in which singletons gain their matches as members."""
     return _second_master(spark, folder, grow_singletons=True)
 
 
+@job
 def master_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The golden values that the second cycle added or changed, published for systems that keep a copy."""
     warehouse = first_customer_cycle(spark, folder)
@@ -77,6 +82,7 @@ def master_change_feed(spark: SparkSession, folder: str) -> DataFrame:
         return change.replace("customer_master_feed", changes, "cycle 2", only=["cycle 2"])
 
 
+@job
 def duplicate_masters(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of golden records that still match each other after the second cycle."""
     golden = _second_master(spark, folder).withColumns(
@@ -97,6 +103,7 @@ def duplicate_masters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def nearest_masters(spark: SparkSession, folder: str, count: int = 3, least_score: float = 0.6) -> DataFrame:
     """For each new customer the golden records with the most similar names, near misses included."""
     resolution = Resolution.of_customers(spark, folder)
@@ -133,6 +140,7 @@ def _two_cycles(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]
     return warehouse, first_linked
 
 
+@job
 def upsert_linked_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The linked sales after the second cycle, each with the master that it had before."""
     warehouse, first_linked = _two_cycles(spark, folder)
@@ -140,6 +148,7 @@ def upsert_linked_sales(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(LINKED_SALES).join(previous, "id", "left").select(*LINKED_SALE, "previous_master_id")
 
 
+@job
 def sales_completion_flags(spark: SparkSession, folder: str) -> DataFrame:
     """After two cycles, which sales are linked and since when, and which still wait for their customer."""
     warehouse, _ = _two_cycles(spark, folder)
@@ -151,6 +160,7 @@ def _three_deliveries(inputs: Inputs, entity: Entity, third_start: datetime) ->
     return [inputs.staged(entity), later.where(~is_third), later.where(is_third)]
 
 
+@job
 def resume_stopped_cycles(spark: SparkSession, folder: str, third_start: datetime = THIRD_CYCLE_START) -> DataFrame:
     """The masters and their sale counts after three cycles, of which the second is stopped and resumed."""
     inputs, root = Inputs(spark, folder), Warehouse(spark).root
@@ -167,6 +177,7 @@ def resume_stopped_cycles(spark: SparkSession, folder: str, third_start: datetim
     )
 
 
+@job
 def master_history(spark: SparkSession, folder: str, third_start: datetime = THIRD_CYCLE_START) -> DataFrame:
     """Every version of each golden customer over three cycles, with the cycles in which it held."""
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark)

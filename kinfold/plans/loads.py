@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinfold.jobs import job
 from kinfold.model import CUSTOMER, ENTITIES, PRODUCT, SALES, SUPPLIER, TIMES, Entity
 from kinfold.operators import loading
 from kinfold.plans.cycle import Cycle
@@ -26,32 +27,38 @@ def _production(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     return table.select(*entity.staging_schema.names, "mdm_complete")
 
 
+@job
 def cleanse_load_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table after its first load: cleansed, without blank keys, not yet processed."""
     return _production(spark, folder, CUSTOMER)
 
 
+@job
 def cleanse_load_products(spark: SparkSession, folder: str) -> DataFrame:
     """The product table after its first load."""
     return _production(spark, folder, PRODUCT)
 
 
+@job
 def cleanse_load_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """The supplier table after its first load."""
     return _production(spark, folder, SUPPLIER)
 
 
+@job
 def cleanse_load_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales table after its first load."""
     return _production(spark, folder, SALES)
 
 
+@job
 def delta_load_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Every later customer row, cleansed, with whether the second load took it and why not."""
     cycle = Cycle(_after_first_load(spark, folder, CUSTOMER), 2)
     return cycle.load(Inputs(spark, folder).staged_later(CUSTOMER), CUSTOMER.name, CUSTOMER.key)
 
 
+@job
 def delta_load_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales table after the second load, with the load that brought each row."""
     warehouse = _after_first_load(spark, folder, SALES)
@@ -60,6 +67,7 @@ def delta_load_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales.select(*SALES.staging_schema.names, F.col("loaded_cycle").alias("load_number"))
 
 
+@job
 def upsert_customer_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table after edited rows have replaced their processed versions and been queued again."""
     warehouse = _after_first_load(spark, folder, CUSTOMER)
@@ -78,6 +86,7 @@ def upsert_customer_edits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def load_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity, how many rows were staged and loaded, and where its next load will start."""
 
@@ -94,6 +103,7 @@ def load_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(summary, ENTITIES))
 
 
+@job
 def standardize_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers' names and contact details in standard forms, in which more duplicates compare equal."""
     return loading.standardize(loaded(spark, folder, CUSTOMER)).select("id", *loading.STANDARD_FORMS)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinfold.jobs import job
 from kinfold.model import CUSTOMER, MATCH, PAIR
 from kinfold.operators.loading import standardize
 from kinfold.operators.matching import find_matches, mark_new
@@ -25,16 +26,19 @@ def _match_history(spark: SparkSession, folder: str, policy: Policy) -> DataFram
     return warehouse.read(policy.match_table)
 
 
+@job
 def find_customer_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The first cycle's potential duplicate customers: one row per pair and rule that it meets."""
     return _match_history(spark, folder, CUSTOMERS).select(*MATCH, "to_be_merged")
 
 
+@job
 def find_supplier_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Potential duplicate suppliers: one row per pair and rule."""
     return _match_history(spark, folder, SUPPLIERS).select(*MATCH)
 
 
+@job
 def find_product_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Potential duplicate products: one row per pair and rule."""
     return _match_history(spark, folder, PRODUCTS).select(*MATCH)
@@ -50,11 +54,13 @@ def _rule_with_agreements(spark: SparkSession, folder: str, number: int, flags:
     return pairs.select(*PAIR, *agreements)
 
 
+@job
 def match_name_and_email(spark: SparkSession, folder: str) -> DataFrame:
     """Rule 1 alone: the same first name, last name and e-mail."""
     return _rule_with_agreements(spark, folder, 1, {"same_business_key": "customer_id"})
 
 
+@job
 def match_name_with_email_or_birth(spark: SparkSession, folder: str) -> DataFrame:
     """Rule 2 alone: either name, and e-mail or birth date."""
     flags = {
@@ -66,11 +72,13 @@ def match_name_with_email_or_birth(spark: SparkSession, folder: str) -> DataFram
     return _rule_with_agreements(spark, folder, 2, flags)
 
 
+@job
 def match_first_name_with_contact(spark: SparkSession, folder: str) -> DataFrame:
     """Rule 3 alone: the first name, and phone or address."""
     return _rule_with_agreements(spark, folder, 3, {"same_phone": "phone_number", "same_address": "address"})
 
 
+@job
 def match_fuzzy_names(spark: SparkSession, folder: str) -> DataFrame:
     """Rule 4 alone: first and last names that are both at least 80% similar, with the similarities."""
     pairs = find_matches(loaded(spark, folder, CUSTOMER), CUSTOMERS.numbered(4), ["score"])
@@ -78,6 +86,7 @@ def match_fuzzy_names(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select(*PAIR, F.col("score_1").alias("first_similarity"), F.col("score_2").alias("last_similarity"))
 
 
+@job
 def match_configured_rules(
     spark: SparkSession, folder: str, rules: Sequence[MatchRule] = EXTRA_CUSTOMER_RULES
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import any_of
+from kinfold.jobs import job
 from kinfold.model import PAIR, SALES
 from kinfold.operators import cluster_shapes, components, review
 from kinfold.operators.blocks import on_sides
@@ -25,11 +26,13 @@ from kinfold.sources.warehouse import Warehouse
 CLUSTERS, REDIRECTS = "customer_clusters", "customer_cluster_redirects"
 
 
+@job
 def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The one person that each customer record belongs to, named by the person's smallest id."""
     return Resolution.of_customers(spark, folder).clusters
 
 
+@job
 def cluster_golden_records(spark: SparkSession, folder: str) -> DataFrame:
     """One stored golden record per cluster, with the number of sales credited to it."""
     resolution = Resolution.of_customers(spark, folder)
@@ -67,6 +70,7 @@ def add_to_clusters(
     return updated
 
 
+@job
 def update_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The clusters once the later customers have joined, and how many earlier clusters each one unites."""
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark)
@@ -78,18 +82,21 @@ def update_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return components.with_totals(updated, earlier_clusters).select(*updated.columns, "earlier_clusters")
 
 
+@job
 def match_chain_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Why each record is in its cluster: its shortest chain of matches to the cluster's first record."""
     resolution = Resolution.of_customers(spark, folder)
     return cluster_shapes.shortest_chains(resolution.block_members, resolution.rejections)
 
 
+@job
 def cluster_weak_links(spark: SparkSession, folder: str) -> DataFrame:
     """Single matches that alone hold two groups of records together: the likeliest wrong merges."""
     resolution = Resolution.of_customers(spark, folder)
     return cluster_shapes.weak_links(resolution.block_members, resolution.rejections)
 
 
+@job
 def households(spark: SparkSession, folder: str) -> DataFrame:
     """People grouped by a shared surname together with an address or a phone number."""
     resolution = Resolution.of_customers(spark, folder)
@@ -110,9 +117,8 @@ def separated_clusters(resolution: Resolution) -> DataFrame:
     rules, forbidden = resolution.policy.rules, resolution.rejected_matches.select(*PAIR).distinct()
     compared = compared_columns(rules)
     # A copy that no rejection names always follows the first of its kind, so only that one needs links.
-    record = F.struct(*compared)
     undisputed = resolution.records.join(review.pair_ids(forbidden), "id", "left_anti")
-    copies = with_first_copy(undisputed.where(any_of(rule.holds(record, record) for rule in rules)), compared)
+    copies = with_first_copy(undisputed.where(any_of(rule.joins_copies() for rule in rules)), compared)
     followers = pin(copies.where(F.col("id") > F.col("first_id")).select("first_id", "id"))
     links = (
         find_matches(resolution.records.join(followers, "id", "left_anti"), rules)
@@ -124,6 +130,7 @@ def separated_clusters(resolution: Resolution) -> DataFrame:
     return components.clusters(resolution.records, taken.union(followers))
 
 
+@job
 def clusters_respecting_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Customer clusters in which two records that a steward separated never come together."""
     return separated_clusters(Resolution.of_customers(spark, folder))
@@ -159,6 +166,7 @@ def stable_groups(records: DataFrame, policy: Policy = CUSTOMERS) -> DataFrame:
     return sized.select("id", F.col("cluster_id").alias("group_id"), "group_size", "last_round")
 
 
+@job
 def merge_until_stable(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's group once repeated matching and merging finds nothing more."""
     return stable_groups(loaded_customers(spark, folder))

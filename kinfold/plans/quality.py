@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.columns import all_of, rows_of, total
 from kinfold.functions.text import EMAIL_PATTERN, PHONE_PATTERN, cleansed, fits
+from kinfold.jobs import job
 from kinfold.model import CUSTOMER, ENTITIES, PRODUCT, SALES, SUPPLIER, Entity
 from kinfold.operators.loading import text_columns
 from kinfold.plans.resolution import Resolution, loaded
@@ -41,6 +42,7 @@ def profile(staged: DataFrame) -> DataFrame:
     )
 
 
+@job
 def staging_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The profile of every text column of the four staging tables."""
     inputs = Inputs(spark, folder)
@@ -51,6 +53,7 @@ def staging_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
+@job
 def source_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How complete and how valid each source system's customers are, month by month."""
     return (
@@ -67,6 +70,7 @@ def source_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many golden customers each two source systems share, and how many one system holds twice."""
     resolution = Resolution.of_customers(spark, folder)
@@ -87,6 +91,7 @@ def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys that sales and products name but no loaded record has."""
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import rule_set
+from kinfold.jobs import job
 from kinfold.model import CUSTOMER, MATCH, PAIR
 from kinfold.operators import review
 from kinfold.operators.lookup import Lookup
@@ -24,16 +25,19 @@ def _reviewed(spark: SparkSession, folder: str) -> Cycle:
     return cycle
 
 
+@job
 def exclude_reviewed_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The match history after the review: rejected matches stay, but are no longer to be merged."""
     return _reviewed(spark, folder).warehouse.read(CUSTOMERS.match_table).select(*MATCH, "to_be_merged")
 
 
+@job
 def match_review_view(spark: SparkSession, folder: str) -> DataFrame:
     """Each reference customer followed by its open matches, line by line."""
     return _reviewed(spark, folder).review_view(CUSTOMERS)
 
 
+@job
 def merge_chosen_references(spark: SparkSession, folder: str) -> DataFrame:
     """Merge just the references that the decisions mention, and report on each request."""
     cycle = _reviewed(spark, folder)
@@ -43,6 +47,7 @@ def merge_chosen_references(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def exclusion_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each decision hit a match as entered, hit it with the ids swapped, or missed.
 
@@ -54,6 +59,7 @@ def exclusion_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return review.locate_decisions(decisions, named).select(*review.DECISION, "times_entered", "outcome", rows_updated)
 
 
+@job
 def ineffective_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected pairs that share a master all the same, by another rule or through a third record."""
     resolution = Resolution.of_customers(spark, folder)
@@ -85,6 +91,7 @@ def ineffective_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     return shared.select(*PAIR, reason, "rejected_rules", "active_rules", "shared_reference_id")
 
 
+@job
 def review_sample(spark: SparkSession, folder: str, size: int = 50, seed: int = 0) -> DataFrame:
     """A random sample of matched pairs from each combination of rules. The same data gives the same sample."""
     matches = find_matches(loaded_customers(spark, folder), CUSTOMERS.rules)

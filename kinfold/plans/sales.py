@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import money_total, total
+from kinfold.jobs import job
 from kinfold.model import CUSTOMER, SALES
 from kinfold.operators import loading
 from kinfold.operators.lookup import Lookup
@@ -15,6 +16,7 @@ from kinfold.sources.inputs import Inputs
 from kinfold.sources.warehouse import Warehouse
 
 
+@job
 def link_sales_to_masters(spark: SparkSession, folder: str) -> DataFrame:
     """Run a whole first cycle and return the sales, re-keyed to their golden customers."""
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark)
@@ -28,6 +30,7 @@ def sales_with_masters(spark: SparkSession, folder: str, *golden_columns: str) -
     return keys.attach(loaded(spark, folder, SALES), "inner")
 
 
+@job
 def master_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per golden customer and currency, everything bought under any of the keys that lead to it."""
     golden = ("first_name", "last_name", "country")
@@ -55,6 +58,7 @@ def spending(spark: SparkSession, folder: str, *golden_columns: str) -> DataFram
     )
 
 
+@job
 def top_masters_by_country(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The golden customers who spent most, per country and currency."""
     rank = F.row_number().over(Window.partitionBy("country", "currency").orderBy(F.desc("amount"), "customer_master_id"))
@@ -66,6 +70,7 @@ def top_masters_by_country(spark: SparkSession, folder: str, count: int = 10) ->
     )
 
 
+@job
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by currency, golden country and month with subtotals, and buyers before and after merging."""
     by_key = (
@@ -89,6 +94,7 @@ def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Staged sales and amounts by what became of them; the rows add up to the staging table.
 
@@ -112,6 +118,7 @@ def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def split_business_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Customer keys that lead to several masters, with the one master that gets all their sales."""
     resolution = Resolution.of_customers(spark, folder)
@@ -132,6 +139,7 @@ def split_business_keys(spark: SparkSession, folder: str) -> DataFrame:
     return split.join(sold, "customer_id", "left").fillna({"sale_count": 0})
 
 
+@job
 def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Later rows of a transaction that was loaded more than once, and how they differ from the first."""
     details = [name for name in SALES.columns if name not in (SALES.key, "total_amount")]

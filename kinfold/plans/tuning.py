@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.columns import any_of, pairs_among, rows_of, rule_set, total
 from kinfold.functions.text import compound_key, words
-from kinfold.model import CUSTOMER, PAIR
+from kinfold.jobs import job
+from kinfold.model import CUSTOMER, MATCH, PAIR
 from kinfold.operators import review
 from kinfold.operators.blocks import block_pairs
 from kinfold.operators.lookup import Lookup
-from kinfold.operators.matching import block_members, fold_copies, member_pairs, with_records
+from kinfold.operators.matching import block_members, fold_copies, in_id_order, member_pairs, with_records
 from kinfold.plans.resolution import loaded, loaded_customers
 from kinfold.policies import CUSTOMERS
 from kinfold.rules import MatchRule, alternatives, compared_columns, similar_in_all
@@ -22,14 +23,24 @@ from kinfold.sources.inputs import Inputs
 from kinfold.sources.scratch import pin
 
 
-def _folded_matches(folded: DataFrame, rules: Sequence[MatchRule], *carry: str) -> DataFrame:
-    """Matches between sets of copies, a set with itself included, with the number of `pairs` each stands for."""
-    matches = member_pairs(block_pairs(block_members(folded, rules, ["copies", *carry])))
-    first, second = map(F.col, PAIR)
-    pairs = F.when(first == second, pairs_among(F.col("copies_1"))).otherwise(F.col("copies_1") * F.col("copies_2"))
-    return matches.where(first <= second).withColumn("pairs", pairs).where(F.col("pairs") > 0)
+def _folded_matches(folded: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
+    """Matches between and within sets of copies, each with its score and the `pairs` of records behind it."""
+    between = member_pairs(block_pairs(block_members(folded, rules, ["copies", "score"]))).where(in_id_order())
+    between = between.select(
+        *MATCH,
+        "copies_1",
+        "copies_2",
+        F.least("score_1", "score_2").alias("score"),
+        (F.col("copies_1") * F.col("copies_2")).alias("pairs"),
+    )
+    met = F.array_compact(F.array(*(F.when(rule.joins_copies(), rule.number) for rule in rules)))
+    within = folded.where(F.col("copies") > 1).select(
+        "id", "id", F.explode(met), "copies", "copies", F.lit(1.0), pairs_among(F.col("copies"))
+    )
+    return between.union(within)
 
 
+@job
 def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per combination of rules: the pairs and customers it finds, and how often stewards overturn it."""
     rejected = review.rejections(Inputs(spark, folder).decisions())
@@ -62,6 +73,7 @@ def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def match_key_hot_spots(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
     """The shared values that will make the most pairs under the exact rules, found without making any."""
     keys = [
@@ -99,6 +111,7 @@ def _inclusion_exclusion(column_sets: Iterable[Iterable[str]]) -> dict[frozenset
     return {columns: sign for columns, sign in signs.items() if sign}
 
 
+@job
 def fuzzy_threshold_sweep(spark: SparkSession, folder: str, percents: Sequence[int] = (60, 70, 80, 90, 100)) -> DataFrame:
     """The pairs and customers that the fuzzy name rule would find at other thresholds.
 
@@ -110,8 +123,8 @@ def fuzzy_threshold_sweep(spark: SparkSession, folder: str, percents: Sequence[i
         {"first_words": words(F.col("first_name")), "last_words": words(F.col("last_name"))}
     )
     folded = pin(fold_copies(spelled.dropna(subset=names), names))
-    similar = _folded_matches(folded, [similar_in_all(names, min(percents) / 100)], "score")
-    similar = pin(similar.select(*PAIR, "pairs", F.least("score_1", "score_2").alias("score")))
+    similar = _folded_matches(folded, [similar_in_all(names, min(percents) / 100)])
+    similar = pin(similar.select(*PAIR, "pairs", "score"))
     best_scores = review.pair_ids(similar, "score").groupBy("id").agg(F.max("score").alias("score"))
     paired = Lookup(folded.join(best_scores, "id").withColumnRenamed("id", "name_id"), *names)
 
@@ -150,6 +163,7 @@ def fuzzy_threshold_sweep(spark: SparkSession, folder: str, percents: Sequence[i
     )
 
 
+@job
 def rule_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of each rule, and of all together as rule 0, against the judged pairs."""
     labels = Inputs(spark, folder).labels().dropna(subset=["same_person"]).where(F.col("id_1") != F.col("id_2"))

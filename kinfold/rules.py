@@ -62,6 +62,11 @@ class MatchRule:
         met = all_of(any_of(each.holds(left, right) for each in condition) for condition in self.conditions)
         return F.coalesce(met, F.lit(False))
 
+    def joins_copies(self) -> Column:
+        """Whether a row has the values that it needs to meet the rule with a copy of itself."""
+        record = F.struct(*compared_columns([self]))
+        return self.holds(record, record)
+
 
 def rules_from_config(config: Mapping[Any, Sequence[Sequence[Any]]]) -> tuple[MatchRule, ...]:
     """Build rules from a mapping of rule number to conditions, such as one read from JSON."""

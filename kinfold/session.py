@@ -17,7 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Matching does much work per shuffled byte, so small partitions are still worth a task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,3 +34,26 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def local_settings(cores: int, memory: str, *, short_run: bool = False) -> dict[str, str]:
+    """Settings for a single machine, where a job is many small steps. A `short_run` skips the costlier JIT."""
+    java_options = [
+        f"-Xms{memory}",
+        "-XX:+UseParallelGC",
+        "-XX:MetaspaceSize=512m",
+        "-XX:ReservedCodeCacheSize=512m",
+        # On virtual machines, many threads touching fresh memory at once is far slower than one doing so ahead.
+        "-XX:+UseTransparentHugePages -XX:+AlwaysPreTouch -XX:PreTouchParallelChunkSize=64g",
+        *(["-XX:TieredStopAtLevel=1"] if short_run else []),
+    ]
+    return {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(java_options),
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.showConsoleProgress": "false",
+    }

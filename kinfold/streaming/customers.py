@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kinfold.functions.columns import rule_set
+from kinfold.jobs import job
 from kinfold.model import CUSTOMER, MATCH, PAIR
 from kinfold.operators import loading, review
 from kinfold.operators.blocks import block_pairs, on_sides
 from kinfold.operators.lookup import Lookup
-from kinfold.operators.matching import (
-    block_members,
-    find_matches,
-    find_matches_between,
-    member_pairs,
-    with_first_copy,
-)
+from kinfold.operators.matching import block_members, find_matches, find_matches_between, member_pairs, with_first_copy
 from kinfold.operators.thinning import in_pair_order
 from kinfold.plans.resolution import Resolution, loaded_customers
 from kinfold.policies import CUSTOMERS
@@ -47,6 +42,7 @@ def keep_customers_current(warehouse: Warehouse, staged: DataFrame) -> DataStrea
     return into_warehouse(loading.cleanse(staged), warehouse, CURRENT_CUSTOMERS, apply)
 
 
+@job
 def stream_cleanse_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every customer after both deliveries have streamed in. No row is too late."""
     warehouse = replay(Warehouse(spark), keep_customers_current, both_deliveries(Inputs(spark, folder), CUSTOMER))
@@ -83,6 +79,7 @@ def recognise_arrivals(
     return into_warehouse(loading.cleanse(staged).dropna(subset=[CUSTOMER.key]), warehouse, ARRIVAL_MATCHES, apply)
 
 
+@job
 def stream_match_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each later customer row belongs to a golden record of the first cycle, answered on arrival."""
     job = partial(recognise_arrivals, known=known_people(Resolution.of_customers(spark, folder).masters))
@@ -110,6 +107,7 @@ def raise_duplicate_alerts(
     return into_warehouse(arrivals, warehouse, DUPLICATE_ALERTS, apply)
 
 
+@job
 def stream_duplicate_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs that meet an exact rule, found as the first delivery of customers streams in."""
     return replay(Warehouse(spark), raise_duplicate_alerts, Inputs(spark, folder).staged(CUSTOMER)).read(DUPLICATE_ALERTS)
@@ -159,6 +157,7 @@ def backlog(warehouse: Warehouse) -> DataFrame:
     )
 
 
+@job
 def stream_review_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each reference's matches after all decisions have streamed in."""
     warehouse = Warehouse(spark)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kinfold.functions.columns import money_total
+from kinfold.jobs import job
 from kinfold.model import CUSTOMER, SALES
 from kinfold.operators import loading
 from kinfold.operators.importing import CheckedRecords, rejects_table
@@ -56,6 +57,7 @@ def watch_sales_inbox(warehouse: Warehouse, inbox: str) -> DataStreamWriter:
     return into_warehouse(records, warehouse, IMPORTED_SALES, apply, in_source_order=True)
 
 
+@job
 def stream_import_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """The cleansed sales of the delivered files, which land in a watched folder wave by wave."""
     inbox, root = scratch_folder(spark, "inbox"), Warehouse(spark).root
@@ -77,6 +79,7 @@ def keep_sales_linked(warehouse: Warehouse, staged: DataFrame, keys: Lookup) ->
     return into_warehouse(loading.cleanse(staged), warehouse, CURRENT_SALES, apply)
 
 
+@job
 def stream_link_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and their corrections re-keyed on arrival; a correction can move a sale or unlink it."""
     job = partial(keep_sales_linked, keys=Resolution.of_customers(spark, folder).master_of_key())
@@ -104,6 +107,7 @@ def keep_daily_revenue(warehouse: Warehouse, staged: DataFrame, countries: Looku
     return into_warehouse(dated.select(*SALES.columns).dropDuplicates(), warehouse, DAILY_REVENUE, apply)
 
 
+@job
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per day, golden country and currency, kept current while the first delivery of sales streams in."""
     job = partial(keep_daily_revenue, countries=Resolution.of_customers(spark, folder).master_of_key("country"))
@@ -153,6 +157,7 @@ def early_sales(warehouse: Warehouse) -> DataFrame:
     return released.unionByName(waiting, allowMissingColumns=True)
 
 
+@job
 def stream_sales_before_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The first delivery's sales that came before their customer: released since, or still waiting."""
     inputs = Inputs(spark, folder)
