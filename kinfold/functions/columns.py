@@ -35,11 +35,6 @@ def number_list(numbers: Column) -> Column:
     return F.array_join(numbers.cast("array<string>"), ",")
 
 
-def rule_set(rule_number: Column | str = "rule_number") -> Column:
-    """Aggregate: the distinct rule numbers, ascending, as text; null if there is none."""
-    return F.nullif(number_list(F.sort_array(F.collect_set(rule_number))), F.lit(""))
-
-
 def total(count: Column | str) -> Column:
     """Aggregate: a sum of counts that is 0 rather than null."""
     return F.coalesce(F.sum(count), F.lit(0)).cast("long")

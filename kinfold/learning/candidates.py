@@ -52,7 +52,8 @@ def _costs(records: DataFrame) -> dict[Condition, float]:
     keys = ({"place": place, "key": compound_key("", *map(F.col, each))} for place, each in enumerate(CONDITIONS))
     size = F.col("count").cast("double")
     groups = records.select(rows_of(keys)).dropna().groupBy("place", F.xxhash64("key")).count()
-    return {CONDITIONS[place]: pairs for place, pairs in groups.groupBy("place").agg(F.sum(size * (size - 1) / 2)).collect()}
+    totals = groups.groupBy("place").agg(F.sum(size * (size - 1) / 2))
+    return {CONDITIONS[place]: pairs for place, pairs in totals.collect()}
 
 
 def _agreements(duplicates: DataFrame, records: DataFrame) -> dict[frozenset[str], int]:
@@ -85,7 +86,9 @@ def _candidates(records: DataFrame, conditions: Sequence[Condition]) -> DataFram
     return find_matches(records, rules).select(*PAIR).distinct()
 
 
-def learn_candidates(warehouse: Warehouse, customers: DataFrame, labels: DataFrame, pairs_per_record: int = 10) -> DataFrame:
+def learn_candidates(
+    warehouse: Warehouse, customers: DataFrame, labels: DataFrame, pairs_per_record: int = 10
+) -> DataFrame:
     """Learn and store conditions, store and return their pairs, and store the recall on held-out labels."""
     records, count = pin_counted(_with_keys(features.comparable(customers)))
     duplicates = labels.where(F.col("same_person") & (F.col("id_1") != F.col("id_2")))

@@ -51,7 +51,7 @@ class AgreementModel:
         counts = np.array([count for _, count in patterns], dtype=float)
         levels = np.array([levels for levels, _ in patterns], dtype=int).reshape(-1, len(COMPARED_COLUMNS))
         seen = np.eye(len(LEVELS))[levels]
-        guess = np.array([[_AGREEING if c in agreed else _DISAGREEING for c in COMPARED_COLUMNS] for agreed in _CLASSES])
+        guess = np.array([[_AGREEING if c in same else _DISAGREEING for c in COMPARED_COLUMNS] for same in _CLASSES])
         shares, chances = np.full(len(_CLASSES), 1 / len(_CLASSES)), guess
         for _ in range(steps):
             likelihood = shares * np.exp(np.einsum("pcl,kcl->pk", seen, np.log(chances)))

@@ -32,8 +32,14 @@ class Measured:
 
     @property
     def join_side(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small enough and left to a shuffle if not."""
-        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
+        """The rows, marked for broadcast if they are small enough and for a shuffle if not."""
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint(self._shuffled_join)
+
+    @property
+    def _shuffled_join(self) -> str:
+        """Hashing spares sorting the larger side, as long as each task's share of this one is small."""
+        tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return "shuffle_hash" if self.measures["byte_count"] <= tasks * BROADCAST_BYTES.of(self.rows) else "merge"
 
 
 class Lookup(Measured):
@@ -66,4 +72,4 @@ class Lookup(Measured):
         shares = F.coalesce("_shares", F.lit(1))
         dealt = salted(facts, F.pmod(F.xxhash64(*(["id"] if "id" in facts.columns else facts.columns)), shares))
         copied = salted(self.rows, F.explode(F.sequence(F.lit(0), shares - 1)))
-        return dealt.join(copied.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
+        return dealt.join(copied.hint(self._shuffled_join), [*self.key, "_salt"], how).drop("_salt")

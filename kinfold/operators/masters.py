@@ -62,6 +62,11 @@ def members(masters: DataFrame, *keep: str) -> DataFrame:
     return masters.select(F.explode_outer(member_ids()).alias("id"), *keep)
 
 
+def pair_members(pairs: DataFrame) -> DataFrame:
+    """The distinct (id, reference_id) memberships that pairs make, those of the references included."""
+    return pair_ids(pairs.withColumn("reference_id", F.col("matched_id_1")), "reference_id").distinct()
+
+
 def sharing_a_member(pairs: DataFrame, masters: DataFrame) -> DataFrame:
     """The pairs of reference_ids whose masters have a member in common.
 

@@ -17,7 +17,7 @@ from kinfold.functions.columns import any_of, rows_of
 from kinfold.functions.text import compound_key, words
 from kinfold.model import MATCH, PAIR
 from kinfold.operators.blocks import block_pairs, on_sides
-from kinfold.operators.lookup import Lookup, Measured
+from kinfold.operators.lookup import Measured
 from kinfold.operators.spellings import near_spellings
 from kinfold.rules import Alternative, Comparison, MatchRule, alternatives, check_rules, compared_columns
 from kinfold.sources.scratch import pin
@@ -48,7 +48,7 @@ def find_spellings(records: DataFrame, rules: Sequence[MatchRule]) -> Measured |
     if not values:
         return None
     spelled = _with_spellings(records, ways).select(rows_of(values), "is_left", "is_right")
-    return Measured(near_spellings(spelled.dropna()))
+    return Measured(near_spellings(spelled.dropna(), many_scopes=any(way.equal and way.similar for way in ways)))
 
 
 def _guests(records: DataFrame, way: Alternative, side: str, spellings: Measured, carry: Sequence[str]):
@@ -161,27 +161,3 @@ def confirm_matches(claims: DataFrame, records: DataFrame, rules: Sequence[Match
     holds = any_of((F.col("rule_number") == rule.number) & rule.holds(left, right) for rule in rules)
     compared = records.select("id", *compared_columns(rules))
     return with_records(claims.where(in_id_order()), compared).where(holds).select(*MATCH)
-
-
-def fold_copies(records: DataFrame, columns: Sequence[str], apart: DataFrame | None = None) -> DataFrame:
-    """One record per set of records that are alike in `columns`: its smallest id, and `copies`, its size.
-
-    Records whose id is in `apart` stay on their own and have `is_apart` true.
-    """
-    if apart is None:
-        marked = records.withColumn("_apart", F.lit(None).cast("long"))
-    else:
-        marked = records.join(apart.select("id", F.col("id").alias("_apart")).distinct(), "id", "left")
-    return (
-        marked.groupBy(*columns, "_apart")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .select("id", *columns, "copies", F.col("_apart").isNotNull().alias("is_apart"))
-    )
-
-
-def with_first_copy(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """id, `columns` and first_id: the smallest id among the records that are alike in those columns."""
-    kinds = records.select("id", F.struct(*columns).alias("_kind"))
-    firsts = kinds.groupBy("_kind").agg(F.min("id").alias("first_id"), F.max("id").alias("_last_id"))
-    marked = Lookup(firsts.where(F.col("first_id") < F.col("_last_id")), "_kind").attach(kinds)
-    return marked.select("id", "_kind.*", F.coalesce("first_id", "id").alias("first_id"))

@@ -37,7 +37,9 @@ def _band_keys(hashes: Column, bands: int, rows: int) -> Column:
     return keys(hashes)
 
 
-def similar_texts(records: DataFrame, text: Column, threshold: float, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def similar_texts(
+    records: DataFrame, text: Column, threshold: float, bands: int = BANDS, rows: int = ROWS
+) -> DataFrame:
     """matched_id_1, matched_id_2 and similarity of nearly all pairs whose texts are at least this similar."""
     spelled = pin(records.select("id", words(text).alias("spelling")).dropna())
     hashes = F.transform(trigrams(F.col("spelling")), lambda piece: F.xxhash64(piece))

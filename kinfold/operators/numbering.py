@@ -1,4 +1,4 @@
-"""Gap-free numbering and running counts that never gather a table, or one group, in a single task.
+"""Gap-free numbering and running totals that never gather a table, or one group, in a single task.
 
 Rows are sorted into ranges. Each range counts on its own and is told how many rows came before it.
 """
@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.functions.columns import all_of
 from kinfold.sources.scratch import pin
 
 
@@ -30,28 +29,24 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
     )
 
 
-def running_count(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
-    counted: Column | None = None,
+def running_total(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str, amount: Column | int = 1
 ) -> DataFrame:
-    """Add the number of the group's rows, up to and including this one, for which `counted` holds."""
-    count = F.count("*") if counted is None else F.count_if(counted)
+    """Add the sum of `amount` over the group's rows up to and including this one; by default, their number."""
+    total = F.sum(F.lit(amount).cast("long"))
     ranged = pin(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
-    earlier_ranges = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     key = ["_range", *groups]
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can have begun earlier, so at most one row per range is broadcast.
     carried = (
         ranged.groupBy(*key)
-        .agg(count.alias("_count"))
-        .select(*(F.col(c).alias(f"_of_{c}") for c in key), F.sum("_count").over(earlier_ranges).alias("_before"))
-        .where(F.col("_before") > 0)
+        .agg(total.alias("_total"))
+        .select(F.struct(*key).alias("_key"), F.sum("_total").over(earlier).alias("_before"))
+        .where(F.col("_before").isNotNull())
     )
     return (
-        ranged.withColumn(name, count.over(Window.partitionBy(*key).orderBy(*order)))
-        .join(F.broadcast(carried), all_of(F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in key), "left")
+        ranged.withColumn(name, total.over(Window.partitionBy(*key).orderBy(*order)))
+        .join(F.broadcast(carried), F.struct(*key) == F.col("_key"), "left")
         .select(*rows.columns, (F.col(name) + F.coalesce("_before", F.lit(0))).alias(name))
     )
 

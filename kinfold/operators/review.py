@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.columns import rows_of
 from kinfold.model import MATCH, PAIR
-from kinfold.operators.numbering import running_count
+from kinfold.operators.numbering import running_total
 
 DECISION = ("reference_id", "matched_id", "rule_number")
 
@@ -80,7 +80,7 @@ def review_sheet(matches: DataFrame, records: DataFrame, columns: Sequence[str])
     lines = matches.select(F.col("matched_id_1").alias("reference_id"), rows_of([own, matched])).distinct()
     order = [F.desc_nulls_first("matched_id"), "matched_with_rule"]
     return (
-        running_count(lines, ["reference_id"], order, "line_number")
+        running_total(lines, ["reference_id"], order, "line_number")
         .join(records.select("id", *columns), F.col("id") == F.coalesce("matched_id", "reference_id"), "left")
         .select("reference_id", F.col("line_number").cast("int"), "matched_id", "matched_with_rule", *columns)
     )

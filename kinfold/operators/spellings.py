@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from kinfold.functions.columns import rows_of
 from kinfold.functions.similarity import spelling_similarity, trigrams
 from kinfold.operators.blocks import block_pairs
+from kinfold.operators.lookup import Lookup
 from kinfold.sources.scratch import pin
 
 # Trigram frequencies are kept in this many counters, which bounds their broadcast for any alphabet.
 _COUNTERS = 2**18
 
+# Among no more spellings than this, single trigrams are selective enough as join keys.
+_SMALL_SCOPE = 200
+
 # Makes rounding errors widen the filters rather than narrow them.
 _SLACK = 1e-9
 
@@ -29,7 +33,8 @@ def _with_ordered_trigrams(spellings: DataFrame) -> DataFrame:
         F.xxhash64("trigram").alias("trigram"),
         F.pmod(F.hash("trigram"), _COUNTERS).alias("counter"),
     )
-    frequencies = pieces.groupBy("counter").agg(F.count("*").alias("frequency"))
+    # Counting once per side also lets both uses of the spellings share one shuffle.
+    frequencies = pieces.groupBy("counter").agg((F.count_if("is_left") + F.count_if("is_right")).alias("frequency"))
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "trigram")))["trigram"]
     return (
         pieces.join(F.broadcast(frequencies), "counter")
@@ -39,18 +44,18 @@ def _with_ordered_trigrams(spellings: DataFrame) -> DataFrame:
 
 
 def _join_keys(ordered: DataFrame) -> DataFrame:
-    """One member per spelling and pair of positions at which its first two shared trigrams could lie."""
-    size, threshold = F.array_size("trigrams"), F.col("threshold")
-    may_miss = size - F.ceil(threshold * size - _SLACK).cast("int")
-    first, second = F.col("first"), F.col("second")
+    """One member per spelling and positions at which the first one or two shared trigrams could lie."""
+    size, first, last = F.array_size("trigrams"), F.col("first"), F.col("last")
+    may_miss = size - F.ceil(F.col("threshold") * size - _SLACK).cast("int")
     # Every spelling has two trigrams or more, so sharing just one gives a similarity of 1/3 at most.
-    needs_two = threshold > 0.34
-    last = F.least(may_miss + needs_two.cast("int"), size - 1)
+    in_pairs = (F.col("threshold") > 0.34) & F.col("scope_is_large")
+    extra = in_pairs.cast("int")
+    firsts = F.when(in_pairs, F.sequence(F.lit(0), last - 1)).otherwise(F.array(last))
     return (
-        ordered.withColumn("second", F.explode(F.sequence(needs_two.cast("int"), last)))
-        .withColumn("first", F.explode(F.when(needs_two, F.sequence(F.lit(0), second - 1)).otherwise(F.array(second))))
+        ordered.withColumn("last", F.explode(F.sequence(extra, F.least(may_miss + extra, size - 1))))
+        .withColumn("first", F.explode(firsts))
         .select(
-            F.xxhash64("scope", F.get("trigrams", first), F.get("trigrams", second)).alias("block"),
+            F.xxhash64("scope", F.get("trigrams", first), F.get("trigrams", last)).alias("block"),
             F.col("spelling").alias("id"),
             "is_left",
             "is_right",
@@ -58,7 +63,7 @@ def _join_keys(ordered: DataFrame) -> DataFrame:
             "scope",
             "threshold",
             size.alias("size"),
-            (size - second + needs_two.cast("int")).alias("most_shared"),
+            (size - last + extra).alias("most_shared"),
         )
     )
 
@@ -69,15 +74,22 @@ def _could_be_similar() -> Column:
     return (F.least("most_shared_1", "most_shared_2") >= needed - _SLACK) & (F.col("scope_1") == F.col("scope_2"))
 
 
-def near_spellings(values: DataFrame) -> DataFrame:
+def near_spellings(values: DataFrame, *, many_scopes: bool) -> DataFrame:
     """Find the different spellings of a scope that are at least as similar as the scope's threshold.
 
     `values` has scope, threshold, spelling (a result of `words`), is_left and is_right, and may repeat.
     Returns scope, spelling, near_spelling and similarity for each left and right spelling, in both orders.
+    With `many_scopes` the scopes are counted first, since small ones need fewer join keys or none.
     """
     spellings = values.groupBy("scope", "threshold", "spelling").agg(
         F.max("is_left").alias("is_left"), F.max("is_right").alias("is_right")
     )
+    if many_scopes:
+        sizes = spellings.groupBy("scope").count().where(F.col("count") > 1)
+        scopes = Lookup(sizes.select("scope", (F.col("count") > _SMALL_SCOPE).alias("scope_is_large")), "scope")
+        spellings = scopes.attach(spellings, "inner")
+    else:
+        spellings = spellings.withColumn("scope_is_large", F.lit(True))
     found_twice = F.col("on_both_sides_1") & F.col("on_both_sides_2")
     once = (F.col("id_1") < F.col("id_2")) | ((F.col("id_1") > F.col("id_2")) & ~found_twice)
     lower, higher = F.col("lower"), F.col("higher")

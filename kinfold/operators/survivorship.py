@@ -23,14 +23,12 @@ def best_offers(
 
     `keep` names further columns of the winning record to hold on to; `also` are further aggregates.
     """
-    winners = [
-        F.min_by(F.struct(*each.columns, *keep), F.when(each.qualifies(), F.col("id"))).alias(
-            f"_winner_{each.column}"
-        )
-        for each in policy.survivors
-    ]
+    names = [f"_winner_{survivor.column}" for survivor in policy.survivors]
+    offered = (F.when(survivor.qualifies(), F.struct(*survivor.columns, *keep)) for survivor in policy.survivors)
+    offers = records.select("id", *offered).toDF("matched_id_2", *names)
+    winners = (F.min_by(name, F.when(F.col(name).isNotNull(), F.col("matched_id_2"))).alias(name) for name in names)
     return (
-        pairs.join(records, F.col("id") == F.col("matched_id_2"), "left")
+        pairs.join(offers, "matched_id_2", "left")
         .groupBy(F.col("matched_id_1").alias("reference_id"))
         .agg(*winners, *also)
     )

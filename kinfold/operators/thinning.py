@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.model import MATCH, PAIR
-from kinfold.operators.blocks import Blocks, block_pairs
+from kinfold.operators.blocks import Blocks, block_pairs, on_sides
 from kinfold.operators.lookup import Lookup
 from kinfold.operators.matching import member_pairs
-from kinfold.operators.numbering import running_count
+from kinfold.operators.numbering import highest, running_total
 from kinfold.operators.review import pair_ids, standing
 from kinfold.policies import Survivor
+from kinfold.sources.scratch import pin
 
 
 def in_pair_order(one: str, other: str) -> list[Column]:
@@ -60,7 +61,7 @@ def deciding_pairs(
             .withColumn("is_queued", F.col("is_right") & F.col("qualifies"))
             .select("block", "queue", "id", "rule_number", "rejections", "is_left", "is_queued")
         )
-        placed = running_count(entries, ["block", "queue"], ["id"], "place", F.col("is_queued"))
+        placed = running_total(entries, ["block", "queue"], ["id"], "place", F.col("is_queued"))
         above, below = F.col("place") + 1, F.col("place") - F.col("is_queued").cast("int")
         ahead = F.sequence(above, above + F.col("rejections"))
         behind = F.sequence(below - F.col("rejections"), below)
@@ -103,3 +104,20 @@ def spanning_pairs(members: DataFrame, rejected: DataFrame | None = None) -> Dat
         return pairs
 
     return _thinned(members, rejected, from_hubs)
+
+
+def telling_pairs(members: DataFrame, rejected: DataFrame, records: DataFrame, column: str, count: int) -> DataFrame:
+    """Standing pairs that show, per record and value of a column, whether `count` later partners have it.
+
+    The last records of a crowded block serve all others in it. As many more are kept as any one member has
+    rejections. Spark applies the rank limit before the shuffle.
+    """
+
+    def from_last_members(crowded: DataFrame) -> DataFrame:
+        kept = count + highest(_with_rejection_counts(crowded, rejected), "rejections")
+        from_last = F.row_number().over(Window.partitionBy("block", column).orderBy(F.desc("id")))
+        ranked = crowded.where("is_right").join(records.select("id", column), "id").withColumn("from_last", from_last)
+        last = on_sides(ranked.where(F.col("from_last") <= kept).select(crowded.columns), left=False)
+        return member_pairs(block_pairs(pin(last.union(on_sides(crowded.where("is_left"), right=False)))))
+
+    return _thinned(members, rejected, from_last_members)

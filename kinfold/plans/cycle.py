@@ -121,8 +121,10 @@ class Cycle:
             F.lit(None).cast("int").alias("completed_cycle"),
         )
         quarantine = f"{table}_quarantine"
-        refused = outcomes.where(~F.col("outcome").isin(loading.STALE, *taken)).join(
-            self.warehouse.read(quarantine, if_absent=outcomes.schema), ["id", *TIMES], "left_anti"
+        refused = (
+            outcomes.where(~F.col("outcome").isin(loading.STALE, *taken))
+            .join(self.warehouse.read(quarantine, if_absent=outcomes.schema), ["id", *TIMES], "left_anti")
+            .select(outcomes.columns)
         )
 
         def store() -> None:
@@ -132,7 +134,7 @@ class Cycle:
                 change.append(table, rows, OPEN)
 
         with self._step(table, "load") as change:
-            side_by_side(staged.sparkSession, store, lambda: change.append(quarantine, refused.select(outcomes.columns)))
+            side_by_side(staged.sparkSession, store, lambda: change.append(quarantine, refused))
         return outcomes
 
     def match(self, policy: Policy) -> None:

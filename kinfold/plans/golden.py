@@ -81,7 +81,7 @@ def master_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     # The golden value is the first qualifying match's, and failing that the reference's own.
     claim = F.when(is_reference | F.col("qualifies"), F.struct(is_reference.alias("is_fallback"), "id"))
     support = (
-        resolution.merged_members()
+        masters.pair_members(resolution.standing_matches())
         .join(resolution.records, "id", "left")
         .select("reference_id", "id", rows_of(values))
         .dropna(subset=["value"])

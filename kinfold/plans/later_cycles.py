@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinfold.functions.columns import moment, rule_set
+from kinfold.functions.columns import moment, rows_of
 from kinfold.functions.text import words
 from kinfold.jobs import job
 from kinfold.model import CUSTOMER, MATCH, PAIR, SALES, Entity
 from kinfold.operators import loading, masters
+from kinfold.operators.copies import fold_copies
 from kinfold.operators.linking import LINKED_SALE
 from kinfold.operators.lookup import Lookup
-from kinfold.operators.matching import find_matches, find_matches_between, fold_copies
+from kinfold.operators.matching import find_matches, find_matches_between
 from kinfold.plans.cycle import LINKED_SALES, Cycle
 from kinfold.plans.golden import MASTER_COLUMNS, first_customer_cycle
 from kinfold.plans.resolution import Resolution
 from kinfold.policies import CUSTOMERS
-from kinfold.rules import similar_in_all
+from kinfold.rules import rule_set, similar_in_all
 from kinfold.sources.inputs import Inputs
 from kinfold.sources.scratch import pin
 from kinfold.sources.warehouse import Warehouse
@@ -91,7 +93,7 @@ def duplicate_masters(spark: SparkSession, folder: str) -> DataFrame:
     pairs = pin(
         find_matches(golden, CUSTOMERS.rules, ["is_new"])
         .groupBy(*PAIR, (F.col("is_new_1") + F.col("is_new_2")).alias("new_masters"))
-        .agg(rule_set().alias("rule_set"))
+        .agg(rule_set(CUSTOMERS.rules).alias("rule_set"))
     )
     sharing = masters.sharing_a_member(pairs, golden).withColumn("shares_member", F.lit(True))
     return pairs.join(sharing, list(PAIR), "left").select(
@@ -155,6 +157,42 @@ def sales_completion_flags(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(SALES.name).select("id", "customer_id", "mdm_complete", "completed_cycle")
 
 
+@job
+def match_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer match of two finished cycles, with its cycle and whether it was merged or rejected."""
+    warehouse = _second_customer_cycle(first_customer_cycle(spark, folder), folder)
+    return warehouse.read(CUSTOMERS.match_table).select(*MATCH, "cycle", "to_be_merged", "is_rejected")
+
+
+def summarize_cycles(warehouse: Warehouse) -> DataFrame:
+    """Per cycle and measure, how many rows of the stored tables that cycle accounts for."""
+    cycle_of_row = {
+        CUSTOMER.name: {"customers_loaded": F.col("loaded_cycle"), "customers_completed": F.col("completed_cycle")},
+        SALES.name: {"sales_loaded": F.col("loaded_cycle"), "sales_completed": F.col("completed_cycle")},
+        CUSTOMERS.match_table: {
+            "matches_found": F.col("cycle"),
+            "matches_rejected": F.when(F.col("is_rejected"), F.col("cycle")),
+        },
+        CUSTOMERS.master_table: {
+            "masters_inserted": F.col("created_cycle"),
+            "singletons_inserted": F.when(F.col("merged_ids").isNull(), F.col("created_cycle")),
+            "masters_last_updated": F.nullif("updated_cycle", "created_cycle"),
+        },
+    }
+    events = (
+        warehouse.read(table).select(rows_of({"cycle": cycle, "measure": name} for name, cycle in measures.items()))
+        for table, measures in cycle_of_row.items()
+    )
+    return reduce(DataFrame.union, events).dropna().groupBy("cycle", "measure").agg(F.count("*").alias("row_count"))
+
+
+@job
+def cycle_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of two whole cycles loaded, matched, rejected, merged and completed, as control totals."""
+    warehouse, _ = _two_cycles(spark, folder)
+    return summarize_cycles(warehouse)
+
+
 def _three_deliveries(inputs: Inputs, entity: Entity, third_start: datetime) -> list[DataFrame]:
     later, is_third = inputs.staged_later(entity), F.col("updated_date") >= moment(third_start)
     return [inputs.staged(entity), later.where(~is_third), later.where(is_third)]

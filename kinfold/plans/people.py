@@ -12,7 +12,8 @@ from kinfold.jobs import job
 from kinfold.model import PAIR, SALES
 from kinfold.operators import cluster_shapes, components, review
 from kinfold.operators.blocks import on_sides
-from kinfold.operators.matching import block_members, find_matches, find_spellings, with_first_copy
+from kinfold.operators.copies import with_first_copy
+from kinfold.operators.matching import block_members, find_matches, find_spellings
 from kinfold.operators.survivorship import group_values
 from kinfold.operators.thinning import spanning_pairs
 from kinfold.plans.later_cycles import new_customers

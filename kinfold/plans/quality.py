@@ -12,6 +12,7 @@ from kinfold.functions.text import EMAIL_PATTERN, PHONE_PATTERN, cleansed, fits
 from kinfold.jobs import job
 from kinfold.model import CUSTOMER, ENTITIES, PRODUCT, SALES, SUPPLIER, Entity
 from kinfold.operators.loading import text_columns
+from kinfold.operators.masters import pair_members
 from kinfold.plans.resolution import Resolution, loaded
 from kinfold.policies import CUSTOMERS
 from kinfold.sources.inputs import Inputs
@@ -75,7 +76,7 @@ def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many golden customers each two source systems share, and how many one system holds twice."""
     resolution = Resolution.of_customers(spark, folder)
     sources = (
-        resolution.merged_members()
+        pair_members(resolution.telling_pairs("source_system", 2))
         .join(resolution.records.select("id", "source_system"), "id", "left")
         .groupBy("reference_id", "source_system")
         .count()

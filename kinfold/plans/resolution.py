@@ -9,9 +9,8 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kinfold.model import CUSTOMER, MATCH, Entity
+from kinfold.model import CUSTOMER, Entity
 from kinfold.operators import components, masters, review, thinning
 from kinfold.operators.blocks import block_pairs
 from kinfold.operators.linking import master_of_key
@@ -51,10 +50,10 @@ class Resolution:
         """The rejections that name a real match."""
         return pin(confirm_matches(self.rejections, self.records, self.policy.rules))
 
-    def standing_matches(self, members: DataFrame | None = None) -> DataFrame:
-        """The unrejected matches, each at least once. `members` narrows them to a part of `block_members`."""
-        pairs = member_pairs(block_pairs(self.block_members if members is None else members))
-        return review.standing(pairs.where(in_id_order()).select(*MATCH), self.rejections)
+    def standing_matches(self) -> DataFrame:
+        """All unrejected matches, each at least once."""
+        pairs = member_pairs(block_pairs(self.block_members)).where(in_id_order())
+        return review.standing(pairs, self.rejections)
 
     @cached_property
     def deciding_pairs(self) -> DataFrame:
@@ -70,10 +69,8 @@ class Resolution:
         """id, cluster_id and cluster_size, following matches of matches."""
         return components.clusters(self.records, thinning.spanning_pairs(self.block_members, self.rejections))
 
-    def merged_members(self) -> DataFrame:
-        """reference_id and id of every member of a master that is not a singleton."""
-        matches = self.standing_matches().withColumn("reference_id", F.col("matched_id_1"))
-        return review.pair_ids(matches, "reference_id").distinct()
+    def telling_pairs(self, column: str, count: int) -> DataFrame:
+        return thinning.telling_pairs(self.block_members, self.rejections, self.records, column, count)
 
     def master_of_key(self, *carry: str) -> Lookup:
         """From business key to `<entity>_master_id` and the master's columns in `carry`."""

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.functions.columns import rule_set
 from kinfold.jobs import job
 from kinfold.model import CUSTOMER, MATCH, PAIR
 from kinfold.operators import review
-from kinfold.operators.lookup import Lookup
+from kinfold.operators.blocks import on_sides
+from kinfold.operators.copies import fold_copies, sample_matches
 from kinfold.operators.matching import confirm_matches, find_matches
 from kinfold.plans.cycle import Cycle
-from kinfold.plans.resolution import Resolution, loaded, loaded_customers
+from kinfold.plans.resolution import loaded, loaded_customers
 from kinfold.policies import CUSTOMERS
+from kinfold.rules import compared_columns, rule_set
 from kinfold.sources.inputs import Inputs
 from kinfold.sources.scratch import pin
 from kinfold.sources.warehouse import Warehouse
@@ -62,25 +63,21 @@ def exclusion_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def ineffective_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected pairs that share a master all the same, by another rule or through a third record."""
-    resolution = Resolution.of_customers(spark, folder)
-    rejected, is_rejected = resolution.rejected_matches, F.col("is_rejected")
-    every_rule = F.explode(F.lit([rule.number for rule in CUSTOMERS.rules])).alias("rule_number")
+    records, rules = loaded_customers(spark, folder), CUSTOMERS.rules
+    rejected, is_rejected = review.rejections(Inputs(spark, folder).decisions()), F.col("is_rejected")
+    every_rule = F.explode(F.lit([rule.number for rule in rules])).alias("rule_number")
     claims = rejected.select(*PAIR).distinct().select(*PAIR, every_rule)
     disputed = pin(
-        review.mark_rejected(confirm_matches(claims, resolution.records, CUSTOMERS.rules), rejected)
+        review.mark_rejected(confirm_matches(claims, records, rules), rejected)
         .groupBy(*PAIR)
-        .agg(
-            rule_set(F.when(is_rejected, F.col("rule_number"))).alias("rejected_rules"),
-            rule_set(F.when(~is_rejected, F.col("rule_number"))).alias("active_rules"),
-        )
+        .agg(rule_set(rules, is_rejected).alias("rejected_rules"), rule_set(rules, ~is_rejected).alias("active_rules"))
+        .dropna(subset=["rejected_rules"])
     )
 
-    # Only the masters of disputed records matter, so only those records stay on the right side of blocks.
-    named = review.pair_ids(disputed).distinct().withColumn("is_named", F.lit(True))
-    members = resolution.block_members.join(named, "id", "left")
-    members = members.withColumn("is_right", F.col("is_right") & F.col("is_named").isNotNull()).drop("is_named")
-    memberships = resolution.standing_matches(members).select(*PAIR).union(named.select("id", "id"))
-    memberships = pin(memberships.distinct())
+    # Only the masters of disputed records matter, and among masters that are copies only the smallest.
+    folded = pin(fold_copies(records, compared_columns(rules), apart=review.pair_ids(disputed)))
+    matches = review.standing(find_matches(on_sides(folded, right=F.col("is_apart")), rules), rejected)
+    memberships = pin(matches.select(*PAIR).union(folded.where("is_apart").select("id", "id")).distinct())
     shared = (
         disputed.join(memberships.toDF("reference_id", "matched_id_1"), "matched_id_1")
         .join(memberships.toDF("reference_id", "matched_id_2"), ["reference_id", "matched_id_2"])
@@ -94,10 +91,4 @@ def ineffective_exclusions(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def review_sample(spark: SparkSession, folder: str, size: int = 50, seed: int = 0) -> DataFrame:
     """A random sample of matched pairs from each combination of rules. The same data gives the same sample."""
-    matches = find_matches(loaded_customers(spark, folder), CUSTOMERS.rules)
-    pairs = pin(matches.groupBy(*PAIR).agg(rule_set().alias("rule_set")))
-    # Spark applies a rank limit in every task before the shuffle, so no stratum is gathered whole.
-    draw = F.row_number().over(Window.partitionBy("rule_set").orderBy(F.xxhash64(F.lit(seed), *PAIR), *PAIR))
-    drawn = pairs.withColumn("draw_number", draw).where(F.col("draw_number") <= size)
-    strata = Lookup(pairs.groupBy("rule_set").agg(F.count("*").alias("stratum_size")), "rule_set")
-    return strata.attach(drawn).select("rule_set", "draw_number", *PAIR, "stratum_size")
+    return sample_matches(loaded_customers(spark, folder), CUSTOMERS.rules, size, seed)

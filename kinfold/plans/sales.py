@@ -61,7 +61,9 @@ def spending(spark: SparkSession, folder: str, *golden_columns: str) -> DataFram
 @job
 def top_masters_by_country(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The golden customers who spent most, per country and currency."""
-    rank = F.row_number().over(Window.partitionBy("country", "currency").orderBy(F.desc("amount"), "customer_master_id"))
+    # Spark applies the rank limit in every task before the shuffle, so no country is gathered whole.
+    by_amount = Window.partitionBy("country", "currency").orderBy(F.desc("amount"), "customer_master_id")
+    rank = F.row_number().over(by_amount)
     return (
         spending(spark, folder, "country")
         .dropna(subset=["country"])
@@ -122,7 +124,7 @@ def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def split_business_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Customer keys that lead to several masters, with the one master that gets all their sales."""
     resolution = Resolution.of_customers(spark, folder)
-    matched = resolution.standing_matches().select("matched_id_1", "matched_id_2").toDF("reference_id", "id")
+    matched = resolution.telling_pairs("customer_id", 1).toDF("reference_id", "id")
     split = (
         matched.union(resolution.records.select("id", "id"))
         .join(resolution.masters.select("reference_id", "master_id"), "reference_id", "left")

@@ -8,38 +8,21 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinfold.functions.columns import any_of, pairs_among, rows_of, rule_set, total
+from kinfold.functions.columns import any_of, pairs_among, rows_of, total
 from kinfold.functions.text import compound_key, words
 from kinfold.jobs import job
-from kinfold.model import CUSTOMER, MATCH, PAIR
+from kinfold.model import CUSTOMER, PAIR
 from kinfold.operators import review
-from kinfold.operators.blocks import block_pairs
+from kinfold.operators.copies import fold_copies, folded_matches
 from kinfold.operators.lookup import Lookup
-from kinfold.operators.matching import block_members, fold_copies, in_id_order, member_pairs, with_records
+from kinfold.operators.matching import with_records
 from kinfold.plans.resolution import loaded, loaded_customers
 from kinfold.policies import CUSTOMERS
-from kinfold.rules import MatchRule, alternatives, compared_columns, similar_in_all
+from kinfold.rules import alternatives, compared_columns, rule_set, similar_in_all
 from kinfold.sources.inputs import Inputs
 from kinfold.sources.scratch import pin
 
 
-def _folded_matches(folded: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
-    """Matches between and within sets of copies, each with its score and the `pairs` of records behind it."""
-    between = member_pairs(block_pairs(block_members(folded, rules, ["copies", "score"]))).where(in_id_order())
-    between = between.select(
-        *MATCH,
-        "copies_1",
-        "copies_2",
-        F.least("score_1", "score_2").alias("score"),
-        (F.col("copies_1") * F.col("copies_2")).alias("pairs"),
-    )
-    met = F.array_compact(F.array(*(F.when(rule.joins_copies(), rule.number) for rule in rules)))
-    within = folded.where(F.col("copies") > 1).select(
-        "id", "id", F.explode(met), "copies", "copies", F.lit(1.0), pairs_among(F.col("copies"))
-    )
-    return between.union(within)
-
-
 @job
 def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per combination of rules: the pairs and customers it finds, and how often stewards overturn it."""
@@ -47,9 +30,13 @@ def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
     compared = compared_columns(CUSTOMERS.rules)
     folded = pin(fold_copies(loaded(spark, folder, CUSTOMER), compared, apart=review.pair_ids(rejected)))
     by_pair = (
-        review.mark_rejected(_folded_matches(folded, CUSTOMERS.rules), rejected)
+        review.mark_rejected(folded_matches(folded, CUSTOMERS.rules), rejected)
         .groupBy(*PAIR, "copies_1", "copies_2", "pairs")
-        .agg(rule_set().alias("rule_set"), F.min("is_rejected").alias("all"), F.max("is_rejected").alias("some"))
+        .agg(
+            rule_set(CUSTOMERS.rules).alias("rule_set"),
+            F.bool_and("is_rejected").alias("all"),
+            F.bool_or("is_rejected").alias("some"),
+        )
     )
     sides = [
         {"id": F.col("matched_id_1"), "copies": F.col("copies_1"), "pairs": F.col("pairs")},
@@ -112,7 +99,9 @@ def _inclusion_exclusion(column_sets: Iterable[Iterable[str]]) -> dict[frozenset
 
 
 @job
-def fuzzy_threshold_sweep(spark: SparkSession, folder: str, percents: Sequence[int] = (60, 70, 80, 90, 100)) -> DataFrame:
+def fuzzy_threshold_sweep(
+    spark: SparkSession, folder: str, percents: Sequence[int] = (60, 70, 80, 90, 100)
+) -> DataFrame:
     """The pairs and customers that the fuzzy name rule would find at other thresholds.
 
     Pairs of records are counted, never listed: between two names there are as many as the product of their
@@ -123,7 +112,7 @@ def fuzzy_threshold_sweep(spark: SparkSession, folder: str, percents: Sequence[i
         {"first_words": words(F.col("first_name")), "last_words": words(F.col("last_name"))}
     )
     folded = pin(fold_copies(spelled.dropna(subset=names), names))
-    similar = _folded_matches(folded, [similar_in_all(names, min(percents) / 100)])
+    similar = folded_matches(folded, [similar_in_all(names, min(percents) / 100)])
     similar = pin(similar.select(*PAIR, "pairs", "score"))
     best_scores = review.pair_ids(similar, "score").groupBy("id").agg(F.max("score").alias("score"))
     paired = Lookup(folded.join(best_scores, "id").withColumnRenamed("id", "name_id"), *names)

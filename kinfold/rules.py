@@ -111,3 +111,10 @@ def check_rules(rules: Iterable[MatchRule], columns: Sequence[str]) -> None:
 def similar_in_all(columns: Sequence[str], share: float, number: int = 0) -> MatchRule:
     """The rule that each of the columns is at least this similar."""
     return MatchRule(number, tuple((Comparison(name, share),) for name in columns))
+
+
+def rule_set(rules: Iterable[MatchRule], counted: Column | bool = True) -> Column:
+    """Aggregate: the rules among a group's `rule_number` values, as text such as '2,3,4'; null if none."""
+    numbers = sorted(rule.number for rule in rules)
+    found = (F.when(F.bool_or((F.col("rule_number") == number) & F.lit(counted)), str(number)) for number in numbers)
+    return F.nullif(F.concat_ws(",", *found), F.lit(""))

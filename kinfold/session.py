@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Matching does much work per shuffled byte, so small partitions are still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Tables are split into a few partitions only, which can be written without sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kinfold.functions.columns import rule_set
 from kinfold.jobs import job
 from kinfold.model import CUSTOMER, MATCH, PAIR
 from kinfold.operators import loading, review
 from kinfold.operators.blocks import block_pairs, on_sides
+from kinfold.operators.copies import with_first_copy
 from kinfold.operators.lookup import Lookup
-from kinfold.operators.matching import block_members, find_matches, find_matches_between, member_pairs, with_first_copy
+from kinfold.operators.matching import block_members, find_matches, find_matches_between, member_pairs
 from kinfold.operators.thinning import in_pair_order
 from kinfold.plans.resolution import Resolution, loaded_customers
 from kinfold.policies import CUSTOMERS
-from kinfold.rules import MatchRule, compared_columns
+from kinfold.rules import MatchRule, compared_columns, rule_set
 from kinfold.sources.inputs import Inputs
 from kinfold.sources.scratch import spool
 from kinfold.sources.warehouse import Change, Warehouse
@@ -37,7 +37,8 @@ def keep_customers_current(warehouse: Warehouse, staged: DataFrame) -> DataStrea
 
     def apply(batch: DataFrame, change: Change) -> None:
         rows = quarantine_blank_keys(change, batch, CURRENT_CUSTOMERS, CUSTOMER.key)
-        upsert_slices(change, CURRENT_CUSTOMERS, rows.withColumn("version_count", F.lit(1)), id_slice("id"), latest_versions)
+        versions = rows.withColumn("version_count", F.lit(1))
+        upsert_slices(change, CURRENT_CUSTOMERS, versions, id_slice("id"), latest_versions)
 
     return into_warehouse(loading.cleanse(staged), warehouse, CURRENT_CUSTOMERS, apply)
 
@@ -65,7 +66,7 @@ def recognise_arrivals(
         answers = (
             find_matches_between(known, arrivals.where(F.col("id") == F.col("first_id")), rules, ["masters"])
             .groupBy(*PAIR, "masters_1")
-            .agg(rule_set().alias("rule_set"))
+            .agg(rule_set(rules).alias("rule_set"))
             .groupBy(F.col("matched_id_2").alias("first_id"))
             .agg(
                 F.sum("masters_1").alias("master_count"),
@@ -98,7 +99,10 @@ def raise_duplicate_alerts(
             member_pairs(block_pairs(members))
             .where(F.col("matched_id_1") != F.col("matched_id_2"))
             .groupBy(*in_pair_order(*PAIR))
-            .agg(rule_set().alias("rule_set"), F.max(F.greatest("created_date_1", "created_date_2")).alias("known_at"))
+            .agg(
+                rule_set(rules).alias("rule_set"),
+                F.max(F.greatest("created_date_1", "created_date_2")).alias("known_at"),
+            )
         )
         change.append(DUPLICATE_ALERTS, alerts)
         change.append(SEEN_CUSTOMERS, batch)
@@ -110,7 +114,8 @@ def raise_duplicate_alerts(
 @job
 def stream_duplicate_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs that meet an exact rule, found as the first delivery of customers streams in."""
-    return replay(Warehouse(spark), raise_duplicate_alerts, Inputs(spark, folder).staged(CUSTOMER)).read(DUPLICATE_ALERTS)
+    warehouse = replay(Warehouse(spark), raise_duplicate_alerts, Inputs(spark, folder).staged(CUSTOMER))
+    return warehouse.read(DUPLICATE_ALERTS)
 
 
 def open_review(warehouse: Warehouse, matches: DataFrame) -> None:

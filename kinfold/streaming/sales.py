@@ -98,9 +98,8 @@ def keep_daily_revenue(warehouse: Warehouse, staged: DataFrame, countries: Looku
         return groups.agg(F.sum("sale_count").alias("sale_count"), money_total("amount").alias("amount"))
 
     def apply(batch: DataFrame, change: Change) -> None:
-        sales = countries.attach(batch, "inner").select(
-            "transaction_date", "country", "currency", F.lit(1).alias("sale_count"), F.col("total_amount").alias("amount")
-        )
+        measures = F.lit(1).alias("sale_count"), F.col("total_amount").alias("amount")
+        sales = countries.attach(batch, "inner").select("transaction_date", "country", "currency", *measures)
         upsert_slices(change, DAILY_REVENUE, sales, F.pmod(F.year("transaction_date"), SLICES), added)
 
     dated = loading.first_load(staged, SALES.key).dropna(subset=["customer_id", "transaction_date"])
@@ -146,12 +145,12 @@ def early_sales(warehouse: Warehouse) -> DataFrame:
     A customer record that arrives late can show a key to have been known earlier, so waits are worked out
     against the keys as they are now.
     """
-    wait = F.col("known_at") - F.col("created_date")
+    wait = (F.col("known_at") - F.col("created_date")).cast("long")
     released = (
         Lookup(warehouse.read(KNOWN_KEYS), "customer_id")
         .attach(warehouse.read(RELEASED_SALES), "inner")
         .where(F.col("known_at") > F.col("created_date"))
-        .select("id", "customer_id", F.lit("released").alias("status"), "known_at", wait.cast("long").alias("wait_seconds"))
+        .select("id", "customer_id", F.lit("released").alias("status"), "known_at", wait.alias("wait_seconds"))
     )
     waiting = warehouse.read(WAITING_SALES).select("id", "customer_id", F.lit("waiting").alias("status"))
     return released.unionByName(waiting, allowMissingColumns=True)
@@ -161,4 +160,5 @@ def early_sales(warehouse: Warehouse) -> DataFrame:
 def stream_sales_before_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The first delivery's sales that came before their customer: released since, or still waiting."""
     inputs = Inputs(spark, folder)
-    return early_sales(replay(Warehouse(spark), hold_early_sales, inputs.staged(SALES), both_deliveries(inputs, CUSTOMER)))
+    warehouse = replay(Warehouse(spark), hold_early_sales, inputs.staged(SALES), both_deliveries(inputs, CUSTOMER))
+    return early_sales(warehouse)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kinfold.jobs import all_jobs
 from kinfold.operators.blocks import block_pairs, on_sides
 from kinfold.operators.lookup import Lookup
-from kinfold.operators.numbering import number_rows, running_count
+from kinfold.operators.numbering import number_rows, running_total
 from kinfold.sources.scratch import pin
 from tests.helpers import tuples
 
@@ -31,7 +31,8 @@ def test_lookup_equals_a_plain_join(either_spark, how, hot_key):
 
 def test_lookup_broadcasts_only_within_its_limit_and_spreads_a_hot_key_beyond(spark, tight_spark):
     def joined(session):
-        return Lookup(session.range(3).toDF("key"), "key").attach(session.range(900).withColumn("key", F.sign("id").cast("long")))
+        facts = session.range(900).withColumn("key", F.least("id", F.lit(1)))
+        return Lookup(session.range(3).toDF("key"), "key").attach(facts)
 
     assert "BroadcastHashJoin" in plan(joined(spark))
     assert "Broadcast" not in plan(joined(tight_spark))
@@ -50,14 +51,14 @@ def test_numbers_have_no_gaps_across_ranges(tight_spark):
     assert tuples(number_rows(rows, ["key"], "number", 7)) == [(n, *row) for n, row in enumerate(tuples(rows), start=8)]
 
 
-def test_running_counts_carry_over_from_range_to_range(spark):
+def test_running_totals_carry_over_from_range_to_range(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 7)
     rows = session.range(300).withColumn("group", F.when(F.col("id") % 5 == 0, F.col("id") % 3))
     counted = F.col("id") % 4 == 0
     expected = rows.withColumn("count", F.count_if(counted).over(Window.partitionBy("group").orderBy(F.desc("id"))))
-    assert tuples(running_count(rows, ["group"], [F.desc("id")], "count", counted)) == tuples(expected)
+    assert tuples(running_total(rows, ["group"], [F.desc("id")], "count", counted)) == tuples(expected)
 
 
 @pytest.mark.parametrize("job", ["link_sales_to_masters", "top_masters_by_country"])
