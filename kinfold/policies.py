@@ -133,6 +133,8 @@ PRODUCTS = Policy(
     ),
 )
 
+POLICIES = {policy.entity.name: policy for policy in (CUSTOMERS, SUPPLIERS, PRODUCTS)}
+
 # Further customer rules, meant for standardized values.
 EXTRA_CUSTOMER_RULES = rules_from_config(
     {

@@ -150,7 +150,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     named = [(*chance.sample([one, other], 2), rule) for one, other, rule in chance.choices(matches, k=45)]
     named += [(old["id"], new["id"], 3) for old in customers[:24:5] for new in newcomers[-8::3]]
     named += [(None, ids[0], 1), (ids[0], ids[0], 3), (ids[0], ids[1], None), (ids[0], ids[1], 9), (None, None, None)]
-    judged = [match[:2] for match in chance.choices(matches, k=60)] + [chance.choices(ids[:140], k=2) for _ in range(60)]
+    judged = [match[:2] for match in chance.choices(matches, k=60)]
+    judged += [chance.choices(ids[:140], k=2) for _ in range(60)]
     return {
         "stg_customer": customers,
         "stg_customer_delta": newcomers,

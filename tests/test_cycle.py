@@ -23,7 +23,12 @@ def named(number: int, name: str, **values) -> dict:
 
 
 FIRST = [named(1, "Ann"), named(2, "Ann"), named(3, "Bob"), named(9, "Eve", customer_id="  ")]
-SECOND = [named(4, "Bob", address="9 Elm", **LATER), *(named(n, "Cat", **LATER) for n in (5, 6)), named(7, "Ann", **LATER)]
+SECOND = [
+    named(4, "Bob", address="9 Elm", **LATER),
+    named(5, "Cat", **LATER),
+    named(6, "Cat", **LATER),
+    named(7, "Ann", **LATER),
+]
 SOLD = [staged(SALES, 1, customer_id="key2"), staged(SALES, 2, customer_id="key4"), staged(SALES, 3)]
 
 
@@ -109,7 +114,8 @@ def test_steps_out_of_order_are_refused(spark):
 def test_one_routine_loads_any_table_by_its_watermarks(spark):
     def staging(*rows: tuple):
         timed = [(n, key, DAY + timedelta(created), DAY + timedelta(updated)) for n, key, created, updated in rows]
-        return spark.createDataFrame(timed, "id long, code string, created_date timestamp_ntz, updated_date timestamp_ntz")
+        schema = "id long, code string, created_date timestamp_ntz, updated_date timestamp_ntz"
+        return spark.createDataFrame(timed, schema)
 
     cycle = Cycle(Warehouse(spark))
     cycle.load(staging((1, " a  b ", 0, 0)), "depot", "code")

@@ -45,7 +45,8 @@ def test_matcher_scores_each_held_out_label_whichever_way_round(tables, result,
 def test_held_out_labels_change_the_reports_only(spark, folders):
     customers, labels = loaded(spark, folders["small"], CUSTOMER), Inputs(spark, folders["small"]).labels()
     flipped = labels.withColumn("same_person", F.col("same_person") != F.col("held_out"))
-    for learn, report in ((matcher.held_out_scores, "matcher_quality"), (candidates.learn_candidates, "candidate_quality")):
+    reports = {matcher.held_out_scores: "matcher_quality", candidates.learn_candidates: "candidate_quality"}
+    for learn, report in reports.items():
         honest, misled = Warehouse(spark), Warehouse(spark)
         assert tuples(learn(honest, customers, labels)) == tuples(learn(misled, customers, flipped))
         assert tuples(honest.read(report).drop("model")) != tuples(misled.read(report).drop("model"))

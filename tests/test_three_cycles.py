@@ -29,7 +29,7 @@ def masters_after_each_cycle(folder: str) -> list[by_hand.Records]:
 def test_resumed_cycles_end_like_cycles_never_stopped(tables, result, folders):
     folder = folders[tables]
     masters = sorted(masters_after_each_cycle(folder)[-1].values(), key=lambda master: master["master_id"])
-    keys = {number: row["customer_id"] for new in loads(folder, "customer", "customer_id") for number, row in new.items()}
+    keys = {n: row["customer_id"] for new in loads(folder, "customer", "customer_id") for n, row in new.items()}
     highest = {keys[member]: master["master_id"] for master in masters for member in by_hand.members(master)}
     sales = [sale for new in loads(folder, "sales", "transaction_id") for sale in new.values()]
     sold = Counter(highest.get(sale["customer_id"]) for sale in sales)
