@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -23,6 +24,8 @@ from kinfold.sources.warehouse import Warehouse
 
 LABELLED_IDS = ("id_1", "id_2")
 
+_EXAMPLES_PER_TASK = 200_000
+
 
 def training_labels(labels: DataFrame) -> DataFrame:
     """The labels that a model may learn from."""
@@ -38,14 +41,14 @@ class Matcher:
     @classmethod
     def train(cls, labels: DataFrame, records: DataFrame) -> Matcher:
         """Learn from labelled pairs of `features.comparable` records."""
-        examples, count = pin_counted(
-            with_records(labels, records, LABELLED_IDS).select(
-                array_to_vector(features.measures()).alias("features"),
-                F.col("same_person").cast("double").alias("label"),
-            )
-        )
-        learner = RandomForestRegressor(numTrees=30, maxDepth=7, minInstancesPerNode=2, seed=0)
-        return cls(learner.fit(examples) if count else None)
+        example = features.measures().alias("features"), F.col("same_person").cast("double").alias("label")
+        examples, count = pin_counted(with_records(labels, records, LABELLED_IDS).select(*example))
+        if not count:
+            return cls(None)
+        # The forest samples rows by position. Placing them by value makes it depend on the examples alone.
+        placed = examples.repartition(ceil(count / _EXAMPLES_PER_TASK), "features")
+        placed = placed.sortWithinPartitions("features", "label").withColumn("features", array_to_vector("features"))
+        return cls(RandomForestRegressor(numTrees=30, maxDepth=7, minInstancesPerNode=2, seed=0).fit(placed))
 
     @classmethod
     def load(cls, path: str) -> Matcher:

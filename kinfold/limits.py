@@ -27,5 +27,5 @@ HOT_KEY_ROWS = Limit("spark.kinfold.hotKeyRows", 500_000)
 # A block is crowded if it stands for more pairs than a square of this side, which is one unit of work.
 TILE_SIDE = Limit("spark.kinfold.tileSide", 256)
 
-# The largest cluster that is solved within a task rather than by joins.
-SMALL_CLUSTER_RECORDS = Limit("spark.kinfold.smallClusterRecords", 1000)
+# A cluster with at most this many links is solved within a task, a larger one by joins.
+SMALL_CLUSTER_LINKS = Limit("spark.kinfold.smallClusterLinks", 500_000)

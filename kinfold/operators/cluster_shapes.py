@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.limits import SMALL_CLUSTER_RECORDS
+from kinfold.limits import SMALL_CLUSTER_LINKS
 from kinfold.model import PAIR
 from kinfold.operators import graph_tasks
 from kinfold.operators.blocks import block_pairs
@@ -20,14 +20,21 @@ from kinfold.operators.lookup import Lookup
 from kinfold.operators.matching import in_id_order, member_pairs
 from kinfold.operators.review import mark_rejected, pair_ids, standing
 from kinfold.operators.thinning import in_pair_order, spanning_pairs
-from kinfold.sources.scratch import pin, pin_measured, spool
+from kinfold.sources.scratch import pin, spool
 
 
-def _by_size(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The linked records of small clusters, and those of large ones if there are any."""
-    is_large = F.col("cluster_size") > SMALL_CLUSTER_RECORDS.of(links)
-    clusters, measured = pin_measured(linked_clusters(links), in_large=F.count_if(is_large))
-    return clusters.where(~is_large), clusters.where(is_large) if measured["in_large"] else None
+def _by_size(clusters: DataFrame, link_counts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The records of small clusters, and those of large ones if there are any, given each cluster's `count`."""
+    large = Lookup(link_counts.where(F.col("count") > SMALL_CLUSTER_LINKS.of(clusters)), "cluster_id")
+    if not large.count:
+        return clusters, None
+    marked = large.attach(clusters)
+    return marked.where(F.col("count").isNull()).drop("count"), pin(marked.dropna().drop("count"))
+
+
+def _linked_by_size(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    clusters = linked_clusters(links)
+    return _by_size(clusters, _within(links, clusters).groupBy("cluster_id").count())
 
 
 def _within(links: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -70,7 +77,15 @@ def _levels(members: DataFrame, rejected: DataFrame, clusters: DataFrame) -> lis
 
 def shortest_chains(members: DataFrame, rejected: DataFrame) -> DataFrame:
     """For every linked record, its `hops` from the cluster's first record and the neighbour on the way."""
-    small, large = _by_size(spanning_pairs(members, rejected))
+    clusters = linked_clusters(spanning_pairs(members, rejected))
+    pair_counts = (
+        members.join(clusters, "id")
+        .groupBy("cluster_id", "block")
+        .agg((F.count_if("is_left").cast("double") * F.count_if("is_right") / 2).alias("pairs"))
+        .groupBy("cluster_id")
+        .agg(F.sum("pairs").alias("count"))
+    )
+    small, large = _by_size(clusters, pair_counts)
     # A block may hold several clusters, as rejections can part it. Pairs are only formed within one.
     in_small = members.join(small.select("id", "cluster_id"), "id").withColumn(
         "block", F.concat_ws("@", "block", F.col("cluster_id").cast("string"))
@@ -106,7 +121,7 @@ def _bridges_by_joins(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
 def weak_links(members: DataFrame, rejected: DataFrame, smallest_side: int = 2) -> DataFrame:
     """The links whose removal alone would split a cluster, with the number of records on either side."""
     links = pin(spanning_pairs(members, rejected))
-    small, large = _by_size(links)
+    small, large = _linked_by_size(links)
     results = ("id", "via_id", "side_size", "cluster_size")
     found = _solve(_within(links, small), F.array(*PAIR), graph_tasks.bridges, *results)
     if large is not None:
@@ -146,7 +161,7 @@ def join_unless_forbidden(links: DataFrame, forbidden: DataFrame) -> DataFrame:
     """
     links, taken = spool(links), []
     while True:
-        small, large = _by_size(links)
+        small, large = _linked_by_size(links)
         barred = forbidden.withColumn("turn", F.array().cast("array<long>"))
         listed = _within(links.unionByName(barred), small)
         entry = F.concat(F.array(F.least(F.array_size("turn"), F.lit(1)).cast("long")), "turn", F.array(*PAIR))

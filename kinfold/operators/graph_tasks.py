@@ -78,17 +78,24 @@ def bridges(links: Links) -> Iterator[tuple]:
     walk = list(shortest_chains(links))
     depth = {record: hops for record, hops, _ in walk}
     parent = {record: via for record, _, via in walk}
-    on_cycle = set()
+    # A record whose step to its parent lies on a cycle points further up, so no step is climbed twice.
+    above = {}
+
+    def top(record: int) -> int:
+        while record in above:
+            above[record] = above.get(above[record], above[record])
+            record = above[record]
+        return record
+
     for one, other in links:
         if parent[one] != other and parent[other] != one:
-            while one != other:
-                deeper, other = (one, other) if depth[one] >= depth[other] else (other, one)
-                on_cycle.add(deeper)
-                one = parent[deeper]
+            while top(one) != top(other):
+                deeper = max(top(one), top(other), key=depth.get)
+                above[deeper] = parent[deeper]
     size = dict.fromkeys(parent, 1)
     for record, _, via in reversed(walk[1:]):
         size[via] += size[record]
-        if record not in on_cycle:
+        if record not in above:
             yield record, via, size[record], len(walk)
 
 

@@ -103,7 +103,7 @@ def _founded(offers: DataFrame, records: DataFrame, policy: Policy) -> DataFrame
 
 def singletons(records: DataFrame, taken: DataFrame, policy: Policy) -> DataFrame:
     """An unnumbered master for every record whose id is not in `taken`."""
-    alone = as_references(records.join(taken, "id", "left_anti"), policy)
+    alone = as_references(records.join(taken.distinct(), "id", "left_anti"), policy)
     return alone.withColumns({name: F.lit(None).cast("string") for name in LINEAGE})
 
 

@@ -34,7 +34,6 @@ from kinfold.sources.warehouse import Change, Warehouse
 STEPS = ("load", "match", "review", "merge", "close", "link")
 OPEN, DONE = "open", "done"
 LINKED_SALES = "linked_sales"
-RULE_FAILURES = "rule_failures"
 
 _log = logging.getLogger(__name__)
 
@@ -141,7 +140,7 @@ class Cycle:
         """Add this cycle's potential matches to the match history.
 
         Without masters the records are compared with each other; otherwise the unprocessed ones are compared
-        with the golden records. A rule that fails is logged and listed in `RULE_FAILURES`; the others count.
+        with the golden records. A rule that fails is logged and stored with its error; the others count.
         """
         name = policy.entity.name
         if self.is_done(name, "match"):
@@ -359,9 +358,10 @@ class Cycle:
                 yield pin(find([rule]))
             except (RuleError, PySparkException, Py4JJavaError) as error:
                 _log.error("rule %s on %s failed: %s", rule.number, policy.entity.name, error)
-                failure = [(policy.entity.name, self.number, rule.number, str(error))]
-                schema = "entity string, cycle int, rule_number int, error string"
-                change.append(RULE_FAILURES, self.warehouse.spark.createDataFrame(failure, schema))
+                failure = self.warehouse.spark.createDataFrame(
+                    [(self.number, rule.number, str(error))], "cycle int, rule_number int, error string"
+                )
+                change.append(f"{policy.entity.name}_rule_failures", failure)
 
     def _replace_open_matches(self, change: Change, policy: Policy, matches: DataFrame, stays_open: Column) -> None:
         columns = self.warehouse.read(policy.match_table, []).columns

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kinfold.model import Entity
+from kinfold.sources.folders import Folder
 
 FILES_SCHEMA = "file_id bigint, entity string, file_name string, received_at timestamp_ntz, csv_text string"
 DECISIONS_SCHEMA = (
@@ -15,6 +16,9 @@ DECISIONS_SCHEMA = (
 )
 LABELS_SCHEMA = "label_id bigint, id_1 bigint, id_2 bigint, same_person boolean, held_out boolean"
 
+_BYTES_WORTH_A_TASK = 2**19
+_ROW_GROUP_BYTES = 2**25
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -23,11 +27,11 @@ class Inputs:
 
     def staged(self, entity: Entity) -> DataFrame:
         """The first delivery of an entity, as staged."""
-        return self._read(f"stg_{entity.name}", entity.staging_schema)
+        return self._staging(f"stg_{entity.name}", entity)
 
     def staged_later(self, entity: Entity) -> DataFrame:
         """Staging rows inserted or edited after the first cycle."""
-        return self._read(f"stg_{entity.name}_delta", entity.staging_schema)
+        return self._staging(f"stg_{entity.name}_delta", entity)
 
     def files(self) -> DataFrame:
         """Delivered CSV files, one per row."""
@@ -41,5 +45,15 @@ class Inputs:
         """Pairs of customer records judged by hand."""
         return self._read("match_labels", LABELS_SCHEMA)
 
+    def _staging(self, table: str, entity: Entity) -> DataFrame:
+        """A table with fewer row groups than there are cores is dealt out, so that all of them cleanse it."""
+        rows, size = self._read(table, entity.staging_schema), Folder(self.spark, self._path(table)).size()
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        return rows.repartition(tasks, "id") if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(table))
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -99,6 +100,13 @@ class Warehouse:
         with self.change() as change:
             return change.replace(table, rows)
 
+    def compact(self, table: str) -> None:
+        """Rewrite as one folder each partition that appends, such as a stream's, have spread over several."""
+        with self.change() as change:
+            for partition, folders in Counter(self.folders(table).values()).items():
+                if folders > 1:
+                    change.replace(table, self.read(table, [partition]), partition, only=[partition])
+
 
 class Change:
     """Writes that no reader sees yet. Each returns the rows it wrote, read back from storage."""

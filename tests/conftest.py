@@ -17,7 +17,7 @@ TIGHT_LIMITS = {
     limits.BROADCAST_BYTES: 0,
     limits.HOT_KEY_ROWS: 7,
     limits.TILE_SIDE: 4,
-    limits.SMALL_CLUSTER_RECORDS: 12,
+    limits.SMALL_CLUSTER_LINKS: 7,
 }
 
 

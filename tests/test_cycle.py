@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from kinfold.model import CUSTOMER, LINEAGE, MATCH, PRODUCT, SALES
-from kinfold.plans.cycle import LINKED_SALES, RULE_FAILURES, STEPS, Cycle, CycleOrderError
+from kinfold.plans.cycle import LINKED_SALES, STEPS, Cycle, CycleOrderError
 from kinfold.policies import CUSTOMERS, PRODUCTS
 from kinfold.rules import rules_from_config
 from kinfold.sources.warehouse import Warehouse
@@ -143,7 +143,7 @@ def test_a_failing_rule_is_reported_and_the_others_count(spark):
     warehouse = Warehouse(spark)
     Cycle(warehouse).master(policy, frame(spark, "stg_customer", FIRST), stop_after="match")
     assert tuples(warehouse.read("customer_matches"), *MATCH) == [(1, 2, 1)]
-    assert tuples(warehouse.read(RULE_FAILURES), "entity", "rule_number") == [("customer", 8)]
+    assert tuples(warehouse.read("customer_rule_failures"), "cycle", "rule_number") == [(1, 8)]
 
 
 def test_review_view_and_survivorship_of_one_reference(spark):

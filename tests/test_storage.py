@@ -35,6 +35,16 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark):
     assert set(untouched) < set(warehouse.read("numbers", ["even"]).inputFiles())
 
 
+def test_compacting_keeps_rows_and_partitions(spark):
+    warehouse = Warehouse(spark)
+    with warehouse.change() as change:
+        for number, partition in enumerate(["a", "a", "b"]):
+            change.append("numbers", spark.range(number, number + 1), partition)
+    warehouse.compact("numbers")
+    assert sorted(warehouse.folders("numbers").values()) == ["a", "b"]
+    assert tuples(warehouse.read("numbers", ["a"])) == [(0,), (1,)]
+
+
 def test_a_second_writer_cannot_overwrite_the_first(spark, tmp_path):
     first, second = (Warehouse(spark, str(tmp_path)) for _ in range(2))
     first.save("numbers", spark.range(1))
