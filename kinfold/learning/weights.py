@@ -19,6 +19,7 @@ from kinfold.learning import features
 from kinfold.learning.features import COMPARED_COLUMNS, LEVELS, LEVEL_NAMES
 from kinfold.model import PAIR
 from kinfold.operators.matching import find_matches, with_records
+from kinfold.operators.review import pair_ids
 from kinfold.operators.thinning import in_pair_order
 from kinfold.plans.resolution import loaded_customers
 from kinfold.policies import CUSTOMERS
@@ -37,6 +38,14 @@ _AGREEING, _DISAGREEING = (0.1, 0.15, 0.1, 0.65), (0.1, 0.8, 0.02, 0.08)
 _GUESS_WEIGHT = 10
 
 
+def _pattern_weights(pairs: DataFrame) -> DataFrame:
+    """Each record spreads one vote over its pairs, so that a crowd's many pairs do not drown all others."""
+    # A record has at most one row per pattern, which bounds the window. Decimals add up alike in any order.
+    share = (F.col("count") / F.sum("count").over(Window.partitionBy("id"))).cast("decimal(10,9)")
+    per_record = pair_ids(pairs, "levels").groupBy("id", "levels").count()
+    return per_record.withColumn("share", share).groupBy("levels").sum("share")
+
+
 @dataclass(frozen=True)
 class AgreementModel:
     shares: np.ndarray
@@ -47,7 +56,7 @@ class AgreementModel:
     @classmethod
     def fit(cls, pairs: DataFrame, steps: int = 100) -> AgreementModel:
         """Fit to pairs with a column `levels`, the result of `features.agreement_levels`."""
-        patterns = sorted(pairs.groupBy("levels").count().collect())
+        patterns = sorted(_pattern_weights(pairs).collect())
         counts = np.array([count for _, count in patterns], dtype=float)
         levels = np.array([levels for levels, _ in patterns], dtype=int).reshape(-1, len(COMPARED_COLUMNS))
         seen = np.eye(len(LEVELS))[levels]

@@ -81,7 +81,7 @@ def sample_matches(records: DataFrame, rules: Sequence[MatchRule], size: int, se
 
     offset, copies = F.col("pairs_so_far") - 1 - F.col("number"), F.col("copies_1")
     first, steps = offset % copies, F.call_function("div", offset, copies)
-    # Within one set, going round it by 1, 2, ... steps reaches every pair once.
+    # Within one set, taken as a ring, moving on by 1, 2, ... places reaches every pair once.
     second = F.when(F.col("matched_id_1") == F.col("matched_id_2"), (first + steps + 1) % copies).otherwise(steps)
     places = [{"first_id": F.col(side), "place": place + 1} for side, place in zip(PAIR, (first, second))]
     drawn = (

@@ -131,13 +131,17 @@ def find_matches(records: DataFrame, rules: Sequence[MatchRule], carry: Sequence
     return member_pairs(block_pairs(block_members(records, rules, carry))).where(in_id_order()).distinct()
 
 
+def facing(left: DataFrame, right: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
+    """Two tables as one, marked so that records are compared across them only."""
+    check_rules(rules, [name for name in left.columns if name in right.columns])
+    return on_sides(left, right=False).unionByName(on_sides(right, left=False), allowMissingColumns=True)
+
+
 def find_matches_between(
     left: DataFrame, right: DataFrame, rules: Sequence[MatchRule], carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row per left record (matched_id_1), right record (matched_id_2) and rule that they meet."""
-    check_rules(rules, [name for name in left.columns if name in right.columns])
-    records = on_sides(left, right=False).unionByName(on_sides(right, left=False), allowMissingColumns=True)
-    return member_pairs(block_pairs(block_members(records, rules, carry))).distinct()
+    return member_pairs(block_pairs(block_members(facing(left, right, rules), rules, carry))).distinct()
 
 
 def with_records(pairs: DataFrame, records: DataFrame, ids: Sequence[str] = PAIR) -> DataFrame:

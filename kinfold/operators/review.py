@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.columns import rows_of
 from kinfold.model import MATCH, PAIR
+from kinfold.operators.matching import confirm_matches
 from kinfold.operators.numbering import running_total
+from kinfold.rules import MatchRule, rule_set
 
 DECISION = ("reference_id", "matched_id", "rule_number")
 
@@ -68,6 +70,22 @@ def mark_rejected(matches: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
+def disputed_pairs(records: DataFrame, rules: Sequence[MatchRule], rejected: DataFrame) -> DataFrame:
+    """The pairs with a rejected match: their rule_set, split into rejected_rules and active_rules."""
+    every_rule = F.explode(F.lit([rule.number for rule in rules])).alias("rule_number")
+    claims, is_rejected = rejected.select(*PAIR).distinct().select(*PAIR, every_rule), F.col("is_rejected")
+    return (
+        mark_rejected(confirm_matches(claims, records, rules), rejected)
+        .groupBy(*PAIR)
+        .agg(
+            rule_set(rules).alias("rule_set"),
+            rule_set(rules, is_rejected).alias("rejected_rules"),
+            rule_set(rules, ~is_rejected).alias("active_rules"),
+        )
+        .dropna(subset=["rejected_rules"])
+    )
+
+
 def pair_ids(pairs: DataFrame, *keep: str) -> DataFrame:
     """One row per pair and side, with that side's `id`."""
     return pairs.select(F.explode(F.array(*PAIR)).alias("id"), *keep)

@@ -14,7 +14,7 @@ from kinfold.operators.matching import confirm_matches, find_matches
 from kinfold.plans.cycle import Cycle
 from kinfold.plans.resolution import loaded, loaded_customers
 from kinfold.policies import CUSTOMERS
-from kinfold.rules import compared_columns, rule_set
+from kinfold.rules import compared_columns
 from kinfold.sources.inputs import Inputs
 from kinfold.sources.scratch import pin
 from kinfold.sources.warehouse import Warehouse
@@ -64,16 +64,8 @@ def exclusion_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def ineffective_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected pairs that share a master all the same, by another rule or through a third record."""
     records, rules = loaded_customers(spark, folder), CUSTOMERS.rules
-    rejected, is_rejected = review.rejections(Inputs(spark, folder).decisions()), F.col("is_rejected")
-    every_rule = F.explode(F.lit([rule.number for rule in rules])).alias("rule_number")
-    claims = rejected.select(*PAIR).distinct().select(*PAIR, every_rule)
-    disputed = pin(
-        review.mark_rejected(confirm_matches(claims, records, rules), rejected)
-        .groupBy(*PAIR)
-        .agg(rule_set(rules, is_rejected).alias("rejected_rules"), rule_set(rules, ~is_rejected).alias("active_rules"))
-        .dropna(subset=["rejected_rules"])
-    )
-
+    rejected = review.rejections(Inputs(spark, folder).decisions())
+    disputed = pin(review.disputed_pairs(records, rules, rejected))
     # Only the masters of disputed records matter, and among masters that are copies only the smallest.
     folded = pin(fold_copies(records, compared_columns(rules), apart=review.pair_ids(disputed)))
     matches = review.standing(find_matches(on_sides(folded, right=F.col("is_apart")), rules), rejected)

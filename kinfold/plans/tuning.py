@@ -13,12 +13,14 @@ from kinfold.functions.text import compound_key, words
 from kinfold.jobs import job
 from kinfold.model import CUSTOMER, PAIR
 from kinfold.operators import review
+from kinfold.operators.blocks import Blocks
 from kinfold.operators.copies import fold_copies, folded_matches
 from kinfold.operators.lookup import Lookup
 from kinfold.operators.matching import with_records
-from kinfold.plans.resolution import loaded, loaded_customers
+from kinfold.operators.partners import partner_counts
+from kinfold.plans.resolution import Resolution, loaded, loaded_customers
 from kinfold.policies import CUSTOMERS
-from kinfold.rules import alternatives, compared_columns, rule_set, similar_in_all
+from kinfold.rules import alternatives, compared_columns, similar_in_all
 from kinfold.sources.inputs import Inputs
 from kinfold.sources.scratch import pin
 
@@ -26,38 +28,19 @@ from kinfold.sources.scratch import pin
 @job
 def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per combination of rules: the pairs and customers it finds, and how often stewards overturn it."""
-    rejected = review.rejections(Inputs(spark, folder).decisions())
-    compared = compared_columns(CUSTOMERS.rules)
-    folded = pin(fold_copies(loaded(spark, folder, CUSTOMER), compared, apart=review.pair_ids(rejected)))
-    by_pair = (
-        review.mark_rejected(folded_matches(folded, CUSTOMERS.rules), rejected)
-        .groupBy(*PAIR, "copies_1", "copies_2", "pairs")
-        .agg(
-            rule_set(CUSTOMERS.rules).alias("rule_set"),
-            F.bool_and("is_rejected").alias("all"),
-            F.bool_or("is_rejected").alias("some"),
-        )
+    resolution = Resolution.of_customers(spark, folder)
+    found = (
+        partner_counts(Blocks(resolution.block_members), CUSTOMERS.rules, one_table=True)
+        .groupBy("rule_set")
+        .agg(F.shiftright(F.sum("partners"), 1).alias("pair_count"), F.count("*").alias("customer_count"))
     )
-    sides = [
-        {"id": F.col("matched_id_1"), "copies": F.col("copies_1"), "pairs": F.col("pairs")},
-        {"id": F.col("matched_id_2"), "copies": F.col("copies_2"), "pairs": F.lit(0).cast("long")},
-    ]
-    return (
-        by_pair.select("rule_set", "all", "some", rows_of(sides))
-        .groupBy("rule_set", "id", "copies")
-        .agg(
-            F.sum("pairs").alias("pairs"),
-            F.sum(F.when(F.col("all"), F.col("pairs"))).alias("fully"),
-            F.sum(F.when(F.col("some") & ~F.col("all"), F.col("pairs"))).alias("partly"),
-        )
+    is_active = F.col("active_rules").isNotNull()
+    overturned = (
+        review.disputed_pairs(resolution.records, CUSTOMERS.rules, resolution.rejections)
         .groupBy("rule_set")
-        .agg(
-            total("pairs").alias("pair_count"),
-            total("copies").alias("customer_count"),
-            total("fully").alias("fully_rejected"),
-            total("partly").alias("partly_rejected"),
-        )
+        .agg(F.count_if(~is_active).alias("fully_rejected"), F.count_if(is_active).alias("partly_rejected"))
     )
+    return found.join(overturned, "rule_set", "left").fillna(0)
 
 
 @job

@@ -53,6 +53,8 @@ def local_settings(cores: int, memory: str, *, short_run: bool = False) -> dict[
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.buffer.pageSize": "1m",
+        # No checksum file beside each local file, which halves the number of files to create.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.ui.explainMode": "simple",

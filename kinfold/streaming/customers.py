@@ -12,10 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from kinfold.jobs import job
 from kinfold.model import CUSTOMER, MATCH, PAIR
 from kinfold.operators import loading, review
-from kinfold.operators.blocks import block_pairs, on_sides
-from kinfold.operators.copies import with_first_copy
-from kinfold.operators.lookup import Lookup
-from kinfold.operators.matching import block_members, find_matches, find_matches_between, member_pairs
+from kinfold.operators.blocks import Blocks, block_pairs, on_sides
+from kinfold.operators.matching import block_members, facing, find_matches, member_pairs
+from kinfold.operators.partners import highest_partners, partner_counts
 from kinfold.operators.thinning import in_pair_order
 from kinfold.plans.resolution import Resolution, loaded_customers
 from kinfold.policies import CUSTOMERS
@@ -50,31 +49,20 @@ def stream_cleanse_customers(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(CURRENT_CUSTOMERS).select(*CUSTOMER.staging_schema.names, "version_count")
 
 
-def known_people(masters: DataFrame, rules: Sequence[MatchRule] = CUSTOMERS.rules) -> DataFrame:
-    """Masters prepared for `recognise_arrivals`: those that look alike are one row, under the highest id."""
-    alike = masters.groupBy(*compared_columns(rules))
-    return spool(alike.agg(F.max("master_id").alias("id"), F.count("*").alias("masters")))
-
-
 def recognise_arrivals(
-    warehouse: Warehouse, staged: DataFrame, known: DataFrame, rules: Sequence[MatchRule] = CUSTOMERS.rules
+    warehouse: Warehouse, staged: DataFrame, masters: DataFrame, rules: Sequence[MatchRule] = CUSTOMERS.rules
 ) -> DataStreamWriter:
     """Append, for each arriving customer, how many masters it matches, the highest one, and by which rules."""
+    known = masters.withColumnRenamed("master_id", "id")
 
     def apply(batch: DataFrame, change: Change) -> None:
-        arrivals = with_first_copy(batch, compared_columns(rules))
-        answers = (
-            find_matches_between(known, arrivals.where(F.col("id") == F.col("first_id")), rules, ["masters"])
-            .groupBy(*PAIR, "masters_1")
-            .agg(rule_set(rules).alias("rule_set"))
-            .groupBy(F.col("matched_id_2").alias("first_id"))
-            .agg(
-                F.sum("masters_1").alias("master_count"),
-                F.max("matched_id_1").alias("master_id"),
-                F.max_by("rule_set", "matched_id_1").alias("rule_set"),
-            )
+        blocks = Blocks(block_members(facing(known, batch, rules), rules))
+        counts = partner_counts(blocks, rules, one_table=False).groupBy("id").sum("partners")
+        answered = (
+            batch.select("id")
+            .join(counts.toDF("id", "master_count"), "id", "left")
+            .join(highest_partners(blocks, rules).withColumnRenamed("partner_id", "master_id"), "id", "left")
         )
-        answered = Lookup(answers, "first_id").attach(arrivals.select("id", "first_id")).drop("first_id")
         change.append(ARRIVAL_MATCHES, answered.fillna({"master_count": 0}))
 
     return into_warehouse(loading.cleanse(staged).dropna(subset=[CUSTOMER.key]), warehouse, ARRIVAL_MATCHES, apply)
@@ -83,7 +71,7 @@ def recognise_arrivals(
 @job
 def stream_match_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each later customer row belongs to a golden record of the first cycle, answered on arrival."""
-    job = partial(recognise_arrivals, known=known_people(Resolution.of_customers(spark, folder).masters))
+    job = partial(recognise_arrivals, masters=spool(Resolution.of_customers(spark, folder).masters))
     return replay(Warehouse(spark), job, Inputs(spark, folder).staged_later(CUSTOMER)).read(ARRIVAL_MATCHES)
 
 

@@ -4,10 +4,13 @@ import random
 from collections import Counter, defaultdict
 from itertools import count, pairwise
 
+from kinfold.operators import cluster_shapes, graph_tasks
 from kinfold.operators.components import linked_clusters
+from kinfold.plans.resolution import Resolution
 from tests import by_hand
 from tests.by_hand import bag, first_cycle, groups
-from tests.helpers import on_tables, tuples
+from tests.helpers import frame, on_tables, tuples
+from tests.made_up import person
 
 TABLES = ("small", "odd", "crowded")
 
@@ -20,6 +23,25 @@ def test_long_chains_and_a_hub_are_connected_across_tasks(tight_spark):
     assert tuples(found) == sorted((each, min(part), len(part)) for part in parts for each in part)
 
 
+def test_a_chain_of_thousands_is_followed_to_its_end(spark):
+    size = 3000
+    chain = [person(n, "Chain", phone_number=str(n // 2), address=str((n + 1) // 2)) for n in range(size)]
+    resolution = Resolution(frame(spark, "stg_customer", chain), frame(spark, "review_decisions", []))
+    graph = resolution.block_members, resolution.rejections
+    assert tuples(cluster_shapes.shortest_chains(*graph), "id", "hops") == [(n, n) for n in range(size)]
+    assert tuples(cluster_shapes.weak_links(*graph)) == [(n - 1, n, 0, n, size - n) for n in range(2, size - 1)]
+
+
+def test_bridges_of_random_graphs():
+    chance = random.Random(0)
+    for _ in range(300):
+        ids = chance.sample(range(100), chance.randint(2, 14))
+        links = {frozenset((each, chance.choice(ids[:place]))) for place, each in enumerate(ids) if place}
+        links |= {frozenset(chance.sample(ids, 2)) for _ in range(chance.randint(0, 5))}
+        expected = {link for link in links if len(groups(ids, links - {link})[ids[0]]) < len(ids)}
+        assert {frozenset(found[:2]) for found in graph_tasks.bridges(list(map(sorted, links)))} == expected
+
+
 @on_tables("match_chain_depth", *TABLES)
 def test_chains_are_the_shortest(tables, result, folders):
     neighbours = defaultdict(set)

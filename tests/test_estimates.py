@@ -9,7 +9,7 @@ import pytest
 from kinfold.plans.estimates import WATCHED_COLUMNS
 from kinfold.plans.reviews import review_sample
 from tests import by_hand, made_up
-from tests.helpers import defined, on_tables
+from tests.helpers import defined, on_tables, tuples
 
 
 def close_to(count: int):
@@ -90,3 +90,10 @@ def test_sample_is_stratified_and_ignores_row_order(tables, result, folders, spa
         assert {row["stratum_size"] for row in drawn} == {len(pairs)}
     reordered = made_up.write_tables(tmp_path, {"stg_customer": by_hand.table(folders[tables], "stg_customer")[::-1]})
     assert by_hand.bag(row.asDict() for row in review_sample(spark, reordered).collect()) == by_hand.bag(result)
+
+
+def test_a_sample_as_large_as_the_data_holds_every_pair_once(tight_spark, folders):
+    drawn = review_sample(tight_spark, folders["crowded"], size=10_000)
+    columns = ("rule_set", "matched_id_1", "matched_id_2")
+    pairs = defined("reviewed_pairs", folders["crowded"])
+    assert tuples(drawn, *columns) == sorted(tuple(row[name] for name in columns) for row in pairs)

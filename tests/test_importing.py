@@ -47,3 +47,12 @@ def test_a_file_without_a_number_is_refused(spark, tmp_path):
     with pytest.raises(PySparkException, match="delivery number"):
         import_files(warehouse, str(tmp_path), SUPPLIER)
     assert warehouse.tables == []
+
+
+def test_a_file_larger_than_the_readers_buffer_is_checked_throughout(spark, tmp_path):
+    count = 120_000
+    deliver(tmp_path, SUPPLIER, "1.csv", "Header\r\n" + "".join(f'{n},,,,,"a\nb",\r\nx\r\n\r\n' for n in range(count)))
+    warehouse = Warehouse(spark)
+    staged = import_files(warehouse, str(tmp_path), SUPPLIER)
+    assert staged.count() == staged.where("supplier_id = string(id - 1) AND address = 'a\\nb'").count() == count
+    assert warehouse.read(rejects_table(SUPPLIER)).where("record_number % 2 = 0").count() == count
