@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
@@ -18,7 +19,7 @@ from kinfold.plans.cycle import Cycle
 from kinfold.plans.imports import cycle_from_inbox, validate_inbox
 from kinfold.policies import POLICIES, Policy
 from kinfold.rules import check_rules, rules_from_config
-from kinfold.session import build_session
+from kinfold.session import build_session, local_settings
 from kinfold.sources.inputs import DECISIONS_SCHEMA
 from kinfold.sources.warehouse import Warehouse
 
@@ -113,6 +114,7 @@ class Commands:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kinfold", description="Master data management on Spark.")
+    parser.add_argument("--local", metavar="MEMORY", help="tune Spark for this machine, with a heap such as 4g")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(action=None)
 
@@ -156,13 +158,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(local_memory: str | None) -> SparkSession:
+    if local_memory:
+        return build_session("local[*]", local_settings(os.cpu_count(), local_memory))
+    return SparkSession.getActiveSession() or build_session()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
     if given.action is None:
         for name, job in all_jobs().items():
             print(f"{name}: {job.__doc__.splitlines()[0]}")
         return
-    result = given.action(Commands(SparkSession.getActiveSession() or build_session(), given))
+    result = given.action(Commands(_session(given.local), given))
     if result is not None and given.output:
         result.write.parquet(given.output)
     elif result is not None:

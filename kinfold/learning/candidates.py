@@ -19,8 +19,7 @@ from kinfold.jobs import job
 from kinfold.learning import features
 from kinfold.learning.matcher import LABELLED_IDS, training_labels
 from kinfold.model import CUSTOMER, PAIR
-from kinfold.operators.matching import find_matches, with_records
-from kinfold.operators.thinning import in_pair_order
+from kinfold.operators.matching import find_matches, in_pair_order, with_records
 from kinfold.plans.resolution import loaded
 from kinfold.rules import rules_from_config
 from kinfold.sources.inputs import Inputs

@@ -14,8 +14,8 @@ from kinfold.jobs import job
 from kinfold.learning import features
 from kinfold.model import CUSTOMER, PAIR
 from kinfold.operators.lookup import Lookup
-from kinfold.operators.matching import block_members, with_records
-from kinfold.operators.thinning import in_pair_order, spanning_pairs
+from kinfold.operators.matching import block_members, in_pair_order, with_records
+from kinfold.operators.thinning import spanning_pairs
 from kinfold.plans.resolution import loaded, loaded_customers
 from kinfold.policies import CUSTOMERS
 from kinfold.sources.inputs import Inputs
@@ -116,6 +116,7 @@ def review_queue(customers: DataFrame, labels: DataFrame, sittings: int = 5, per
         .agg(F.count("score").alias("similar_pairs"), F.count_if(F.col("score").isNull()).alias("similar_judged"))
     )
     size, doubt = sittings * per_sitting, F.col("score") * (1 - F.col("score"))
+    # Both windows have a rank limit, which Spark applies in every task before the shuffle.
     asked = F.row_number().over(Window.partitionBy("kind").orderBy(doubt.desc(), *PAIR))
     worth = doubt * F.log1p("similar_pairs") / F.sqrt(F.col("similar_judged") + F.col("asked"))
     queue = (

@@ -18,9 +18,8 @@ from kinfold.jobs import job
 from kinfold.learning import features
 from kinfold.learning.features import COMPARED_COLUMNS, LEVELS, LEVEL_NAMES
 from kinfold.model import PAIR
-from kinfold.operators.matching import find_matches, with_records
+from kinfold.operators.matching import find_matches, in_pair_order, with_records
 from kinfold.operators.review import pair_ids
-from kinfold.operators.thinning import in_pair_order
 from kinfold.plans.resolution import loaded_customers
 from kinfold.policies import CUSTOMERS
 from kinfold.sources.inputs import Inputs

@@ -17,9 +17,9 @@ from kinfold.operators import graph_tasks
 from kinfold.operators.blocks import block_pairs
 from kinfold.operators.components import between_clusters, linked_clusters
 from kinfold.operators.lookup import Lookup
-from kinfold.operators.matching import in_id_order, member_pairs
+from kinfold.operators.matching import in_id_order, in_pair_order, member_pairs
 from kinfold.operators.review import mark_rejected, pair_ids, standing
-from kinfold.operators.thinning import in_pair_order, spanning_pairs
+from kinfold.operators.thinning import spanning_pairs
 from kinfold.sources.scratch import pin, spool
 
 

@@ -8,7 +8,8 @@ their names are, and spellings are compared once each rather than once per recor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +52,10 @@ def find_spellings(records: DataFrame, rules: Sequence[MatchRule]) -> Measured |
     return Measured(near_spellings(spelled.dropna(), many_scopes=any(way.equal and way.similar for way in ways)))
 
 
-def _guests(records: DataFrame, way: Alternative, side: str, spellings: Measured, carry: Sequence[str]):
-    """Yield the memberships of one side's records in the blocks of their near spellings."""
+def _guests(
+    records: DataFrame, way: Alternative, side: str, spellings: Measured, carry: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The memberships of one side's records in the blocks of their near spellings."""
     places = range(len(way.similar))
     slots = [f"_slot_{place}" for place in places]
     reached = records.where(F.col(side)).withColumns(
@@ -105,10 +108,9 @@ def block_members(
     ]
     members = records.select("id", rows_of(homes), "is_left", "is_right", *carry).dropna(subset=["block"])
     if spellings and spellings.count:
-        for way in (way for way in ways if way.similar):
-            for side in ("is_left", "is_right"):
-                for guests in _guests(records, way, side, spellings, carry):
-                    members = members.unionByName(guests)
+        for way, side in product([way for way in ways if way.similar], ["is_left", "is_right"]):
+            for guests in _guests(records, way, side, spellings, carry):
+                members = members.unionByName(guests)
     return pin(members)
 
 
@@ -123,6 +125,11 @@ def in_id_order() -> Column:
     return F.col("matched_id_1") < F.col("matched_id_2")
 
 
+def in_pair_order(one: str, other: str) -> list[Column]:
+    """Two id columns as matched_id_1 and matched_id_2, the smaller first."""
+    return [F.least(one, other).alias("matched_id_1"), F.greatest(one, other).alias("matched_id_2")]
+
+
 def find_matches(records: DataFrame, rules: Sequence[MatchRule], carry: Sequence[str] = ()) -> DataFrame:
     """One row per pair of records and rule that it meets, the smaller id first.
 

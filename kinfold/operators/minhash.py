@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.similarity import jaccard, trigrams
 from kinfold.functions.text import words
 from kinfold.operators.blocks import block_pairs, on_sides
-from kinfold.operators.thinning import in_pair_order
+from kinfold.operators.matching import in_pair_order
 from kinfold.sources.scratch import pin
 
 BANDS, ROWS = 64, 7

@@ -5,6 +5,7 @@ Rows are sorted into ranges. Each range counts on its own and is told how many r
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,13 +21,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    # One row per range, so the window and the broadcast are bounded by the number of shuffle partitions.
-    ranges = ranged.groupBy("_range").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(F.col("_rows") > 0).orderBy("_range"))
-    offsets = ranges.select("_range", (rows_so_far - F.col("_last") + after).alias("_offset"))
-    return ranged.join(F.broadcast(offsets), "_range").select(
-        (F.col("_place") + F.col("_offset")).alias(name), *rows.columns
-    )
+    # One row per range is collected, so no more than there are shuffle partitions.
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.max("_place")).collect())
+    offsets = [0] * (ranges[-1][0] + 1 if ranges else 1)
+    for number, size, last_place in ranges:
+        after += size
+        offsets[number] = after - last_place
+    offset = F.from_json(F.lit(json.dumps(offsets)), "array<long>")[F.col("_range")]
+    return ranged.select((F.col("_place") + offset).alias(name), *rows.columns)
 
 
 def running_total(

@@ -102,6 +102,7 @@ def near_spellings(values: DataFrame, *, many_scopes: bool) -> DataFrame:
             F.least("id_1", "id_2").alias("lower"),
             F.greatest("id_1", "id_2").alias("higher"),
         )
+        # Unlike a plain distinct, this keeps the optimizer from moving the costly check ahead of it.
         .groupBy("scope", "lower", "higher")
         .agg(F.max("threshold_1").alias("threshold"))
         .withColumn("similarity", spelling_similarity(lower, higher))

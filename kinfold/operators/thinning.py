@@ -14,17 +14,13 @@ from pyspark.sql import functions as F
 from kinfold.model import MATCH, PAIR
 from kinfold.operators.blocks import Blocks, block_pairs, on_sides
 from kinfold.operators.lookup import Lookup
-from kinfold.operators.matching import member_pairs
+from kinfold.operators.matching import in_pair_order, member_pairs
 from kinfold.operators.numbering import highest, running_total
 from kinfold.operators.review import pair_ids, standing
 from kinfold.policies import Survivor
 from kinfold.sources.scratch import pin
 
 
-def in_pair_order(one: str, other: str) -> list[Column]:
-    return [F.least(one, other).alias("matched_id_1"), F.greatest(one, other).alias("matched_id_2")]
-
-
 def _thinned(members: DataFrame, rejected: DataFrame | None, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
     blocks = Blocks(members)
     matches = member_pairs(blocks.ordinary_pairs()).select(*MATCH)
@@ -45,11 +41,11 @@ def _with_rejection_counts(members: DataFrame, rejected: DataFrame | None) -> Da
 def deciding_pairs(
     members: DataFrame, rejected: DataFrame | None, records: DataFrame, survivors: Sequence[Survivor]
 ) -> DataFrame:
-    """Standing pairs that include, for every record, its nearest partners below and above it by id, and
-    for every attribute the first partner above it whose value qualifies.
+    """Standing pairs that give the same golden values and master numbers as all of them.
 
-    A crowded block is laid out as one queue per attribute, plus one of all its members. A record with k
-    rejections need only look at the next k + 1 entries of each queue.
+    They include each record's nearest partners below and above it by id, and per attribute the first partner
+    above it whose value qualifies. A crowded block is laid out as one queue per attribute, plus one of all
+    its members. A record with k rejections need only look at the next k + 1 entries of each queue.
     """
 
     def from_queues(crowded: DataFrame) -> DataFrame:

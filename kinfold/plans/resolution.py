@@ -33,6 +33,8 @@ def loaded_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Resolution:
+    """Loaded records and the decisions about them. Each conclusion is computed when first asked for."""
+
     def __init__(self, records: DataFrame, decisions: DataFrame, policy: Policy = CUSTOMERS) -> None:
         self.records, self.policy = records, policy
         self.rejections = review.rejections(decisions)

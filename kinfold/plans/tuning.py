@@ -65,6 +65,7 @@ def match_key_hot_spots(spark: SparkSession, folder: str, count: int = 20) -> Da
         .where(F.col("record_count") > 1)
         .withColumn("pair_count", pairs_among(F.col("record_count")))
     )
+    # Spark applies the rank limit in every task before the shuffle, so no key is gathered whole.
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("record_count"), *values))
     largest = groups.withColumn("size_rank", rank).where(F.col("size_rank") <= count)
     totals = Lookup(groups.groupBy(*key).agg(F.sum("pair_count").alias("key_pair_total")), *key)

@@ -20,6 +20,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Tables are split into a few partitions only, which can be written without sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Streams remember every sale they have seen, which must not have to fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -53,8 +57,6 @@ def local_settings(cores: int, memory: str, *, short_run: bool = False) -> dict[
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.buffer.pageSize": "1m",
-        # No checksum file beside each local file, which halves the number of files to create.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.ui.explainMode": "simple",

@@ -107,6 +107,12 @@ class Warehouse:
                 if folders > 1:
                     change.replace(table, self.read(table, [partition]), partition, only=[partition])
 
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced versions and of failed changes, which may go once no reader or writer is active."""
+        used = {"/".join(folder.split("/")[:2]) for table in self.tables for folder in self.folders(table)}
+        present = (f"{t}/{name}" for t in self.tables for name in Folder(self.spark, f"{self.root}/{t}").names())
+        return [f"{self.root}/{folder}" for folder in present if folder not in used]
+
 
 class Change:
     """Writes that no reader sees yet. Each returns the rows it wrote, read back from storage."""

@@ -13,14 +13,13 @@ from kinfold.jobs import job
 from kinfold.model import CUSTOMER, MATCH, PAIR
 from kinfold.operators import loading, review
 from kinfold.operators.blocks import Blocks, block_pairs, on_sides
-from kinfold.operators.matching import block_members, facing, find_matches, member_pairs
+from kinfold.operators.matching import block_members, facing, find_matches, in_pair_order, member_pairs
 from kinfold.operators.partners import highest_partners, partner_counts
-from kinfold.operators.thinning import in_pair_order
 from kinfold.plans.resolution import Resolution, loaded_customers
 from kinfold.policies import CUSTOMERS
 from kinfold.rules import MatchRule, compared_columns, rule_set
 from kinfold.sources.inputs import Inputs
-from kinfold.sources.scratch import spool
+from kinfold.sources.scratch import pin, spool
 from kinfold.sources.warehouse import Change, Warehouse
 from kinfold.streaming.replay import both_deliveries, replay
 from kinfold.streaming.sinks import id_slice, into_warehouse, latest_versions, quarantine_blank_keys, upsert_slices
@@ -56,6 +55,7 @@ def recognise_arrivals(
     known = masters.withColumnRenamed("master_id", "id")
 
     def apply(batch: DataFrame, change: Change) -> None:
+        batch = pin(batch)
         blocks = Blocks(block_members(facing(known, batch, rules), rules))
         counts = partner_counts(blocks, rules, one_table=False).groupBy("id").sum("partners")
         answered = (
@@ -82,7 +82,8 @@ def raise_duplicate_alerts(
 
     def apply(batch: DataFrame, change: Change) -> None:
         seen = warehouse.read(SEEN_CUSTOMERS, if_absent=batch.schema)
-        members = block_members(on_sides(seen, right=False).unionByName(on_sides(batch)), rules, ["created_date"])
+        arrived = change.append(SEEN_CUSTOMERS, batch)
+        members = block_members(on_sides(seen, right=False).unionByName(on_sides(arrived)), rules, ["created_date"])
         alerts = (
             member_pairs(block_pairs(members))
             .where(F.col("matched_id_1") != F.col("matched_id_2"))
@@ -93,7 +94,6 @@ def raise_duplicate_alerts(
             )
         )
         change.append(DUPLICATE_ALERTS, alerts)
-        change.append(SEEN_CUSTOMERS, batch)
 
     arrivals = loading.first_load(staged, CUSTOMER.key).select("id", *compared_columns(rules), "created_date")
     return into_warehouse(arrivals, warehouse, DUPLICATE_ALERTS, apply)

@@ -21,7 +21,7 @@ from kinfold.session import side_by_side
 from kinfold.sources import deliveries
 from kinfold.sources.folders import Folder
 from kinfold.sources.inputs import Inputs
-from kinfold.sources.scratch import scratch_folder
+from kinfold.sources.scratch import pin, scratch_folder, spool
 from kinfold.sources.warehouse import Change, Warehouse
 from kinfold.streaming.replay import both_deliveries, catch_up, in_waves, replay
 from kinfold.streaming.sinks import (
@@ -54,7 +54,7 @@ def watch_sales_inbox(warehouse: Warehouse, inbox: str) -> DataStreamWriter:
         )
 
     records = deliveries.read_records(spark.readStream, inbox, SALES)
-    return into_warehouse(records, warehouse, IMPORTED_SALES, apply, in_source_order=True)
+    return into_warehouse(records, warehouse, IMPORTED_SALES, apply)
 
 
 @job
@@ -98,6 +98,8 @@ def keep_daily_revenue(warehouse: Warehouse, staged: DataFrame, countries: Looku
         return groups.agg(F.sum("sale_count").alias("sale_count"), money_total("amount").alias("amount"))
 
     def apply(batch: DataFrame, change: Change) -> None:
+        # Read back in the main session, because that of a stream with state plans without adaptive execution.
+        batch = spool(batch, warehouse.spark)
         measures = F.lit(1).alias("sale_count"), F.col("total_amount").alias("amount")
         sales = countries.attach(batch, "inner").select("transaction_date", "country", "currency", *measures)
         upsert_slices(change, DAILY_REVENUE, sales, F.pmod(F.year("transaction_date"), SLICES), added)
@@ -113,18 +115,23 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return replay(Warehouse(spark), job, Inputs(spark, folder).staged(SALES)).read(DAILY_REVENUE)
 
 
+def _with_known_at(sales: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add when each sale's key was first seen. The sightings of all other keys are dropped first."""
+    wanted = Lookup(sales.select("customer_id").distinct(), "customer_id")
+    known = wanted.attach(sightings, "inner").groupBy("customer_id").agg(F.min("known_at").alias("known_at"))
+    return Lookup(known, "customer_id").attach(sales)
+
+
 def hold_early_sales(warehouse: Warehouse, sales: DataFrame, customers: DataFrame) -> DataStreamWriter:
     """Hold sales whose customer key is unknown, and release them when a record with that key arrives."""
 
-    def earliest(stored: DataFrame, keys: DataFrame) -> DataFrame:
-        return stored.unionByName(keys).groupBy("customer_id").agg(F.min("known_at").alias("known_at"))
-
     def apply(batch: DataFrame, change: Change) -> None:
-        keys = batch.where(~F.col("is_sale")).select("customer_id", F.col("created_date").alias("known_at"))
-        known = change.replace(KNOWN_KEYS, earliest(warehouse.read(KNOWN_KEYS, if_absent=keys.schema), keys))
+        batch = pin(batch)
+        keys = batch.where(~F.col("is_sale")).groupBy("customer_id").agg(F.min("created_date").alias("known_at"))
+        sightings = change.append(KNOWN_KEYS, keys).union(warehouse.read(KNOWN_KEYS, if_absent=keys.schema))
         arrived = batch.where("is_sale").drop("is_sale")
         held = warehouse.read(WAITING_SALES, if_absent=arrived.schema).unionByName(arrived)
-        checked, known_at = Lookup(known, "customer_id").attach(held), F.col("known_at")
+        checked, known_at = _with_known_at(held, sightings), F.col("known_at")
         side_by_side(
             warehouse.spark,
             lambda: change.replace(WAITING_SALES, checked.where(known_at.isNull()).drop(known_at)),
@@ -147,8 +154,7 @@ def early_sales(warehouse: Warehouse) -> DataFrame:
     """
     wait = (F.col("known_at") - F.col("created_date")).cast("long")
     released = (
-        Lookup(warehouse.read(KNOWN_KEYS), "customer_id")
-        .attach(warehouse.read(RELEASED_SALES), "inner")
+        _with_known_at(warehouse.read(RELEASED_SALES), warehouse.read(KNOWN_KEYS))
         .where(F.col("known_at") > F.col("created_date"))
         .select("id", "customer_id", F.lit("released").alias("status"), "known_at", wait.alias("wait_seconds"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kinfold.sources.scratch import spool
+from kinfold.sources.scratch import pin
 from kinfold.sources.warehouse import Change, Warehouse
 
 # Upserted tables are stored in at most this many slices, so that a batch rewrites only those it touches.
@@ -17,28 +17,23 @@ _IDS_PER_SLICE_BITS = 24
 
 
 def into_warehouse(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply: Callable[[DataFrame, Change], None],
-    *,
-    in_source_order: bool = False,
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Change], None]
 ) -> DataStreamWriter:
     """A writer that hands each batch to `apply`. The caller picks the trigger and starts it.
 
     The batch's number is published together with its writes, so a batch that Spark repeats after a stop is
-    recognised and not applied again. Batches are computed once and stored for `apply` to read at will,
-    unless it needs them `in_source_order`.
+    recognised and not applied again.
     """
     key = f"stream {name}"
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        # Reading the batch to its end is also what makes Spark store the stream's own state.
-        rows = batch if in_source_order else spool(batch, warehouse.spark)
-        if number > warehouse.progress(key, -1):
-            with warehouse.change() as change:
-                apply(rows, change)
-                change.progress[key] = number
+        if number <= warehouse.progress(key, -1):
+            # Spark stores the stream's own state only once the batch has been read to its end.
+            batch.write.format("noop").mode("append").save()
+            return
+        with warehouse.change() as change:
+            apply(batch, change)
+            change.progress[key] = number
 
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
 
@@ -77,5 +72,6 @@ def latest_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def quarantine_blank_keys(change: Change, rows: DataFrame, table: str, key: str) -> DataFrame:
     """Set aside the cleansed rows without a business key and return the others."""
+    rows = pin(rows)
     change.append(f"{table}_quarantine", rows.where(F.col(key).isNull()))
     return rows.where(F.col(key).isNotNull())

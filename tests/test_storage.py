@@ -33,6 +33,7 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark):
         change.replace("numbers", spark.range(5, 7), parity, only=["odd"])
     assert tuples(warehouse.read("numbers")) == [(0,), (2,), (5,), (6,)]
     assert set(untouched) < set(warehouse.read("numbers", ["even"]).inputFiles())
+    assert warehouse.unused_folders() == []
 
 
 def test_compacting_keeps_rows_and_partitions(spark):
@@ -43,6 +44,7 @@ def test_compacting_keeps_rows_and_partitions(spark):
     warehouse.compact("numbers")
     assert sorted(warehouse.folders("numbers").values()) == ["a", "b"]
     assert tuples(warehouse.read("numbers", ["a"])) == [(0,), (1,)]
+    assert tuples(spark.read.parquet(*warehouse.unused_folders())) == [(0,), (1,)]
 
 
 def test_a_second_writer_cannot_overwrite_the_first(spark, tmp_path):
