@@ -22,7 +22,7 @@ _ROLES = ("block", "is_left", "is_right")
 
 
 class Blocks:
-    """Sorts a members table into `ordinary` and `crowded` blocks, leaving out those without a pair.
+    """The `members` of the blocks that have a pair, also split into `ordinary` and `crowded` ones.
 
     Most records have no duplicate, and few masters meet a new record. Their blocks end here, after a count.
     """
@@ -43,6 +43,7 @@ class Blocks:
         sized = sized if sizes.is_small else pin(sized)
 
         self._crowded_pairs, self._sized = sizes.measures["crowded_pairs"], sized.where(is_crowded)
+        self.members = sized.select(self._columns)
         self.ordinary = sized.where(~is_crowded).select(self._columns)
         self.crowded = self._sized.select(self._columns) if self._crowded_pairs else None
 

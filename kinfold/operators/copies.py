@@ -1,23 +1,21 @@
 """Copies: records that are alike in all compared columns, and so match the same records by the same rules.
 
-Jobs that count or sample matches let one record stand for all its copies and never list their pairs.
+Jobs that count or group matches let one record stand for all its copies and never list their pairs.
 """
 
 from __future__ import annotations
 
-import random
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.columns import pairs_among, rows_of
-from kinfold.model import MATCH, PAIR
+from kinfold.functions.columns import pairs_among
+from kinfold.model import MATCH
 from kinfold.operators.blocks import block_pairs
 from kinfold.operators.lookup import Lookup
 from kinfold.operators.matching import block_members, in_id_order, member_pairs
-from kinfold.operators.numbering import running_total
-from kinfold.rules import MatchRule, compared_columns, rule_set
+from kinfold.rules import MatchRule
 from kinfold.sources.scratch import pin
 
 
@@ -37,12 +35,16 @@ def fold_copies(records: DataFrame, columns: Sequence[str], apart: DataFrame | N
     )
 
 
-def with_first_copy(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """id, `columns` and first_id: the smallest id among the records that are alike in those columns."""
-    kinds = records.select("id", F.struct(*columns).alias("_kind"))
-    firsts = kinds.groupBy("_kind").agg(F.min("id").alias("first_id"), F.max("id").alias("_last_id"))
-    marked = Lookup(firsts.where(F.col("first_id") < F.col("_last_id")), "_kind").attach(kinds)
-    return marked.select("id", "_kind.*", F.coalesce("first_id", "id").alias("first_id"))
+def twins(members: DataFrame) -> DataFrame:
+    """(first_id, id) for each record that sits in exactly the same blocks as one with a smaller id.
+
+    Twins may differ in values that match nothing, but like copies they have the same matches.
+    """
+    seats = F.sort_array(F.collect_set(F.struct("block", "is_left", "is_right"))).alias("seats")
+    seated = pin(members.groupBy("id").agg(seats))
+    firsts = seated.groupBy("seats").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    marked = Lookup(firsts.where(F.col("first_id") < F.col("last_id")), "seats").attach(seated, "inner")
+    return marked.where(F.col("id") > F.col("first_id")).select("first_id", "id")
 
 
 def folded_matches(folded: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
@@ -60,43 +62,3 @@ def folded_matches(folded: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
         "id", "id", F.explode(met), "copies", "copies", F.lit(1.0), pairs_among(F.col("copies"))
     )
     return between.union(within)
-
-
-def sample_matches(records: DataFrame, rules: Sequence[MatchRule], size: int, seed: int) -> DataFrame:
-    """Up to `size` matched pairs per combination of rules, each of its pairs being equally likely.
-
-    The pairs of a combination are numbered without being listed. Numbers are drawn, and each is traced to
-    the two sets of copies that it falls between and to a place in either.
-    """
-    columns = compared_columns(rules)
-    folded = pin(fold_copies(records, columns))
-    between = folded_matches(folded, rules).groupBy(*PAIR, "copies_1", "pairs")
-    between = pin(between.agg(rule_set(rules).alias("rule_set")))
-    # There is one row per combination of rules, however many records there are.
-    strata = [
-        (name, pairs, random.Random(f"{seed} {name}").sample(range(pairs), min(size, pairs)))
-        for name, pairs in between.groupBy("rule_set").sum("pairs").collect()
-    ]
-    draws = records.sparkSession.createDataFrame(strata, "rule_set string, stratum_size long, numbers array<long>")
-
-    offset, copies = F.col("pairs_so_far") - 1 - F.col("number"), F.col("copies_1")
-    first, steps = offset % copies, F.call_function("div", offset, copies)
-    # Within one set, taken as a ring, moving on by 1, 2, ... places reaches every pair once.
-    second = F.when(F.col("matched_id_1") == F.col("matched_id_2"), (first + steps + 1) % copies).otherwise(steps)
-    places = [{"first_id": F.col(side), "place": place + 1} for side, place in zip(PAIR, (first, second))]
-    drawn = (
-        running_total(between, ["rule_set"], PAIR, "pairs_so_far", F.col("pairs"))
-        .join(F.broadcast(draws), "rule_set")
-        .select("*", F.posexplode("numbers").alias("turn", "number"))
-        .where(offset.between(0, F.col("pairs") - 1))
-        .select("rule_set", (F.col("turn") + 1).alias("draw_number"), "stratum_size", rows_of(places))
-    )
-    later_copies = with_first_copy(records, columns).where(F.col("id") > F.col("first_id")).select("first_id", "id")
-    placed = running_total(later_copies, ["first_id"], ["id"], "place").withColumn("place", F.col("place") + 1)
-    record = F.coalesce("id", "first_id")
-    return (
-        drawn.join(placed, ["first_id", "place"], "left")
-        .groupBy("rule_set", "draw_number", "stratum_size")
-        .agg(F.min(record).alias("matched_id_1"), F.max(record).alias("matched_id_2"))
-        .select("rule_set", "draw_number", *PAIR, "stratum_size")
-    )

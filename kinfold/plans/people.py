@@ -7,13 +7,12 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.functions.columns import any_of
 from kinfold.jobs import job
 from kinfold.model import PAIR, SALES
 from kinfold.operators import cluster_shapes, components, review
-from kinfold.operators.blocks import on_sides
-from kinfold.operators.copies import with_first_copy
-from kinfold.operators.matching import block_members, find_matches, find_spellings
+from kinfold.operators.blocks import Blocks, block_pairs, on_sides
+from kinfold.operators.copies import twins
+from kinfold.operators.matching import block_members, find_spellings, in_id_order, member_pairs
 from kinfold.operators.survivorship import group_values
 from kinfold.operators.thinning import spanning_pairs
 from kinfold.plans.later_cycles import new_customers
@@ -115,16 +114,14 @@ def separated_clusters(resolution: Resolution) -> DataFrame:
 
     Links are taken by number of rules descending and then by ids; one that would unite such a pair is skipped.
     """
-    rules, forbidden = resolution.policy.rules, resolution.rejected_matches.select(*PAIR).distinct()
-    compared = compared_columns(rules)
-    # A copy that no rejection names always follows the first of its kind, so only that one needs links.
-    undisputed = resolution.records.join(review.pair_ids(forbidden), "id", "left_anti")
-    copies = with_first_copy(undisputed.where(any_of(rule.joins_copies() for rule in rules)), compared)
-    followers = pin(copies.where(F.col("id") > F.col("first_id")).select("first_id", "id"))
+    forbidden, members = resolution.rejected_matches.select(*PAIR).distinct(), Blocks(resolution.block_members).members
+    # A twin that no rejection names always follows the first of its kind, so only that one needs links.
+    followers = pin(twins(members.join(review.pair_ids(forbidden), "id", "left_anti")))
     links = (
-        find_matches(resolution.records.join(followers, "id", "left_anti"), rules)
+        member_pairs(block_pairs(pin(members.join(followers, "id", "left_anti"))))
+        .where(in_id_order())
         .groupBy(*PAIR)
-        .agg(F.array(-F.count("*"), *PAIR).alias("turn"))
+        .agg(F.array(-F.count_distinct("rule_number"), *PAIR).alias("turn"))
         .join(forbidden, list(PAIR), "left_anti")
     )
     taken = cluster_shapes.join_unless_forbidden(links, forbidden)

@@ -9,8 +9,9 @@ from kinfold.jobs import job
 from kinfold.model import CUSTOMER, MATCH, PAIR
 from kinfold.operators import review
 from kinfold.operators.blocks import on_sides
-from kinfold.operators.copies import fold_copies, sample_matches
-from kinfold.operators.matching import confirm_matches, find_matches
+from kinfold.operators.copies import fold_copies
+from kinfold.operators.matching import block_members, confirm_matches, find_matches
+from kinfold.operators.sampling import sample_matches
 from kinfold.plans.cycle import Cycle
 from kinfold.plans.resolution import loaded, loaded_customers
 from kinfold.policies import CUSTOMERS
@@ -83,4 +84,5 @@ def ineffective_exclusions(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def review_sample(spark: SparkSession, folder: str, size: int = 50, seed: int = 0) -> DataFrame:
     """A random sample of matched pairs from each combination of rules. The same data gives the same sample."""
-    return sample_matches(loaded_customers(spark, folder), CUSTOMERS.rules, size, seed)
+    members = block_members(loaded_customers(spark, folder), CUSTOMERS.rules)
+    return sample_matches(members, CUSTOMERS.rules, size, seed)
