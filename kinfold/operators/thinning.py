@@ -105,8 +105,8 @@ def spanning_pairs(members: DataFrame, rejected: DataFrame | None = None) -> Dat
 def telling_pairs(members: DataFrame, rejected: DataFrame, records: DataFrame, column: str, count: int) -> DataFrame:
     """Standing pairs that show, per record and value of a column, whether `count` later partners have it.
 
-    The last records of a crowded block serve all others in it. As many more are kept as any one member has
-    rejections. Spark applies the rank limit before the shuffle.
+    The last records with each value serve all others in a crowded block. As many more are kept as any one member
+    has rejections. Spark applies the rank limit before the shuffle.
     """
 
     def from_last_members(crowded: DataFrame) -> DataFrame:

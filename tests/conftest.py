@@ -51,13 +51,14 @@ def either_spark(request):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
-    """Input tables by name. 'crowded' are the odd ones again, to be run under tight limits."""
+    """Input tables by name. 'crowded', the odd ones again, and 'disputed' are run under tight limits."""
     odd = made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables())
     return {
         "small": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
         "medium": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
         "odd": odd,
         "crowded": odd,
+        "disputed": made_up.write_tables(tmp_path_factory.mktemp("disputed"), made_up.disputed_tables()),
         "empty": made_up.write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
 
@@ -68,7 +69,7 @@ def job_runs(request, spark, tight_spark, folders):
     jobs = all_jobs()
 
     def run(name: str, tables: str) -> list[dict]:
-        rows = jobs[name](tight_spark if tables == "crowded" else spark, folders[tables])
+        rows = jobs[name](tight_spark if tables in ("crowded", "disputed") else spark, folders[tables])
         return [row.asDict() for row in rows.collect()]
 
     pool = ThreadPoolExecutor(6)

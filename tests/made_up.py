@@ -6,6 +6,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -183,6 +184,42 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def disputed_tables(seed: int = 1, crowds: int = 25) -> dict[str, list[dict]]:
+    """Separate crowds of near namesakes, in which anything from none to nearly all matches are rejected."""
+    chance = random.Random(seed)
+    ids, customers, newcomers, decisions = iter(chance.sample(range(10_000), 20 * crowds)), [], [], []
+
+    def spellings() -> list[str]:
+        word = "".join(chance.sample(ascii_lowercase, 10))
+        return [word, f"{word} 1", f"{word} 1", f"{word} 1 2"]
+
+    for crowd in range(crowds):
+        first_names, last_names = spellings(), spellings()
+        people = [
+            person(
+                next(ids),
+                chance.choice(first_names),
+                chance.choice(last_names),
+                customer_id=f"c{crowd}.{chance.randrange(4)}",
+                phone_number=chance.choice([f"1{crowd}", f"1{crowd}", f"({crowd})", None]),
+                address=chance.choice([f"{crowd}.{chance.randrange(6)} Row", None]),
+                source_system=chance.choice(_VALUES["source_system"]),
+            )
+            for _ in range(chance.randint(8, 18))
+        ]
+        matches = sorted(by_hand.matches_among({row["id"]: row for row in people}))
+        rejected = chance.sample(matches, int(len(matches) * chance.choice([0, 0.03, 0.1, 0.5, 0.8, 0.9])))
+        decisions += [decision(*match) for match in rejected]
+        customers += people[3:]
+        newcomers += [{**row, "updated_date": DAY + timedelta(1)} for row in people[:3]]
+    return {
+        "stg_customer": customers,
+        "stg_customer_delta": newcomers,
+        "review_decisions": decisions,
+        "stg_sales": [staged(SALES, row["id"], customer_id=row["customer_id"]) for row in customers],
+    }
+
+
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every input table; those not given are empty."""
     for name, schema in SCHEMAS.items():

@@ -12,7 +12,7 @@ from tests.by_hand import bag, first_cycle, groups
 from tests.helpers import frame, on_tables, tuples
 from tests.made_up import person
 
-TABLES = ("small", "odd", "crowded")
+TABLES = ("small", "odd", "crowded", "disputed")
 
 
 def test_long_chains_and_a_hub_are_connected_across_tasks(tight_spark):

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns exactly the rows of its definition."""
 
+from itertools import product
+
 import pytest
 
 from kinfold import definitions
@@ -9,6 +11,18 @@ from tests.helpers import defined
 
 DEFINED_JOBS = [name for name in all_jobs() if name in definitions.names()]
 
+# One job for each way of skipping the pairs of a crowded block, all of which must cope with rejections.
+THINNING_JOBS = [
+    "customer_clusters",
+    "golden_value_provenance",
+    "ineffective_exclusions",
+    "master_sales_summary",
+    "rule_overlap",
+    "source_overlap",
+    "split_business_keys",
+    "update_clusters",
+]
+
 # The jobs that report a fixed set of rows even if there is nothing to report on.
 ROWS_WITHOUT_INPUT = {
     "approx_distinct_keys": 7,
@@ -19,8 +33,9 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-@pytest.mark.parametrize("tables", ["small", "crowded"])
+@pytest.mark.parametrize(
+    ("tables", "name"), [*product(["small", "crowded"], DEFINED_JOBS), *product(["disputed"], THINNING_JOBS)]
+)
 def test_job_equals_its_definition(name, tables, result, folders):
     expected = defined(name, folders[tables])
     assert expected, "the tables should give the job something to return"
