@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -170,6 +171,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name}: {job.__doc__.splitlines()[0]}")
         return
+    logging.basicConfig()
+    logging.getLogger("kinfold").setLevel(logging.INFO)
     result = given.action(Commands(_session(given.local), given))
     if result is not None and given.output:
         result.write.parquet(given.output)

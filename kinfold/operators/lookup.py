@@ -4,29 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from kinfold.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from kinfold.sources.scratch import pin_measured
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(8 + 8 * len(rows.columns))
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return size
+def _bytes_of(value: Column, data_type: DataType) -> Column | int:
+    """Roughly what a value takes in memory."""
+    if isinstance(data_type, StructType):
+        return 16 + sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        items = F.aggregate(value, F.lit(0), lambda size, item: size + _bytes_of(item, data_type.elementType))
+        return 24 + F.coalesce(items, F.lit(0))
+    if isinstance(data_type, StringType | BinaryType):
+        return 16 + F.coalesce(F.octet_length(value), F.lit(0))
+    return 8
 
 
 class Measured:
     """A pinned table whose size is known, along with any further aggregate `measures`."""
 
     def __init__(self, rows: DataFrame, **measures: Column) -> None:
-        self.rows, self.measures = pin_measured(
-            rows, row_count=F.count("*"), byte_count=F.sum(_row_bytes(rows)), **measures
-        )
+        size = F.sum(F.lit(8) + sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema))
+        self.rows, self.measures = pin_measured(rows, row_count=F.count("*"), byte_count=size, **measures)
         self.count: int = self.measures["row_count"]
         self.is_small: bool = self.measures["byte_count"] <= BROADCAST_BYTES.of(rows)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.columns import number_list, rows_of
 from kinfold.model import LINEAGE, MATCH, PAIR
+from kinfold.operators.lookup import Measured
 from kinfold.operators.numbering import highest, number_rows
 from kinfold.operators.review import pair_ids
 from kinfold.operators.survivorship import as_references, best_offers, golden_values, surviving_values
@@ -122,21 +123,19 @@ def merge_matches(
     highest master_id: merged ones first, each kind by reference_id. A stored singleton that gets a match
     takes over its values, but gains it as a member only with `grow_singletons`.
     """
-    offers = pin(best_offers(matches.select(*MATCH), records, policy, *_merged_texts()))
-    if masters is None:
-        present, new_offers, last_id = None, offers, 0
-    else:
+    offers = Measured(best_offers(matches.select(*MATCH), records, policy, *_merged_texts()))
+    present, last_id, added = None, 0, _founded(offers.join_side, records, policy)
+    if masters is not None:
         change = F.when(F.col("_ids").isNull(), KEPT).otherwise(UPDATED)
         present = (
-            masters.join(offers, "reference_id", "left")
+            masters.join(offers.join_side, "reference_id", "left")
             .withColumns({**surviving_values(policy), **_extended_lineage(grow_singletons)})
             .select(*masters.columns, change.alias("change"))
         )
-        new_offers, last_id = offers.join(masters, "reference_id", "left_anti"), highest(masters, "master_id")
+        last_id, added = highest(masters, "master_id"), added.join(masters, "reference_id", "left_anti")
 
-    added = _founded(new_offers, records, policy)
     if unplaced is not None:
-        taken = members(new_offers.withColumns(_first_lineage()))
+        taken = members(added)
         taken = taken if present is None else taken.union(members(present))
         added = added.unionByName(singletons(unplaced, taken, policy))
     added = number_rows(added, [F.col("merged_ids").isNull(), "reference_id"], "master_id", last_id)

@@ -8,6 +8,7 @@ stopped finds its tables and its progress in agreement. One process writes to a
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections import Counter
@@ -24,6 +25,8 @@ from kinfold.sources.scratch import scratch_folder
 
 _PARTITION = "partition_name"
 
+_log = logging.getLogger(__name__)
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop every join and union with it."""
@@ -37,6 +40,8 @@ class Warehouse:
         """Open or start a warehouse. Without `root` it is a new one in the shared scratch folder."""
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_folder(spark, "warehouse")
+        if not root:
+            _log.info("storing tables in %s", self.root)
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._lock = threading.Lock()
         self._state: dict[str, Any] = {"version": 0, "tables": {}, "progress": {}}

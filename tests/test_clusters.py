@@ -6,7 +6,9 @@ from itertools import count, pairwise
 
 from kinfold.operators import cluster_shapes, graph_tasks
 from kinfold.operators.components import linked_clusters
+from kinfold.plans import people
 from kinfold.plans.resolution import Resolution
+from kinfold.sources.warehouse import Warehouse
 from tests import by_hand
 from tests.by_hand import bag, first_cycle, groups
 from tests.helpers import frame, on_tables, tuples
@@ -32,6 +34,21 @@ def test_a_chain_of_thousands_is_followed_to_its_end(spark):
     assert tuples(cluster_shapes.weak_links(*graph)) == [(n - 1, n, 0, n, size - n) for n in range(2, size - 1)]
 
 
+def test_a_new_record_that_joins_two_clusters_leaves_one_redirect(spark):
+    earlier = [person(n, "Ann", phone_number=phone) for n, phone in ((1, "1"), (2, "1"), (7, "7"), (8, "7"))]
+    earlier += [person(n, "Ann", address="5 Elm") for n in (5, 6)]
+    newcomers = [person(9, "Ann", phone_number="1", address="5 Elm")]
+    warehouse = Warehouse(spark)
+    # 7 and 8 match but are stored apart. They stay so, as earlier records are not compared again.
+    stored = [(1, 1), (2, 1), (5, 5), (6, 5), (7, 7), (8, 8)]
+    warehouse.save(people.CLUSTERS, spark.createDataFrame(stored, "id long, cluster_id long"))
+    for _ in range(2):
+        records = (frame(spark, "stg_customer", rows) for rows in (earlier, newcomers))
+        updated = people.add_to_clusters(warehouse, *records, frame(spark, "review_decisions", []))
+        assert tuples(updated, "id", "cluster_id") == [(1, 1), (2, 1), (5, 1), (6, 1), (7, 7), (8, 8), (9, 1)]
+        assert tuples(warehouse.read(people.REDIRECTS)) == [(5, 1)]
+
+
 def test_bridges_of_random_graphs():
     chance = random.Random(0)
     for _ in range(300):

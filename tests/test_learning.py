@@ -2,6 +2,8 @@
 
 import random
 from collections import defaultdict
+from datetime import date, timedelta
+from string import ascii_lowercase
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from kinfold.plans.resolution import loaded
 from kinfold.sources.inputs import Inputs
 from kinfold.sources.warehouse import Warehouse
 from tests import by_hand
-from tests.helpers import on_tables, tuples
+from tests.helpers import frame, on_tables, tuples
+from tests.made_up import person
 
 
 def pair(label: dict) -> tuple[int, int]:
@@ -102,6 +105,44 @@ def test_review_queue_holds_unjudged_doubtful_pairs_best_first(tables, result, f
     assert np.mean([abs(row["score"] - 0.5) for row in queue[:20]]) < 0.25
 
 
+def test_answering_the_queue_teaches_the_matcher_what_it_lacked(spark):
+    # Each made-up person has a copy, a record after moving house, a twin and a namesake.
+    chance, people = random.Random(0), []
+
+    def fresh(*columns: str) -> dict:
+        word = "".join(chance.sample(ascii_lowercase, 14))
+        values = {
+            "first_name": word[:7],
+            "last_name": word[7:],
+            "email_address": f"{word}@mail.example",
+            "phone_number": str(chance.randrange(10**8, 10**9)),
+            "address": word[::-1],
+            "date_of_birth": date(1950, 1, 1) + timedelta(chance.randrange(20_000)),
+        }
+        return {name: values[name] for name in columns or values}
+
+    for first in range(0, 300, 5):
+        own = fresh()
+        moved, twin = fresh("address", "phone_number"), fresh("first_name", "email_address")
+        namesake = fresh("email_address", "phone_number", "address", "date_of_birth")
+        people += [person(first + n, **own | other) for n, other in enumerate([{}, {}, moved, twin, namesake])]
+
+    def label(one: int, other: int, held_out: bool = False) -> dict:
+        same = one // 5 == other // 5 and max(one % 5, other % 5) < 3
+        return {"label_id": 1000 * one + other, "id_1": one, "id_2": other, "same_person": same, "held_out": held_out}
+
+    def accuracy(known: list[dict]) -> float:
+        scored = matcher.held_out_scores(Warehouse(spark), customers, frame(spark, "match_labels", known))
+        return np.mean([row["predicted_same"] == label(*pair(row))["same_person"] for row in scored.collect()])
+
+    customers = frame(spark, "stg_customer", people)
+    labels = [label(first, first + step) for first in range(0, 100, 5) for step in (1, 5)]
+    labels += [label(first, first + step, True) for first in range(200, 300, 5) for step in (2, 3, 4)]
+    queue = matcher.review_queue(customers, frame(spark, "match_labels", labels), sittings=2)
+    answers = [label(*asked) for asked in tuples(queue, "matched_id_1", "matched_id_2")]
+    assert accuracy(labels) < 0.95 <= accuracy(labels + answers)
+
+
 def test_trust_recovers_how_often_each_source_errs(either_spark):
     chance, errs = random.Random(0), {"careful": 0.02, "fair": 0.25, "sloppy": 0.6}
     rows = [
