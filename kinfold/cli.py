@@ -18,6 +18,7 @@ from kinfold.model import ENTITIES
 from kinfold.operators.importing import import_files
 from kinfold.plans.cycle import Cycle
 from kinfold.plans.imports import cycle_from_inbox, validate_inbox
+from kinfold.plans.later_cycles import summarize_cycles
 from kinfold.policies import POLICIES, Policy
 from kinfold.rules import check_rules, rules_from_config
 from kinfold.session import build_session, local_settings
@@ -55,9 +56,11 @@ class Commands:
         path = self.given.decisions
         return self.spark.read.schema(DECISIONS_SCHEMA).parquet(path) if path else None
 
-    def run(self) -> None:
+    def run(self) -> DataFrame:
         """Import an inbox's customers and sales and take them through a whole cycle, or resume one."""
-        cycle_from_inbox(self.spark, self.given.inbox, self.given.warehouse, self.given.cycle, self._decisions)
+        given = self.given
+        warehouse = cycle_from_inbox(self.spark, given.inbox, given.warehouse, given.cycle, self._decisions)
+        return summarize_cycles(warehouse).orderBy("cycle", "measure")
 
     def validate(self) -> DataFrame:
         """List the records of an inbox that cannot be staged."""
