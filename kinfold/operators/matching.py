@@ -8,7 +8,7 @@ their names are, and spellings are compared once each rather than once per recor
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,9 @@ from kinfold.operators.spellings import near_spellings
 from kinfold.rules import Alternative, Comparison, MatchRule, alternatives, check_rules, compared_columns
 from kinfold.sources.scratch import pin
 
+_MEMBER = ("id", "rule_number", "block", "is_left", "is_right")
+_PASSED_OVER = "passed_over"
+
 
 def _scope(way: Alternative, comparison: Comparison) -> Column:
     """Spellings need comparing only where the columns that must be identical are."""
@@ -52,6 +55,15 @@ def find_spellings(records: DataFrame, rules: Sequence[MatchRule]) -> Measured |
     return Measured(near_spellings(spelled.dropna(), many_scopes=any(way.equal and way.similar for way in ways)))
 
 
+def _seat(way: Alternative, spellings: Iterable[Column], carry: Sequence[str]) -> dict[str, Column]:
+    """The columns of a membership that depend on the way."""
+    seat = {"rule_number": F.lit(way.rule_number), "block": compound_key(way.label, *map(F.col, way.equal), *spellings)}
+    if _PASSED_OVER in carry:
+        values = (F.col(each.column).cast("string") for each in way.passed_over if each.similarity is None)
+        seat[_PASSED_OVER] = F.array(*values).cast("array<string>")
+    return seat
+
+
 def _guests(
     records: DataFrame, way: Alternative, side: str, spellings: Measured, carry: Sequence[str]
 ) -> Iterator[DataFrame]:
@@ -68,14 +80,8 @@ def _guests(
             .withColumns({slots[place]: F.col("near_spelling"), "score": F.least("score", "similarity")})
             .select(*reached.columns)
         )
-        yield respelled.select(
-            "id",
-            F.lit(way.rule_number).alias("rule_number"),
-            compound_key(way.label, *map(F.col, (*way.equal, *slots))).alias("block"),
-            F.lit(side == "is_left").alias("is_left"),
-            F.lit(side == "is_right").alias("is_right"),
-            *carry,
-        )
+        seated = respelled.withColumns(_seat(way, map(F.col, slots), carry))
+        yield on_sides(seated, left=side == "is_left", right=side == "is_right").select(*_MEMBER, *carry)
         reached = reached.unionByName(respelled)
 
 
@@ -94,19 +100,13 @@ def block_members(
     ways = alternatives(rules)
     if "is_left" not in records.columns:
         records = on_sides(records)
-    needed = dict.fromkeys(["id", "is_left", "is_right", *compared_columns(rules), *carry])
-    records = records.withColumn("score", F.lit(1.0)).select(*needed)
+    needed = {"id", "is_left", "is_right", *compared_columns(rules), *carry}
+    records = records.select(*(name for name in records.columns if name in needed), F.lit(1.0).alias("score"))
     spellings = spellings or find_spellings(records, rules)
     records = _with_spellings(records, ways)
 
-    homes = [
-        {
-            "rule_number": way.rule_number,
-            "block": compound_key(way.label, *map(F.col, way.equal), *map(_spelling, way.similar)),
-        }
-        for way in ways
-    ]
-    members = records.select("id", rows_of(homes), "is_left", "is_right", *carry).dropna(subset=["block"])
+    homes = rows_of(_seat(way, map(_spelling, way.similar), carry) for way in ways)
+    members = records.select("*", homes).select(*_MEMBER, *carry).dropna(subset=["block"])
     if spellings and spellings.count:
         for way, side in product([way for way in ways if way.similar], ["is_left", "is_right"]):
             for guests in _guests(records, way, side, spellings, carry):
@@ -130,12 +130,26 @@ def in_pair_order(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("matched_id_1"), F.greatest(one, other).alias("matched_id_2")]
 
 
+def _each_match_once(records: DataFrame, rules: Sequence[MatchRule], carry: Sequence[str]) -> DataFrame:
+    """A pair that meets a rule in several ways is kept in the first, so the pairs need no shuffle of their own.
+
+    Only rules with a choice after a similar column fall back on removing repeats.
+    """
+    passed_over = [way.passed_over for way in alternatives(rules)]
+    pairs = member_pairs(block_pairs(block_members(records, rules, [*carry, _PASSED_OVER])))
+    left, right = f"{_PASSED_OVER}_1", f"{_PASSED_OVER}_2"
+    for place in range(max(map(len, passed_over))):
+        pairs = pairs.where(F.coalesce(F.get(left, place) != F.get(right, place), F.lit(True)))
+    pairs = pairs.drop(left, right)
+    return pairs.distinct() if any(each.similarity for skipped in passed_over for each in skipped) else pairs
+
+
 def find_matches(records: DataFrame, rules: Sequence[MatchRule], carry: Sequence[str] = ()) -> DataFrame:
     """One row per pair of records and rule that it meets, the smaller id first.
 
     Columns in `carry` come along for both records, with the endings _1 and _2.
     """
-    return member_pairs(block_pairs(block_members(records, rules, carry))).where(in_id_order()).distinct()
+    return _each_match_once(records, rules, carry).where(in_id_order())
 
 
 def facing(left: DataFrame, right: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
@@ -148,7 +162,7 @@ def find_matches_between(
     left: DataFrame, right: DataFrame, rules: Sequence[MatchRule], carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row per left record (matched_id_1), right record (matched_id_2) and rule that they meet."""
-    return member_pairs(block_pairs(block_members(facing(left, right, rules), rules, carry))).distinct()
+    return _each_match_once(facing(left, right, rules), rules, carry)
 
 
 def with_records(pairs: DataFrame, records: DataFrame, ids: Sequence[str] = PAIR) -> DataFrame:

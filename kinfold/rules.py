@@ -40,12 +40,16 @@ class Comparison:
 
 @dataclass(frozen=True)
 class Alternative:
-    """One way to meet a rule: these columns are all identical and those are all similar."""
+    """One way to meet a rule: these columns are all identical and those are all similar.
+
+    `passed_over` are the comparisons listed before the chosen ones. If one holds, an earlier way is met too.
+    """
 
     rule_number: int
     label: str
     equal: tuple[str, ...]
     similar: tuple[Comparison, ...]
+    passed_over: tuple[Comparison, ...]
 
 
 @dataclass(frozen=True)
@@ -88,9 +92,10 @@ def alternatives(rules: Iterable[MatchRule]) -> list[Alternative]:
             f"{rule.number}.{index}",
             tuple(each.column for each in chosen if each.similarity is None),
             tuple(dict.fromkeys(each for each in chosen if each.similarity is not None)),
+            tuple(each for offered, pick in zip(rule.conditions, chosen) for each in offered[: offered.index(pick)]),
         )
         for rule in rules
-        for index, chosen in enumerate(product(*rule.conditions))
+        for index, chosen in enumerate(product(*map(dict.fromkeys, rule.conditions)))
     ]
 
 

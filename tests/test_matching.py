@@ -72,6 +72,13 @@ def test_two_tables_are_compared_only_with_each_other(either_spark, lookalikes):
     assert tuples(found) == expected
 
 
+def test_a_pair_that_meets_a_rule_in_several_ways_comes_once(spark, lookalikes):
+    conditions = [["country", "first_name", like("address", 0.5)], ["last_name", "country", "address"]]
+    found = find_matches(frame(spark, "stg_customer", lookalikes), rules_from_config({1: conditions}))
+    expected = [(a["id"], b["id"], 1) for a, b in combinations(lookalikes, 2) if holds(conditions, a, b)]
+    assert tuples(found) == expected
+
+
 def test_a_similarity_of_exactly_four_fifths_matches(spark):
     assert by_hand.similarity("abcdefg", "abcdefg x") == 0.8
     people = [person(1, "abcdefg", "Lee"), person(2, "abcdefg x", "LEE"), person(3, "?", "Lee"), person(4, "?", "Lee")]
