@@ -71,6 +71,8 @@ class Lookup(Measured):
             return sized.withColumn("_salt", salt).drop("_key_hash", "_shares")
 
         shares = F.coalesce("_shares", F.lit(1))
-        dealt = salted(facts, F.pmod(F.xxhash64(*(["id"] if "id" in facts.columns else facts.columns)), shares))
+        # An id tells the facts of one key apart without reading their other columns, unless it is the key.
+        telling = ["id"] if "id" in facts.columns and "id" not in self.key else facts.columns
+        dealt = salted(facts, F.pmod(F.xxhash64(*telling), shares))
         copied = salted(self.rows, F.explode(F.sequence(F.lit(0), shares - 1)))
         return dealt.join(copied.hint(self._shuffled_join), [*self.key, "_salt"], how).drop("_salt")

@@ -15,8 +15,10 @@ from kinfold.rules import MatchRule, rule_set
 
 DECISION = ("reference_id", "matched_id", "rule_number")
 
+NOT_FOUND = "not_found"
+
 # How a decision can turn out, best first.
-OUTCOMES = FORWARD, REVERSED, NOT_FOUND = "forward", "reversed", "not_found"
+OUTCOMES = ("forward", "reversed", NOT_FOUND)
 
 
 def locate_decisions(decisions: DataFrame, matches: DataFrame) -> DataFrame:

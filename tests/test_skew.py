@@ -29,10 +29,11 @@ def test_lookup_equals_a_plain_join(either_spark, how, hot_key):
     assert tuples(Lookup(table, "key").attach(facts, how)) == tuples(facts.join(table, "key", how))
 
 
-def test_lookup_broadcasts_only_within_its_limit_and_spreads_a_hot_key_beyond(spark, tight_spark):
+@pytest.mark.parametrize(("key", "other"), [("key", "id"), ("id", "master_id")])
+def test_lookup_broadcasts_only_within_its_limit_and_spreads_a_hot_key_beyond(spark, tight_spark, key, other):
     def joined(session):
-        facts = session.range(900).withColumn("key", F.least("id", F.lit(1)))
-        return Lookup(session.range(3).toDF("key"), "key").attach(facts)
+        facts = session.range(900).select(F.least("id", F.lit(1)), "id").toDF(key, other)
+        return Lookup(session.range(3).toDF(key), key).attach(facts)
 
     assert "BroadcastHashJoin" in plan(joined(spark))
     assert "Broadcast" not in plan(joined(tight_spark))
