@@ -38,12 +38,17 @@ def _roots(links: np.ndarray, seed: int) -> pa.RecordBatch:
     scrambled = (scrambled ^ (scrambled >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
     _, first_seen, ends = np.unique(scrambled, return_index=True, return_inverse=True)
     ids, ends = links.ravel()[first_seen], ends.reshape(2, -1)
-    root = np.arange(len(ids))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.record_batch([ids, ids[root]], names=["id", "root"])
+    return pa.record_batch([ids, ids[unite(np.arange(len(ids)), *ends)]], names=["id", "root"])
+
+
+def unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Given each node's root, the roots after linking `ones` to `others`. A part's root is its smallest node."""
+    while (apart := roots[ones] != roots[others]).any():
+        ones, others = roots[ones[apart]], roots[others[apart]]
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
 
 
 def solve_clusters(batches: Iterator[pa.RecordBatch], solver: Solver, names: list[str]) -> Iterator[pa.RecordBatch]:

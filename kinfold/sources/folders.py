@@ -13,6 +13,11 @@ class Folder:
         self._path = self._new_path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme and whole path, which means the same to every process."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
