@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.operators.lookup import Measured
@@ -49,3 +49,12 @@ def in_document_order(docs: DataFrame) -> DataFrame:
     order = "doc_id", F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     return texts.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def training_sample(labelled: DataFrame, most_rows: int) -> list[Row]:
+    """At most so many rows, chosen and ordered by their hash, and so the same however the table is partitioned."""
+    rows = labelled.toDF(*(f"c{place}" for place in range(len(labelled.columns))))
+    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(2**32))
+    # Every task passes on its best rows, so those that have no chance are left out first.
+    likely = lot < 2**32 * (2 * most_rows + 100) / max(1, rows.count())
+    return rows.where(likely).orderBy(lot, *rows.columns).limit(most_rows).collect()

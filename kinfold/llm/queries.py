@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.llm import bpe, fertility, packing, simhash, token_store
+from kinfold.llm import bpe, fertility, main_text, packing, pii, simhash, token_store, warc
 from kinfold.llm.corpus import read_table
+from kinfold.llm.pii_patterns import PATTERNS
+from kinfold.llm.starter_pages import starter_pages
+from kinfold.llm.starter_spans import starter_spans
 from kinfold.llm.vocabulary import ID_TYPE, Vocabulary
 from kinfold.sources.scratch import scratch_folder
 
@@ -36,6 +39,19 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a web archive, then look up every URL in its index and fetch the records."""
+    pages = read_table(spark, folder, "pages")
+    archive = warc.write_archive(pages, scratch_folder(spark, "archive"))
+    return archive.fetch(archive.captures_of(pages)).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, with checksums of the ids and of the text that came back."""
     docs, vocabulary = read_table(spark, folder, "documents"), Vocabulary.load(BYTE_VOCABULARY)
@@ -44,6 +60,28 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page, with a model trained on the starter pages."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages, main_text.train_content_model(starter_pages(spark)))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """List the personal data of every document as kind:start:end, with counts and a checksum of the fixed forms."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    base = F.filter("spans", lambda span: span["found_by"] == "pattern")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return pii.find_personal_data(docs, pii.train_tagger(starter_spans(spark))).select(
+        "doc_id", *map(count, PATTERNS), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Cut all documents into training sequences whose lengths are powers of two, each with a checksum of its ids."""
     return training_sequences(read_table(spark, folder, "documents")).drop("ids")

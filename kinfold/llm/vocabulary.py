@@ -34,7 +34,7 @@ _PIECES_PER_CALL = 2000
 
 # Holds every kind of place where texts are cut into words. A tokenizer that encodes it differently in pieces
 # than as a whole looks across such places, and is given whole texts.
-_PROBE = "One of the U.S. files, e.g. a.txt.\nIt's in the  box:\r\n\n\t1 000 x 2,5 </b> ́e ΑΣ ß 水 水  ok. "
+_PROBE = "One of the U.S. files, e.g. a.txt.\nIt's in the  box:\r\n\n\t1 000 x 2,5 </b> \u0301e ΑΣ ß 水 水\u00a0 ok. "
 
 
 def id_array(ids: Column | str) -> Column:
@@ -164,7 +164,7 @@ class _Tokenizers(_Library):
         return (each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def is_byte_fallback(self, token: int) -> bool:
-        return "�" in self._tokenizer.decode([token])
+        return "\ufffd" in self._tokenizer.decode([token])
 
     def probe(self) -> str:
         return _PROBE + "".join(f"a {each.content} b" for each in self._tokenizer.get_added_tokens_decoder().values())
@@ -205,7 +205,7 @@ class _Tiktoken(_Library):
                 yield [each for start in range(0, len(text), longest) for each in encode(text[start : start + longest])]
 
     def is_byte_fallback(self, token: int) -> bool:
-        return "�" in self._encoding.decode([token])
+        return "\ufffd" in self._encoding.decode([token])
 
 
 _LIBRARIES = {".json": _Tokenizers, ".model": _SentencePiece, ".tiktoken": _Tiktoken}

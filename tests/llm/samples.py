@@ -21,11 +21,11 @@ ODD_TEXTS = [
     "Two words",
     "It's what we've said, isn't it? 'Tis I'LL ''s 'll'd",
     "  spaces   and\ttabs \n lines \n\nend.  ",
-    "no break   wide　  \n thin , next\x85 file\x1c sep",
-    "café café ́x İstanbul ΟΔΟΣ, straße.",
-    "水曜日に会いましょう。 Привет, мир! 🙂🙂 👩‍👩‍👧",
+    "no\u00a0break \u00a0 wide\u3000 \u2003\n thin\u2009, next\x85 file\x1c sep",
+    "café cafe\u0301 \u0301x İstanbul ΟΔΟΣ, straße.",
+    "水曜日に会いましょう。 Привет, мир! 🙂🙂 👩\u200d👩\u200d👧",
     "before<|endoftext|>after  <|endoftext|>\n <|endoftext|><|startoftext|>'s <|endoftext",
-    "nul\x00 \x00byte � \U0010ffff \U00031350's",
+    "nul\x00 \x00byte \ufffd \U0010ffff \U00031350's",
     "3.14159, 1,000,000 ½ ٣ x2 2x",
     "same same same same same\nsame line\n\n\nsame line\n \n \nsame line #*$%&|<>",
     "a" * 30_000,
@@ -34,7 +34,7 @@ ODD_TEXTS = [
     " ".join(f"word{number % 977}" for number in range(40_000)),
 ]
 
-_SCRAPS = [*" \n\t.,'<|>aAsStd01é́  水🙂", "  ", "re", "ll", " the", "ing", "<|endoftext|>"]
+_SCRAPS = [*" \n\t.,'<|>aAsStd01é\u0301\u00a0\u2003水🙂", "  ", "re", "ll", " the", "ing", "<|endoftext|>"]
 
 
 def scrambled_texts(count: int) -> list[str]:

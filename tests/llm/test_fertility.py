@@ -46,7 +46,7 @@ def test_counts_and_measures_equal_those_made_by_hand(spark):
     rows = by_id(assess_quality(documents(spark, texts), [Vocabulary.load(BYTE_VOCABULARY)]))
     for row, text in zip(rows, (text or "" for text in texts), strict=True):
         ids = samples.library_ids(BYTE_VOCABULARY, text)
-        fallbacks = sum(count for token, count in Counter(ids).items() if "�" in decode([token]))
+        fallbacks = sum(count for token, count in Counter(ids).items() if "\ufffd" in decode([token]))
         assert [row[name] for name in WORD_COUNTS] == counts_by_hand(text)
         assert row["base_failed"] == (row["n_words"] < 50 or 2 * row["n_repeat_words"] > row["n_words"])
         assert row["kept"] is (row["rejected_by"] is None) and not (row["kept"] and row["base_failed"])
