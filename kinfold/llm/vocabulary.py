@@ -9,14 +9,14 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import Column
@@ -28,8 +28,8 @@ from kinfold.llm.ragged import Ragged
 ID_TYPE = np.dtype("<u4")
 
 _LARGEST_FILE_BYTES = 2**26
-_REMEMBERED_PIECES = 300_000
-_LONGEST_REMEMBERED_BYTES = 48
+_REMEMBERED_BYTES = 2**26
+_MOST_CHUNKS = 256
 _PIECES_PER_CALL = 2000
 
 # Holds every kind of place where texts are cut into words. A tokenizer that encodes it differently in pieces
@@ -81,32 +81,41 @@ class Vocabulary:
 
 
 class PieceEncoder:
-    """Encodes texts as the concatenation of their pieces, and remembers a bounded number of those."""
+    """Encodes texts as the concatenation of their pieces, and remembers those up to a fixed number of bytes."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[Sequence[int]]]) -> None:
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]]) -> None:
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.table(dict.fromkeys(["piece", "ids"], pa.array([], pa.binary())))
 
     def __call__(self, texts: Ragged, starts: np.ndarray) -> Ragged:
         pieces, first_pieces = texts.cut(starts)
-        coded = pieces.to_binary().dictionary_encode()
-        distinct = self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Ragged.of_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices), ID_TYPE)
+        coded = pieces.to_binary().cast(pa.binary()).dictionary_encode()
+        ids = Ragged.of_bytes(self._ids(coded.dictionary).take(coded.indices), ID_TYPE)
         return Ragged(ids.values, ids.offsets[first_pieces])
 
-    def _ids(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_PIECES:
+    def _ids(self, pieces: pa.Array) -> pa.Array:
+        if self._known.get_total_buffer_size() > _REMEMBERED_BYTES:
             # The pieces met first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES // 2))
-        found = list(map(self._known.get, pieces))
-        missing = (place for place, ids in enumerate(found) if ids is None)
-        while places := list(islice(missing, _PIECES_PER_CALL)):
-            new = [pieces[place] for place in places]
-            for place, piece, ids in zip(places, new, self._encode(new)):
-                found[place] = packed = array("I", ids).tobytes()
-                if len(piece) <= _LONGEST_REMEMBERED_BYTES:
-                    self._known[piece] = packed
-        return found
+            self._known = self._known.take(np.arange(len(self._known) // 2))
+        # Hashing the batch's few pieces is cheaper than keeping a hash table of the many known ones.
+        matched = pc.index_in(self._known["piece"], pieces)
+        found = matched.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(pieces)), found)
+        new = pieces.take(missing)
+        new_ids = self._encoded(new)
+        ids = pa.concat_arrays([*self._known["ids"].filter(matched.is_valid()).chunks, new_ids])
+        self._known = pa.concat_tables([self._known, pa.table({"piece": new, "ids": new_ids})])
+        if self._known["ids"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _encoded(self, pieces: pa.Array) -> pa.Array:
+        ids, lengths = array("I"), array("q")
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            for each in self._encode(pieces.slice(start, _PIECES_PER_CALL).to_numpy(zero_copy_only=False).tolist()):
+                ids.fromlist(each)
+                lengths.append(len(each))
+        return Ragged.of_lengths(np.array(ids, ID_TYPE), np.array(lengths)).to_binary().cast(pa.binary())
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
@@ -124,7 +133,7 @@ class _Library:
 
     size: int
 
-    def encode(self, texts: list[str]) -> Iterable[Sequence[int]]:
+    def encode(self, texts: list[str]) -> Iterable[list[int]]:
         raise NotImplementedError
 
     def is_byte_fallback(self, token: int) -> bool:
@@ -160,7 +169,7 @@ class _Tokenizers(_Library):
         self._tokenizer.no_padding()
         self.size = self._tokenizer.get_vocab_size()
 
-    def encode(self, texts: list[str]) -> Iterable[Sequence[int]]:
+    def encode(self, texts: list[str]) -> Iterable[list[int]]:
         return (each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def is_byte_fallback(self, token: int) -> bool:
@@ -178,7 +187,7 @@ class _SentencePiece(_Library):
         self._lead = len(self._processor.encode("\n"))
         self.size = len(self._processor)
 
-    def encode(self, texts: list[str]) -> Iterable[Sequence[int]]:
+    def encode(self, texts: list[str]) -> Iterable[list[int]]:
         return (ids[self._lead :] for ids in self._processor.encode(["\n" + text for text in texts], num_threads=1))
 
     def is_byte_fallback(self, token: int) -> bool:
@@ -196,7 +205,7 @@ class _Tiktoken(_Library):
         self._encoding = tiktoken.Encoding("ranks", pat_str=self._PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.size = self._encoding.n_vocab
 
-    def encode(self, texts: list[str]) -> Iterable[Sequence[int]]:
+    def encode(self, texts: list[str]) -> Iterable[list[int]]:
         encode, longest = self._encoding.encode_ordinary, self._LONGEST_WORD
         for text in texts:
             if len(text) <= longest:

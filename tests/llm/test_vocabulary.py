@@ -30,7 +30,7 @@ def test_sentencepiece_equals_the_library_given_the_leading_space():
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(vocabulary, "_REMEMBERED_PIECES", 10)
+    monkeypatch.setattr(vocabulary, "_REMEMBERED_BYTES", 500)
     tokenizer = Vocabulary.load(BYTE_VOCABULARY)
     assert all(encoded(tokenizer, [text]) == [library_ids(BYTE_VOCABULARY, text)] for text in TEXTS[:100])
 
