@@ -12,7 +12,6 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +24,8 @@ _WINDOW_BYTES = 5
 _STEP_BYTES = 2**16
 _LENGTH_STEPS_PER_DOUBLING = 8
 _HEADER_DIGITS = 4
-_BUCKETS_PER_WORD = 16
+_BUCKETS_PER_WORD = 32
+_LOW_BITS = 0x5555555555555555
 
 # Odd constants that mix the bits of a 32-bit word.
 _MIXERS = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
@@ -39,8 +39,8 @@ def quartile_digests(docs: DataFrame, buckets: int = BUCKETS, text: str = "text"
     independent, so repeated rows stay and an empty table stays empty. Other columns are kept, except one called
     `name`. Nothing is shuffled.
     """
-    if buckets.bit_count() != 1 or not _BUCKETS_PER_WORD <= buckets <= 1024:
-        raise ValueError(f"buckets must be a power of two from {_BUCKETS_PER_WORD} to 1024, not {buckets}")
+    if buckets.bit_count() != 1 or not 16 <= buckets <= 1024:
+        raise ValueError(f"buckets must be a power of two from 16 to 1024, not {buckets}")
     return derive(docs, text, lambda texts: [_digests(Ragged.of_bytes(texts), buckets)], f"`{name}` string")
 
 
@@ -55,18 +55,23 @@ def difference(one: Column, other: Column) -> Column:
     def apart(start: int, digits: int, most: int) -> Column:
         return F.least(F.abs(_number(one, start, digits) - _number(other, start, digits)), F.lit(most)) / most
 
-    def add_word(total: Column, word: Column) -> Column:
-        start = _HEADER_DIGITS + 1 + word * (_BUCKETS_PER_WORD // 2)
-        codes = _number(one, start, _BUCKETS_PER_WORD // 2)
-        changed = codes.bitwiseXOR(_number(other, start, _BUCKETS_PER_WORD // 2))
-        low, high = changed.bitwiseAND(0x55555555), F.shiftright(changed, 1).bitwiseAND(0x55555555)
+    def words(digest: Column) -> Column:
+        digits = _BUCKETS_PER_WORD // 2
+        starts = F.sequence(F.lit(_HEADER_DIGITS + 1), F.length(digest), F.lit(digits))
+        return F.transform(starts, lambda start: _number(digest, start, digits))
+
+    def word_difference(codes: Column, other_codes: Column) -> Column:
+        changed = codes.bitwiseXOR(other_codes)
+        low, high = changed.bitwiseAND(_LOW_BITS), F.shiftright(changed, 1).bitwiseAND(_LOW_BITS)
         # Where both bits changed, 1 + 2 is 3 too little between the outer quartiles and 2 too much between the inner.
         both, inner = low.bitwiseAND(high), codes.bitwiseXOR(F.shiftright(codes, 1))
         corrections = 3 * F.bit_count(both) - 5 * F.bit_count(both.bitwiseAND(inner))
-        return total + F.bit_count(low) + 2 * F.bit_count(high) + corrections
+        return F.bit_count(low) + 2 * F.bit_count(high) + corrections
 
     buckets = _buckets(one)
-    body = F.aggregate(F.sequence(F.lit(0), (buckets / _BUCKETS_PER_WORD).cast("int") - 1), F.lit(0), add_word)
+    body = F.aggregate(
+        F.zip_with(words(one), words(other), word_difference), F.lit(0), lambda total, part: total + part
+    )
     header = apart(1, 2, 2 * _LENGTH_STEPS_PER_DOUBLING) / 2 + (apart(3, 1, 8) + apart(4, 1, 8)) / 8
     return F.when(F.length(one) == F.length(other), F.least(body + F.ceil(header * buckets), 2 * buckets))
 
@@ -81,7 +86,8 @@ def _buckets(digest: Column) -> Column:
 
 
 def _number(digest: Column, start: Column | int, digits: int) -> Column:
-    return F.conv(F.substring(digest, start, digits), 16, 10).cast("long")
+    """Some hex digits as a signed 64-bit number. Unlike a text, a binary value is cut without a scan."""
+    return F.conv(F.substring(digest.cast("binary"), start, digits).cast("string"), 16, -10).cast("long")
 
 
 def _digests(texts: Ragged, buckets: int) -> list[str]:

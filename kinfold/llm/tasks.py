@@ -21,7 +21,10 @@ from kinfold.sources.folders import Folder
 from kinfold.sources.scratch import scratch_folder
 
 # A task's working memory is a fixed multiple of this, or of its longest value if that is larger.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 3 * 2**20
+
+# Spark's own batches of up to 64 MB would be held twice outside the heap. These are about one slice each.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 * 2**19
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Sequence]
@@ -46,7 +49,10 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], s
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(list(columns), schema=arrow_schema) for columns in task(batches))
 
-    _ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
     return rows.mapInArrow(run, schema)
 
 
