@@ -45,7 +45,9 @@ def within_radius(
     for step in range(stride):
         # Candidates agree in some runs of bits, so each step takes planes from all over the fingerprint.
         wanted = queries.view(np.int64)[query]
-        differences = [planes[bit][block] ^ (wanted << 63 - bit >> 63).view(np.uint64) for bit in range(step, 64, stride)]
+        differences = [
+            planes[bit][block] ^ (wanted << 63 - bit >> 63).view(np.uint64) for bit in range(step, 64, stride)
+        ]
         counters, overflow = _add(counters, differences)
         far |= overflow
         undecided = np.flatnonzero(far != _ALL_LANES)

@@ -93,7 +93,7 @@ class FragmentEncoder:
         return cuts
 
     def merge(self, fragment: bytes) -> list[int]:
-        """Join neighbouring tokens, the earliest merge of the vocabulary first and from the left, until none applies."""
+        """Join neighbouring tokens, by the earliest merge first and from the left, until none applies."""
         if fragment in self._special_ids:
             return [self._special_ids[fragment]]
         merge_of = self._merges.get
@@ -172,7 +172,9 @@ def _spellings(vocabulary: Vocabulary) -> pa.Array:
     """The bytes of each id, and one empty entry after the last."""
     settings = _settings(vocabulary)
     to_bytes = {ord(character): byte for byte, character in enumerate(_byte_characters())}
-    known = {number: token.translate(to_bytes).encode("latin-1") for token, number in settings["model"]["vocab"].items()}
+    known = {
+        number: token.translate(to_bytes).encode("latin-1") for token, number in settings["model"]["vocab"].items()
+    }
     known |= {each["id"]: each["content"].encode() for each in settings["added_tokens"]}
     return pa.array([known.get(number, b"") for number in range(max(known) + 2)], pa.large_binary())
 

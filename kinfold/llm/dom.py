@@ -17,7 +17,8 @@ HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # The elements of HTML that start a new block. The first stands for the page itself.
 BLOCK_TAGS = (
     *"body address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption".split(),
-    *"figure footer form header hgroup legend li main menu nav ol p pre search section summary table td th tr ul".split(),
+    *"figure footer form header hgroup legend li main menu nav ol p pre search section summary".split(),
+    *"table td th tr ul".split(),
     *HEADINGS,
 )
 _BLOCKS = frozenset(BLOCK_TAGS[1:])

@@ -13,7 +13,9 @@ from typing import Any
 Schema = dict[str, Any] | bool
 
 _MOST_DEPTH = 100
-_TYPE_NAMES = {type(None): "null", bool: "boolean", int: "integer", float: "number", str: "string", list: "array", dict: "object"}
+_TYPE_NAMES = {
+    type(None): "null", bool: "boolean", int: "integer", float: "number", str: "string", list: "array", dict: "object"
+}
 
 # Keywords that bound a value or its length: the types they apply to, and how the value must compare.
 _BOUNDS = {
@@ -86,7 +88,7 @@ def check_schema(schema: Schema) -> None:
 
 
 def violations(value: Any, schema: Schema, is_open: Callable[[Any], bool], path: str = "$") -> Iterator[str]:
-    """"path: keyword" for each rule that the value breaks. Parts that are `is_open` are not known yet and break none."""
+    """The path and keyword of each rule that the value breaks. A part that `is_open` is not known yet, and passes."""
     if schema is False:
         yield f"{path}: not allowed"
     if isinstance(schema, bool) or is_open(value):

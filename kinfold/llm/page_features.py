@@ -33,7 +33,9 @@ _HEADER = len(PART_NAMES)
 # "has-sidebar" and "tag-social" say nothing about what the element itself is.
 _NOT_A_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*", re.IGNORECASE)
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STOCK_WORDING = re.compile(r"©|\b(?:advertisement|comments?|cookies|related|reply|share|sign up|sponsored|subscribe)\b")
+_STOCK_WORDING = re.compile(
+    r"©|\b(?:advertisement|comments?|cookies|related|reply|share|sign up|sponsored|subscribe)\b"
+)
 _SHORT_BLOCK_CHARS = 160
 
 Codes = tuple[np.ndarray, int]
@@ -169,7 +171,7 @@ def _joint(*families: Codes) -> Codes:
 
 @lru_cache(maxsize=4096)
 def _names(attributes: str) -> tuple[int, bool]:
-    """The number from 1 of the first of PART_NAMES that an element's names suggest, and whether they suggest an article."""
+    """Which of PART_NAMES, from 1, an element's names suggest first, and whether they suggest an article."""
     values = attribute_values(attributes)
     names = _NOT_A_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
     words = {word.lower() for word in _NAME.findall(names)}

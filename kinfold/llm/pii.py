@@ -74,7 +74,9 @@ def redact_personal_data(docs: DataFrame, tagger: crf.Field) -> DataFrame:
     """
 
     def mask(texts: pa.Array) -> list[list[str | None]]:
-        return [[_masked(text.as_py(), spans) if spans else None for text, spans in zip(texts, _all_spans(texts, tagger))]]
+        return [
+            [_masked(text.as_py(), spans) if spans else None for text, spans in zip(texts, _all_spans(texts, tagger))]
+        ]
 
     masked = derive(docs.select(F.struct("*").alias("row"), "text"), "text", mask, "masked string")
     row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
@@ -155,4 +157,6 @@ def _model_spans(texts: pa.Array, tagger: crf.Field) -> Iterator[tuple[int, Span
 
     begins, not_inside = np.flatnonzero(labels % 2), np.flatnonzero((labels == 0) | (labels % 2 == 1))
     for first, last in zip(begins, not_inside[not_inside.searchsorted(begins, "right")] - 1):
-        yield tokens.rows[first], Span(KINDS[labels[first] // 2], int(tokens.starts[first]), int(tokens.ends[last]), "model")
+        yield tokens.rows[first], Span(
+            KINDS[labels[first] // 2], int(tokens.starts[first]), int(tokens.ends[last]), "model"
+        )

@@ -55,9 +55,17 @@ class _Layout:
             last_row = self._pick("", f"<tr><td>{self._words(12, '&copy;')}")
             columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in cells), last_row, "</table>"]
         top = self._some(self._notice) + self._pick(self._header, self._menu)() + self._some(self._advert, self._form)
-        bottom = self._some(self._advert, self._comments) + self._footer() * self._happens(0.9) + self._some(self._notice)
+        bottom = self._some(self._advert, self._comments) + self._footer() * self._happens(0.9)
+        bottom += self._some(self._notice)
         body = self._maybe_box("frame", top + self._maybe_box("frame", "".join(columns)) + bottom)
-        body = self._pick(*[body] * 15, "".join(columns), "".join(columns), article, f"<form>{body}</form>", f'<div class="sidebar-layout">{body}</div>')
+        body = self._pick(
+            *[body] * 15,
+            "".join(columns),
+            "".join(columns),
+            article,
+            f"<form>{body}</form>",
+            f'<div class="sidebar-layout">{body}</div>',
+        )
         return f"<html><body>{body}</body></html>", BLOCK_SEPARATOR.join(self._main_text)
 
     def _happens(self, probability: float) -> bool:
@@ -154,7 +162,9 @@ class _Layout:
             return self._pick(
                 *[lambda: self._content(paragraph, longest)] * 14,
                 *[lambda: self._content(self._pick("h2", "h2", "h3", "h4", "pre", "blockquote"), 9)] * 3,
-                lambda: "<{0}>{1}</{0}>".format(self._pick("ul", "ol"), self._several(lambda: self._content("li", 14), 5)),
+                lambda: "<{0}>{1}</{0}>".format(
+                    self._pick("ul", "ol"), self._several(lambda: self._content("li", 14), 5)
+                ),
                 lambda: f"<blockquote>{self._content('p', 40)}</blockquote>",
                 lambda: f"<figure><img>{self._content('figcaption', 12)}</figure>",
                 lambda: f"<table>{self._several(row, 3)}</table>",

@@ -50,7 +50,8 @@ _FORMS = {
         "«{<key prefix>-<random>|<key prefix>_<random>|<access key>|<access key>}»{||| <Word>}",
     ],
     None: [
-        "{<Word> <Word>|<Word> <Word> <Word>|the <WORD> <Word> <Word> <Word>|the <WORD> <Word>|<WORD> <WORD>-<WORD> #.#}",
+        "{<Word> <Word>|<Word> <Word> <Word>|the <WORD> <Word> <Word> <Word>|the <WORD> <Word>"
+        "|<WORD> <WORD>-<WORD> #.#}",
         "{<catalog>|<Catalog>|<CATALOG>}{|:| no.} {#|#.#|#.##.#|######|##########|###-#-##-######-#|<random>}",
         "{####-##-##|##/##/####|##.##.####|##:##|####-####|## <Word> ####|<Word> ##, ####|(c) #### <Word> <Word>}",
         "{#|##|###|####|#####|######|#.##|##%|$#,###.##|#,###,###|# ### ###|## ## ##|(###)|##-##}",
@@ -78,7 +79,9 @@ def starter_spans(spark: SparkSession, count: int = 1200, seed: int = 0) -> Data
 class _Line:
     def __init__(self, chance: Random) -> None:
         self._chance = chance
-        self._marks = chance.choice([["", "", "", "", "", ",", ".", "."]] * 8 + [[" |"], [*"!?;:)*#$%&", "", "!!", "**"]])
+        self._marks = chance.choice(
+            [["", "", "", "", "", ",", ".", "."]] * 8 + [[" |"], [*"!?;:)*#$%&", "", "!!", "**"]]
+        )
 
     def labelled(self) -> tuple[str, list[tuple[str, int, int]]]:
         text, spans = self._filler(at_start=True), []
@@ -117,7 +120,8 @@ class _Line:
     def _filler(self, *, at_start: bool) -> str:
         text = ""
         for _ in range(self._chance.randrange(6)):
-            word, mark = self._chance.choice([self.value("word"), self._chance.choice(_FILLERS)]), self._chance.choice(self._marks)
+            word = self._chance.choice([self.value("word"), self._chance.choice(_FILLERS)])
+            mark = self._chance.choice(self._marks)
             text += f"{word.capitalize() if at_start else word}{mark} "
             at_start = mark == "."
         return text

@@ -58,7 +58,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     whole at any length. An empty log, or one without the two tool columns, gives no rows. Other columns are ignored.
     """
     linked = _linked(_messages(messages), tools)
-    return linked.select("conv_id", "at.turn", "step", "call_id", "name", "arguments", "result", "problems", "violations")
+    return linked.select(
+        "conv_id", "at.turn", "step", "call_id", "name", "arguments", "result", "problems", "violations"
+    )
 
 
 def format_conversations(messages: DataFrame, tools: Mapping[str, Schema], part_size: int = 1000) -> DataFrame:
@@ -142,7 +144,8 @@ def _linked(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         """With each use of an id numbered, the join is one to one and has no hot key."""
         apart = F.when(F.col("call_id").isNull(), side).otherwise(0).alias("apart")
         numbered = _in_parts(rows, ["conv_id", "call_id"], order, 1)
-        return numbered.withColumn("key", F.struct("conv_id", "call_id", "part", apart)).drop("conv_id", "call_id", "part")
+        key = "conv_id", "call_id", "part"
+        return numbered.withColumn("key", F.struct(*key, apart)).drop(*key)
 
     calls = keyed(calls, ["at", "step"], 1)
     results = keyed(results, ["at"], 2).withColumnsRenamed({"at": "result_at", "text": "result"})
@@ -190,7 +193,7 @@ def _unresolved(calls: DataFrame) -> DataFrame:
 
 
 def _in_parts(rows: DataFrame, group: list[str], order: list[str], size: int) -> DataFrame:
-    """Add `part`, which cuts each group into runs of `size` distinct rows. Only larger groups are sorted, across tasks."""
+    """Add `part`, which cuts each group into runs of `size` distinct rows. Only larger groups are sorted."""
     key, whole = F.struct(*group), rows.withColumn("part", F.lit(0).cast("long"))
     large = Measured(rows.groupBy(key.alias("large")).count().where(F.col("count") > size).select("large"))
     if not large.count:

@@ -77,12 +77,14 @@ class Tokens:
         cue = groups[pc.index_in(Ragged.of_lengths(folded, ends - starts).to_binary(), words).fill_null(-1).to_numpy()]
 
         edges = np.append(np.flatnonzero(line_starts | (points.values == ord("\n"))), len(flags))
-        lines = Ragged(np.ravel_multi_index((shape, attached, length, cue), _TYPE_PARTS), np.unique(starts.searchsorted(edges)))
+        lines = Ragged(
+            np.ravel_multi_index((shape, attached, length, cue), _TYPE_PARTS), np.unique(starts.searchsorted(edges))
+        )
         rows = Ragged(starts, starts.searchsorted(points.offsets)).row_numbers()
         return cls(rows, starts - points.offsets[rows], ends - points.offsets[rows], lines)
 
     def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct types; their numbers in a row, with line edges in between; and where each token's window starts."""
+        """The distinct types; their numbers in a row, line edges included; and where each token's window starts."""
         firsts = np.arange(len(self.rows)) + REACH * self.lines.row_numbers()
         padded = np.zeros(len(self.rows) + REACH * (len(self.lines) + 1), np.int64)
         padded[firsts + REACH] = self.lines.values

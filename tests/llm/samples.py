@@ -52,7 +52,9 @@ def stored(table: str, scale: str = "sf0.001") -> list[dict]:
     return pq.read_table(f"{tables(scale)}/{table}.parquet").to_pylist()
 
 
-def documents(spark: SparkSession, texts: list[str | None], ids: list[int | None] | None = None, **more: list) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: list[str | None], ids: list[int | None] | None = None, **more: list
+) -> DataFrame:
     """A table of texts over several partitions. Ids count from 0 unless they are given."""
     ids = range(len(texts)) if ids is None else ids
     columns = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}

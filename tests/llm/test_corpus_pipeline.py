@@ -27,7 +27,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     docs, good, distinct, masked = map(by_id, kept)
 
     assert good == [doc for doc, row in zip(docs, by_id(fertility_verdicts(spark, tables("sf0.01")))) if row["kept"]]
-    assert distinct == [good[first] for first in sorted(set(components_by_hand([fingerprint_by_hand(doc["text"]) for doc in good])))]
+    assert distinct == [
+        good[first] for first in sorted(set(components_by_hand([fingerprint_by_hand(doc["text"]) for doc in good])))
+    ]
     assert len(docs) > len(good) > len(distinct) == len(masked) > len(docs) / 2
     for before, after in zip(distinct, masked):
         assert not fixed_forms(after["text"]) and after["n_chars"] == len(after["text"])
@@ -39,7 +41,10 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path):
     one, other = [doc["text"] for doc in stored("documents", "sf0.01") if doc["lang"] == "en"][:2]
     texts = [one, one, other, None, ""]
     columns = {"doc_id": [5, 5, None, 6, 7], "text": texts, "lang": pa.nulls(5, pa.string())}
-    pq.write_table(pa.table(columns | dict.fromkeys(["kept", "key", "spans", "ids", "length"], texts)), tmp_path / "documents.parquet")
+    pq.write_table(
+        pa.table(columns | dict.fromkeys(["kept", "key", "spans", "ids", "length"], texts)),
+        tmp_path / "documents.parquet",
+    )
     assert unpacked(corpus_pipeline.run(spark, str(tmp_path))) == {5: one, None: other}
 
 

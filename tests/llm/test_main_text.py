@@ -44,7 +44,9 @@ def model(spark):
 
 
 def extracted(spark, model, pages: list[str | None]) -> list[str]:
-    rows = by_id(extract_main_text(spark.createDataFrame(enumerate(pages), "page_id long, html string"), model), "page_id")
+    rows = by_id(
+        extract_main_text(spark.createDataFrame(enumerate(pages), "page_id long, html string"), model), "page_id"
+    )
     assert all(row["n_chars"] == len(row["text"]) and 0.5 <= row["confidence"] <= 1 for row in rows)
     return [row["text"] for row in rows]
 
@@ -84,9 +86,13 @@ def test_empty_long_and_deep_pages(spark, model):
 
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark, model):
-    pages = spark.createDataFrame([(None, None, STORY, "old", 0)] * 2, "page_id long, url string, html string, text string, n_chars int")
+    pages = spark.createDataFrame(
+        [(None, None, STORY, "old", 0)] * 2, "page_id long, url string, html string, text string, n_chars int"
+    )
     one, other = extract_main_text(pages, model).collect()
-    assert one[:4] == other[:4] and one.text.startswith("Harbour") and list(one.asDict())[:4] == ["page_id", "url", "text", "n_chars"]
+    assert one[:4] == other[:4] and one.text.startswith("Harbour") and list(one.asDict())[:4] == [
+        "page_id", "url", "text", "n_chars"
+    ]
     assert extract_main_text(pages.limit(0), model).collect() == []
     with pytest.raises(ValueError, match="no labelled examples"):
         train_content_model(pages.limit(0))

@@ -32,14 +32,19 @@ def test_pieces_follow_the_binary_digits_however_the_corpus_is_partitioned(eithe
 
     assert [number for number, _ in batches] == list(range(len(batches)))
     last = {length: number for number, length in batches}
-    assert all(size * length == 512 or number == last[length] and size * length < 512 for (number, length), size in batches.items())
+    assert all(
+        size * length == 512 or number == last[length] and size * length < 512
+        for (number, length), size in batches.items()
+    )
     assert {path.name for path in tmp_path.glob("out/length=*")} == {f"length={length}" for length in last}
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark, tmp_path):
     docs = documents(spark, ["a", "a", "a b"], [3, 3, None], length=["x"] * 3, part=[None] * 3)
     rows = by_id(pack_documents(docs, f"{tmp_path}/out", VOCABULARY, 0), "sequence_id")
-    assert [(row["doc_id"], row["start"], row["length"]) for row in rows] == [(None, 0, 2), (3, 0, 2), (3, 0, 2), (None, 2, 1)]
+    assert [(row["doc_id"], row["start"], row["length"]) for row in rows] == [
+        (None, 0, 2), (3, 0, 2), (3, 0, 2), (None, 2, 1)
+    ]
     assert [row["sequence_id"] for row in rows] == [0, 1, 2, 3]
 
 

@@ -31,7 +31,9 @@ PLAIN_PATTERNS = {
 
 
 def fixed_forms(text: str) -> list[tuple[str, int, int]]:
-    matches = ((kind, check, match) for kind, (form, check) in PLAIN_PATTERNS.items() for match in re.finditer(form, text))
+    matches = (
+        (kind, check, match) for kind, (form, check) in PLAIN_PATTERNS.items() for match in re.finditer(form, text)
+    )
     return [(kind, *match.span()) for kind, check, match in matches if check(match[0])]
 
 
@@ -49,7 +51,10 @@ def test_fixed_forms_equal_those_of_plain_patterns(spark, tagger):
     chance = random.Random(1)
     scraps = [*"a@..-+ _(é🙂\n", "a@b.c", "1.2", "0255.256.", "7.", "4111 1111", "11111111", "+49 30", "٣"]
     texts = ["".join(chance.choices(scraps, k=14)) for _ in range(20_000)]
-    found = [[tuple(span.values()) for span in row["spans"]] for row in by_id(find_personal_data(documents(spark, texts), tagger))]
+    found = [
+        [tuple(span.values()) for span in row["spans"]]
+        for row in by_id(find_personal_data(documents(spark, texts), tagger))
+    ]
     assert [[span[:3] for span in spans if span[3] == "pattern"] for spans in found] == list(map(fixed_forms, texts))
     assert {span[0] for spans in found for span in spans} >= set(PLAIN_PATTERNS)
 
@@ -76,7 +81,9 @@ def test_the_model_adds_what_takes_context(spark, tagger):
 
 def test_held_out_spans_are_found_exactly(spark, tagger):
     rows = find_personal_data(starter_spans(spark, 1500, seed=1).withColumnRenamed("spans", "true"), tagger).collect()
-    true, found = ({(row, *span[:3]) for row, each in enumerate(rows) for span in each[name]} for name in ("true", "spans"))
+    true, found = (
+        {(row, *span[:3]) for row, each in enumerate(rows) for span in each[name]} for name in ("true", "spans")
+    )
     # Random card and IP numbers mostly fail their checks.
     true, found = ({span for span in spans if span[1] not in ("card", "ip")} for spans in (true, found))
     assert len(true & found) > 0.92 * max(len(true), len(found))
@@ -91,7 +98,9 @@ def test_odd_and_long_texts_are_searched_whole_and_left_alone(spark, tagger):
 
 def test_redaction_keeps_rows_and_columns(spark, tagger):
     schema = "doc_id long, text string, n_chars int, spans string, row string, `a.b` int"
-    docs = spark.createDataFrame([(None, "to someone@example.org", 22, "x", None, 1)] * 2 + [(1, None, None, None, "y", 2)], schema)
+    docs = spark.createDataFrame(
+        [(None, "to someone@example.org", 22, "x", None, 1)] * 2 + [(1, None, None, None, "y", 2)], schema
+    )
     redacted = redact_personal_data(docs, tagger)
     assert redacted.dtypes == docs.dtypes
     assert redacted.collect() == [(None, "to <EMAIL>", 10, "x", None, 1)] * 2 + [(1, None, None, None, "y", 2)]
@@ -99,7 +108,9 @@ def test_redaction_keeps_rows_and_columns(spark, tagger):
 
 
 def test_the_job_lists_fixed_forms_and_secrets_and_nothing_else(spark):
-    for row, doc in zip(by_id(personal_data_spans(spark, tables("sf0.01"))), stored("documents", "sf0.01"), strict=True):
+    for row, doc in zip(
+        by_id(personal_data_spans(spark, tables("sf0.01"))), stored("documents", "sf0.01"), strict=True
+    ):
         base = fixed_forms(doc["text"])
         secrets = [("secret", *match.span(1)) for match in re.finditer(r'(?i)token = "(\w+)"', doc["text"])]
         # Next to another number, a card is too long a match for the pattern, and is left to the model.

@@ -30,7 +30,9 @@ def difference_by_hand(one: str, other: str) -> int:
 
 
 def compared(spark, ones: list[str | None], others: list[str | None]) -> list[dict]:
-    rows = quartile_digests(quartile_digests(documents(spark, ones, other=others), name="one"), text="other", name="other")
+    rows = quartile_digests(
+        quartile_digests(documents(spark, ones, other=others), name="one"), text="other", name="other"
+    )
     pair = F.col("one"), F.col("other")
     return by_id(rows.withColumns({"difference": difference(*pair), "likeness": likeness(*pair)}))
 
@@ -50,16 +52,22 @@ def test_the_score_is_as_defined_and_bounded(spark):
 
 
 def test_likeness_falls_with_the_share_of_text_replaced(spark):
-    texts = sorted({doc["text"] for doc in stored("documents") if doc["lang"] == "en" and doc["n_chars"] > 300}, key=len)
+    texts = sorted(
+        {doc["text"] for doc in stored("documents") if doc["lang"] == "en" and doc["n_chars"] > 300}, key=len
+    )
     scores = []
     for share in (0.05, 0.33, 1):
-        edited = [text[int(share * len(text)) :] + other[: int(share * len(text))] for text, other in zip(texts, texts[5:])]
+        edited = [
+            text[int(share * len(text)) :] + other[: int(share * len(text))] for text, other in zip(texts, texts[5:])
+        ]
         scores.append([row["likeness"] for row in compared(spark, texts[:-5], edited)])
     assert mean(slight > heavy > unrelated for slight, heavy, unrelated in zip(*scores)) > 0.95
 
 
 def test_missing_or_unlike_digests_have_no_score(spark):
-    pairs = spark.createDataFrame([(None, "0" * 12), ("0" * 12, None), ("0" * 12, "0" * 20)], "one string, other string")
+    pairs = spark.createDataFrame(
+        [(None, "0" * 12), ("0" * 12, None), ("0" * 12, "0" * 20)], "one string, other string"
+    )
     assert [row[0] for row in pairs.select(likeness(pairs.one, pairs.other)).collect()] == [None] * 3
 
 

@@ -66,7 +66,9 @@ def test_groups_equal_those_of_all_pairs(request, session, tile_side):
     prints = [fingerprint_by_hand(text) for text in texts]
     components = components_by_hand(prints)
     assert [row["fingerprint"] % 2**64 for row in rows] == prints
-    assert [(row["component_id"], row["component_size"]) for row in rows] == [(c, components.count(c)) for c in components]
+    assert [(row["component_id"], row["component_size"]) for row in rows] == [
+        (c, components.count(c)) for c in components
+    ]
     assert len(set(components)) > 50 and max(Counter(components).values()) > 100
 
 

@@ -36,7 +36,9 @@ def test_the_dictionary_helps_unseen_short_documents_and_one_can_be_read_alone(s
     store = write_token_store(documents(spark, texts[:800]), str(tmp_path), VOCABULARY, 1)
     dictionary = zstandard.ZstdCompressionDict((tmp_path / "dictionary.zdict").read_bytes())
     unseen = [np.array(ids_of(text), "<u2") for text in texts[800:] if len(text) < 1000]
-    plain, helped = (sum(len(zstandard.ZstdCompressor(3, each).compress(ids)) for ids in unseen) for each in (None, dictionary))
+    plain, helped = (
+        sum(len(zstandard.ZstdCompressor(3, each).compress(ids)) for ids in unseen) for each in (None, dictionary)
+    )
     assert dictionary.dict_id() and helped < 0.85 * plain
 
     entry = store.index().where("doc_id = 400")

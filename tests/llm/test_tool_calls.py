@@ -45,8 +45,8 @@ def test_a_transcript_is_canonical_and_in_dependency_order(spark):
 
 
 def test_independent_calls_keep_their_order_and_cycles_come_last(spark):
-    listed = needing("p", "q"), needing("d", "b", "c"), needing("c", "a"), needing("q", "p"), needing("b", "a"), needing("a")
-    rows = link_tool_calls(spark.createDataFrame([calls(1, 0, *listed, needing("r", "p"))], SCHEMA), TOOLS).orderBy("step")
+    listed = [needing(*ids) for ids in ("pq", "dbc", "ca", "qp", "ba", "a", "rp")]
+    rows = link_tool_calls(spark.createDataFrame([calls(1, 0, *listed)], SCHEMA), TOOLS).orderBy("step")
     assert [(row.call_id, "dependency_cycle" in row.problems) for row in rows.collect()] == [
         (call_id, call_id in "pqr") for call_id in "acbdpqr"
     ]
@@ -54,12 +54,21 @@ def test_independent_calls_keep_their_order_and_cycles_come_last(spark):
 
 def test_every_fault_is_reported(either_spark):
     log = [
-        calls(1, 1, ("a", "nope", None), ("b", "add", "{"), ("c", "add", '{"a": "1"}'), needing("d", "f"), needing("e", "z")),
+        calls(
+            1,
+            1,
+            ("a", "nope", None),
+            ("b", "add", "{"),
+            ("c", "add", '{"a": "1"}'),
+            needing("d", "f"),
+            needing("e", "z"),
+        ),
         *(result(1, 2, call_id) for call_id in "abcde"),
         calls(1, 3, needing("f", "b"), needing("g"), needing("h"), needing("a"), (None, "any", "")),
         *(result(1, 4, "f"), result(1, 0, "h"), result(1, 5, "a", "again"), result(1, 6, None), result(2, 4, "g")),
     ]
-    rows = link_tool_calls(either_spark.createDataFrame(log, SCHEMA), TOOLS).orderBy("conv_id", "turn", "step").collect()
+    linked = link_tool_calls(either_spark.createDataFrame(log, SCHEMA), TOOLS)
+    rows = linked.orderBy("conv_id", "turn", "step").collect()
     assert [(row.call_id, row.result, *row.problems, *row.violations) for row in rows] == [
         ("a", "done", "unknown_tool"),
         ("b", "done", "malformed_arguments"),
@@ -77,16 +86,28 @@ def test_every_fault_is_reported(either_spark):
 
 
 def test_nulls_repeats_long_texts_and_clashing_columns(either_spark):
-    log = [calls(None, None, needing("a"), text="x" * 3_000_000), result(None, 1, "a", None), (None,) * 6, calls(2, 0, None)] * 3
-    rows = either_spark.createDataFrame(log, SCHEMA).withColumns(dict.fromkeys(["part", "at", "step", "key"], F.lit("x")))
+    log = [
+        calls(None, None, needing("a"), text="x" * 3_000_000),
+        result(None, 1, "a", None),
+        (None,) * 6,
+        calls(2, 0, None),
+    ] * 3
+    rows = either_spark.createDataFrame(log, SCHEMA).withColumns(
+        dict.fromkeys(["part", "at", "step", "key"], F.lit("x"))
+    )
     first, second = format_conversations(rows, TOOLS).orderBy("conv_id").collect()
     assert first[:4] == (None, 0, 1, []) and second[:4] == (2, 0, 1, ["missing_id", "unanswered", "unknown_tool"])
     assert sorted(len(item.get("content", "call")) for item in json.loads(first.transcript)) == [0, 0, 4, 3_000_000]
 
 
 def test_a_huge_conversation_with_one_id_is_linked_in_order_and_cut_into_parts(either_spark):
-    log = [row for turn in range(0, 500, 2) for row in (calls(1, turn, ("a", "any", str(turn))), result(1, turn + 1, "a", str(turn)))]
-    rows = format_conversations(either_spark.createDataFrame(log, SCHEMA), TOOLS, part_size=100).orderBy("part").collect()
+    log = [
+        row
+        for turn in range(0, 500, 2)
+        for row in (calls(1, turn, ("a", "any", str(turn))), result(1, turn + 1, "a", str(turn)))
+    ]
+    parts = format_conversations(either_spark.createDataFrame(log, SCHEMA), TOOLS, part_size=100)
+    rows = parts.orderBy("part").collect()
     assert [(row.part, row.n_calls) for row in rows] == [(0, 100), (1, 100), (2, 50)]
     values = [item.get("arguments", item.get("content")) for row in rows for item in json.loads(row.transcript)]
     assert values == [value for turn in range(0, 500, 2) for value in (turn, str(turn))]
@@ -95,7 +116,8 @@ def test_a_huge_conversation_with_one_id_is_linked_in_order_and_cut_into_parts(e
 def test_logs_without_tool_use_or_rows(spark):
     plain = spark.createDataFrame([(1, 0, "user", "Hi")], "conv_id long, turn int, role string, text string")
     assert format_conversations(plain, {}).first().transcript == '[{"content":"Hi","role":"user","type":"message"}]'
-    assert link_tool_calls(plain, {}).collect() == format_conversations(spark.createDataFrame([], SCHEMA), {}).collect() == []
+    assert link_tool_calls(plain, {}).collect() == []
+    assert format_conversations(spark.createDataFrame([], SCHEMA), {}).collect() == []
 
 
 def test_canonical_numbers_and_key_order():
@@ -104,7 +126,9 @@ def test_canonical_numbers_and_key_order():
     assert json_values.canonical(json_values.parse(text)) == expected
 
 
-@pytest.mark.parametrize("text", ['{"a": 1, "a": 2}', "NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5], ids=range(6))
+@pytest.mark.parametrize(
+    "text", ['{"a": 1, "a": 2}', "NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5], ids=range(6)
+)
 def test_json_without_a_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
         json_values.parse(text)

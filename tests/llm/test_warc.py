@@ -58,7 +58,9 @@ def test_the_files_are_plain_warc(written):
         while version := stream.readline():
             headers = parse_headers(stream)
             records.append((headers, stream.read(int(headers["Content-Length"]))))
-            assert (version, stream.read(4), headers["WARC-Date"]) == (b"WARC/1.1\r\n", b"\r\n\r\n", "2020-01-02T00:00:00Z")
+            assert (version, stream.read(4), headers["WARC-Date"]) == (
+                b"WARC/1.1\r\n", b"\r\n\r\n", "2020-01-02T00:00:00Z"
+            )
     payloads = {headers["WARC-Record-ID"]: block.partition(b"\r\n\r\n")[2] for headers, block in records}
     captures = [headers for headers, _ in records if headers["WARC-Type"] != "warcinfo"]
     assert len(captures) == len(PAGES)
@@ -107,5 +109,7 @@ def test_an_empty_archive_is_readable_and_not_overwritten(spark, tmp_path):
 
 def test_the_job_reports_sizes_and_digests(spark):
     records = expected_records([tuple(page.values()) for page in stored("pages")])
-    expected = [(page, len(payload), sha256(payload).hexdigest(), kind, first) for page, _, kind, first, payload in records]
+    expected = [
+        (page, len(payload), sha256(payload).hexdigest(), kind, first) for page, _, kind, first, payload in records
+    ]
     assert sorted(archived_pages(spark, tables()).collect()) == expected
