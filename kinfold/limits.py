@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -15,7 +15,10 @@ class Limit:
     default: int
 
     def of(self, rows: DataFrame) -> int:
-        return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
+        return self.in_session(rows.sparkSession)
+
+    def in_session(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
 
 
 # A table is broadcast only if it was measured to be no larger than this; otherwise it is shuffled.
@@ -29,3 +32,6 @@ TILE_SIDE = Limit("spark.kinfold.tileSide", 256)
 
 # A cluster with at most this many links is solved within a task, a larger one by joins.
 SMALL_CLUSTER_LINKS = Limit("spark.kinfold.smallClusterLinks", 500_000)
+
+# A stored table that has grown to more folders than this has its small ones joined.
+MOST_FOLDERS = Limit("spark.kinfold.mostFolders", 32)

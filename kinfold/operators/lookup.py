@@ -76,3 +76,9 @@ class Lookup(Measured):
         dealt = salted(facts, F.pmod(F.xxhash64(*telling), shares))
         copied = salted(self.rows, F.explode(F.sequence(F.lit(0), shares - 1)))
         return dealt.join(copied.hint(self._shuffled_join), [*self.key, "_salt"], how).drop("_salt")
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `keys` in its columns, nulls included. For few keys, no row is shuffled."""
+    wanted = Measured(keys.select(F.struct(*keys.columns).alias("_wanted")).distinct())
+    return rows.join(wanted.join_side, F.struct(*keys.columns) == F.col("_wanted"), "left_semi")

@@ -28,6 +28,13 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def create_for_this_run(self) -> None:
+        """Make a new folder that is removed when the application ends. An existing one is refused."""
+        if self.exists():
+            raise FileExistsError(f"{self.uri} was made by someone else")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if the folder does not exist."""
         if not self.exists():

@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kinfold.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,6 +32,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def passing_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty scratch folder for data that nothing needs once the application has ended."""
+    folder = scratch_folder(spark, purpose)
+    Folder(spark, folder).create_for_this_run()
+    return folder
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
@@ -56,6 +65,6 @@ def spool(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     multiplied anew in every pass, while a table has its true size.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "spool")
-    rows.write.parquet(folder)
+    folder = passing_folder(spark, "spool")
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -3,6 +3,8 @@
 Spark writes every change to a new folder. A small manifest then says which folders make up each table and
 how far each job has come. Readers follow the manifest, so they never see half a step, and a job that was
 stopped finds its tables and its progress in agreement. One process writes to a warehouse at a time.
+
+An upsert writes only its own rows. Readers skip the older rows with the same keys, until a compaction drops them.
 """
 
 from __future__ import annotations
@@ -11,20 +13,24 @@ import json
 import logging
 import threading
 import uuid
-from collections import Counter
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from kinfold.limits import MOST_FOLDERS
 from kinfold.sources.folders import Folder
 from kinfold.sources.scratch import scratch_folder
 
 _PARTITION = "partition_name"
 
+# Once a table has had an upsert, its rows say in which version of the warehouse they were written.
+_VERSION = StructField("written_in_version", LongType())
+
 _log = logging.getLogger(__name__)
 
 
@@ -63,9 +69,17 @@ class Warehouse:
     def progress(self, key: str, default: Any = None) -> Any:
         return self._state["progress"].get(key, default)
 
+    def entry(self, table: str) -> dict[str, Any]:
+        """What the manifest says of a table; nothing if it was never written."""
+        return self._state["tables"].get(table, {})
+
     def folders(self, table: str) -> dict[str, str | None]:
         """The table's folders, relative to the root, each with the name of its partition."""
-        return self._state["tables"][table]["folders"] if self.has(table) else {}
+        return self.entry(table).get("folders", {})
+
+    def upserts(self, table: str) -> list[str]:
+        """The folders whose keys hide the table's older rows."""
+        return self.entry(table).get("upserts", [])
 
     def read(
         self, table: str, partitions: Collection[str] | None = None, *, if_absent: StructType | None = None
@@ -79,7 +93,7 @@ class Warehouse:
                 raise LookupError(f"there is no table {table} in {self.root}")
             return empty_table(self.spark, if_absent)
         folders = [f for f, name in self.folders(table).items() if partitions is None or name in partitions]
-        return self.scan(folders, StructType.fromJson(self._state["tables"][table]["schema"]))
+        return self._current(table, folders)
 
     def scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -99,31 +113,71 @@ class Warehouse:
             }
             self._manifests.publish_text(f"{state['version']:012d}.json", json.dumps(state))
             self._state = state
+        for table in change.tables:
+            if len({*self.folders(table), *self.upserts(table)}) > MOST_FOLDERS.in_session(self.spark):
+                self.compact(table, large_folders=False)
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it."""
         with self.change() as change:
             return change.replace(table, rows)
 
-    def compact(self, table: str) -> None:
-        """Rewrite as one folder each partition that appends, such as a stream's, have spread over several."""
+    def compact(self, table: str, *, large_folders: bool = True) -> None:
+        """Join the folders of each partition, dropping the rows that upserts hide.
+
+        Without `large_folders`, one that outweighs all smaller ones together stays, so a row is rewritten only when
+        its folder doubles. That much happens by itself whenever a table has too many folders.
+        """
+        partitions, upserts = defaultdict(list), self.upserts(table)
+        for folder, partition in self.folders(table).items():
+            partitions[partition].append(folder)
+        chosen = {name: folders if large_folders else self._small(folders) for name, folders in partitions.items()}
+        joined_upserts = upserts if chosen == partitions else self._small(upserts)
+        if not (upserts and chosen == partitions):
+            chosen = {name: folders for name, folders in chosen.items() if len(folders) > 1}
+        if not chosen and len(joined_upserts) < 2:
+            return
         with self.change() as change:
-            for partition, folders in Counter(self.folders(table).values()).items():
-                if folders > 1:
-                    change.replace(table, self.read(table, [partition]), partition, only=[partition])
+            for partition, folders in chosen.items():
+                change.append(table, self._current(table, folders), partition)
+            if chosen != partitions and upserts:
+                change.hide(table, self._upserted_keys(table, joined_upserts))
+            change.forget(table, [folder for folders in chosen.values() for folder in folders], joined_upserts)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of failed changes, which may go once no reader or writer is active."""
-        used = {"/".join(folder.split("/")[:2]) for table in self.tables for folder in self.folders(table)}
+        listed = (folder for table in self.tables for folder in (*self.folders(table), *self.upserts(table)))
+        used = {"/".join(folder.split("/")[:2]) for folder in listed}
         present = (f"{t}/{name}" for t in self.tables for name in Folder(self.spark, f"{self.root}/{t}").names())
         return [f"{self.root}/{folder}" for folder in present if folder not in used]
 
+    def _current(self, table: str, folders: Collection[str]) -> DataFrame:
+        stored = self.entry(table)
+        schema = StructType.fromJson(stored["schema"])
+        if not (folders and self.upserts(table)):
+            return self.scan(folders, schema)
+        rows, newer = self.scan(folders, StructType([*schema, _VERSION])), self._upserted_keys(table, stored["upserts"])
+        is_older = F.coalesce(rows[_VERSION.name], F.lit(0)) < newer[_VERSION.name]
+        same_key = [rows[name].eqNullSafe(newer[name]) for name in stored["key"]]
+        return rows.join(newer, [*same_key, is_older], "left_anti").drop(_VERSION.name)
+
+    def _upserted_keys(self, table: str, folders: Collection[str]) -> DataFrame:
+        stored = self.entry(table)
+        schema = StructType.fromJson(stored["schema"])
+        return self.scan(folders, StructType([*(schema[name] for name in stored["key"]), _VERSION]))
+
+    def _small(self, folders: list[str]) -> list[str]:
+        sizes = {folder: Folder(self.spark, f"{self.root}/{folder}").size() for folder in folders}
+        while sizes and 2 * max(sizes.values()) > sum(sizes.values()):
+            del sizes[max(sizes, key=sizes.get)]
+        return list(sizes)
+
 
 class Change:
     """Writes that no reader sees yet. Each returns the rows it wrote, read back from storage."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
+        self.warehouse, self._version = warehouse, warehouse.version + 1
         self.tables: dict[str, dict[str, Any]] = {}
         self.progress: dict[str, Any] = {}
 
@@ -140,13 +194,48 @@ class Change:
         only: Collection[str] | None = None,
     ) -> DataFrame:
         """Put rows in the place of the whole table, or of the partitions in `only`."""
-        present = self.tables[table]["folders"] if table in self.tables else self.warehouse.folders(table)
-        kept = {} if only is None else {f: name for f, name in present.items() if name not in only}
-        written = self._write(f"{table}/{uuid.uuid4().hex}", rows, partition)
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "folders": {**kept, **written}}
+        stored = {"folders": {}, "upserts": []} if only is None else self._stored(table)
+        kept = {folder: name for folder, name in stored["folders"].items() if name not in only}
+        written = self._write(table, self._versioned(rows) if stored["upserts"] else rows, partition)
+        self.tables[table] = stored | {"schema": rows.schema.jsonValue(), "folders": kept | written}
+        return self.warehouse.scan(written, rows.schema)
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], partition: str | None = None) -> DataFrame:
+        """Add rows, each in place of the published rows with its key. A table must always be given the same key."""
+        if not self.warehouse.has(table):
+            return self.append(table, rows, partition)
+        stored, written = self._stored(table), self._write(table, self._versioned(rows), partition)
+        added = {"key": list(key), "folders": stored["folders"] | written, "upserts": [*stored["upserts"], *written]}
+        self.tables[table] = stored | added
         return self.warehouse.scan(written, rows.schema)
 
-    def _write(self, folder: str, rows: DataFrame, partition: Column | str | None) -> dict[str, str | None]:
+    def delete(self, table: str, keys: DataFrame) -> None:
+        """Remove the published rows with these keys."""
+        if self.warehouse.has(table):
+            self.hide(table, self._versioned(keys))
+
+    def hide(self, table: str, keys: DataFrame) -> None:
+        """Hide each key's rows that are older than the version beside it, in the last column."""
+        stored = self._stored(table)
+        upserts = [*stored["upserts"], *self._write(table, keys, None)]
+        self.tables[table] = stored | {"key": keys.columns[:-1], "upserts": upserts}
+
+    def forget(self, table: str, folders: Collection[str], upserts: Collection[str]) -> None:
+        """Stop listing some folders of rows and of upserted keys."""
+        stored = self._stored(table)
+        self.tables[table] = stored | {
+            "folders": {folder: name for folder, name in stored["folders"].items() if folder not in folders},
+            "upserts": [folder for folder in stored["upserts"] if folder not in upserts],
+        }
+
+    def _stored(self, table: str) -> dict[str, Any]:
+        return {"folders": {}, "upserts": []} | self.tables.get(table, self.warehouse.entry(table))
+
+    def _versioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_VERSION.name, F.lit(self._version).cast(_VERSION.dataType))
+
+    def _write(self, table: str, rows: DataFrame, partition: Column | str | None) -> dict[str, str | None]:
+        folder = f"{table}/{uuid.uuid4().hex}"
         location = f"{self.warehouse.root}/{folder}"
         if not isinstance(partition, Column):
             rows.write.parquet(location)

@@ -18,6 +18,7 @@ TIGHT_LIMITS = {
     limits.HOT_KEY_ROWS: 7,
     limits.TILE_SIDE: 4,
     limits.SMALL_CLUSTER_LINKS: 7,
+    limits.MOST_FOLDERS: 3,
 }
 
 

@@ -1,10 +1,14 @@
 """Stored tables and scratch space."""
 
+import random
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from kinfold.limits import MOST_FOLDERS
+from kinfold.sources.folders import Folder
 from kinfold.sources.scratch import pin, scratch_folder, shared_folder
 from kinfold.sources.warehouse import Warehouse
 from tests.helpers import tuples
@@ -47,6 +51,33 @@ def test_compacting_keeps_rows_and_partitions(spark):
     assert tuples(spark.read.parquet(*warehouse.unused_folders())) == [(0,), (1,)]
 
 
+def test_upserts_and_deletes_hold_while_folders_are_joined_unasked(spark):
+    session, chance = spark.newSession(), random.Random(0)
+    session.conf.set(MOST_FOLDERS.setting, 5)
+    warehouse, expected = Warehouse(session), dict.fromkeys(range(20_000), 0)
+    base = warehouse.save("numbers", session.range(20_000, numPartitions=1).withColumn("step", F.lit(0))).inputFiles()
+    for step in range(1, 13):
+        *written, deleted = chance.sample([None, *range(5)], 3)
+        with warehouse.change() as change:
+            change.upsert(
+                "numbers", session.createDataFrame([(key, step) for key in written], "id long, step int"), ["id"]
+            )
+            change.delete("numbers", session.createDataFrame([(deleted,)], "id long"))
+        expected |= dict.fromkeys(written, step)
+        expected.pop(deleted, None)
+        assert Counter(warehouse.read("numbers").collect()) == Counter(expected.items())
+        assert len({*warehouse.folders("numbers"), *warehouse.upserts("numbers")}) <= 5
+    assert set(base) < set(warehouse.read("numbers").inputFiles())
+    warehouse.compact("numbers")
+    assert not warehouse.upserts("numbers")
+    assert Counter(warehouse.read("numbers").collect()) == Counter(expected.items())
+
+
+def test_only_a_new_folder_can_be_marked_for_removal(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        Folder(spark, str(tmp_path)).create_for_this_run()
+
+
 def test_a_second_writer_cannot_overwrite_the_first(spark, tmp_path):
     first, second = (Warehouse(spark, str(tmp_path)) for _ in range(2))
     first.save("numbers", spark.range(1))
