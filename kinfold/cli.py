@@ -9,6 +9,7 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,17 +17,37 @@ from kinfold.functions.parsing import LAST_YEAR
 from kinfold.jobs import all_jobs
 from kinfold.model import ENTITIES
 from kinfold.operators.importing import import_files
+from kinfold.plans import corrections
 from kinfold.plans.cycle import Cycle
 from kinfold.plans.imports import cycle_from_inbox, validate_inbox
 from kinfold.plans.later_cycles import summarize_cycles
 from kinfold.policies import POLICIES, Policy
-from kinfold.rules import check_rules, rules_from_config
 from kinfold.session import build_session, local_settings
 from kinfold.sources.inputs import DECISIONS_SCHEMA
 from kinfold.sources.warehouse import Warehouse
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
 
+# Options that several commands share.
+_OPTIONS = {
+    "--rules": {"type": Path, "help": "a JSON file of rules to use instead of the standard ones"},
+    "--config": {"type": Path, "help": "a JSON file of cleansing and rules to add"},
+    "--last-year": {"type": int, "default": LAST_YEAR, "help": "the latest year that two digits can mean"},
+    "--replace-edited": {"action": "store_true", "help": "let edited rows replace their stored versions"},
+    "--grow-singletons": {"action": "store_true", "help": "let singletons gain their matches as members"},
+    "--skip-failed-rules": {"action": "store_true", "help": "merge even though a rule has failed"},
+}
+
+
+def _read_json(path: Path) -> Any:
+    return json.loads(path.read_text(encoding="utf-8"))
+
+
+def _offer(command: argparse.ArgumentParser, *options: str) -> argparse.ArgumentParser:
+    for option in options:
+        command.add_argument(option, **_OPTIONS[option])
+    return command
+
 
 class Commands:
     """One method per command. A returned DataFrame is shown, or written to the folder given by --output."""
@@ -44,12 +65,13 @@ class Commands:
 
     @property
     def _policy(self) -> Policy:
-        policy = POLICIES[self.given.entity]
-        if not getattr(self.given, "rules", None):
-            return policy
-        rules = rules_from_config(json.loads(self.given.rules.read_text(encoding="utf-8")))
-        check_rules(rules, policy.entity.columns)
-        return replace(policy, rules=rules)
+        policy, given = POLICIES[self.given.entity], vars(self.given)
+        if given.get("rules"):
+            policy = replace(policy, rules=()).configured({"rules": _read_json(given["rules"])})
+        return policy.configured(_read_json(given["config"])) if given.get("config") else policy
+
+    def _options(self, *names: str) -> dict[str, Any]:
+        return {name: getattr(self.given, name) for name in names}
 
     @property
     def _decisions(self) -> DataFrame | None:
@@ -59,7 +81,10 @@ class Commands:
     def run(self) -> DataFrame:
         """Import an inbox's customers and sales and take them through a whole cycle, or resume one."""
         given = self.given
-        warehouse = cycle_from_inbox(self.spark, given.inbox, given.warehouse, given.cycle, self._decisions)
+        options = self._options("last_year", "replace_edited", "grow_singletons", "skip_failed_rules")
+        warehouse = cycle_from_inbox(
+            self.spark, given.inbox, given.warehouse, given.cycle, self._decisions, policy=self._policy, **options
+        )
         return summarize_cycles(warehouse).orderBy("cycle", "measure")
 
     def validate(self) -> DataFrame:
@@ -74,11 +99,12 @@ class Commands:
         """Cleanse an entity's staging table and load its new rows."""
         cycle, entity = self._cycle, _ENTITIES[self.given.entity]
         staged = cycle.warehouse.read(f"stg_{entity.name}")
-        outcomes = cycle.load(staged, entity.name, entity.key, replace_edited=self.given.replace_edited)
+        forms = self._policy.forms if entity.name in POLICIES else None
+        outcomes = cycle.load(staged, entity.name, entity.key, forms, replace_edited=self.given.replace_edited)
         return outcomes.groupBy("outcome").count()
 
     def match(self) -> None:
-        """Record the potential matches."""
+        """Record the potential matches, or retry the rules that failed."""
         self._cycle.match(self._policy)
 
     def view(self) -> DataFrame:
@@ -99,7 +125,7 @@ class Commands:
         if self.given.reference:
             requests = self.spark.createDataFrame([(each,) for each in self.given.reference], "reference_id long")
             return cycle.merge_chosen(self._policy, requests)
-        cycle.merge(self._policy, grow_singletons=self.given.grow_singletons)
+        cycle.merge(self._policy, **self._options("grow_singletons", "skip_failed_rules"))
         cycle.close(self._policy)
         return None
 
@@ -107,6 +133,14 @@ class Commands:
         """Re-key the sales to their golden customers."""
         self._cycle.link()
 
+    def unmerge(self) -> DataFrame:
+        """Take back customer matches of the first cycle that were rejected only after they had been merged."""
+        return corrections.unmerge(self._cycle, self._policy, self._decisions)
+
+    def fold(self) -> DataFrame:
+        """Fold golden customers that duplicate each other into one, and list the retired master ids."""
+        return corrections.fold_duplicates(self._cycle, self._policy, self._decisions)
+
     def show(self) -> DataFrame:
         """Show or export a stored table."""
         return self._warehouse.read(self.given.table)
@@ -138,23 +172,29 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--entity", choices=entities, default="customer")
         return added
 
-    step(Commands.run, "inbox").add_argument("--decisions", help="a Parquet table of rejections")
+    def on_customers(action: Callable, *paths: str, needs_decisions: bool = False) -> argparse.ArgumentParser:
+        added = _offer(step(action, *paths), "--rules", "--config")
+        added.add_argument("--decisions", required=needs_decisions, help="a Parquet table of rejections")
+        added.set_defaults(entity="customer")
+        return added
+
+    run = on_customers(Commands.run, "inbox")
+    _offer(run, "--last-year", "--replace-edited", "--grow-singletons", "--skip-failed-rules")
     command(Commands.validate, "warehouse", "inbox")
-    stage = command(Commands.stage, "warehouse", "inbox")
+    stage = _offer(command(Commands.stage, "warehouse", "inbox"), "--last-year")
     stage.add_argument("--entity", choices=list(_ENTITIES), default="customer")
-    stage.add_argument("--last-year", type=int, default=LAST_YEAR, help="the latest year that two digits can mean")
-    load = step(Commands.load, entities=list(_ENTITIES))
-    load.add_argument("--replace-edited", action="store_true", help="let edited rows replace their stored versions")
-    match = step(Commands.match, entities=list(POLICIES))
-    match.add_argument("--rules", type=Path, help="a JSON file of rules to use instead of the standard ones")
+    _offer(step(Commands.load, entities=list(_ENTITIES)), "--config", "--replace-edited")
+    _offer(step(Commands.match, entities=list(POLICIES)), "--rules", "--config")
     step(Commands.view, entities=list(POLICIES))
     rejected = step(Commands.reject, entities=list(POLICIES)).add_mutually_exclusive_group(required=True)
     rejected.add_argument("--decisions", help="a Parquet table of rejections")
     rejected.add_argument("--match", type=int, nargs=3, action="append", metavar=("REFERENCE", "MATCHED", "RULE"))
     merge = step(Commands.merge, entities=list(POLICIES))
     merge.add_argument("--reference", type=int, action="append", help="merge only this reference")
-    merge.add_argument("--grow-singletons", action="store_true", help="let singletons gain their matches as members")
+    _offer(merge, "--grow-singletons", "--skip-failed-rules")
     step(Commands.link)
+    on_customers(Commands.unmerge, needs_decisions=True)
+    on_customers(Commands.fold)
     command(Commands.show, "warehouse", "table")
     job = command(Commands.job)
     job.add_argument("name", choices=list(all_jobs()), metavar="name")

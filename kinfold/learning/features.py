@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.columns import rows_of
 from kinfold.functions.similarity import spelling_similarity
 from kinfold.operators.loading import standardize
-from kinfold.sources.scratch import pin_counted
+from kinfold.sources.scratch import pin
 
 CONTACT_COLUMNS = ("email_address", "phone_number", "address", "date_of_birth")
 SPELLED_COLUMNS = ("first_name", "last_name", "address")
@@ -18,29 +18,34 @@ COMPARED_COLUMNS = (*SPELLED_COLUMNS, *EXACT_COLUMNS)
 LEVELS = MISSING, DIFFERENT, CLOSE, SAME = range(4)
 LEVEL_NAMES = ("missing", "different", "close", "same")
 
-# A contact value counts as a filler if so many surnames share it, outright and as a share of all records.
-_FILLER_SURNAMES, _FILLER_SHARE = 5, 0.002
+# A contact value counts as a filler if this share of all records has it, under so many surnames, of which
+# none has a majority.
+_FILLER_SHARE, _FILLER_SURNAMES = 0.002, 5
 
 
-def comparable(customers: DataFrame) -> DataFrame:
-    """Standardized customers, with filler values such as a stock birth date treated as missing."""
-    records, count = pin_counted(standardize(customers).select("id", *COMPARED_COLUMNS))
+def find_fillers(standardized: DataFrame) -> dict[str, list[str]]:
+    """Per contact column, the stock values that strangers have in common, as text."""
     values = rows_of({"name": name, "value": F.col(name).cast("string")} for name in CONTACT_COLUMNS)
     # At most 1 / _FILLER_SHARE values of a column can pass, which bounds what is collected.
     fillers = (
-        records.select(values, "last_name")
-        .dropna()
+        standardized.select(values, "last_name")
+        .dropna(subset=["value"])
+        .groupBy("name", "value", "last_name")
+        .count()
         .groupBy("name", "value")
-        .agg(F.count_distinct("last_name").alias("surnames"))
-        .where(F.col("surnames") >= max(_FILLER_SURNAMES, _FILLER_SHARE * count))
+        .agg(F.sum("count").alias("records"), F.count("last_name").alias("surnames"), F.max("count").alias("commonest"))
+        .where(2 * F.col("commonest") <= F.col("records"))
+        .where((F.col("records") >= _FILLER_SHARE * standardized.count()) & (F.col("surnames") >= _FILLER_SURNAMES))
         .collect()
     )
+    return {name: [row["value"] for row in fillers if row["name"] == name] for name in CONTACT_COLUMNS}
 
-    def without_fillers(name: str) -> Column:
-        found = [row["value"] for row in fillers if row["name"] == name]
-        return F.when(~F.col(name).cast("string").isin(found), F.col(name))
 
-    return records.withColumns({name: without_fillers(name) for name in CONTACT_COLUMNS})
+def comparable(customers: DataFrame) -> DataFrame:
+    """Standardized customers, with filler values such as a stock birth date treated as missing."""
+    records = pin(standardize(customers).select("id", *COMPARED_COLUMNS))
+    is_filler = {name: F.col(name).cast("string").isin(found) for name, found in find_fillers(records).items()}
+    return records.withColumns({name: F.when(~is_filler[name], F.col(name)) for name in CONTACT_COLUMNS})
 
 
 def _sides(name: str) -> tuple[Column, Column]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 from pyspark.ml.functions import array_to_vector
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from kinfold.jobs import job
 from kinfold.learning import features
 from kinfold.model import CUSTOMER, PAIR
+from kinfold.operators.copies import fold_copies
 from kinfold.operators.lookup import Lookup
-from kinfold.operators.matching import block_members, in_pair_order, with_records
-from kinfold.operators.thinning import spanning_pairs
+from kinfold.operators.matching import find_matches, in_pair_order, with_records
 from kinfold.plans.resolution import loaded, loaded_customers
 from kinfold.policies import CUSTOMERS
+from kinfold.rules import rules_from_config
 from kinfold.sources.inputs import Inputs
 from kinfold.sources.scratch import pin, pin_counted
 from kinfold.sources.warehouse import Warehouse
@@ -26,6 +28,12 @@ LABELLED_IDS = ("id_1", "id_2")
 
 _EXAMPLES_PER_TASK = 200_000
 
+# More identical examples than this become as many heavier ones, so that they cannot fill a task.
+_MOST_COPIES = 100
+
+# On standard forms without fillers, these find likely duplicates that the matching rules miss.
+_LOOSE_RULES = rules_from_config({1: [["email_address", "phone_number"]], 2: [["address"], ["date_of_birth"]]})
+
 
 def training_labels(labels: DataFrame) -> DataFrame:
     """The labels that a model may learn from."""
@@ -42,13 +50,17 @@ class Matcher:
     def train(cls, labels: DataFrame, records: DataFrame) -> Matcher:
         """Learn from labelled pairs of `features.comparable` records."""
         example = features.measures().alias("features"), F.col("same_person").cast("double").alias("label")
-        examples, count = pin_counted(with_records(labels, records, LABELLED_IDS).select(*example))
+        distinct = with_records(labels, records, LABELLED_IDS).select(*example).groupBy("features", "label").count()
+        copies = F.least("count", F.lit(_MOST_COPIES))
+        weights = F.explode(F.array_repeat(F.col("count") / copies, copies.cast("int"))).alias("weight")
+        examples, count = pin_counted(distinct.select("features", "label", weights))
         if not count:
             return cls(None)
         # The forest samples rows by position. Placing them by value makes it depend on the examples alone.
         placed = examples.repartition(ceil(count / _EXAMPLES_PER_TASK), "features")
         placed = placed.sortWithinPartitions("features", "label").withColumn("features", array_to_vector("features"))
-        return cls(RandomForestRegressor(numTrees=30, maxDepth=7, minInstancesPerNode=2, seed=0).fit(placed))
+        forest = RandomForestRegressor(numTrees=30, maxDepth=7, minInstancesPerNode=2, weightCol="weight", seed=0)
+        return cls(forest.fit(placed))
 
     @classmethod
     def load(cls, path: str) -> Matcher:
@@ -96,7 +108,10 @@ def learned_match_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_queue(customers: DataFrame, labels: DataFrame, sittings: int = 5, per_sitting: int = 20) -> DataFrame:
-    """The unjudged matches to put before stewards, sitting by sitting, the most instructive first.
+    """The unjudged pairs to put before stewards, sitting by sitting, the most instructive first.
+
+    Every pair that meets a matching rule or shares contact details is scored. Records that are equal in all compared
+    columns get the same scores and the same answers, so the one with the smallest id stands for them.
 
     A pair is worth asking about if the matcher is unsure of it and many pairs agree in the same columns, but
     few of those are judged. Each question lowers the worth of the next of its kind, which keeps the queue
@@ -104,16 +119,21 @@ def review_queue(customers: DataFrame, labels: DataFrame, sittings: int = 5, per
     """
     records = features.comparable(customers)
     matcher = Matcher.train(training_labels(labels), records)
-    unjudged = spanning_pairs(block_members(customers, CUSTOMERS.rules)).join(
-        labels.select(*in_pair_order(*LABELLED_IDS)), list(PAIR), "left_anti"
+    folded = pin(fold_copies(customers, features.COMPARED_COLUMNS))
+    sources = (folded, CUSTOMERS.rules), (records.join(folded["id", "copies"], "id"), _LOOSE_RULES)
+    unjudged = (
+        reduce(DataFrame.unionByName, (find_matches(rows, rules, ["copies"]) for rows, rules in sources))
+        .select(*PAIR, (F.col("copies_1") * F.col("copies_2")).alias("pairs"))
+        .distinct()
+        .join(labels.select(*in_pair_order(*LABELLED_IDS)), list(PAIR), "left_anti")
     )
     kind = F.array_join(features.agreement_levels().cast("array<string>"), "").alias("kind")
-    pool = pin(matcher.score(with_records(unjudged, records)).select(*PAIR, "score", kind))
+    pool = pin(matcher.score(with_records(unjudged, records)).select(*PAIR, "pairs", "score", kind))
     judged = with_records(training_labels(labels), records, LABELLED_IDS).select(kind)
     kinds = (
         pool.unionByName(judged, allowMissingColumns=True)
         .groupBy("kind")
-        .agg(F.count("score").alias("similar_pairs"), F.count_if(F.col("score").isNull()).alias("similar_judged"))
+        .agg(F.sum("pairs").alias("similar_pairs"), F.count_if(F.col("score").isNull()).alias("similar_judged"))
     )
     size, doubt = sittings * per_sitting, F.col("score") * (1 - F.col("score"))
     # Both windows have a rank limit, which Spark applies in every task before the shuffle.

@@ -2,18 +2,22 @@
 
 Where a person has several records, they are witnesses to each other. A value is believed to the extent that
 the person's other records back it, each with the trust of its source; a source's trust is the belief in its
-values. The two are worked out in turn (after Yin, Han and Yu 2008).
+values. The two are worked out in turn (after Yin, Han and Yu 2008). Sources and values are compared in standard
+forms, and a filler is no claim at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import rows_of
+from kinfold.functions.text import words
 from kinfold.jobs import job
+from kinfold.learning.features import find_fillers
+from kinfold.operators.loading import FORMS, STANDARD_FORMS, standardize
 from kinfold.operators.lookup import Lookup
 from kinfold.plans.resolution import Resolution
 from kinfold.policies import CUSTOMERS
@@ -22,17 +26,44 @@ from kinfold.sources.scratch import spool
 _FACT = ("cluster_id", "attribute")
 _WITNESS = ("source_system", "attribute")
 
+# How much a value is worth before any vote, best first.
+_SOUND, _MALFORMED, _FILLER = range(3)
 
-def claims(clusters: DataFrame, records: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """How many `records` of each cluster and source system give each attribute each value."""
-    values = rows_of({"attribute": name, "value": F.col(name).cast("string")} for name in attributes)
-    stated = clusters.join(records, "id").select("cluster_id", "source_system", values).dropna(subset=["value"])
-    return spool(stated.groupBy(*_FACT, "source_system", "value").agg(F.count("*").alias("records")))
+# A source starts out as if this many people had shown it to be as good as the average.
+_PRIOR_PEOPLE = 10
+
+
+def claims(
+    clusters: DataFrame, records: DataFrame, attributes: Sequence[str], fillers: Mapping[str, list[str]] | None = None
+) -> DataFrame:
+    """How many `records` of each cluster and source system give each attribute each `spelling`. Blanks give none.
+
+    `value` is the spelling's standard form, and `grade` says whether it is sound, malformed or one of the `fillers`.
+    """
+
+    def claim(name: str) -> dict[str, object]:
+        spelling = F.col(name).cast("string")
+        standard = FORMS[STANDARD_FORMS.get(name, "words")](spelling)
+        is_filler = (standard if name in STANDARD_FORMS else spelling).isin((fillers or {}).get(name, []))
+        grade = F.when(is_filler, _FILLER).when(standard.isNull(), _MALFORMED).otherwise(_SOUND)
+        return {"attribute": name, "grade": grade, "value": F.coalesce(standard, spelling), "spelling": spelling}
+
+    source = words(F.col("source_system")).alias("source_system")
+    stated = clusters.join(records, "id").select("cluster_id", source, rows_of(map(claim, attributes)))
+    stated = stated.where(F.col("spelling").rlike(r"(?U)\S"))
+    return spool(stated.groupBy(stated.columns).agg(F.count("*").alias("records")))
+
+
+def customer_claims(clusters: DataFrame, customers: DataFrame) -> DataFrame:
+    return claims(clusters, customers, CUSTOMERS.attributes, find_fillers(standardize(customers)))
 
 
 def source_trust(stated: DataFrame, passes: int = 3) -> Lookup:
     """`trust` from 0 to 1 per source system and attribute, and the number of `people` that it rests on."""
-    weighed = stated.dropna(subset=["source_system"]).withColumn("trust", F.lit(0.5))
+    stated = stated.where(F.col("grade") != _FILLER).dropna(subset=["source_system"])
+    weighed, all_sources = stated.withColumn("trust", F.lit(0.5)), Window.partitionBy("attribute")
+    average = (F.sum("belief").over(all_sources) + 1) / (F.sum("people").over(all_sources) + 2)
+    shrunk = F.round((F.col("belief") + _PRIOR_PEOPLE * average) / (F.col("people") + _PRIOR_PEOPLE), 6)
     weight = F.sum(F.col("records") * F.col("trust"))
     for _ in range(passes):
         by_value = weighed.groupBy(*_FACT, "value").agg(weight.alias("backing"))
@@ -45,7 +76,8 @@ def source_trust(stated: DataFrame, passes: int = 3) -> Lookup:
             .groupBy("cluster_id", *_WITNESS)
             .agg((F.sum(belief * F.col("records")) / F.sum("records")).alias("belief"))
             .groupBy(*_WITNESS)
-            .agg(F.round((F.sum("belief") + 1) / (F.count("*") + 2), 6).alias("trust"), F.count("*").alias("people")),
+            .agg(F.sum("belief").alias("belief"), F.count("*").alias("people"))
+            .select(*_WITNESS, shrunk.alias("trust"), "people"),
             *_WITNESS,
         )
         weighed = trust.attach(stated, "inner").drop("people")
@@ -54,22 +86,38 @@ def source_trust(stated: DataFrame, passes: int = 3) -> Lookup:
 
 @job
 def learned_source_trust(spark: SparkSession, folder: str) -> DataFrame:
-    """How reliable each source system is for each customer attribute."""
+    """How reliable each source system is for each customer attribute. A source goes by its commonest spelling."""
     resolution = Resolution.of_customers(spark, folder)
     several = resolution.clusters.where(F.col("cluster_size") > 1)
-    return source_trust(claims(several, resolution.records, CUSTOMERS.attributes)).rows
+    names = (
+        resolution.records.groupBy(F.col("source_system").alias("name"))
+        .count()
+        .groupBy(words(F.col("name")).alias("source_system"))
+        .agg(F.min_by("name", F.struct(-F.col("count"), "name")).alias("name"))
+    )
+    named = source_trust(customer_claims(several, resolution.records)).rows.join(names, "source_system")
+    return named.select(F.col("name").alias("source_system"), "attribute", "trust", "people")
 
 
 def most_trusted_values(stated: DataFrame, trust: Lookup, like: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Per cluster, each attribute's value with the most trust behind it, typed as in `like`."""
-    backing = F.round(F.sum(F.col("records") * F.coalesce("trust", F.lit(0.5))), 6)
-    votes = trust.attach(stated).groupBy(*_FACT, "value").agg(backing.alias("backing"))
-    ballot = F.struct(-F.col("backing"), "value")
+    """Per cluster and attribute, the value of the best grade with the most trust behind it, typed as in `like`.
+
+    It is given in its most trusted spelling. Of equals, the first in code point order wins.
+    """
+    backing = F.round(F.sum(F.col("records") * F.coalesce("trust", F.lit(0.5))), 6).alias("backing")
+    most_backed = -F.col("backing")
+    votes = (
+        trust.attach(stated)
+        .groupBy(*_FACT, "grade", "value", "spelling")
+        .agg(backing)
+        .groupBy(*_FACT, "grade", "value")
+        .agg(F.round(F.sum("backing"), 6), F.min_by("spelling", F.struct(most_backed, "spelling")))
+        .toDF(*_FACT, "grade", "value", "backing", "spelling")
+    )
+    ballot = F.struct("grade", most_backed, "spelling")
+    winners = {name: F.min(F.when(F.col("attribute") == name, ballot))["spelling"] for name in attributes}
     return votes.groupBy("cluster_id").agg(
-        *(
-            F.min(F.when(F.col("attribute") == name, ballot))["value"].cast(like.schema[name].dataType).alias(name)
-            for name in attributes
-        )
+        *(winner.cast(like.schema[name].dataType).alias(name) for name, winner in winners.items())
     )
 
 
@@ -78,6 +126,6 @@ def trusted_golden_records(spark: SparkSession, folder: str) -> DataFrame:
     """One golden record per person, chosen by learned trust instead of a fixed preference for one source."""
     resolution = Resolution.of_customers(spark, folder)
     clusters = spool(resolution.clusters)
-    stated = claims(clusters, resolution.records, CUSTOMERS.attributes)
+    stated = customer_claims(clusters, resolution.records)
     chosen = most_trusted_values(stated, source_trust(stated), resolution.records, CUSTOMERS.attributes)
     return clusters.where(F.col("id") == F.col("cluster_id")).drop("id").join(chosen, "cluster_id", "left")

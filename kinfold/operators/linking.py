@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.model import TIMES
-from kinfold.operators.lookup import Lookup
 
 LINKED_SALE = (
     "id",
@@ -22,15 +21,14 @@ LINKED_SALE = (
 )
 
 
-def master_of_key(memberships: DataFrame, records: DataFrame, key: str, name: str, *carry: str) -> Lookup:
+def master_of_key(memberships: DataFrame, records: DataFrame, key: str, name: str, *carry: str) -> DataFrame:
     """For each business key, as column `name`, the highest master that has a record with that key.
 
     `memberships` has id and master_id, and the master's columns in `carry`. Settling on one master per key
     first means that no transaction is ever multiplied by a join.
     """
-    chosen = (
+    return (
         memberships.join(records.select("id", key), "id")
         .groupBy(key)
         .agg(F.max("master_id").alias(name), *(F.max_by(column, "master_id").alias(column) for column in carry))
     )
-    return Lookup(chosen, key)

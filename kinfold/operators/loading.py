@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,18 +12,21 @@ from pyspark.sql.types import StringType
 from kinfold.functions.columns import moment
 from kinfold.functions.text import cleansed, standard_address, standard_email, standard_phone, words
 from kinfold.model import TIMES
+from kinfold.operators.lookup import Measured
 
 # The watermark of a table that holds nothing yet.
 BEGINNING = datetime(1900, 1, 1)
 
 LOADED, STALE, BLANK_KEY, ID_CONFLICT = "loaded", "stale", "blank_key", "id_conflict"
 
+# The forms that a configuration can give to a text column after cleansing, and those that suit customers.
+FORMS = {"words": words, "email": standard_email, "phone": standard_phone, "address": standard_address}
 STANDARD_FORMS = {
-    "first_name": words,
-    "last_name": words,
-    "email_address": standard_email,
-    "phone_number": standard_phone,
-    "address": standard_address,
+    "first_name": "words",
+    "last_name": "words",
+    "email_address": "email",
+    "phone_number": "phone",
+    "address": "address",
 }
 
 
@@ -35,9 +39,9 @@ def cleanse(staged: DataFrame) -> DataFrame:
     return staged.withColumns({name: cleansed(F.col(name)) for name in text_columns(staged)})
 
 
-def standardize(customers: DataFrame) -> DataFrame:
-    """Bring names and contact details to standard forms. Doing so twice changes nothing."""
-    return customers.withColumns({name: form(F.col(name)) for name, form in STANDARD_FORMS.items()})
+def standardize(records: DataFrame, forms: Mapping[str, str] = STANDARD_FORMS) -> DataFrame:
+    """Bring columns to standard forms, by default a customer's names and contact details. Twice is as good as once."""
+    return records.withColumns({name: FORMS[form](F.col(name)) for name, form in forms.items()})
 
 
 def watermarks() -> list[Column]:
@@ -62,26 +66,19 @@ def first_load(staged: DataFrame, key: str) -> DataFrame:
     return cleanse(staged).where(enters_empty_table(key))
 
 
-def load_outcomes(staged: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
-    """The cleansed rows with an `outcome`: the first of stale, blank_key, id_conflict, loaded that applies.
+def sort_staged(staged: DataFrame, target: DataFrame | None, key: str) -> tuple[DataFrame, DataFrame]:
+    """The cleansed rows past a watermark and the stale ones, both with an `outcome`.
 
-    A row is stale unless one of its times is strictly after the target's watermark for that time.
+    A row is stale unless one of its times is strictly after the target's watermark for that time. That filter reaches
+    the scan, so a long staging history is not read again. The others are blank_key, id_conflict or else loaded.
     """
-    rows = cleanse(staged)
+    marks = (BEGINNING, BEGINNING) if target is None else target.select(*TIMES).agg(*watermarks()).first()
+    fresh = cleanse(staged.where(_after(*marks)))
     if target is None:
-        marks, marked = (BEGINNING, BEGINNING), rows.withColumn("_known", F.lit(False))
+        marked = fresh.withColumn("_known", F.lit(False))
     else:
-        marks = target.select(*TIMES).agg(*watermarks()).first()
-        marked = rows.join(target.select("id", F.lit(True).alias("_known")), "id", "left")
-    outcome = (
-        F.when(~F.coalesce(_after(*marks), F.lit(False)), STALE)
-        .when(F.col(key).isNull(), BLANK_KEY)
-        .when(F.col("_known"), ID_CONFLICT)
-        .otherwise(LOADED)
-    )
-    return marked.select(*rows.columns, outcome.alias("outcome"))
-
-
-def upsert(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The target with `rows` added, each in place of the row with the same key if there is one."""
-    return rows.unionByName(target.join(rows.select(key), key, "left_anti"))
+        known = target.join(fresh, "id", "left_semi").select("id", F.lit(True).alias("_known"))
+        marked = fresh.join(Measured(known).join_side, "id", "left")
+    outcome = F.when(F.col(key).isNull(), BLANK_KEY).when(F.col("_known"), ID_CONFLICT).otherwise(LOADED)
+    stale = cleanse(staged.where(~_after(*marks).eqNullSafe(True)))
+    return marked.select(*staged.columns, outcome.alias("outcome")), stale.withColumn("outcome", F.lit(STALE))

@@ -14,15 +14,23 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.columns import number_list, rows_of
 from kinfold.model import LINEAGE, MATCH, PAIR
-from kinfold.operators.lookup import Measured
-from kinfold.operators.numbering import highest, number_rows
+from kinfold.operators import match_index
+from kinfold.operators.lookup import Lookup, Measured, having_keys
+from kinfold.operators.matching import find_matches_between
+from kinfold.operators.numbering import number_rows
 from kinfold.operators.review import pair_ids
 from kinfold.operators.survivorship import as_references, best_offers, golden_values, surviving_values
 from kinfold.policies import Policy
+from kinfold.rules import MatchRule, compared_columns
 from kinfold.sources.scratch import pin
 
 INSERTED, UPDATED, KEPT, DELETED = "inserted", "updated", "kept", "deleted"
 
+# In a lineage, the rule of a member that was taken over from a duplicate master.
+TAKEN_OVER = 0
+
+_TELLING_MEMBERS = 4
+
 
 def _merged_texts() -> list[Column]:
     """Aggregates: a reference's distinct matches, by id descending and then by rule, as two lists."""
@@ -71,32 +79,34 @@ def pair_members(pairs: DataFrame) -> DataFrame:
 def sharing_a_member(pairs: DataFrame, masters: DataFrame) -> DataFrame:
     """The pairs of reference_ids whose masters have a member in common.
 
-    The large masters of a crowd all end in the same record, so comparing last members settles their pairs.
-    Only the remaining pairs are checked member by member.
+    The large masters of a crowd all hold its last records, so their few most widely shared members settle their
+    pairs. Only the remaining pairs are checked member by member, from the side with fewer shared members.
     """
-    last = masters.select("reference_id", F.array_max(member_ids()))
+    memberships = members(masters, "reference_id")
+    widely_held = Lookup(memberships.groupBy("id").count().where(F.col("count") > 1), "id")
+    shared = pin(widely_held.attach(memberships, "inner", facts_per_key="count"))
+    by_reach = F.sort_array(F.collect_list(F.struct("count", "id")), asc=False)["id"]
+    outlines = shared.groupBy("reference_id").agg(F.slice(by_reach, 1, _TELLING_MEMBERS), F.count("*"))
     pairs = pairs.select(*PAIR)
-    for side in PAIR:
-        pairs = pairs.join(last.toDF(side, f"_last_{side}"), side, "left")
-    same_last = F.col("_last_matched_id_1") == F.col("_last_matched_id_2")
-    memberships = members(masters, "reference_id").hint("merge")
+    for number, side in enumerate(PAIR, start=1):
+        pairs = pairs.join(outlines.toDF(side, f"telling_{number}", f"size_{number}"), side)
+    settled, (one, other) = F.arrays_overlap("telling_1", "telling_2"), map(F.col, PAIR)
+    sides = F.when(F.col("size_1") <= F.col("size_2"), F.array(one, other)).otherwise(F.array(other, one))
+    held = shared.select("id", "reference_id").hint("merge")
     checked = (
-        pairs.where(~same_last)
-        .join(memberships.toDF("id", "matched_id_2"), "matched_id_2")
-        .join(memberships.toDF("id", "matched_id_1"), ["id", "matched_id_1"], "left_semi")
+        pairs.where(~settled & (F.greatest("size_1", "size_2") > _TELLING_MEMBERS))
+        .select(*PAIR, sides[0].alias("smaller"), sides[1].alias("larger"))
+        .join(held.toDF("id", "smaller"), "smaller")
+        .join(held.toDF("id", "larger"), ["id", "larger"], "left_semi")
     )
-    return pairs.where(same_last).select(*PAIR).union(checked.select(*PAIR).distinct())
+    return pairs.where(settled).select(*PAIR).union(checked.select(*PAIR).distinct())
 
 
 def new_masters(matches: DataFrame, records: DataFrame, policy: Policy) -> DataFrame:
     """An unnumbered master for every reference of the matches, starting from the reference's own values."""
-    return _founded(best_offers(matches.select(*MATCH), records, policy, *_merged_texts()), records, policy)
-
-
-def _founded(offers: DataFrame, records: DataFrame, policy: Policy) -> DataFrame:
     return (
         as_references(records, policy)
-        .join(offers, "reference_id")
+        .join(best_offers(matches.select(*MATCH), records, policy, *_merged_texts()), "reference_id")
         .withColumns({**surviving_values(policy), **_first_lineage()})
         .select("reference_id", *LINEAGE, *policy.attributes)
     )
@@ -108,60 +118,71 @@ def singletons(records: DataFrame, taken: DataFrame, policy: Policy) -> DataFram
     return alone.withColumns({name: F.lit(None).cast("string") for name in LINEAGE})
 
 
-def merge_matches(
-    masters: DataFrame | None,
-    matches: DataFrame,
-    records: DataFrame,
-    policy: Policy,
-    *,
-    unplaced: DataFrame | None = None,
-    grow_singletons: bool = False,
-) -> DataFrame:
-    """The master table after merging the matches, with `change`: inserted, updated or kept.
+def comparable_masters(masters: DataFrame, records: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
+    """Masters as records whose id is the reference_id.
 
-    Records in `unplaced` that end up in no master become singletons. New masters are numbered on from the
-    highest master_id: merged ones first, each kind by reference_id. A stored singleton that gets a match
-    takes over its values, but gains it as a member only with `grow_singletons`.
+    If the rules compare a column that masters do not keep, a master comes once for each value of its members.
     """
-    offers = Measured(best_offers(matches.select(*MATCH), records, policy, *_merged_texts()))
-    present, last_id, added = None, 0, _founded(offers.join_side, records, policy)
-    if masters is not None:
-        change = F.when(F.col("_ids").isNull(), KEPT).otherwise(UPDATED)
-        present = (
-            masters.join(offers.join_side, "reference_id", "left")
-            .withColumns({**surviving_values(policy), **_extended_lineage(grow_singletons)})
-            .select(*masters.columns, change.alias("change"))
-        )
-        last_id, added = highest(masters, "master_id"), added.join(masters, "reference_id", "left_anti")
+    if lacking := _lacking(masters, records, rules):
+        values = members(masters, "reference_id").join(records.select("id", *lacking), "id").drop("id").distinct()
+        masters = masters.join(values, "reference_id")
+    return masters.withColumnRenamed("reference_id", "id")
+
+
+def _lacking(masters: DataFrame, records: DataFrame, rules: Sequence[MatchRule]) -> list[str]:
+    return [name for name in compared_columns(rules) if name in records.columns and name not in masters.columns]
 
-    if unplaced is not None:
-        taken = members(added)
-        taken = taken if present is None else taken.union(members(present))
-        added = added.unionByName(singletons(unplaced, taken, policy))
-    added = number_rows(added, [F.col("merged_ids").isNull(), "reference_id"], "master_id", last_id)
-    added = added.withColumn("change", F.lit(INSERTED))
-    return added if present is None else present.unionByName(added, allowMissingColumns=True)
+
+def find_master_matches(
+    masters: DataFrame, records: DataFrame, new: DataFrame, rules: Sequence[MatchRule]
+) -> DataFrame:
+    """One row per master (its reference_id as matched_id_1), new record and rule that they meet."""
+    known = match_index.indexed(comparable_masters(masters, records, rules), rules)
+    near = pin(match_index.candidates(known, match_index.indexed(new, rules)))
+    matches = find_matches_between(near, new, rules).select(*MATCH)
+    return matches.distinct() if _lacking(masters, records, rules) else matches
 
 
-def repair_masters(
-    masters: DataFrame, matches: DataFrame, withdrawn: DataFrame, records: DataFrame, policy: Policy
+def absorb(
+    masters: DataFrame, matches: DataFrame, records: DataFrame, policy: Policy, *, grow_singletons: bool = False
 ) -> DataFrame:
-    """The masters that differ once `withdrawn` matches are taken back, with `change`.
+    """Those of the masters that have matches, after merging them. The others are scanned, but not shuffled.
 
-    `matches` are those that still stand. Only records named by a withdrawn match are looked at. Stored
-    masters keep their master_id, and inserted ones are numbered on by reference_id.
+    A singleton that gets a match takes over its values, but gains it as a member only with `grow_singletons`.
     """
-    affected = pin(pair_ids(withdrawn).distinct())
-    references = affected.withColumnRenamed("id", "reference_id")
-    own_matches = matches.join(affected.withColumnRenamed("id", "matched_id_1"), "matched_id_1", "left_semi")
-    rebuilt = new_masters(own_matches, records, policy).unionByName(
-        singletons(records.join(affected, "id", "left_semi"), pair_ids(matches), policy)
+    offers = Measured(best_offers(matches.select(*MATCH), records, policy, *_merged_texts()))
+    merged = {**surviving_values(policy), **_extended_lineage(grow_singletons)}
+    return masters.join(offers.join_side, "reference_id").withColumns(merged).select(masters.columns)
+
+
+def refreshed(masters: DataFrame, records: DataFrame, policy: Policy) -> DataFrame:
+    """The masters with their attributes chosen anew from their members' present values. No membership changes."""
+    held = pin(members(masters, "reference_id"))
+    present = pin(having_keys(records, held.select("id")))
+    pairs = held.where(F.col("id") != F.col("reference_id")).select("reference_id", "id").toDF(*PAIR)
+    return (
+        masters.drop(*policy.attributes)
+        .join(as_references(present, policy), "reference_id")
+        .join(best_offers(pairs, present, policy), "reference_id", "left")
+        .withColumns(surviving_values(policy))
+        .select(masters.columns)
     )
+
+
+def numbered(added: DataFrame, last_id: int) -> DataFrame:
+    """New masters with their master_id, on from `last_id`: merged ones first, each kind by reference_id."""
+    return number_rows(added, [F.col("merged_ids").isNull(), "reference_id"], "master_id", last_id)
+
+
+def differences(stored: DataFrame, rebuilt: DataFrame, policy: Policy, last_id: int) -> DataFrame:
+    """The masters that differ between the two, with `change`; a deleted one has its stored values.
+
+    Stored masters keep their master_id, and inserted ones are numbered on from `last_id` by reference_id.
+    """
     values = F.struct(*LINEAGE, *policy.attributes)
     old, new = F.col("old"), F.col("new")
     differing = pin(
-        masters.join(references, "reference_id", "left_semi")
-        .select("master_id", "reference_id", values.alias("old"))
+        stored.select("master_id", "reference_id", values.alias("old"))
         .join(rebuilt.select("reference_id", values.alias("new")), "reference_id", "full")
         .where(~old.eqNullSafe(new))
         .select(
@@ -173,9 +194,7 @@ def repair_masters(
     )
     is_new = F.col("change") == INSERTED
     inserted = differing.where(is_new).drop("master_id")
-    return differing.where(~is_new).unionByName(
-        number_rows(inserted, ["reference_id"], "master_id", highest(masters, "master_id"))
-    )
+    return differing.where(~is_new).unionByName(number_rows(inserted, ["reference_id"], "master_id", last_id))
 
 
 def directory(pairs: DataFrame, records: DataFrame, policy: Policy) -> DataFrame:

@@ -6,7 +6,7 @@ Rows are sorted into ranges. Each range counts on its own and is told how many r
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,21 +35,39 @@ def running_total(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str, amount: Column | int = 1
 ) -> DataFrame:
     """Add the sum of `amount` over the group's rows up to and including this one; by default, their number."""
-    total = F.sum(F.lit(amount).cast("long"))
+    return _running(rows, groups, order, name, F.lit(amount).cast("long"), F.sum, lambda a, b: F.coalesce(a + b, a, b))
+
+
+def running_least(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str, value: Column
+) -> DataFrame:
+    """Add the least `value` among the group's rows up to and including this one."""
+    return _running(rows, groups, order, name, value, F.min, F.least)
+
+
+def _running(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    value: Column,
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
     ranged = pin(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
     key = ["_range", *groups]
     earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can have begun earlier, so at most one row per range is broadcast.
     carried = (
         ranged.groupBy(*key)
-        .agg(total.alias("_total"))
-        .select(F.struct(*key).alias("_key"), F.sum("_total").over(earlier).alias("_before"))
+        .agg(aggregate(value).alias("_whole"))
+        .select(F.struct(*key).alias("_key"), aggregate("_whole").over(earlier).alias("_before"))
         .where(F.col("_before").isNotNull())
     )
     return (
-        ranged.withColumn(name, total.over(Window.partitionBy(*key).orderBy(*order)))
+        ranged.withColumn("_within", aggregate(value).over(Window.partitionBy(*key).orderBy(*order)))
         .join(F.broadcast(carried), F.struct(*key) == F.col("_key"), "left")
-        .select(*rows.columns, (F.col(name) + F.coalesce("_before", F.lit(0))).alias(name))
+        .select(*rows.drop(name).columns, combine(F.col("_within"), F.col("_before")).alias(name))
     )
 
 

@@ -24,22 +24,22 @@ def _rules_met(rules: Sequence[MatchRule]) -> Column:
     return F.bit_or(F.coalesce(*bits))
 
 
-def _kinds(crowded: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
+def kinds(crowded: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
     """Records of one side that sit in the same crowded blocks are one kind.
 
     Returns each record's kind, and a members table with one member per kind that carries its `size`.
     """
     seats = F.sort_array(F.collect_set(F.struct("rule_number", "block"))).alias("seats")
     seated = pin(crowded.where("is_left" if side == 1 else "is_right").groupBy("id").agg(seats))
-    kinds = Lookup(seated.groupBy("seats").agg(F.min("id").alias("kind"), F.count("*").alias("size")), "seats")
-    members = kinds.rows.select(F.col("kind").alias("id"), "size", F.inline("seats"))
-    kind_of = kinds.attach(seated).select(F.col("id").alias(f"id_{side}"), F.col("kind").alias(f"kind_{side}"))
+    found = Lookup(seated.groupBy("seats").agg(F.min("id").alias("kind"), F.count("*").alias("size")), "seats")
+    members = found.rows.select(F.col("kind").alias("id"), "size", F.inline("seats"))
+    kind_of = found.attach(seated).select(F.col("id").alias(f"id_{side}"), F.col("kind").alias(f"kind_{side}"))
     return kind_of, on_sides(members, left=side == 1, right=side == 2)
 
 
 def _with_crowds(listed: DataFrame, crowded: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
     """Count whole kinds as partners, then correct the count for the pairs that also share an ordinary block."""
-    (left_kind, lefts), (right_kind, rights) = (_kinds(crowded, side) for side in (1, 2))
+    (left_kind, lefts), (right_kind, rights) = (kinds(crowded, side) for side in (1, 2))
     kind_pairs = block_pairs(lefts.union(rights)).groupBy("id_1", "id_2", "size_1").agg(_rules_met(rules))
     between = Lookup(kind_pairs.toDF("kind_1", "kind_2", "size", "in_crowds"), "kind_1", "kind_2")
     per_kind = (

@@ -72,6 +72,13 @@ def mark_rejected(matches: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
+def mark_decided(matches: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Add the flag `is_rejected`: whether a decision names the match's rule and its two ids, in either order."""
+    rejected = rejections(decisions).where(F.col("matched_id_1") != F.col("matched_id_2"))
+    both_ways = rows_of([dict(zip(PAIR, map(F.col, ids))) for ids in (PAIR, reversed(PAIR))])
+    return mark_rejected(matches, rejected.select(both_ways, "rule_number"))
+
+
 def disputed_pairs(records: DataFrame, rules: Sequence[MatchRule], rejected: DataFrame) -> DataFrame:
     """The pairs with a rejected match: their rule_set, split into rejected_rules and active_rules."""
     every_rule = F.explode(F.lit([rule.number for rule in rules])).alias("rule_number")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import number_list
 from kinfold.jobs import job
 from kinfold.model import CUSTOMER, PRODUCT, SALES, SUPPLIER
-from kinfold.operators.masters import member_ids
+from kinfold.operators.masters import KEPT, member_ids
 from kinfold.plans.cycle import Cycle
+from kinfold.plans.later_cycles import change_in_cycle
 from kinfold.plans.resolution import loaded
 from kinfold.policies import CUSTOMERS, PRODUCTS, SUPPLIERS, Policy
 from kinfold.session import side_by_side
@@ -18,15 +19,29 @@ from kinfold.sources.warehouse import Warehouse
 
 
 def master_catalog(cycle: Cycle, products: DataFrame, suppliers: DataFrame) -> None:
-    """Master staged products and suppliers, and point each golden product to its golden supplier."""
-    warehouse = cycle.warehouse
-    side_by_side(warehouse.spark, lambda: cycle.master(PRODUCTS, products), lambda: cycle.master(SUPPLIERS, suppliers))
-    golden = warehouse.read(PRODUCTS.master_table).drop("supplier_master_id")
-    pointing = cycle.master_of_key(SUPPLIERS).attach(golden)
-    warehouse.save(PRODUCTS.master_table, pointing.select(*golden.columns, "supplier_master_id"))
+    """Master staged products and suppliers, and point each golden product to its current golden supplier.
+
+    In the catalog, a singleton gains its matches as members.
+    """
+    warehouse, table = cycle.warehouse, PRODUCTS.master_table
+    side_by_side(
+        warehouse.spark,
+        lambda: cycle.master(PRODUCTS, products, grow_singletons=True),
+        lambda: cycle.master(SUPPLIERS, suppliers, grow_singletons=True),
+    )
+    if cycle.is_done(PRODUCT.name, "link"):
+        return
+    golden = warehouse.read(table).withColumnRenamed("supplier_master_id", "former")
+    pointing = cycle.master_of_key(SUPPLIERS).attach(golden).select(*golden.columns, "supplier_master_id")
+    with cycle.step(PRODUCT.name, "link") as change:
+        if "former" in golden.columns:
+            moved = pointing.where(~F.col("former").eqNullSafe(F.col("supplier_master_id")))
+            change.upsert(table, moved.drop("former"), ["master_id"])
+        else:
+            change.replace(table, pointing)
 
 
-def _with_members(cycle: Cycle, policy: Policy, *also: str) -> DataFrame:
+def _with_members(cycle: Cycle, policy: Policy, *also: Column | str) -> DataFrame:
     members = number_list(F.sort_array(member_ids())).alias("member_ids")
     golden = cycle.warehouse.read(policy.master_table)
     return golden.select("master_id", "reference_id", members, *policy.attributes, *also)
@@ -48,6 +63,33 @@ def build_product_master(spark: SparkSession, folder: str) -> DataFrame:
     return _with_members(cycle, PRODUCTS, "supplier_master_id")
 
 
+@job
+def merge_delta_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The golden suppliers after a second cycle, in which new suppliers join every master that they match."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse(spark)
+    Cycle(warehouse, 1).master(SUPPLIERS, inputs.staged(SUPPLIER))
+    second = Cycle(warehouse, 2)
+    second.master(SUPPLIERS, inputs.staged_later(SUPPLIER), grow_singletons=True)
+    return _with_members(second, SUPPLIERS, change_in_cycle(2))
+
+
+@job
+def merge_delta_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The golden products after a second cycle of the whole catalog; 'relinked' ones only changed their supplier."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse(spark)
+    master_catalog(Cycle(warehouse, 1), inputs.staged(PRODUCT), inputs.staged(SUPPLIER))
+    before = warehouse.read(PRODUCTS.master_table).select("master_id", F.col("supplier_master_id").alias("former"))
+    second = Cycle(warehouse, 2)
+    master_catalog(second, inputs.staged_later(PRODUCT), inputs.staged_later(SUPPLIER))
+    is_relinked = (F.col("change") == KEPT) & ~F.col("former").eqNullSafe(F.col("supplier_master_id"))
+    return (
+        _with_members(second, PRODUCTS, "supplier_master_id", change_in_cycle(2))
+        .join(before, "master_id", "left")
+        .withColumn("change", F.when(is_relinked, "relinked").otherwise(F.col("change")))
+        .drop("former")
+    )
+
+
 @job
 def link_sales_to_all_masters(spark: SparkSession, folder: str) -> DataFrame:
     """A stored fact table of all loaded sales, keyed by golden customer, product and supplier where known."""

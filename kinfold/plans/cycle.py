@@ -2,16 +2,17 @@
 
 Each step publishes its tables and its progress together, so a cycle can be stopped anywhere and started again
 from storage alone. Tables with a flag are split into an open and a done partition; later steps read and
-rewrite the open one only.
+rewrite the open one only. Masters and linked sales are upserted, so a later cycle writes only what it changes.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import reduce
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,21 +20,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import moment
-from kinfold.model import LINEAGE, PAIR, SALES, TIMES
+from kinfold.model import CUSTOMER, LINEAGE, PAIR, SALES, TIMES
 from kinfold.operators import loading, masters, review
 from kinfold.operators.linking import LINKED_SALE, master_of_key
-from kinfold.operators.lookup import Lookup
-from kinfold.operators.matching import find_matches, find_matches_between
+from kinfold.operators.lookup import Lookup, having_keys
+from kinfold.operators.matching import find_matches
 from kinfold.operators.numbering import highest
 from kinfold.policies import CUSTOMERS, MASTER_SOURCE, Policy
-from kinfold.rules import MatchRule, RuleError, compared_columns
+from kinfold.rules import MatchRule, RuleError
 from kinfold.session import side_by_side
 from kinfold.sources.scratch import pin
 from kinfold.sources.warehouse import Change, Warehouse
 
 STEPS = ("load", "match", "review", "merge", "close", "link")
 OPEN, DONE = "open", "done"
-LINKED_SALES = "linked_sales"
+LINKED_SALES, CUSTOMER_KEYS = "linked_sales", "customer_keys"
+
+# Notes in a warehouse's progress, each about one entity.
+CLOSED = "last closed cycle of {}"
+LINKED = "cycle of {} whose masters the stored keys follow"
+EDITED = "last cycle with edits of {}"
+FAILED_RULES = "rules that failed on {}"
+GROWN = "cycles that let singletons of {} grow"
+RETIRED = "highest master id of {} when some were removed"
 
 _log = logging.getLogger(__name__)
 
@@ -61,10 +70,10 @@ class Cycle:
         decisions: DataFrame | None = None,
         *,
         policy: Policy = CUSTOMERS,
-        grow_singletons: bool = False,
         stop_after: str = "link",
+        **options: bool,
     ) -> None:
-        """Take staged customers and sales through all steps that this cycle has not finished yet."""
+        """Take staged customers and sales through all unfinished steps. The `options` are those of `master`."""
 
         def load_sales() -> None:
             if not self.is_done(SALES.name, "load"):
@@ -72,7 +81,7 @@ class Cycle:
 
         side_by_side(
             self.warehouse.spark,
-            lambda: self.master(policy, customers, decisions, grow_singletons=grow_singletons, stop_after=stop_after),
+            lambda: self.master(policy, customers, decisions, stop_after=stop_after, **options),
             load_sales,
         )
         if stop_after == "link" and not self.is_done(SALES.name, "link"):
@@ -84,36 +93,48 @@ class Cycle:
         staged: DataFrame,
         decisions: DataFrame | None = None,
         *,
+        replace_edited: bool = False,
         grow_singletons: bool = False,
+        skip_failed_rules: bool = False,
         stop_after: str = "close",
     ) -> None:
         """Take one entity from staging to its master table, skipping the steps already finished."""
         entity = policy.entity
         actions = {
-            "load": lambda: self.load(staged, entity.name, entity.key),
+            "load": lambda: self.load(staged, entity.name, entity.key, policy.forms, replace_edited=replace_edited),
             "match": lambda: self.match(policy),
-            "merge": lambda: self.merge(policy, grow_singletons=grow_singletons),
+            "merge": lambda: self.merge(policy, grow_singletons=grow_singletons, skip_failed_rules=skip_failed_rules),
             "close": lambda: self.close(policy),
         }
         if decisions is not None:
             actions["review"] = lambda: self.review(policy, decisions)
         for step in STEPS[: STEPS.index(stop_after) + 1]:
-            if step in actions and not self.is_done(entity.name, step):
+            if step == "match" or step in actions and not self.is_done(entity.name, step):
                 actions[step]()
 
     def is_done(self, table: str, step: str) -> bool:
         return self._position(table) >= (self.number, STEPS.index(step))
 
-    def load(self, staged: DataFrame, table: str, key: str, *, replace_edited: bool = False) -> DataFrame:
-        """Cleanse any staging table and append the rows past the watermarks of its production table.
+    def noted(self, note: str, table: str, default: Any = 0) -> Any:
+        return self.warehouse.progress(note.format(table), default)
+
+    def load(
+        self,
+        staged: DataFrame,
+        table: str,
+        key: str,
+        forms: Mapping[str, str] | None = None,
+        *,
+        replace_edited: bool = False,
+    ) -> DataFrame:
+        """Cleanse any staging table, apply standard `forms`, and append the rows past the production watermarks.
 
         Rows with a blank business key or a known id are quarantined; with `replace_edited` the latter take
         the place of the stored row and are processed again. Returns every staged row with its outcome.
         """
-        target = self._stored(table)
-        outcomes = loading.load_outcomes(staged, target, key)
-        taken = [loading.LOADED, loading.ID_CONFLICT] if replace_edited else [loading.LOADED]
-        rows = outcomes.where(F.col("outcome").isin(taken)).select(
+        fresh, stale = loading.sort_staged(staged, self._stored(table), key)
+        is_taken = F.col("outcome").isin([loading.LOADED, loading.ID_CONFLICT] if replace_edited else [loading.LOADED])
+        rows = loading.standardize(fresh.where(is_taken), forms or {}).select(
             *staged.columns,
             F.lit(False).alias("mdm_complete"),
             F.lit(self.number).alias("loaded_cycle"),
@@ -121,38 +142,47 @@ class Cycle:
         )
         quarantine = f"{table}_quarantine"
         refused = (
-            outcomes.where(~F.col("outcome").isin(loading.STALE, *taken))
-            .join(self.warehouse.read(quarantine, if_absent=outcomes.schema), ["id", *TIMES], "left_anti")
-            .select(outcomes.columns)
+            fresh.where(~is_taken)
+            .join(self.warehouse.read(quarantine, if_absent=fresh.schema), ["id", *TIMES], "left_anti")
+            .select(fresh.columns)
         )
 
         def store() -> None:
-            if replace_edited and target is not None:
-                change.replace(table, loading.upsert(target, rows, "id"), _partition(~F.col("mdm_complete")))
+            if replace_edited and self.warehouse.has(table):
+                change.upsert(table, rows, ["id"], OPEN)
+                change.progress[EDITED.format(table)] = self.number
             else:
                 change.append(table, rows, OPEN)
 
-        with self._step(table, "load") as change:
+        with self.step(table, "load") as change:
             side_by_side(staged.sparkSession, store, lambda: change.append(quarantine, refused))
-        return outcomes
+        return fresh.union(stale)
 
     def match(self, policy: Policy) -> None:
         """Add this cycle's potential matches to the match history.
 
-        Without masters the records are compared with each other; otherwise the unprocessed ones are compared
-        with the golden records. A rule that fails is logged and stored with its error; the others count.
+        Without masters the records are compared with each other. Otherwise the masters that hold an edited record are
+        refreshed, and the unprocessed records are compared with all masters that they do not belong to.
+
+        A rule that fails is logged and stored with its error, and the others count. Calling this again retries it.
         """
-        name = policy.entity.name
-        if self.is_done(name, "match"):
+        name, is_retry = policy.entity.name, self.is_done(policy.entity.name, "match")
+        rules = policy.numbered(*self.failed_rules(name)) if is_retry else policy.rules
+        if not rules:
             return
-        golden = self._golden_records(policy)
-        history = self._stored(policy.match_table)
+        records, waiting = self.warehouse.read(name), self.warehouse.read(name, [OPEN])
+        golden, edited, history = self._stored(policy.master_table), None, self._stored(policy.match_table)
         first_id = 1 if history is None else highest(history, "id") + 1
+        is_first = golden is None or golden.isEmpty()
 
         def find(rules: Sequence[MatchRule]) -> DataFrame:
-            if golden is None:
-                return find_matches(self.warehouse.read(name), rules)
-            return find_matches_between(golden, self.warehouse.read(name, [OPEN]), rules)
+            if is_first:
+                return find_matches(records, rules)
+            matches = masters.find_master_matches(self.warehouse.read(policy.master_table), records, waiting, rules)
+            if edited is None:
+                return matches
+            memberships = masters.members(edited, "reference_id").toDF(*reversed(PAIR))
+            return matches.join(memberships, list(PAIR), "left_anti")
 
         def record(matches: DataFrame) -> None:
             rows = matches.select(
@@ -166,14 +196,24 @@ class Cycle:
             )
             change.append(policy.match_table, rows, OPEN)
 
-        with self._step(name, "match") as change:
+        if not is_first and self.noted(EDITED, name) > self.noted(CLOSED, name):
+            edited = self._refresh_masters(policy)
+        with self.step(name, "match") as change:
+            failed = []
             try:
-                record(find(policy.rules))
+                record(find(rules))
             except (RuleError, PySparkException, Py4JJavaError):
-                found = list(self._rule_by_rule(policy, find, change))
-                if not found:
-                    raise
-                record(reduce(DataFrame.unionByName, found))
+                found = dict(self._rule_by_rule(name, rules, find, change))
+                failed = [rule.number for rule in rules if rule.number not in found]
+                if found:
+                    record(reduce(DataFrame.unionByName, found.values()))
+            # Matches that a retry adds have to be reviewed too.
+            change.progress |= {FAILED_RULES.format(name): failed, name: (self.number, "match")}
+
+    def failed_rules(self, table: str) -> list[int]:
+        """The rules that have failed in this cycle and that a merge would go without."""
+        is_pending = self.is_done(table, "match") and not self.is_done(table, "merge")
+        return self.noted(FAILED_RULES, table, []) if is_pending else []
 
     def review_view(self, policy: Policy) -> DataFrame:
         """The open matches laid out for stewards, also offered to SQL as the view `<entity>_match_review`."""
@@ -186,31 +226,32 @@ class Cycle:
 
     def review(self, policy: Policy, decisions: DataFrame) -> DataFrame:
         """Keep rejected matches from being merged. Stores and returns how each decision turned out."""
-        name = policy.entity.name
-        with self._step(name, "review") as change:
-            located = review.locate_decisions(decisions, self.warehouse.read(policy.match_table))
-            located = change.replace(f"{name}_decision_outcomes", located)
-            waiting = self.warehouse.read(policy.match_table, [OPEN])
-            marked = review.mark_rejected(waiting.drop("is_rejected"), review.rejected_matches(located))
-            self._replace_open_matches(change, policy, marked, ~F.col("is_rejected"))
+        name, history = policy.entity.name, self.warehouse.read(policy.match_table)
+        marked = review.mark_decided(self.warehouse.read(policy.match_table, [OPEN]).drop("is_rejected"), decisions)
+        with self.step(name, "review") as change:
+            located, _ = side_by_side(
+                self.warehouse.spark,
+                lambda: change.replace(f"{name}_decision_outcomes", review.locate_decisions(decisions, history)),
+                lambda: self._replace_open_matches(change, policy, marked, ~F.col("is_rejected")),
+            )
         return located
 
-    def merge(self, policy: Policy, *, grow_singletons: bool = False) -> None:
-        """Merge all open matches into the master table and give the remaining records a master each."""
+    def merge(self, policy: Policy, *, grow_singletons: bool = False, skip_failed_rules: bool = False) -> None:
+        """Merge all open matches into the master table and give the remaining records a master each.
+
+        While a rule has failed, this is refused unless it is told to go on without that rule's matches.
+        """
         name = policy.entity.name
         if self.is_done(name, "merge"):
             return
-        self._require(name, "match")
-        with self._step(name, "merge") as change:
-            merged = masters.merge_matches(
-                self._stored(policy.master_table),
-                self.warehouse.read(policy.match_table, [OPEN]),
-                self.warehouse.read(name),
-                policy,
-                unplaced=self.warehouse.read(name, [OPEN]),
-                grow_singletons=grow_singletons,
-            )
-            change.replace(policy.master_table, self._stamped(merged, policy))
+        self.require(name, "match")
+        if not skip_failed_rules:
+            self._require_all_rules(name)
+        with self.step(name, "merge") as change:
+            matches, waiting = (self.warehouse.read(table, [OPEN]) for table in (policy.match_table, name))
+            self._merge(change, policy, matches, waiting, grow_singletons)
+            if grow_singletons:
+                change.progress[GROWN.format(name)] = [*self.noted(GROWN, name, []), self.number]
 
     def merge_chosen(self, policy: Policy, requests: DataFrame) -> DataFrame:
         """Merge only the requested references and close the open matches that name them on either side.
@@ -218,6 +259,7 @@ class Cycle:
         Returns reference_id, status ('merged' or 'not_found') and closed_matches for each request. A match
         between two merged references counts for the smaller one.
         """
+        self._require_all_rules(policy.entity.name)
         requests = requests.select("reference_id").dropna().distinct()
         waiting = self.warehouse.read(policy.match_table, [OPEN])
         chosen = waiting.join(requests.toDF("matched_id_1"), "matched_id_1", "left_semi")
@@ -226,10 +268,8 @@ class Cycle:
             closing = served.join_side.toDF(f"_served_{side}")
             waiting = waiting.join(closing, F.col(side) == F.col(f"_served_{side}"), "left")
         closed_by = F.least(*(f"_served_{side}" for side in PAIR))
-        with self._step(policy.entity.name, "match") as change:
-            records = self.warehouse.read(policy.entity.name)
-            merged = masters.merge_matches(self._stored(policy.master_table), chosen, records, policy)
-            change.replace(policy.master_table, self._stamped(merged, policy))
+        with self.step(policy.entity.name, "match") as change:
+            self._merge(change, policy, chosen)
             self._replace_open_matches(change, policy, waiting, closed_by.isNull())
         counts = waiting.groupBy(closed_by.alias("reference_id")).agg(F.count("*").alias("closed_matches"))
         return requests.join(counts, "reference_id", "left").select(
@@ -239,74 +279,77 @@ class Cycle:
         )
 
     def close(self, policy: Policy) -> None:
-        """After a merge, keep the merged matches as history and mark the masters' members complete."""
+        """After a merge, keep the merged matches as history. Every record has a master now, and is complete."""
         name = policy.entity.name
         if self.is_done(name, "close"):
             return
-        self._require(name, "merge")
+        self.require(name, "merge")
         merged = self.warehouse.read(policy.match_table, [OPEN]).withColumn("to_be_merged", F.lit(False))
-        placed = masters.members(self.warehouse.read(policy.master_table)).distinct()
-        records = self.warehouse.read(name, [OPEN]).join(placed.withColumn("_placed", F.lit(True)), "id", "left")
-        with self._step(name, "close") as change:
+        with self.step(name, "close") as change:
             side_by_side(
                 self.warehouse.spark,
                 lambda: change.replace(policy.match_table, merged, DONE, only=[OPEN]),
-                lambda: self._complete(change, name, records, F.col("_placed").isNotNull()),
+                lambda: self._complete(change, name, self.warehouse.read(name, [OPEN]), F.lit(True)),
             )
+            change.progress[CLOSED.format(name)] = self.number
 
     def mark_complete(self, table: str) -> None:
         """Treat all rows of a production table as processed, as when it is taken over already mastered."""
-        with self._step(table, "load") as change:
+        with self.step(table, "load") as change:
             self._complete(change, table, self.warehouse.read(table, [OPEN]), F.lit(True))
 
     def link(self) -> None:
         """Upsert every sale that reaches a golden customer into `LINKED_SALES`, and mark it complete.
 
-        Completed sales are linked anew too, because a later cycle can give their key a higher master.
+        Each key's master is kept in `CUSTOMER_KEYS`. Completed sales are written again only where that has moved.
         """
-        keys = self.master_of_key(CUSTOMERS)
-        linked = keys.attach(self.warehouse.read(SALES.name), "inner").select(*LINKED_SALE)
-        target = self.warehouse.read(LINKED_SALES, if_absent=linked.schema)
-        waiting = keys.attach(self.warehouse.read(SALES.name, [OPEN]))
-        with self._step(SALES.name, "link") as change:
+        spark, read = self.warehouse.spark, self.warehouse.read
+        moved, waiting = Lookup(self._moved_keys(), CUSTOMER.key), read(SALES.name, [OPEN])
+        keys, is_first = moved, not self.warehouse.has(CUSTOMER_KEYS)
+        if not is_first:
+            needed = having_keys(read(CUSTOMER_KEYS), waiting.select(CUSTOMER.key))
+            keys = Lookup(needed.join(moved.join_side, CUSTOMER.key, "left_anti").union(moved.rows), CUSTOMER.key)
+        waiting, is_linked = keys.attach(waiting), F.col("customer_master_id").isNotNull()
+
+        def store_linked() -> None:
+            if moved.count and self.warehouse.has(LINKED_SALES):
+                relinked = moved.attach(read(SALES.name, [DONE]), "inner")
+                change.upsert(LINKED_SALES, relinked.select(*LINKED_SALE), ["id"])
+            change.append(LINKED_SALES, waiting.where(is_linked).select(*LINKED_SALE))
+
+        with self.step(SALES.name, "link") as change:
             side_by_side(
-                self.warehouse.spark,
-                lambda: change.replace(LINKED_SALES, loading.upsert(target, linked, "id")),
-                lambda: self._complete(change, SALES.name, waiting, F.col("customer_master_id").isNotNull()),
-            )
-
-    def unmerge(self, policy: Policy, decisions: DataFrame) -> DataFrame:
-        """Take back matches of the first cycle that are rejected after it. Returns the changed masters."""
-        name = policy.entity.name
-        if self._position(name) != (1, STEPS.index("close")):
-            raise CycleOrderError("matches can be taken back between the first cycle and the second only")
-        history, stored = self.warehouse.read(policy.match_table), self.warehouse.read(policy.master_table)
-        rejected = pin(review.rejected_matches(review.locate_decisions(decisions, history)))
-        marked = review.mark_rejected(history.withColumnRenamed("is_rejected", "_was_rejected"), rejected)
-        marked = marked.withColumn("is_rejected", F.col("is_rejected") | F.col("_was_rejected"))
-        with self._step(name, "close") as change:
-            history = change.replace(policy.match_table, marked.select(history.columns), DONE)
-            standing, records = history.where(~F.col("is_rejected")), self.warehouse.read(name)
-            repairs = masters.repair_masters(stored, standing, rejected, records, policy)
-            written = repairs.where(F.col("change") != masters.DELETED).join(
-                stored.select("master_id", "created_date", "created_cycle", "updated_date", "updated_cycle"),
-                "master_id",
-                "left",
+                spark,
+                store_linked,
+                lambda: change.upsert(CUSTOMER_KEYS, moved.rows, [CUSTOMER.key]),
+                lambda: self._complete(change, SALES.name, waiting, is_linked),
             )
-            untouched = stored.join(repairs, "master_id", "left_anti")
-            change.replace(policy.master_table, untouched.unionByName(self._stamped(written, policy)))
-        return repairs
+            change.progress[LINKED.format(CUSTOMER.name)] = self.noted(CLOSED, CUSTOMER.name)
 
     def master_of_key(self, policy: Policy, *carry: str) -> Lookup:
         """From business key to `<entity>_master_id` and the master's columns in `carry`."""
-        entity = policy.entity
-        memberships = masters.members(self.warehouse.read(policy.master_table), "master_id", *carry)
-        records = self.warehouse.read(entity.name)
-        return master_of_key(memberships, records, entity.key, f"{entity.name}_master_id", *carry)
+        return Lookup(self._master_of_key(policy, 0, *carry), policy.entity.key)
+
+    def last_master_id(self, policy: Policy) -> int:
+        """The highest master_id that was ever given, so that none is given twice."""
+        stored = self._stored(policy.master_table)
+        return 0 if stored is None else max(highest(stored, "master_id"), self.noted(RETIRED, policy.entity.name))
+
+    def stamped(self, changed: DataFrame, policy: Policy) -> DataFrame:
+        """Masters as they are stored: updated in this cycle, and created in it unless they were before."""
+        stamps = {"source_system": F.lit(MASTER_SOURCE)}
+        for kind, now in {"date": moment(self.time), "cycle": F.lit(self.number)}.items():
+            created = f"created_{kind}"
+            stamps |= {created: F.coalesce(created, now) if created in changed.columns else now, f"updated_{kind}": now}
+        rows = changed.withColumns(stamps)
+        if not self.warehouse.has(policy.master_table):
+            return rows.select("master_id", "reference_id", *LINEAGE, *policy.attributes, *stamps)
+        stored = self.warehouse.read(policy.master_table, [])
+        return stored.unionByName(rows, allowMissingColumns=True).select(stored.columns)
 
     def record_history(self, policy: Policy) -> DataFrame:
         """Bring the history of golden attributes up to this cycle and return it."""
-        self._require(policy.entity.name, "merge")
+        self.require(policy.entity.name, "merge")
         table = f"{policy.master_table}_history"
         current = self.warehouse.read(table, [OPEN]) if self.warehouse.has(table) else None
         recorded = self.warehouse.progress(table, 0)
@@ -318,19 +361,13 @@ class Cycle:
                 change.progress[table] = self.number
         return self.warehouse.read(table)
 
-    def _stored(self, table: str) -> DataFrame | None:
-        return self.warehouse.read(table) if self.warehouse.has(table) else None
-
-    def _position(self, table: str) -> tuple[int, int]:
-        number, step = self.warehouse.progress(table, (0, STEPS[-1]))
-        return number, STEPS.index(step)
-
-    def _require(self, table: str, step: str) -> None:
+    def require(self, table: str, step: str) -> None:
         if not self.is_done(table, step):
             raise CycleOrderError(f"cycle {self.number} has not run its {step} step on {table}")
 
     @contextmanager
-    def _step(self, table: str, step: str) -> Iterator[Change]:
+    def step(self, table: str, step: str) -> Iterator[Change]:
+        """A change that is published together with the news that this cycle has run the step on the table."""
         number, last_step = self._position(table)
         if STEPS[last_step] == "merge" and step != "close":
             raise CycleOrderError(f"close cycle {number} on {table} first, or its matches would merge twice")
@@ -340,28 +377,81 @@ class Cycle:
             if not self.is_done(table, step):
                 change.progress[table] = (self.number, step)
 
-    def _golden_records(self, policy: Policy) -> DataFrame | None:
-        """The masters as records to match against. Columns they lack are their reference record's."""
-        stored = self._stored(policy.master_table)
-        if stored is None or stored.isEmpty():
-            return None
-        golden = stored.select(F.col("reference_id").alias("id"), *policy.attributes)
-        records = self.warehouse.read(policy.entity.name)
-        lacking = [c for c in compared_columns(policy.rules) if c in records.columns and c not in golden.columns]
-        return golden.join(records.select("id", *lacking), "id") if lacking else golden
+    def _stored(self, table: str) -> DataFrame | None:
+        return self.warehouse.read(table) if self.warehouse.has(table) else None
+
+    def _position(self, table: str) -> tuple[int, int]:
+        number, step = self.warehouse.progress(table, (0, STEPS[-1]))
+        return number, STEPS.index(step)
+
+    def _require_all_rules(self, table: str) -> None:
+        if failed := self.failed_rules(table):
+            raise CycleOrderError(f"rules {failed} failed on {table}; match again, or merge with skip_failed_rules")
+
+    def _refresh_masters(self, policy: Policy) -> DataFrame:
+        """Carry edits into the masters that hold the edited records, and return those masters."""
+        name, stored = policy.entity.name, self.warehouse.read(policy.master_table)
+        holders = having_keys(masters.members(stored, "master_id"), self.warehouse.read(name, [OPEN]).select("id"))
+        edited = masters.refreshed(having_keys(stored, holders.select("master_id")), self.warehouse.read(name), policy)
+        with self.step(name, "load") as change:
+            # An edit can take a key away from a master, so the next link has to look at all of them.
+            change.progress[LINKED.format(name)] = 0
+            return change.upsert(policy.master_table, self.stamped(edited, policy), ["master_id"])
+
+    def _merge(
+        self,
+        change: Change,
+        policy: Policy,
+        matches: DataFrame,
+        unplaced: DataFrame | None = None,
+        grow_singletons: bool = False,
+    ) -> None:
+        """Update the stored masters that have matches, and add new ones for the rest and for `unplaced` records."""
+        name, table = policy.entity.name, policy.master_table
+        waiting, stored = self.warehouse.read(name, [OPEN]), self._stored(table)
+        if stored is None:
+            added = holders = pin(masters.new_masters(matches, waiting, policy))
+        else:
+            updated = masters.absorb(stored, matches, waiting, policy, grow_singletons=grow_singletons)
+            updated = change.upsert(table, self.stamped(updated, policy), ["master_id"])
+            founding = matches.join(updated, matches["matched_id_1"] == updated["reference_id"], "left_anti")
+            added = pin(masters.new_masters(founding, waiting, policy))
+            # A waiting record can only be in a master that was written since the last cycle was closed.
+            recent = stored.where(F.col("updated_cycle") > self.noted(CLOSED, name))
+            holders = recent.union(updated).unionByName(added, allowMissingColumns=True)
+        if unplaced is not None:
+            added = added.unionByName(masters.singletons(unplaced, masters.members(holders), policy))
+        change.append(table, self.stamped(masters.numbered(added, self.last_master_id(policy)), policy))
+
+    def _master_of_key(self, policy: Policy, after_cycle: int, *carry: str) -> DataFrame:
+        entity, stored = policy.entity, self.warehouse.read(policy.master_table)
+        memberships = masters.members(stored.where(F.col("updated_cycle") > after_cycle), "master_id", *carry)
+        records = self.warehouse.read(entity.name)
+        if after_cycle:
+            records = having_keys(records, memberships.select("id"))
+        return master_of_key(memberships, records, entity.key, f"{entity.name}_master_id", *carry)
+
+    def _moved_keys(self) -> DataFrame:
+        """The keys whose master is not the stored one. Unless members were taken away, only touched masters count."""
+        linked = self.noted(LINKED, CUSTOMER.name)
+        offered = self._master_of_key(CUSTOMERS, linked)
+        stored = self.warehouse.read(CUSTOMER_KEYS, if_absent=offered.schema).toDF(CUSTOMER.key, "former")
+        new, former = F.col("customer_master_id"), F.col("former")
+        moves = former.isNull() | (new > former if linked else new != former)
+        return offered.join(stored, CUSTOMER.key, "left").where(moves).drop(former)
 
     def _rule_by_rule(
-        self, policy: Policy, find: Callable[[Sequence[MatchRule]], DataFrame], change: Change
-    ) -> Iterator[DataFrame]:
-        for rule in policy.rules:
+        self, name: str, rules: Sequence[MatchRule], find: Callable[[Sequence[MatchRule]], DataFrame], change: Change
+    ) -> Iterator[tuple[int, DataFrame]]:
+        for rule in rules:
             try:
-                yield pin(find([rule]))
+                yield rule.number, pin(find([rule]))
             except (RuleError, PySparkException, Py4JJavaError) as error:
-                _log.error("rule %s on %s failed: %s", rule.number, policy.entity.name, error)
+                _log.error("rule %s on %s failed: %s", rule.number, name, error)
                 failure = self.warehouse.spark.createDataFrame(
                     [(self.number, rule.number, str(error))], "cycle int, rule_number int, error string"
                 )
-                change.append(f"{policy.entity.name}_rule_failures", failure)
+                change.append(f"{name}_rule_failures", failure)
 
     def _replace_open_matches(self, change: Change, policy: Policy, matches: DataFrame, stays_open: Column) -> None:
         columns = self.warehouse.read(policy.match_table, []).columns
@@ -372,13 +462,3 @@ class Cycle:
         flags = {"mdm_complete": is_complete, "completed_cycle": F.when(is_complete, self.number)}
         flagged = waiting.withColumns(flags).select(self.warehouse.read(table, []).columns)
         change.replace(table, flagged, _partition(~F.col("mdm_complete")), only=[OPEN])
-
-    def _stamped(self, merged: DataFrame, policy: Policy) -> DataFrame:
-        """Master rows as stored: this cycle's number and time on those that it inserted or updated."""
-        stamps = []
-        for kind, changes in (("created", [masters.INSERTED]), ("updated", [masters.INSERTED, masters.UPDATED])):
-            for name, value in ((f"{kind}_date", moment(self.time)), (f"{kind}_cycle", F.lit(self.number))):
-                former = F.col(name) if name in merged.columns else None
-                stamps.append(F.when(F.col("change").isin(changes), value).otherwise(former).alias(name))
-        source = F.lit(MASTER_SOURCE).alias("source_system")
-        return merged.select("master_id", "reference_id", *LINEAGE, *policy.attributes, source, *stamps)

@@ -14,6 +14,7 @@ from kinfold.plans.cycle import Cycle
 from kinfold.plans.resolution import Resolution
 from kinfold.policies import CUSTOMERS, MASTER_SOURCE
 from kinfold.sources.inputs import Inputs
+from kinfold.sources.scratch import pin
 from kinfold.sources.warehouse import Warehouse
 
 MASTER_COLUMNS = ("master_id", "reference_id", *LINEAGE, *CUSTOMERS.attributes, "source_system")
@@ -80,30 +81,26 @@ def master_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     is_reference = F.col("id") == F.col("reference_id")
     # The golden value is the first qualifying match's, and failing that the reference's own.
     claim = F.when(is_reference | F.col("qualifies"), F.struct(is_reference.alias("is_fallback"), "id"))
+    stated, crowds = resolution.records.select("id", rows_of(values)).dropna(subset=["value"]), resolution.crowds
+    listed = masters.pair_members(resolution.listed_pairs())
+    listed = crowds.mark_counted(pin(listed)) if crowds else listed.withColumn("is_counted", F.lit(False))
     support = (
-        masters.pair_members(resolution.standing_matches())
-        .join(resolution.records, "id", "left")
-        .select("reference_id", "id", rows_of(values))
+        listed.join(resolution.records, "id")
+        .select("reference_id", "id", "is_counted", rows_of(values))
         .dropna(subset=["value"])
         .groupBy("reference_id", "attribute", "value")
-        .agg(F.count("*").alias("holders"), F.min(claim).alias("claim"))
+        .agg(F.count_if(~F.col("is_counted")).alias("holders"), F.min(claim).alias("claim"))
+        .withColumn("distinct_values", F.lit(1))
     )
+    if crowds:
+        support = crowds.with_support(pin(support), stated.drop("qualifies"), CUSTOMERS.attributes)
     return (
         support.groupBy("reference_id", "attribute")
         .agg(
-            F.count("*").alias("distinct_values"),
+            F.sum("distinct_values").alias("distinct_values"),
             F.min_by("value", F.struct(-F.col("holders"), "value")).alias("top_value"),
             F.max("holders").alias("top_count"),
             F.coalesce(F.min_by("holders", "claim"), F.lit(0)).alias("golden_count"),
         )
         .where(F.col("distinct_values") > 1)
     )
-
-
-@job
-def unmerge_rejected_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """The masters that change when the decisions arrive only after the first cycle has merged everything."""
-    inputs, cycle = Inputs(spark, folder), Cycle(Warehouse(spark))
-    cycle.master(CUSTOMERS, inputs.staged(CUSTOMER))
-    repairs = cycle.unmerge(CUSTOMERS, inputs.decisions())
-    return repairs.withColumn("source_system", F.lit(MASTER_SOURCE)).select(*MASTER_COLUMNS, "change")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import moment, rows_of
@@ -20,7 +22,7 @@ from kinfold.operators.matching import find_matches, find_matches_between
 from kinfold.plans.cycle import LINKED_SALES, Cycle
 from kinfold.plans.golden import MASTER_COLUMNS, first_customer_cycle
 from kinfold.plans.resolution import Resolution
-from kinfold.policies import CUSTOMERS
+from kinfold.policies import CUSTOMERS, THOROUGH_CUSTOMER_CONFIG, Policy
 from kinfold.rules import rule_set, similar_in_all
 from kinfold.sources.inputs import Inputs
 from kinfold.sources.scratch import pin
@@ -34,8 +36,8 @@ NAMES = ("first_name", "last_name")
 
 def new_customers(inputs: Inputs, earlier: DataFrame) -> DataFrame:
     """The later customer rows that a table holding `earlier` takes, cleansed."""
-    outcomes = loading.load_outcomes(inputs.staged_later(CUSTOMER), earlier, CUSTOMER.key)
-    return outcomes.where(F.col("outcome") == loading.LOADED).drop("outcome")
+    fresh, _ = loading.sort_staged(inputs.staged_later(CUSTOMER), earlier, CUSTOMER.key)
+    return fresh.where(F.col("outcome") == loading.LOADED).drop("outcome")
 
 
 def _second_customer_cycle(warehouse: Warehouse, folder: str, **options) -> Warehouse:
@@ -44,14 +46,21 @@ def _second_customer_cycle(warehouse: Warehouse, folder: str, **options) -> Ware
     return warehouse
 
 
-def _second_master(spark: SparkSession, folder: str, *, grow_singletons: bool = False) -> DataFrame:
-    warehouse = _second_customer_cycle(first_customer_cycle(spark, folder), folder, grow_singletons=grow_singletons)
-    change = (
-        F.when(F.col("created_cycle") == 2, masters.INSERTED)
-        .when(F.col("updated_cycle") == 2, masters.UPDATED)
-        .otherwise(masters.KEPT)
-    )
-    return warehouse.read(CUSTOMERS.master_table).select(*MASTER_COLUMNS, change.alias("change"))
+def change_in_cycle(number: int) -> Column:
+    """For a stored master, whether that cycle inserted, updated or kept it."""
+    inserted, updated = F.col("created_cycle") == number, F.col("updated_cycle") == number
+    return F.when(inserted, masters.INSERTED).when(updated, masters.UPDATED).otherwise(masters.KEPT).alias("change")
+
+
+def with_sale_counts(golden: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the `sale_count` of each master_id among the linked sales."""
+    sold = warehouse.read(LINKED_SALES).groupBy(F.col("customer_master_id").alias("master_id")).count()
+    return golden.join(sold, "master_id", "left").select(*golden.columns, F.zeroifnull("count").alias("sale_count"))
+
+
+def _second_master(spark: SparkSession, folder: str, **options: bool) -> DataFrame:
+    warehouse = _second_customer_cycle(first_customer_cycle(spark, folder), folder, **options)
+    return warehouse.read(CUSTOMERS.master_table).select(*MASTER_COLUMNS, change_in_cycle(2))
 
 
 @job
@@ -73,6 +82,12 @@ def merge_delta_keeping_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return _second_master(spark, folder, grow_singletons=True)
 
 
+@job
+def merge_edited_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer master after a second cycle that carries edits into their masters and matches them anew."""
+    return _second_master(spark, folder, replace_edited=True)
+
+
 @job
 def master_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The golden values that the second cycle added or changed, published for systems that keep a copy."""
@@ -133,27 +148,39 @@ def nearest_masters(spark: SparkSession, folder: str, count: int = 3, least_scor
     return Lookup(suggestions, *NAMES).attach(newcomers, "inner").select("id", F.inline("suggestions"))
 
 
-def _two_cycles(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
+def two_cycles(spark: SparkSession, folder: str, policy: Policy = CUSTOMERS) -> tuple[Warehouse, DataFrame]:
     """A warehouse after two whole cycles, and its linked sales as they were after the first."""
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark)
-    Cycle(warehouse, 1).run(inputs.staged(CUSTOMER), inputs.staged(SALES), inputs.decisions())
+    Cycle(warehouse, 1).run(inputs.staged(CUSTOMER), inputs.staged(SALES), inputs.decisions(), policy=policy)
     first_linked = warehouse.read(LINKED_SALES)
-    Cycle(warehouse, 2).run(inputs.staged_later(CUSTOMER), inputs.staged_later(SALES), inputs.decisions())
+    Cycle(warehouse, 2).run(
+        inputs.staged_later(CUSTOMER), inputs.staged_later(SALES), inputs.decisions(), policy=policy
+    )
     return warehouse, first_linked
 
 
 @job
 def upsert_linked_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The linked sales after the second cycle, each with the master that it had before."""
-    warehouse, first_linked = _two_cycles(spark, folder)
+    warehouse, first_linked = two_cycles(spark, folder)
     previous = first_linked.select("id", F.col("customer_master_id").alias("previous_master_id"))
     return warehouse.read(LINKED_SALES).join(previous, "id", "left").select(*LINKED_SALE, "previous_master_id")
 
 
+@job
+def run_configured_cycles(
+    spark: SparkSession, folder: str, config: Mapping[str, Any] = THOROUGH_CUSTOMER_CONFIG
+) -> DataFrame:
+    """The masters and their sale counts after two whole cycles with added cleansing and added rules."""
+    warehouse, _ = two_cycles(spark, folder, CUSTOMERS.configured(config))
+    golden = warehouse.read(CUSTOMERS.master_table).select(*MASTER_COLUMNS, change_in_cycle(2))
+    return with_sale_counts(golden, warehouse)
+
+
 @job
 def sales_completion_flags(spark: SparkSession, folder: str) -> DataFrame:
     """After two cycles, which sales are linked and since when, and which still wait for their customer."""
-    warehouse, _ = _two_cycles(spark, folder)
+    warehouse, _ = two_cycles(spark, folder)
     return warehouse.read(SALES.name).select("id", "customer_id", "mdm_complete", "completed_cycle")
 
 
@@ -189,11 +216,11 @@ def summarize_cycles(warehouse: Warehouse) -> DataFrame:
 @job
 def cycle_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What each of two whole cycles loaded, matched, rejected, merged and completed, as control totals."""
-    warehouse, _ = _two_cycles(spark, folder)
+    warehouse, _ = two_cycles(spark, folder)
     return summarize_cycles(warehouse)
 
 
-def _three_deliveries(inputs: Inputs, entity: Entity, third_start: datetime) -> list[DataFrame]:
+def three_deliveries(inputs: Inputs, entity: Entity, third_start: datetime) -> list[DataFrame]:
     later, is_third = inputs.staged_later(entity), F.col("updated_date") >= moment(third_start)
     return [inputs.staged(entity), later.where(~is_third), later.where(is_third)]
 
@@ -202,24 +229,20 @@ def _three_deliveries(inputs: Inputs, entity: Entity, third_start: datetime) ->
 def resume_stopped_cycles(spark: SparkSession, folder: str, third_start: datetime = THIRD_CYCLE_START) -> DataFrame:
     """The masters and their sale counts after three cycles, of which the second is stopped and resumed."""
     inputs, root = Inputs(spark, folder), Warehouse(spark).root
-    customers, sales = (_three_deliveries(inputs, entity, third_start) for entity in (CUSTOMER, SALES))
+    customers, sales = (three_deliveries(inputs, entity, third_start) for entity in (CUSTOMER, SALES))
     for number, stop_after in ((1, "link"), (2, "merge"), (2, "link"), (3, "link")):
         cycle = Cycle(Warehouse(spark, root), number)
         cycle.run(customers[number - 1], sales[number - 1], inputs.decisions(), stop_after=stop_after)
     warehouse = Warehouse(spark, root)
-    sold = warehouse.read(LINKED_SALES).groupBy(F.col("customer_master_id").alias("master_id")).count()
-    return (
-        warehouse.read(CUSTOMERS.master_table)
-        .join(sold, "master_id", "left")
-        .select(*MASTER_COLUMNS, "created_cycle", "updated_cycle", F.coalesce("count", F.lit(0)).alias("sale_count"))
-    )
+    golden = warehouse.read(CUSTOMERS.master_table).select(*MASTER_COLUMNS, "created_cycle", "updated_cycle")
+    return with_sale_counts(golden, warehouse)
 
 
 @job
 def master_history(spark: SparkSession, folder: str, third_start: datetime = THIRD_CYCLE_START) -> DataFrame:
     """Every version of each golden customer over three cycles, with the cycles in which it held."""
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark)
-    for number, customers in enumerate(_three_deliveries(inputs, CUSTOMER, third_start), start=1):
+    for number, customers in enumerate(three_deliveries(inputs, CUSTOMER, third_start), start=1):
         cycle = Cycle(warehouse, number)
         cycle.master(CUSTOMERS, customers, inputs.decisions())
         history = cycle.record_history(CUSTOMERS)

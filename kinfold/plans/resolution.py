@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.model import CUSTOMER, Entity
 from kinfold.operators import components, masters, review, thinning
-from kinfold.operators.blocks import block_pairs
+from kinfold.operators.blocks import Blocks, block_pairs
+from kinfold.operators.crowds import Crowds
 from kinfold.operators.linking import master_of_key
 from kinfold.operators.loading import first_load
 from kinfold.operators.lookup import Lookup
@@ -61,6 +62,15 @@ class Resolution:
     def deciding_pairs(self) -> DataFrame:
         return pin(thinning.deciding_pairs(self.block_members, self.rejections, self.records, self.policy.survivors))
 
+    @cached_property
+    def crowds(self) -> Crowds | None:
+        crowded = Blocks(self.block_members).crowded
+        return None if crowded is None else Crowds(crowded, self.rejections)
+
+    def listed_pairs(self) -> DataFrame:
+        """The deciding pairs, and all other standing pairs that `crowds` do not account for."""
+        return self.deciding_pairs.union(self.crowds.disputed_pairs) if self.crowds else self.deciding_pairs
+
     @cached_property
     def masters(self) -> DataFrame:
         """master_id, reference_id and the golden attributes."""
@@ -80,4 +90,5 @@ class Resolution:
         # A record's highest master is its own or that of its nearest partner below, a deciding pair.
         candidates = self.deciding_pairs.toDF("reference_id", "id").union(self.records.select("id", "id"))
         memberships = candidates.join(self.masters.select("reference_id", "master_id", *carry), "reference_id")
-        return master_of_key(memberships, self.records, entity.key, f"{entity.name}_master_id", *carry)
+        chosen = master_of_key(memberships, self.records, entity.key, f"{entity.name}_master_id", *carry)
+        return Lookup(chosen, entity.key)

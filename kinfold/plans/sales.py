@@ -13,6 +13,7 @@ from kinfold.operators.lookup import Lookup
 from kinfold.plans.cycle import LINKED_SALES, Cycle
 from kinfold.plans.resolution import Resolution, loaded
 from kinfold.sources.inputs import Inputs
+from kinfold.sources.scratch import pin
 from kinfold.sources.warehouse import Warehouse
 
 
@@ -124,15 +125,19 @@ def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def split_business_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Customer keys that lead to several masters, with the one master that gets all their sales."""
     resolution = Resolution.of_customers(spark, folder)
-    matched = resolution.telling_pairs("customer_id", 1).toDF("reference_id", "id")
+    keys, numbers = resolution.records["id", "customer_id"], resolution.masters["reference_id", "master_id"]
+    held = resolution.listed_pairs().toDF("reference_id", "id").union(keys["id", "id"]).join(numbers, "reference_id")
+    listed = pin(held.join(keys, "id").drop("id").distinct())
+    counts = listed.select("customer_id", F.lit(1).alias("masters"))
+    if resolution.crowds:
+        counts = resolution.crowds.master_counts(listed, keys, "customer_id")
     split = (
-        matched.union(resolution.records.select("id", "id"))
-        .join(resolution.masters.select("reference_id", "master_id"), "reference_id", "left")
-        .join(resolution.records.select("id", "customer_id"), "id", "left")
+        keys.unionByName(listed, allowMissingColumns=True)
+        .unionByName(counts, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
-            F.count_distinct("id").alias("record_count"),
-            F.count_distinct("master_id").alias("master_count"),
+            F.count("id").alias("record_count"),
+            F.sum("masters").alias("master_count"),
             F.max("master_id").alias("chosen_master_id"),
         )
         .where(F.col("master_count") > 1)

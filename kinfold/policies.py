@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from kinfold.functions.columns import all_of, any_of
 from kinfold.functions.text import EMAIL_PATTERN, PHONE_PATTERN, fits
 from kinfold.model import CUSTOMER, PRODUCT, SUPPLIER, Entity
-from kinfold.rules import MatchRule, rules_from_config
+from kinfold.operators.loading import FORMS, STANDARD_FORMS
+from kinfold.rules import MatchRule, RuleError, check_rules, rules_from_config
 
 # The source system whose values are taken on trust, and the one that golden records name as theirs.
 TRUSTED_SOURCE = "CRM"
@@ -46,11 +49,12 @@ class Survivor:
 
 @dataclass(frozen=True)
 class Policy:
-    """Everything needed to master one entity."""
+    """Everything needed to master one entity. `forms` names the standard form that a column gets when loaded."""
 
     entity: Entity
     rules: tuple[MatchRule, ...]
     survivors: tuple[Survivor, ...]
+    forms: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def attributes(self) -> list[str]:
@@ -68,6 +72,20 @@ class Policy:
     def numbered(self, *numbers: int) -> tuple[MatchRule, ...]:
         return tuple(rule for rule in self.rules if rule.number in numbers)
 
+    def configured(self, config: Mapping[str, Any]) -> Policy:
+        """This policy with the `cleansing` (column to form) and the `rules` of a configuration added.
+
+        A rule with a number that is taken replaces that rule. Anything unknown is refused at once.
+        """
+        cleansing, added = config.get("cleansing", {}), rules_from_config(config.get("rules", {}))
+        text_columns = {each.name for each in self.entity.fields if each.max_length}
+        unknown = (config.keys() - {"cleansing", "rules"}) | (cleansing.keys() - text_columns)
+        if unknown := unknown | (set(cleansing.values()) - FORMS.keys()):
+            raise RuleError(f"unknown sections, text columns or forms: {', '.join(sorted(unknown))}")
+        check_rules(added, self.entity.columns)
+        rules = {rule.number: rule for rule in (*self.rules, *added)}
+        return replace(self, rules=tuple(rules.values()), forms={**self.forms, **cleansing})
+
 
 CUSTOMERS = Policy(
     CUSTOMER,
@@ -135,17 +153,19 @@ PRODUCTS = Policy(
 
 POLICIES = {policy.entity.name: policy for policy in (CUSTOMERS, SUPPLIERS, PRODUCTS)}
 
-# Further customer rules, meant for standardized values.
-EXTRA_CUSTOMER_RULES = rules_from_config(
-    {
+# A configuration that finds more duplicate customers: standard forms, and further rules meant for those.
+THOROUGH_CUSTOMER_CONFIG = {
+    "cleansing": STANDARD_FORMS,
+    "rules": {
         5: [["last_name"], ["phone_number", "email_address"]],
         6: [["date_of_birth"], [{"column": "address", "similarity": 0.8}]],
         7: [
             ["customer_id"],
             [{"column": "first_name", "similarity": 0.5}, {"column": "last_name", "similarity": 0.5}],
         ],
-    }
-)
+    },
+}
+EXTRA_CUSTOMER_RULES = rules_from_config(THOROUGH_CUSTOMER_CONFIG["rules"])
 
 # What makes two people members of one household.
 HOUSEHOLD_RULES = rules_from_config({1: [["last_name"], ["address", "phone_number"]]})

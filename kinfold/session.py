@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 # Results do not depend on these settings; any session will do.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,9 +23,7 @@ DEFAULT_SETTINGS = {
     # Tables are split into a few partitions only, which can be written without sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams remember every sale they have seen, which must not have to fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,34 +11,35 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kinfold.jobs import job
 from kinfold.model import CUSTOMER, MATCH, PAIR
-from kinfold.operators import loading, review
+from kinfold.operators import loading, match_index, review
 from kinfold.operators.blocks import Blocks, block_pairs, on_sides
 from kinfold.operators.matching import block_members, facing, find_matches, in_pair_order, member_pairs
 from kinfold.operators.partners import highest_partners, partner_counts
 from kinfold.plans.resolution import Resolution, loaded_customers
 from kinfold.policies import CUSTOMERS
-from kinfold.rules import MatchRule, compared_columns, rule_set
+from kinfold.rules import MatchRule, rule_set
 from kinfold.sources.inputs import Inputs
-from kinfold.sources.scratch import pin, spool
+from kinfold.sources.scratch import pin
 from kinfold.sources.warehouse import Change, Warehouse
 from kinfold.streaming.replay import both_deliveries, replay
-from kinfold.streaming.sinks import id_slice, into_warehouse, latest_versions, quarantine_blank_keys, upsert_slices
+from kinfold.streaming.sinks import into_warehouse, latest_versions, quarantine_blank_keys, upsert_combined
 
 CURRENT_CUSTOMERS = "current_customers"
-ARRIVAL_MATCHES = "arrival_matches"
+MASTER_INDEX, ARRIVAL_MATCHES = "master_index", "arrival_matches"
 SEEN_CUSTOMERS, DUPLICATE_ALERTS = "seen_customers", "duplicate_alerts"
 REVIEWED_MATCHES = "reviewed_matches"
 
 
-def keep_customers_current(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
-    """Upsert the latest cleansed version of each staged customer. The stream needs a `delivery` number."""
+def upsert_customers(batch: DataFrame, change: Change) -> DataFrame:
+    """Store and return the current versions of the customers in a cleansed batch."""
+    rows = quarantine_blank_keys(change, batch, CURRENT_CUSTOMERS, CUSTOMER.key)
+    versions = rows.withColumn("version_count", F.lit(1))
+    return upsert_combined(change, CURRENT_CUSTOMERS, versions, ["id"], latest_versions)
 
-    def apply(batch: DataFrame, change: Change) -> None:
-        rows = quarantine_blank_keys(change, batch, CURRENT_CUSTOMERS, CUSTOMER.key)
-        versions = rows.withColumn("version_count", F.lit(1))
-        upsert_slices(change, CURRENT_CUSTOMERS, versions, id_slice("id"), latest_versions)
 
-    return into_warehouse(loading.cleanse(staged), warehouse, CURRENT_CUSTOMERS, apply)
+def keep_customers_current(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
+    """Upsert the latest cleansed version of each staged customer. The stream needs a `delivery` number."""
+    return into_warehouse(loading.cleanse(staged), warehouse, CURRENT_CUSTOMERS, upsert_customers)
 
 
 @job
@@ -51,11 +52,16 @@ def stream_cleanse_customers(spark: SparkSession, folder: str) -> DataFrame:
 def recognise_arrivals(
     warehouse: Warehouse, staged: DataFrame, masters: DataFrame, rules: Sequence[MatchRule] = CUSTOMERS.rules
 ) -> DataStreamWriter:
-    """Append, for each arriving customer, how many masters it matches, the highest one, and by which rules."""
-    known = masters.withColumnRenamed("master_id", "id")
+    """Append, for each arriving customer, how many masters it matches, the highest one, and by which rules.
+
+    The masters are indexed once, at the first start. A batch is matched only with those that share one of its keys.
+    """
+    if not warehouse.has(MASTER_INDEX):
+        warehouse.save(MASTER_INDEX, match_index.indexed(masters.withColumnRenamed("master_id", "id"), rules))
 
     def apply(batch: DataFrame, change: Change) -> None:
         batch = pin(batch)
+        known = pin(match_index.candidates(warehouse.read(MASTER_INDEX), match_index.indexed(batch, rules)))
         blocks = Blocks(block_members(facing(known, batch, rules), rules))
         counts = partner_counts(blocks, rules, one_table=False).groupBy("id").sum("partners")
         answered = (
@@ -71,7 +77,7 @@ def recognise_arrivals(
 @job
 def stream_match_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each later customer row belongs to a golden record of the first cycle, answered on arrival."""
-    job = partial(recognise_arrivals, masters=spool(Resolution.of_customers(spark, folder).masters))
+    job = partial(recognise_arrivals, masters=Resolution.of_customers(spark, folder).masters)
     return replay(Warehouse(spark), job, Inputs(spark, folder).staged_later(CUSTOMER)).read(ARRIVAL_MATCHES)
 
 
@@ -81,9 +87,10 @@ def raise_duplicate_alerts(
     """Append each matching pair once, in the batch that brings its second record."""
 
     def apply(batch: DataFrame, change: Change) -> None:
-        seen = warehouse.read(SEEN_CUSTOMERS, if_absent=batch.schema)
         arrived = change.append(SEEN_CUSTOMERS, batch)
-        members = block_members(on_sides(seen, right=False).unionByName(on_sides(arrived)), rules, ["created_date"])
+        seen = match_index.candidates(warehouse.read(SEEN_CUSTOMERS, if_absent=batch.schema), arrived)
+        records = on_sides(seen, right=False).unionByName(on_sides(arrived.drop(match_index.KEYS)))
+        members = block_members(records, rules, ["created_date"])
         alerts = (
             member_pairs(block_pairs(members))
             .where(F.col("matched_id_1") != F.col("matched_id_2"))
@@ -95,7 +102,7 @@ def raise_duplicate_alerts(
         )
         change.append(DUPLICATE_ALERTS, alerts)
 
-    arrivals = loading.first_load(staged, CUSTOMER.key).select("id", *compared_columns(rules), "created_date")
+    arrivals = match_index.indexed(loading.first_load(staged, CUSTOMER.key), rules, "created_date")
     return into_warehouse(arrivals, warehouse, DUPLICATE_ALERTS, apply)
 
 
@@ -109,9 +116,7 @@ def stream_duplicate_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def open_review(warehouse: Warehouse, matches: DataFrame) -> None:
     """Store matches, the smaller id first, for `apply_decisions` to work on."""
     undecided = {"to_be_merged": F.lit(True), "last_decided_at": F.lit(None).cast("timestamp_ntz")}
-    with warehouse.change() as change:
-        rows = matches.select(*MATCH).withColumns(undecided)
-        upsert_slices(change, REVIEWED_MATCHES, rows, id_slice("matched_id_1"), DataFrame.unionByName)
+    warehouse.save(REVIEWED_MATCHES, matches.select(*MATCH).withColumns(undecided))
 
 
 def apply_decisions(warehouse: Warehouse, decisions: DataFrame) -> DataStreamWriter:
@@ -130,7 +135,7 @@ def apply_decisions(warehouse: Warehouse, decisions: DataFrame) -> DataStreamWri
             .groupBy(*in_pair_order("reference_id", "matched_id"), "rule_number")
             .agg(F.max("decided_at").alias("decided_at"))
         )
-        upsert_slices(change, REVIEWED_MATCHES, rejected, id_slice("matched_id_1"), flag)
+        upsert_combined(change, REVIEWED_MATCHES, pin(rejected), MATCH, flag)
 
     return into_warehouse(decisions, warehouse, REVIEWED_MATCHES, apply)
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kinfold.model import Entity
 from kinfold.sources.inputs import Inputs
-from kinfold.sources.scratch import scratch_folder
+from kinfold.sources.scratch import passing_folder
 from kinfold.sources.warehouse import Warehouse
 
 WAVES = 3
@@ -39,7 +39,7 @@ def replay(warehouse: Warehouse, job: Callable[..., DataStreamWriter], *tables:
     The job is stopped after each wave and started again from storage alone. Returns the final warehouse.
     """
     spark = warehouse.spark
-    folders = [scratch_folder(spark, "feed") for _ in tables]
+    folders = [passing_folder(spark, "feed") for _ in tables]
     for waves in zip(*map(in_waves, tables)):
         for rows, folder in zip(waves, folders):
             rows.write.mode("append").parquet(folder)

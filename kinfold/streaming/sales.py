@@ -15,23 +15,16 @@ from kinfold.model import CUSTOMER, SALES
 from kinfold.operators import loading
 from kinfold.operators.importing import CheckedRecords, rejects_table
 from kinfold.operators.linking import LINKED_SALE
-from kinfold.operators.lookup import Lookup
+from kinfold.operators.lookup import Lookup, having_keys
 from kinfold.plans.resolution import Resolution
-from kinfold.session import side_by_side
+from kinfold.session import DEFAULT_SETTINGS, STATE_STORE_SETTING, side_by_side
 from kinfold.sources import deliveries
 from kinfold.sources.folders import Folder
 from kinfold.sources.inputs import Inputs
-from kinfold.sources.scratch import pin, scratch_folder, spool
+from kinfold.sources.scratch import passing_folder, pin, spool
 from kinfold.sources.warehouse import Change, Warehouse
 from kinfold.streaming.replay import both_deliveries, catch_up, in_waves, replay
-from kinfold.streaming.sinks import (
-    SLICES,
-    id_slice,
-    into_warehouse,
-    latest_versions,
-    quarantine_blank_keys,
-    upsert_slices,
-)
+from kinfold.streaming.sinks import into_warehouse, latest_versions, quarantine_blank_keys, upsert_combined
 
 IMPORTED_SALES = "imported_sales"
 CURRENT_SALES = "current_linked_sales"
@@ -46,10 +39,14 @@ def watch_sales_inbox(warehouse: Warehouse, inbox: str) -> DataStreamWriter:
 
     def apply(batch: DataFrame, change: Change) -> None:
         checked = CheckedRecords(batch, SALES)
-        cleansed = loading.cleanse(checked.accepted.drop("received_at"))
+        files = checked.all_files(inbox)
+        accepted = checked.accepted(files).select(
+            F.struct("file_name", "file_id", "record_number").alias("source"), *SALES.columns
+        )
+        cleansed = loading.cleanse(accepted).select("source.*", *SALES.columns)
         side_by_side(
             spark,
-            lambda: change.append(rejects_table(SALES), checked.rejected),
+            lambda: change.append(rejects_table(SALES), checked.rejected(files)),
             lambda: change.append(IMPORTED_SALES, quarantine_blank_keys(change, cleansed, IMPORTED_SALES, SALES.key)),
         )
 
@@ -60,12 +57,12 @@ def watch_sales_inbox(warehouse: Warehouse, inbox: str) -> DataStreamWriter:
 @job
 def stream_import_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """The cleansed sales of the delivered files, which land in a watched folder wave by wave."""
-    inbox, root = scratch_folder(spark, "inbox"), Warehouse(spark).root
+    inbox, root = passing_folder(spark, "inbox"), Warehouse(spark).root
     for files in in_waves(Inputs(spark, folder).files()):
         deliveries.land_files(files, inbox, SALES)
         catch_up(watch_sales_inbox(Warehouse(spark, root), inbox))
     schema = StructType([*StructType.fromDDL("file_id long, record_number long"), *SALES.staging_schema[1:-2]])
-    return Warehouse(spark, root).read(IMPORTED_SALES, if_absent=schema)
+    return Warehouse(spark, root).read(IMPORTED_SALES, if_absent=schema).select(schema.names)
 
 
 def keep_sales_linked(warehouse: Warehouse, staged: DataFrame, keys: Lookup) -> DataStreamWriter:
@@ -74,7 +71,7 @@ def keep_sales_linked(warehouse: Warehouse, staged: DataFrame, keys: Lookup) ->
     def apply(batch: DataFrame, change: Change) -> None:
         linked = keys.attach(quarantine_blank_keys(change, batch, CURRENT_SALES, SALES.key))
         versions = linked.select(*LINKED_SALE, "delivery", F.lit(1).alias("version_count"))
-        upsert_slices(change, CURRENT_SALES, versions, id_slice("id"), latest_versions)
+        upsert_combined(change, CURRENT_SALES, versions, ["id"], latest_versions)
 
     return into_warehouse(loading.cleanse(staged), warehouse, CURRENT_SALES, apply)
 
@@ -90,19 +87,22 @@ def stream_link_sales(spark: SparkSession, folder: str) -> DataFrame:
 def keep_daily_revenue(warehouse: Warehouse, staged: DataFrame, countries: Lookup) -> DataStreamWriter:
     """Add each sale to the total of its day, golden country and currency. A resent sale counts once.
 
-    A sale may be resent or arrive any time later, so the stream remembers all it has seen.
+    A sale may be resent or arrive any time later, so the stream remembers all it has seen: on disk, unless the
+    session has chosen another state store.
     """
+    settings, key = staged.sparkSession.conf, ["transaction_date", "country", "currency"]
+    settings.set(STATE_STORE_SETTING, settings.get(STATE_STORE_SETTING, DEFAULT_SETTINGS[STATE_STORE_SETTING]))
 
     def added(stored: DataFrame, sales: DataFrame) -> DataFrame:
-        groups = stored.unionByName(sales).groupBy("transaction_date", "country", "currency")
+        groups = stored.unionByName(sales).groupBy(key)
         return groups.agg(F.sum("sale_count").alias("sale_count"), money_total("amount").alias("amount"))
 
     def apply(batch: DataFrame, change: Change) -> None:
         # Read back in the main session, because that of a stream with state plans without adaptive execution.
         batch = spool(batch, warehouse.spark)
         measures = F.lit(1).alias("sale_count"), F.col("total_amount").alias("amount")
-        sales = countries.attach(batch, "inner").select("transaction_date", "country", "currency", *measures)
-        upsert_slices(change, DAILY_REVENUE, sales, F.pmod(F.year("transaction_date"), SLICES), added)
+        sales = countries.attach(batch, "inner").select(*key, *measures)
+        upsert_combined(change, DAILY_REVENUE, sales, key, added)
 
     dated = loading.first_load(staged, SALES.key).dropna(subset=["customer_id", "transaction_date"])
     return into_warehouse(dated.select(*SALES.columns).dropDuplicates(), warehouse, DAILY_REVENUE, apply)
@@ -128,15 +128,18 @@ def hold_early_sales(warehouse: Warehouse, sales: DataFrame, customers: DataFram
     def apply(batch: DataFrame, change: Change) -> None:
         batch = pin(batch)
         keys = batch.where(~F.col("is_sale")).groupBy("customer_id").agg(F.min("created_date").alias("known_at"))
-        sightings = change.append(KNOWN_KEYS, keys).union(warehouse.read(KNOWN_KEYS, if_absent=keys.schema))
-        arrived = batch.where("is_sale").drop("is_sale")
-        held = warehouse.read(WAITING_SALES, if_absent=arrived.schema).unionByName(arrived)
-        checked, known_at = _with_known_at(held, sightings), F.col("known_at")
-        side_by_side(
-            warehouse.spark,
-            lambda: change.replace(WAITING_SALES, checked.where(known_at.isNull()).drop(known_at)),
-            lambda: change.append(RELEASED_SALES, checked.where(known_at > F.col("created_date")).drop(known_at)),
-        )
+        keys, arrived = change.append(KNOWN_KEYS, keys), batch.where("is_sale").drop("is_sale")
+        # Only the waiting sales of this batch's keys are looked at again.
+        woken = having_keys(warehouse.read(WAITING_SALES, if_absent=arrived.schema), keys.select("customer_id"))
+        sightings = keys.union(warehouse.read(KNOWN_KEYS, if_absent=keys.schema))
+        checked, known_at = _with_known_at(woken.unionByName(arrived), sightings), F.col("known_at")
+
+        def hold() -> None:
+            change.delete(WAITING_SALES, woken.select("id"))
+            change.append(WAITING_SALES, checked.where(known_at.isNull()).drop(known_at))
+
+        released = checked.where(known_at > F.col("created_date")).drop(known_at)
+        side_by_side(warehouse.spark, hold, lambda: change.append(RELEASED_SALES, released))
 
     def events(staged: DataFrame, key: str, is_sale: bool) -> DataFrame:
         rows = loading.cleanse(staged).dropna(subset=list({key, "customer_id"}))

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kinfold.operators.lookup import having_keys
 from kinfold.sources.scratch import pin
 from kinfold.sources.warehouse import Change, Warehouse
 
-# Upserted tables are stored in at most this many slices, so that a batch rewrites only those it touches.
-SLICES = 1024
-_IDS_PER_SLICE_BITS = 24
-
 
 def into_warehouse(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Change], None]
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Change], object]
 ) -> DataStreamWriter:
     """A writer that hands each batch to `apply`. The caller picks the trigger and starts it.
 
@@ -38,24 +35,18 @@ def into_warehouse(
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
 
 
-def id_slice(column: str) -> Column:
-    """Consecutive ids share a slice, so new serial ids touch few."""
-    return F.pmod(F.shiftright(column, _IDS_PER_SLICE_BITS), SLICES)
-
-
-def upsert_slices(
+def upsert_combined(
     change: Change,
     table: str,
     rows: DataFrame,
-    slice_of: Column,
+    key: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Replace the slices that `rows` fall in by `combine(their stored rows, rows)`."""
-    name = slice_of.cast("string")
-    touched = rows.agg(F.collect_set(name)).first()[0] if change.warehouse.has(table) else []
-    combined = combine(change.warehouse.read(table, touched, if_absent=rows.schema), rows)
-    clustered = combined.withColumn("_slice", name).hint("rebalance", "_slice").drop("_slice")
-    change.replace(table, clustered, name, only=touched)
+) -> DataFrame:
+    """Write and return `combine(the stored rows with the keys of rows, rows)`. No other row is written."""
+    stored = change.warehouse.read(table, if_absent=rows.schema)
+    if change.warehouse.has(table):
+        stored = having_keys(stored, rows.select(*key))
+    return change.upsert(table, combine(stored, rows), key)
 
 
 def latest_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import cache
 from itertools import combinations
@@ -34,13 +34,13 @@ def cleansed(value):
     return (re.sub(r"[ \t\n\v\f\r]+", " ", value.strip(" ")) or None) if isinstance(value, str) else value
 
 
-def load(staged: list[dict], target: Records, key: str) -> Records:
-    """The staged rows that the target takes."""
+def load(staged: list[dict], target: Records, key: str, edits: bool = False) -> Records:
+    """The staged rows that the target takes, with or without `edits` of those it has."""
     times = ("created_date", "updated_date")
     marks = {time: max((row[time] for row in target.values()), default=datetime(1900, 1, 1)) for time in times}
     rows = ({name: cleansed(value) for name, value in row.items()} for row in staged)
     fresh = (row for row in rows if any(row[time] > marks[time] for time in times))
-    return {row["id"]: row for row in fresh if row[key] is not None and row["id"] not in target}
+    return {row["id"]: row for row in fresh if row[key] is not None and (edits or row["id"] not in target)}
 
 
 @cache
@@ -65,13 +65,13 @@ def rules_met(one: dict, other: dict) -> list[int]:
     return [number for number, holds in met.items() if holds]
 
 
-def matches_among(records: Records) -> set[Match]:
-    return {(a, b, rule) for a, b in combinations(sorted(records), 2) for rule in rules_met(records[a], records[b])}
+def matches_among(records: Records, met: Callable = rules_met) -> set[Match]:
+    return {(a, b, rule) for a, b in combinations(sorted(records), 2) for rule in met(records[a], records[b])}
 
 
 def unrejected(matches: set[Match], decisions: list[dict]) -> set[Match]:
     entered = {(row["reference_id"], row["matched_id"], row["rule_number"]) for row in decisions}
-    return matches - {(a, b, rule) if (a, b, rule) in matches else (b, a, rule) for a, b, rule in entered}
+    return matches - entered - {(b, a, rule) for a, b, rule in entered}
 
 
 def survive(base: dict, offers: Iterable[dict]) -> dict:
@@ -89,13 +89,14 @@ def members(master: dict) -> set[int]:
     return {master["reference_id"], *map(int, filter(None, (master["merged_ids"] or "").split(",")))}
 
 
-def run_cycle(number: int, masters: Records, new: Records, decisions: list[dict]) -> Records:
+def run_cycle(number: int, masters: Records, new: Records, decisions: list[dict], met: Callable = rules_met) -> Records:
     """The masters by reference_id after one more cycle."""
     masters = {reference: dict(master) for reference, master in masters.items()}
     if masters:
-        found = {(a, b, rule) for a in masters for b in new for rule in rules_met(masters[a], new[b])}
+        outside = {reference: new.keys() - members(master) for reference, master in masters.items()}
+        found = {(a, b, rule) for a in masters for b in outside[a] for rule in met(masters[a], new[b])}
     else:
-        found = matches_among(new)
+        found = matches_among(new, met)
     steps = defaultdict(list)
     for reference, matched, rule in sorted(unrejected(found, decisions), key=lambda m: (m[0], -m[1], m[2])):
         steps[reference].append((matched, rule))
@@ -126,6 +127,13 @@ def run_cycle(number: int, masters: Records, new: Records, decisions: list[dict]
     return masters
 
 
+def sale_counts(masters: Iterable[dict], customers: Records, sales: Records) -> Counter:
+    """How many sales each master_id gets."""
+    in_order = sorted(masters, key=lambda master: master["master_id"])
+    highest = {customers[each]["customer_id"]: master["master_id"] for master in in_order for each in members(master)}
+    return Counter(highest.get(sale["customer_id"]) for sale in sales.values())
+
+
 def groups(ids: Iterable[int], links: Iterable[tuple], forbidden: Iterable[tuple] = ()) -> dict[int, set[int]]:
     """Each id's group after taking the links in order, except those that would unite a forbidden pair."""
     group = {each: {each} for each in ids}

@@ -20,7 +20,7 @@ DAY = datetime(2024, 3, 10, 2, 30)
 _LONG, _TEXT, _TIME, _FLAG = pa.int64(), pa.string(), pa.timestamp("us"), pa.bool_()
 SCHEMAS = {
     **{f"stg_{entity.name}": to_arrow_schema(entity.staging_schema) for entity in ENTITIES},
-    **{f"stg_{entity.name}_delta": to_arrow_schema(entity.staging_schema) for entity in (CUSTOMER, SALES)},
+    **{f"stg_{entity.name}_delta": to_arrow_schema(entity.staging_schema) for entity in ENTITIES},
     "import_files": pa.schema(
         {"file_id": _LONG, "entity": _TEXT, "file_name": _TEXT, "received_at": _TIME, "csv_text": _TEXT}
     ),
@@ -181,6 +181,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             }
             for number, (one, other) in enumerate(judged + [pair[::-1] for pair in judged])
         ],
+        "stg_product_delta": _rows(chance, PRODUCT, ids[45:85], later),
+        "stg_supplier_delta": _rows(chance, SUPPLIER, ids[35:95], later),
     }
 
 

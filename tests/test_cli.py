@@ -53,6 +53,21 @@ def test_a_cycle_in_one_command(spark, tmp_path, inbox):
     assert tuples(Warehouse(spark, root).read("customer_master"), "master_id", "last_name") == [(1, "Lee"), (2, "Day")]
 
 
+def test_a_whole_cycle_takes_a_configuration_and_refuses_a_bad_one(spark, tmp_path, inbox):
+    root, config = str(tmp_path / "warehouse"), tmp_path / "config.json"
+    command = ["run", root, inbox, "--cycle", "1", "--config", str(config), "--last-year", "1999"]
+    config.write_text(json.dumps({"rules": {"5": [["shoe_size"]]}}))
+    with pytest.raises(ValueError, match="shoe_size"):
+        main(command)
+    assert Warehouse(spark, root).tables == []
+
+    config.write_text(json.dumps({"cleansing": {"last_name": "words"}, "rules": {"5": [["phone_number"]]}}))
+    main(command)
+    golden = tuples(Warehouse(spark, root).read("customer_master"), "merged_with_rules", "last_name")
+    assert golden == [("3,5,3,5", "day"), ("3,5,3,5", "lee")]
+    assert Warehouse(spark, root).read("linked_sales").where("id = 1").first().transaction_date.year == 1924
+
+
 def test_every_job_is_listed_with_what_it_does(capsys):
     main(["jobs"])
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())

@@ -4,11 +4,14 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinfold.model import CUSTOMER, LINEAGE, MATCH, PRODUCT, SALES
+from kinfold.operators.matching import find_matches
+from kinfold.plans.corrections import fold_duplicates, unmerge
 from kinfold.plans.cycle import LINKED_SALES, STEPS, Cycle, CycleOrderError
 from kinfold.policies import CUSTOMERS, PRODUCTS
-from kinfold.rules import rules_from_config
+from kinfold.rules import RuleError, rules_from_config
 from kinfold.sources.warehouse import Warehouse
 from tests.helpers import frame, tuples
 from tests.made_up import DAY, decision, person, staged
@@ -144,6 +147,69 @@ def test_a_failing_rule_is_reported_and_the_others_count(spark):
     Cycle(warehouse).master(policy, frame(spark, "stg_customer", FIRST), stop_after="match")
     assert tuples(warehouse.read("customer_matches"), *MATCH) == [(1, 2, 1)]
     assert tuples(warehouse.read("customer_rule_failures"), "cycle", "rule_number") == [(1, 8)]
+    Cycle(warehouse).merge(policy, skip_failed_rules=True)
+    assert tuples(warehouse.read("customer_master"), "merged_ids") == [(None,), ("1,2",)]
+
+
+def test_an_edit_that_matches_nothing_any_more_still_reaches_its_master_and_sales(spark):
+    warehouse, sold = Warehouse(spark), frame(spark, "stg_sales", [staged(SALES, 1, customer_id="moved")])
+    Cycle(warehouse).run(frame(spark, "stg_customer", FIRST), sold)
+    married = person(3, "Bob", "Moore", email_address="new@mail.example", customer_id="moved", **LATER)
+    Cycle(warehouse, 2).run(
+        frame(spark, "stg_customer", [named(1, "Ann", **LATER), married]), sold, replace_edited=True
+    )
+    golden = tuples(warehouse.read("customer_master"), "reference_id", "merged_ids", "last_name", "email_address")
+    assert golden == [(1, "1,2,2,2", "Lee", "Ann@mail.example"), (3, None, "Moore", "new@mail.example")]
+    assert warehouse.read("customer_matches").where("cycle = 2").isEmpty()
+    assert tuples(warehouse.read(LINKED_SALES), "id", "customer_master_id") == [(1, 2)]
+
+
+def test_a_rule_that_failed_once_is_retried_and_reviewed_before_the_merge(spark, monkeypatch, two_cycles):
+    def failing(records, rules):
+        matches = find_matches(records, rules)
+        return matches.where(F.when(F.col("rule_number") == 1, F.raise_error("lost for the test")).isNull())
+
+    root = Warehouse(spark).root
+    with monkeypatch.context() as patched, pytest.raises(CycleOrderError, match=r"rules \[1\] failed"):
+        patched.setattr("kinfold.plans.cycle.find_matches", failing)
+        run(spark, root, 1, FIRST_TIME)
+    assert not Warehouse(spark, root).has("customer_master")
+    resumed = run(spark, run(spark, root, 1).root, 2, SECOND_TIME)
+    assert tuples(resumed.read("customer_master")) == tuples(two_cycles.read("customer_master"))
+    assert tuples(resumed.read("customer_matches").drop("id")) == tuples(two_cycles.read("customer_matches").drop("id"))
+
+
+def test_after_an_empty_first_delivery_the_second_cycle_is_a_first_one(spark):
+    warehouse = Warehouse(spark)
+    for number, rows in enumerate([[], SECOND], start=1):
+        Cycle(warehouse, number).master(EXACT, frame(spark, "stg_customer", rows))
+    golden = tuples(warehouse.read("customer_master"), "master_id", "reference_id", "merged_ids")
+    assert golden == [(1, 5, "5,6,6"), (2, 4, None), (3, 7, None)]
+
+
+@pytest.mark.parametrize(
+    "config",
+    [{"rules": {5: [["shoe_size"]]}}, {"cleansing": {"shoe_size": "words"}}, {"cleansing": {"address": "x"}}, {"x": 1}],
+)
+def test_a_configuration_that_names_anything_unknown_is_refused(config):
+    with pytest.raises(RuleError, match="unknown"):
+        CUSTOMERS.configured(config)
+
+
+def test_folded_masters_are_redirected_once_and_their_numbers_never_given_again(spark):
+    warehouse = run(spark, run(spark, Warehouse(spark).root, 1).root, 2)
+    for _ in range(2):
+        assert tuples(fold_duplicates(Cycle(warehouse, 2), CUSTOMERS)) == [(3, 2), (5, 4)]
+        assert tuples(warehouse.read(LINKED_SALES), "id", "customer_master_id") == [(1, 1), (2, 2)]
+    with pytest.raises(CycleOrderError, match="retraced"):
+        unmerge(Cycle(warehouse, 2), CUSTOMERS, frame(spark, "review_decisions", []))
+
+    latest = dict.fromkeys(LATER, DAY + timedelta(2))
+    sold = frame(spark, "stg_sales", [staged(SALES, 4, customer_id="key6", **latest)])
+    Cycle(warehouse, 3).run(frame(spark, "stg_customer", [named(8, "Dan", **latest)]), sold)
+    golden = tuples(warehouse.read("customer_master").where("master_id > 1"), "master_id", *LINEAGE)
+    assert golden == [(2, "3,4", "0"), (4, "5,6", "0"), (6, None, None)]
+    assert tuples(warehouse.read(LINKED_SALES), "id", "customer_master_id") == [(1, 1), (2, 2), (4, 4)]
 
 
 def test_review_view_and_survivorship_of_one_reference(spark):
@@ -184,7 +250,7 @@ def test_late_rejections_repair_the_stored_masters_once(spark):
     cycle.master(EXACT, frame(spark, "stg_customer", FIRST))
     decisions = frame(spark, "review_decisions", [decision(1, 2, 1), decision(2, 1, 2)])
     for changes in ([(1, "updated"), (2, "inserted")], []):
-        assert tuples(cycle.unmerge(EXACT, decisions), "reference_id", "change") == changes
+        assert tuples(unmerge(cycle, EXACT, decisions), "reference_id", "change") == changes
         masters = cycle.warehouse.read("customer_master")
         assert tuples(masters, "master_id", "reference_id", "merged_ids") == [(1, 1, None), (2, 3, None), (3, 2, None)]
 

@@ -14,8 +14,10 @@ DEFINED_JOBS = [name for name in all_jobs() if name in definitions.names()]
 # One job for each way of skipping the pairs of a crowded block, all of which must cope with rejections.
 THINNING_JOBS = [
     "customer_clusters",
+    "duplicate_masters",
     "golden_value_provenance",
     "ineffective_exclusions",
+    "master_attribute_conflicts",
     "master_sales_summary",
     "rule_overlap",
     "source_overlap",

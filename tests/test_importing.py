@@ -1,14 +1,17 @@
 """Importing plain files from an inbox. Their contents, broken records included, are made up."""
 
-from datetime import date
+import os
+import random
+from datetime import date, timedelta
 
-import pytest
-from pyspark.errors import PySparkException
-
-from kinfold.model import CUSTOMER, SUPPLIER
-from kinfold.operators.importing import import_files, rejects_table
+from kinfold.model import CUSTOMER, SALES, SUPPLIER
+from kinfold.operators.importing import import_files, ledger_table, rejects_table
+from kinfold.plans.imports import import_named_files
 from kinfold.sources.warehouse import Warehouse
+from kinfold.streaming.replay import catch_up
+from kinfold.streaming.sales import IMPORTED_SALES, watch_sales_inbox
 from tests.helpers import tuples
+from tests.made_up import DAY, SCHEMAS, write_tables
 
 
 def deliver(inbox, entity, name: str, text: str) -> None:
@@ -41,12 +44,79 @@ def test_births_can_be_kept_out_of_the_future(spark, tmp_path):
     assert tuples(staged, "date_of_birth") == [(date(1955, 5, 6),)]
 
 
-def test_a_file_without_a_number_is_refused(spark, tmp_path):
-    deliver(tmp_path, SUPPLIER, "suppliers.csv", "Header\ns1,,,,,,\n")
-    warehouse = Warehouse(spark)
-    with pytest.raises(PySparkException, match="delivery number"):
-        import_files(warehouse, str(tmp_path), SUPPLIER)
-    assert warehouse.tables == []
+def test_files_of_any_name_are_staged_once_each_and_without_their_headers(spark, tmp_path):
+    warehouse, expected = Warehouse(spark), []
+    for names in (["1_crm.csv", "1_web.csv", "2024-01-01.csv", "2024-01-02.csv"], ["1_store.csv", "50% + more.csv"]):
+        for name in names:
+            deliver(tmp_path, SUPPLIER, name, f"Supplier ID,b,c,d,e,f,g\n{name},,,,,,\n")
+        expected += [(name,) for name in names]
+        assert tuples(import_files(warehouse, str(tmp_path), SUPPLIER), "supplier_id") == sorted(expected)
+        assert tuples(warehouse.read(ledger_table(SUPPLIER)), "file_name") == sorted(expected)
+
+
+def test_a_file_written_anew_is_staged_unless_it_says_the_same(spark, tmp_path):
+    warehouse, one, other = Warehouse(spark), "a,,,,,,\n", "b,,,,,,\n"
+    for second, text in enumerate([one + other, one + other, other + one, None], start=1):
+        deliver(tmp_path, SUPPLIER, "suppliers.csv", f"Header\n{text}" if text else "\n")
+        os.utime(tmp_path / "supplier/suppliers.csv", (second, second))
+        staged = import_files(warehouse, str(tmp_path), SUPPLIER)
+    assert tuples(staged, "id", "supplier_id") == list(enumerate("abba", start=1))
+    ledger = warehouse.read(ledger_table(SUPPLIER)).orderBy("modified")["status", "accepted_count", "first_id"]
+    assert ledger.collect() == [("imported", 2, 1), ("resent", 0, None), ("imported", 2, 3), ("imported", 0, None)]
+
+
+def test_only_a_carriage_return_outside_quotes_ends_the_line(spark, tmp_path):
+    endings = {'"x\r"\n': "x\r", '"x\r"\r\n': "x\r", '"\r"\n': "\r", "x\r\n": "x", '""\r\n': None, '"""x"""\r\n': '"x"'}
+    deliver(tmp_path, SUPPLIER, "a.csv", "Header\n" + "".join(f"s,,,,,,{ending}" for ending in endings))
+    staged = import_files(Warehouse(spark), str(tmp_path), SUPPLIER)
+    assert tuples(staged, "id", "country") == list(enumerate(endings.values(), start=1))
+
+
+def test_any_text_survives_the_import(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [
+        ["s", *("".join(chance.choices('a ,"\r\n\\', k=chance.randrange(4))) for _ in range(6))] for _ in range(90_000)
+    ]
+
+    def written(text: str) -> str:
+        return '"' + text.replace('"', '""') + '"' if set(text) & set(',"\r\n') or chance.random() < 0.2 else text
+
+    lines = (chance.choice(["\n", "\r\n", "\n\r\n\n"]) + ",".join(map(written, row)) for row in rows)
+    deliver(tmp_path, SUPPLIER, "a.csv", "Header" + "".join(lines))
+    staged = import_files(Warehouse(spark), str(tmp_path), SUPPLIER).orderBy("id")
+    assert staged.select(SUPPLIER.columns).collect() == [tuple(text or None for text in row) for row in rows]
+
+
+def test_a_watched_inbox_takes_files_of_any_name(spark, tmp_path):
+    root, expected = Warehouse(spark).root, []
+    for names in (["1_a.csv", "1_b.csv"], ["1_c.csv", "sales.csv"]):
+        for name in names:
+            deliver(tmp_path, SALES, name, f"Transaction,,,,,,,\n{name},,,,,,,\n")
+        expected += [(name, name, 1) for name in names]
+        catch_up(watch_sales_inbox(Warehouse(spark, root), str(tmp_path)))
+        imported = Warehouse(spark, root).read(IMPORTED_SALES)
+        assert tuples(imported, "transaction_id", "file_name", "record_number") == expected
+
+
+def test_every_named_delivery_is_accounted_for(either_spark, tmp_path):
+    good, mixed, long = "Header\ns,,,,,,", "Header\ns,,,,,,\nshort\nt,,,,,,\n", "水" * 200
+    expected = [
+        ("supplier", "b.csv", 1, 0, mixed, "imported", 2, 1, 2, 3),
+        ("supplier", "B.csv", 1, 0, good, "imported", 1, 0, 1, 1),
+        ("supplier", "b.csv", 3, 2, mixed, "resent", 0, 0, None, None),
+        ("supplier", "b.csv", 2, 1, good, "imported", 1, 0, 4, 4),
+        ("supplier", "b.csv", 4, 3, good + "\n", "imported", 1, 0, 5, 5),
+        ("supplier", "_../a b*~%41:=é", 1, 4, good, "imported", 1, 0, 7, 7),
+        ("supplier", "", 1, 4, good, "imported", 1, 0, 6, 6),
+        ("supplier", long + "b", 1, 5, good, "imported", 1, 0, 9, 9),
+        ("supplier", long + "a", 1, 5, good, "imported", 1, 0, 8, 8),
+        ("customer", "b.csv", 1, 0, "", "imported", 0, 0, None, None),
+        ("Supplier", "b.csv", 1, 0, good, "unknown_entity", 0, 0, None, None),
+    ]
+    expected = [(*row[:3], DAY + timedelta(row[3]), *row[4:]) for row in expected]
+    files = [dict(zip(SCHEMAS["import_files"].names, (n, *row[:2], *row[3:5]))) for n, row in enumerate(expected)]
+    accounts = import_named_files(either_spark, write_tables(tmp_path, {"import_files": files}))
+    assert tuples(accounts) == sorted(row[:4] + row[5:] for row in expected)
 
 
 def test_a_file_larger_than_the_readers_buffer_is_checked_throughout(spark, tmp_path):

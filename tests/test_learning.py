@@ -6,16 +6,19 @@ from datetime import date, timedelta
 from string import ascii_lowercase
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from kinfold.learning import candidates, matcher, trust, weights
+from kinfold.learning import candidates, features, matcher, trust, weights
+from kinfold.limits import TILE_SIDE
 from kinfold.model import CUSTOMER
+from kinfold.operators.loading import standardize
 from kinfold.plans.resolution import loaded
 from kinfold.sources.inputs import Inputs
 from kinfold.sources.warehouse import Warehouse
 from tests import by_hand
 from tests.helpers import frame, on_tables, tuples
-from tests.made_up import person
+from tests.made_up import person, write_tables
 
 
 def pair(label: dict) -> tuple[int, int]:
@@ -34,7 +37,7 @@ def test_matcher_is_right_on_held_out_pairs(tables, result, folders):
     assert len(right) >= 200 and np.mean(right) >= 0.88
 
 
-@on_tables("learned_match_scores", "odd")
+@on_tables("learned_match_scores", "odd", "crowded")
 def test_matcher_scores_each_held_out_label_whichever_way_round(tables, result, folders):
     held_out = [label["label_id"] for label in usable_labels(folders[tables]) if label["held_out"]]
     assert sorted(row["label_id"] for row in result) == sorted(held_out)
@@ -68,14 +71,14 @@ def test_scores_without_labels_rank_true_pairs_higher(spark, folders):
     assert weight["email_address", "same"] > 0 > weight["email_address", "different"]
 
 
-@on_tables("unsupervised_match_scores", "odd")
+@on_tables("unsupervised_match_scores", "odd", "crowded")
 def test_every_matched_pair_gets_a_score(tables, result, folders):
     pairs = {match[:2] for match in by_hand.first_cycle(folders[tables]).matches}
     assert sorted((row["matched_id_1"], row["matched_id_2"]) for row in result) == sorted(pairs)
     assert all(0 <= row["score"] <= 1 for row in result)
 
 
-@on_tables("learned_candidate_rules", "medium", "odd")
+@on_tables("learned_candidate_rules", "medium", "odd", "crowded")
 def test_candidates_stay_within_their_budget(tables, result, folders):
     pairs = {(row["matched_id_1"], row["matched_id_2"]) for row in result}
     assert len(pairs) == len(result) and all(one < other for one, other in pairs)
@@ -95,7 +98,7 @@ def test_a_condition_that_costs_too_much_gives_way_to_a_narrower_one():
     assert candidates.choose_conditions(costs, agreements, 100) == [(("name", "born"), 9), (("phone",), 2)]
 
 
-@on_tables("learned_review_queue", "medium", "odd")
+@on_tables("learned_review_queue", "medium", "odd", "crowded")
 def test_review_queue_holds_unjudged_doubtful_pairs_best_first(tables, result, folders):
     queue = sorted(result, key=lambda row: row["queue_rank"])
     pairs = {(row["matched_id_1"], row["matched_id_2"]) for row in queue}
@@ -105,6 +108,24 @@ def test_review_queue_holds_unjudged_doubtful_pairs_best_first(tables, result, f
     assert np.mean([abs(row["score"] - 0.5) for row in queue[:20]]) < 0.25
 
 
+def test_review_queue_is_the_same_under_any_limits(spark, tight_spark, folders):
+    roomy = spark.newSession()
+    roomy.conf.set(TILE_SIDE.setting, 40_000)
+    queues = [tuples(matcher.learned_review_queue(each, folders["crowded"])) for each in (spark, tight_spark, roomy)]
+    assert len(queues[0]) == 100 and queues[0] == queues[1] == queues[2]
+
+
+@pytest.mark.parametrize("times", [1, 4, 50])
+def test_fillers_are_found_however_often_the_rows_repeat(spark, folders, times):
+    repeated = loaded(spark, folders["medium"], CUSTOMER).withColumn("copy", F.explode(F.array_repeat(F.lit(0), times)))
+    assert features.find_fillers(standardize(repeated)) == {
+        "email_address": ["none@noreply.invalid"],
+        "phone_number": [],
+        "address": ["no fixed address"],
+        "date_of_birth": ["1900-01-01"],
+    }
+
+
 def test_answering_the_queue_teaches_the_matcher_what_it_lacked(spark):
     # Each made-up person has a copy, a record after moving house, a twin and a namesake.
     chance, people = random.Random(0), []
@@ -159,18 +180,44 @@ def test_trust_recovers_how_often_each_source_errs(either_spark):
     assert len(chosen) == 301 and chosen.count(("right",)) >= 0.97 * len(chosen)
 
 
-@on_tables("learned_source_trust", "small", "odd")
+@on_tables("learned_source_trust", "small", "odd", "crowded")
 def test_trust_is_a_share_per_source_and_attribute(result):
     assert len({(row["source_system"], row["attribute"]) for row in result}) == len(result)
     assert {row["attribute"] for row in result} == set(by_hand.ATTRIBUTES)
     assert all(0 < row["trust"] < 1 and row["people"] > 0 for row in result)
 
 
-@on_tables("trusted_golden_records", "odd")
+@on_tables("trusted_golden_records", "odd", "crowded")
 def test_trusted_values_are_some_members_own(tables, result, folders):
     cycle = by_hand.first_cycle(folders[tables])
     group = by_hand.groups(cycle.customers, cycle.links)
     assert sorted(row["cluster_id"] for row in result) == sorted(set(map(min, group.values())))
     for row in result:
         for name in by_hand.ATTRIBUTES:
-            assert row[name] in ({cycle.customers[each][name] for each in group[row["cluster_id"]]} - {None} or {None})
+            values = {cycle.customers[each][name] for each in group[row["cluster_id"]]}
+            assert row[name] in (values - {None, " "} or {None})
+
+
+@on_tables("learned_source_trust", "medium")
+def test_stray_spellings_of_a_source_are_not_sources(result):
+    sources = ["CRM", "Call Centre", "Social", "Store", "Webshop"]
+    assert sorted(row["source_system"] for row in result) == sorted(sources * len(by_hand.ATTRIBUTES))
+
+
+def test_a_real_value_beats_any_number_of_fillers_and_blanks(either_spark, tmp_path):
+    stock = {"address": "No fixed address", "date_of_birth": date(1900, 1, 1)}
+    real = {
+        "address": "1 Elm St", "date_of_birth": date(1980, 2, 3), "email_address": "a@mail.example", "country": "Avalon"
+    }
+    people = [person(number, "Ann", "Lee", **stock, email_address="broken", country="\t") for number in range(3)]
+    people += [person(3, "Ann", "Lee", **real)]
+    people += [
+        person(number, "Bob", "Fox", address=text) for number, text in enumerate(["1 Ash", "2 Oak Rd", "2 oak road"], 4)
+    ]
+    people += [person(number, name, name, **stock) for number, name in enumerate(["Cy", "Di", "Ed", "Flo", "Gil"], 7)]
+    golden = trust.trusted_golden_records(either_spark, write_tables(tmp_path, {"stg_customer": people}))
+    assert tuples(golden.where("cluster_id <= 7"), "cluster_id", *real) == [
+        (0, *real.values()),
+        (4, "2 Oak Rd", None, None, None),
+        (7, *stock.values(), None, None),
+    ]

@@ -6,11 +6,12 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from kinfold.model import SALES
 from kinfold.operators.lookup import Lookup
 from kinfold.sources.warehouse import Warehouse
-from kinfold.streaming import customers, sales
+from kinfold.streaming import customers, golden, sales
 from kinfold.streaming.replay import catch_up
 from tests.helpers import frame, tuples
 from tests.made_up import DAY, person, staged
@@ -83,3 +84,21 @@ def test_a_sale_waits_is_released_and_turns_out_not_to_have_been_early(spark, tm
     assert early_sales() == [("released", 90)]
     people.send(person(2, customer_id="c"))
     assert early_sales() == []
+
+
+def test_an_edit_splits_one_person_and_joins_another(spark, tmp_path):
+    feed, decisions = Feed(spark, tmp_path, "stg_customer"), frame(spark, "review_decisions", [])
+
+    def job(warehouse, rows):
+        return golden.keep_people_current(warehouse, rows.withColumn("delivery", F.lit(1)), decisions)
+
+    def people() -> list[tuple]:
+        return tuples(restart(spark, tmp_path, job, feed).read(golden.PEOPLE), "cluster_id", "cluster_size", "address")
+
+    bridge = person(2, "Ann", phone_number="1", address="1 Elm")
+    feed.send(
+        person(1, "Ann", phone_number="1"), bridge, person(3, "Ann", address="1 Elm"), person(4, "Ann", address="2 Oak")
+    )
+    assert people() == [(1, 3, "1 Elm"), (4, 1, "2 Oak")]
+    feed.send(person(2, "Ann", address="2 Oak", updated_date=DAY + timedelta(1)))
+    assert people() == [(1, 1, None), (2, 2, "2 Oak"), (3, 1, "1 Elm")]

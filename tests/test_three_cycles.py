@@ -25,7 +25,7 @@ def masters_after_each_cycle(folder: str) -> list[by_hand.Records]:
     return masters[1:]
 
 
-@on_tables("resume_stopped_cycles", "small", "odd")
+@on_tables("resume_stopped_cycles", "small", "odd", "crowded")
 def test_resumed_cycles_end_like_cycles_never_stopped(tables, result, folders):
     folder = folders[tables]
     masters = sorted(masters_after_each_cycle(folder)[-1].values(), key=lambda master: master["master_id"])
@@ -36,7 +36,7 @@ def test_resumed_cycles_end_like_cycles_never_stopped(tables, result, folders):
     assert bag(result) == bag({**master, "sale_count": sold[master["master_id"]]} for master in masters)
 
 
-@on_tables("master_history", "small", "odd")
+@on_tables("master_history", "small", "odd", "crowded")
 def test_history_has_one_version_per_run_of_equal_attributes(tables, result, folders):
     versions, current = [], {}
     for number, masters in enumerate(masters_after_each_cycle(folders[tables]), start=1):
