@@ -1,7 +1,8 @@
 """Looking inside clusters: shortest chains, weak links, and splits that honour rejections.
 
 Nearly all clusters are small, and are solved many to a task after a single shuffle. Clusters above a checked
-size get the same answer from joins alone, so no task ever holds one.
+size get the same answer from joins alone, so no task ever holds one. There, runs of records with two links
+are crossed by doubling, so a long chain costs a logarithmic number of passes.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.functions.columns import rows_of
 from kinfold.limits import SMALL_CLUSTER_LINKS
 from kinfold.model import PAIR
 from kinfold.operators import graph_tasks
-from kinfold.operators.blocks import block_pairs
+from kinfold.operators.blocks import Blocks, block_pairs
 from kinfold.operators.components import between_clusters, linked_clusters
 from kinfold.operators.lookup import Lookup
 from kinfold.operators.matching import in_id_order, in_pair_order, member_pairs
@@ -32,9 +34,8 @@ def _by_size(clusters: DataFrame, link_counts: DataFrame) -> tuple[DataFrame, Da
     return marked.where(F.col("count").isNull()).drop("count"), pin(marked.dropna().drop("count"))
 
 
-def _linked_by_size(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    clusters = linked_clusters(links)
-    return _by_size(clusters, _within(links, clusters).groupBy("cluster_id").count())
+def _linked_by_size(clusters: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    return _by_size(clusters, _within(entries, clusters).groupBy("cluster_id").count())
 
 
 def _within(links: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -50,34 +51,84 @@ def _solve(links: DataFrame, entry: Column, solver: graph_tasks.Solver, *results
     )
 
 
-def _levels(members: DataFrame, rejected: DataFrame, clusters: DataFrame) -> list[DataFrame]:
-    """A breadth-first walk from each cluster's first record: one table of (id, via_id) per distance.
+def _both_ways(links: DataFrame) -> DataFrame:
+    one, other = map(F.col, PAIR)
+    return links.select(rows_of([{"id": one, "via_id": other}, {"id": other, "via_id": one}]))
 
-    The walk steps from block to block, so a crowded block costs its members rather than its pairs.
+
+def _runs(links: DataFrame, passing: DataFrame) -> DataFrame:
+    """(id, via_id, end, length): where the way from id through via_id leaves the `passing` records, if it does.
+
+    A passing record has two links at most. Each pass joins a way to its continuation, which doubles its length.
     """
-    members = spool(members.join(clusters, "id", "left_semi"))
-    firsts = clusters.where(F.col("id") == F.col("cluster_id"))
-    levels = [spool(firsts.select("id", F.lit(None).cast("long").alias("via_id")))]
+    flags = passing.select("id", F.lit(True))
+    ways = spool(
+        _both_ways(links)
+        .join(flags.toDF("id", "is_passing"), "id", "left")
+        .join(flags.toDF("via_id", "is_open"), "via_id", "left")
+        .where("is_passing OR is_open")
+        .select("id", "via_id", "via_id", "id", F.lit(1), F.col("is_open").isNotNull())
+        .toDF("id", "via_id", "end", "before_end", "length", "is_open")
+    )
+    while not ways.where("is_open").isEmpty():
+        so_far = ways.where("is_open").drop("is_open").toDF("start", "first_step", "id", "came_from", "so_far")
+        onward = so_far.join(ways, "id").where(F.col("via_id") != F.col("came_from"))
+        longer = onward.select("start", "first_step", "end", "before_end", F.col("so_far") + F.col("length"), "is_open")
+        ways = spool(ways.where(~F.col("is_open")).union(longer))
+    return ways.select("id", "via_id", "end", "length")
+
+
+def _neighbours(members: DataFrame, rejected: DataFrame, level: DataFrame, seen: DataFrame) -> DataFrame:
+    """(id, via_id) for the unseen records next to a level, including each one's smallest via_id.
+
+    This steps from block to block, so a crowded block costs its members rather than its pairs.
+    """
+    doors = members.where("is_right").join(level, "id", "left_semi").select("block", F.col("id").alias("via_id"))
+    first_door = Lookup(doors.groupBy("block").agg(F.min("via_id").alias("via_id")), "block")
+    unseen, pair = members.where("is_left").join(seen, "id", "left_anti"), in_pair_order("id", "via_id")
+    tried = mark_rejected(first_door.attach(unseen, "inner").select("*", *pair), rejected)
+    retried = tried.where("is_rejected").select("block", "id", "rule_number").join(doors, "block")
+    reached = tried.where(~F.col("is_rejected")).select("id", "via_id")
+    return reached.union(standing(retried.select("*", *pair), rejected).select("id", "via_id"))
+
+
+def _walk(members: DataFrame, rejected: DataFrame, links: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(id, hops, via_id) from each cluster's first record. Only distances at which ways branch take a pass."""
+    members, links = spool(members.join(clusters, "id", "left_semi")), _within(links, clusters)
+    firsts, crowded = clusters.where(F.col("id") == F.col("cluster_id")).select("id"), Blocks(members).crowded
+    branching = firsts if crowded is None else firsts.union(crowded.select("id"))
+    passing = spool(pair_ids(links).groupBy("id").count().where("count <= 2").join(branching, "id", "left_anti"))
+    runs, members = _runs(links, passing), spool(members.join(passing, "id", "left_anti"))
+
+    hops, nobody = 0, F.lit(None).cast("long")
+    levels = [spool(firsts.withColumns({"via_id": nobody, "hops": F.lit(0)}))]
+    # The runs into records not reached yet. One has its `hops` as soon as its other end is reached.
+    pending = runs.join(passing, "id", "left_anti").withColumn("hops", nobody)
     while True:
-        doors = members.where("is_right").join(levels[-1], "id", "left_semi")
-        doors = doors.select("block", F.col("id").alias("via_id"))
-        first_door = Lookup(doors.groupBy("block").agg(F.min("via_id").alias("via_id")), "block")
         # A neighbour of the last level lies in that level, the one before it, or the next.
-        unseen = members.where("is_left").join(reduce(DataFrame.union, levels[-2:]), "id", "left_anti")
-        pair = in_pair_order("id", "via_id")
-        tried = mark_rejected(first_door.attach(unseen, "inner").select("*", *pair), rejected)
-        retried = tried.where("is_rejected").select("block", "id", "rule_number").join(doors, "block")
-        reached = tried.where(~F.col("is_rejected")).select("id", "via_id")
-        reached = reached.union(standing(retried.select("*", *pair), rejected).select("id", "via_id"))
-        level = spool(reached.groupBy("id").agg(F.min("via_id").alias("via_id")))
-        if level.isEmpty():
-            return levels
-        levels.append(level)
+        near = _neighbours(members, rejected, levels[-1], reduce(DataFrame.union, levels[-2:]))
+        pending = spool(
+            pending.join(levels[-1], "id", "left_anti")
+            .join(levels[-1].select("id", "hops").toDF("end", "end_hops"), "end", "left")
+            .withColumn("hops", F.coalesce("hops", F.col("end_hops") + F.col("length")))
+            .drop("end_hops")
+            .unionByName(near.withColumn("hops", F.lit(hops + 1)), allowMissingColumns=True)
+        )
+        if (hops := pending.agg(F.min("hops")).first()[0]) is None:
+            break
+        level = pending.where(F.col("hops") == hops).groupBy("id").agg(F.min("via_id").alias("via_id"))
+        levels.append(spool(level.withColumn("hops", F.lit(hops))))
+
+    reached = reduce(DataFrame.union, levels)
+    ways = runs.join(passing, "id", "left_semi").join(reached.select("id", "hops").toDF("end", "hops"), "end")
+    shortest = F.min(F.struct((F.col("hops") + F.col("length")).alias("hops"), "via_id")).alias("way")
+    return reached.unionByName(ways.groupBy("id").agg(shortest).select("id", "way.*"))
 
 
 def shortest_chains(members: DataFrame, rejected: DataFrame) -> DataFrame:
     """For every linked record, its `hops` from the cluster's first record and the neighbour on the way."""
-    clusters = linked_clusters(spanning_pairs(members, rejected))
+    spanning = pin(spanning_pairs(members, rejected))
+    clusters = linked_clusters(spanning)
     pair_counts = (
         members.join(clusters, "id")
         .groupBy("cluster_id", "block")
@@ -94,38 +145,40 @@ def shortest_chains(members: DataFrame, rejected: DataFrame) -> DataFrame:
     links = links.withColumnRenamed("cluster_id_1", "cluster_id")
     chains = _solve(links, F.array(*PAIR), graph_tasks.shortest_chains, "id", "hops", "via_id")
     if large is not None:
-        levels = [level.withColumn("hops", F.lit(n)) for n, level in enumerate(_levels(members, rejected, large))]
-        chains = chains.unionByName(reduce(DataFrame.union, levels).join(large.drop("cluster_size"), "id"))
+        chains = chains.unionByName(_walk(members, rejected, spanning, large).join(large.drop("cluster_size"), "id"))
     return chains.select("id", "cluster_id", F.col("hops").cast("int"), "via_id")
 
 
-def _bridges_by_joins(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _bridges_by_joins(links: DataFrame, walk: DataFrame) -> DataFrame:
     """(id, via_id, side_size) for the steps of a walk that lie on no cycle.
 
-    Every link outside the walk closes a cycle. From the deepest level up, both its ends are lifted towards
-    the first record until they meet, and the steps they pass are on that cycle.
+    Every link outside the walk marks both its ends with a 128-bit hash. The marks behind a step cancel out exactly if
+    no such link leads around it (Pritchard and Thurimella 2011). Each pass doubles how far behind a record is summed.
     """
-    steps = reduce(DataFrame.union, levels[1:])
-    cycles = spool(links.join(steps.select(*in_pair_order("id", "via_id")), list(PAIR), "left_anti"))
-    below, found = None, []
-    for level in reversed(levels[1:]):
-        sizes = level.select("id", F.lit(1).cast("long").alias("side_size"))
-        if below is not None:
-            sizes = sizes.union(below.select("via_id", "side_size"))
-        below = spool(level.join(sizes.groupBy("id").agg(F.sum("side_size").alias("side_size")), "id"))
-        found.append(below.join(pair_ids(cycles).distinct(), "id", "left_anti"))
-        cycles = spool(between_clusters(cycles, level.withColumnRenamed("via_id", "cluster_id")).distinct())
-    return reduce(DataFrame.union, found)
+    steps, names = spool(walk.dropna().select("id", "via_id")), ("high_mark", "low_mark")
+    outside = links.join(steps.select(*in_pair_order("id", "via_id")), list(PAIR), "left_anti")
+    marks = pair_ids(outside.withColumns({name: F.xxhash64(F.lit(name), *PAIR) for name in names}), *names)
+    totals = F.max("ahead"), F.sum("side_size"), *(F.zeroifnull(F.bit_xor(name)) for name in names)
+
+    def summed(rows: DataFrame, more: DataFrame) -> DataFrame:
+        return spool(rows.unionByName(more, True).groupBy("id").agg(*totals).toDF("id", "ahead", "side_size", *names))
+
+    behind = summed(steps.toDF("id", "ahead").withColumn("side_size", F.lit(1)), marks)
+    while not (handing := behind.dropna(subset=["ahead"])).isEmpty():
+        jumps = Lookup(behind.select("id", "ahead").toDF("ahead", "further"), "ahead")
+        moved = jumps.attach(behind).drop("ahead").withColumnRenamed("further", "ahead")
+        behind = summed(moved, handing.drop("id").withColumnRenamed("ahead", "id"))
+    return steps.join(behind.where("high_mark = 0 AND low_mark = 0").select("id", "side_size"), "id")
 
 
 def weak_links(members: DataFrame, rejected: DataFrame, smallest_side: int = 2) -> DataFrame:
     """The links whose removal alone would split a cluster, with the number of records on either side."""
     links = pin(spanning_pairs(members, rejected))
-    small, large = _linked_by_size(links)
+    small, large = _linked_by_size(linked_clusters(links).where(F.col("cluster_size") >= 2 * smallest_side), links)
     results = ("id", "via_id", "side_size", "cluster_size")
     found = _solve(_within(links, small), F.array(*PAIR), graph_tasks.bridges, *results)
     if large is not None:
-        by_joins = _bridges_by_joins(_within(links, large).select(*PAIR), _levels(members, rejected, large))
+        by_joins = _bridges_by_joins(_within(links, large).select(*PAIR), _walk(members, rejected, links, large))
         found = found.unionByName(by_joins.join(large, "id"))
     own, other = F.col("side_size"), F.col("cluster_size") - F.col("side_size")
     is_first = F.col("id") < F.col("via_id")
@@ -161,9 +214,9 @@ def join_unless_forbidden(links: DataFrame, forbidden: DataFrame) -> DataFrame:
     """
     links, taken = spool(links), []
     while True:
-        small, large = _linked_by_size(links)
-        barred = forbidden.withColumn("turn", F.array().cast("array<long>"))
-        listed = _within(links.unionByName(barred), small)
+        entries = links.unionByName(forbidden.withColumn("turn", F.array().cast("array<long>")))
+        small, large = _linked_by_size(linked_clusters(links), entries)
+        listed = _within(entries, small)
         entry = F.concat(F.array(F.least(F.array_size("turn"), F.lit(1)).cast("long")), "turn", F.array(*PAIR))
         groups = _solve(listed, entry, graph_tasks.join_unless_forbidden, "id", "group_id")
         taken.append(groups.select(*in_pair_order("id", "group_id")).where(in_id_order()))

@@ -12,6 +12,7 @@ from kinfold.model import PAIR, SALES
 from kinfold.operators import cluster_shapes, components, review
 from kinfold.operators.blocks import Blocks, block_pairs, on_sides
 from kinfold.operators.copies import twins
+from kinfold.operators.lookup import having_keys
 from kinfold.operators.matching import block_members, find_spellings, in_id_order, member_pairs
 from kinfold.operators.survivorship import group_values
 from kinfold.operators.thinning import spanning_pairs
@@ -113,8 +114,13 @@ def separated_clusters(resolution: Resolution) -> DataFrame:
     """Clusters that never hold both records of a pair with a rejected match, not even through a third.
 
     Links are taken by number of rules descending and then by ids; one that would unite such a pair is skipped.
+    Their order matters only in the plain clusters that hold such a pair, so the others stay as they are.
     """
-    forbidden, members = resolution.rejected_matches.select(*PAIR).distinct(), Blocks(resolution.block_members).members
+    spanning = pin(spanning_pairs(resolution.block_members, resolution.rejections))
+    plain, forbidden = pin(components.linked_clusters(spanning)), resolution.rejected_matches.select(*PAIR).distinct()
+    ends = review.pair_ids(forbidden, *PAIR).join(plain, "id").groupBy(*PAIR, "cluster_id").count()
+    torn = pin(having_keys(plain, ends.where(F.col("count") == 2).select("cluster_id")).select("id"))
+    members = Blocks(pin(resolution.block_members.join(torn, "id", "left_semi"))).members
     # A twin that no rejection names always follows the first of its kind, so only that one needs links.
     followers = pin(twins(members.join(review.pair_ids(forbidden), "id", "left_anti")))
     links = (
@@ -125,7 +131,8 @@ def separated_clusters(resolution: Resolution) -> DataFrame:
         .join(forbidden, list(PAIR), "left_anti")
     )
     taken = cluster_shapes.join_unless_forbidden(links, forbidden)
-    return components.clusters(resolution.records, taken.union(followers))
+    whole = plain.join(torn, "id", "left_anti").select("cluster_id", "id")
+    return components.clusters(resolution.records, taken.union(followers).union(whole))
 
 
 @job

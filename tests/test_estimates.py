@@ -1,22 +1,27 @@
 """Estimates and samples against exact counts."""
 
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 from math import ceil
 
 import pytest
 
+from kinfold.model import PAIR
+from kinfold.operators.matching import block_members
+from kinfold.operators.sampling import sample_matches
 from kinfold.plans.estimates import WATCHED_COLUMNS
 from kinfold.plans.reviews import review_sample
+from kinfold.rules import rules_from_config
 from tests import by_hand, made_up
-from tests.helpers import defined, on_tables, tuples
+from tests.helpers import defined, frame, on_tables, tuples
 
 
 def close_to(count: int):
     return pytest.approx(count, rel=0.05, abs=2)
 
 
-@on_tables("approx_distinct_keys", "medium", "odd", "empty")
+@on_tables("approx_distinct_keys", "medium", "odd", "crowded", "empty")
 def test_distinct_counts(tables, result, folders):
     customers = defined("cleanse_load_customers", folders[tables])
     assert len(result) == 7 * len({None, *(row["source_system"] for row in customers)})
@@ -26,7 +31,7 @@ def test_distinct_counts(tables, result, folders):
         assert (estimate["value_count"], estimate["distinct_estimate"]) == (len(values), close_to(len(set(values))))
 
 
-@on_tables("approx_frequent_values", "medium", "odd")
+@on_tables("approx_frequent_values", "medium", "odd", "crowded")
 def test_frequent_values(tables, result, folders):
     for entity, columns in WATCHED_COLUMNS.items():
         rows = by_hand.load(by_hand.table(folders[tables], f"stg_{entity.name}"), {}, entity.key).values()
@@ -54,7 +59,7 @@ def test_whole_record_matches(tables, result, folders):
     assert all(score < 1 for _, _, score, _ in expected - found)
 
 
-@on_tables("approx_spend_quantiles", "medium", "odd")
+@on_tables("approx_spend_quantiles", "medium", "odd", "crowded")
 def test_spend_quantiles(tables, result, folders):
     amounts = defaultdict(list)
     for row in defined("master_sales_summary", folders[tables]):
@@ -67,7 +72,7 @@ def test_spend_quantiles(tables, result, folders):
         assert 100 * sum(amount < level for amount in spent) <= (percent + 1) * len(spent)
 
 
-@on_tables("approx_active_masters", "small", "odd")
+@on_tables("approx_active_masters", "small", "odd", "crowded")
 def test_active_masters(tables, result, folders):
     sales = [sale for sale in defined("link_sales_to_masters", folders[tables]) if sale["transaction_date"]]
     assert sorted(row["transaction_date"] for row in result) == sorted({sale["transaction_date"] for sale in sales})
@@ -77,7 +82,7 @@ def test_active_masters(tables, result, folders):
         assert (row["sale_count"], row["active_estimate"]) == (len(buyers), close_to(len(set(buyers))))
 
 
-@on_tables("review_sample", "odd")
+@on_tables("review_sample", "odd", "crowded")
 def test_sample_is_stratified_and_ignores_row_order(tables, result, folders, spark, tmp_path):
     strata = defaultdict(set)
     for row in defined("reviewed_pairs", folders[tables]):
@@ -97,3 +102,15 @@ def test_a_sample_as_large_as_the_data_holds_every_pair_once(tight_spark, folder
     columns = ("rule_set", "matched_id_1", "matched_id_2")
     pairs = defined("reviewed_pairs", folders["crowded"])
     assert tuples(drawn, *columns) == sorted(tuple(row[name] for name in columns) for row in pairs)
+
+
+def test_every_pair_is_as_likely_to_be_drawn_whatever_its_records_other_matches(spark):
+    # Six pairs lie among four namesakes, and six stand alone.
+    names = ["a"] * 4 + list("bbccddeeffgg")
+    rules = rules_from_config({1: [["first_name"]]})
+    members = block_members(frame(spark, "stg_customer", list(map(made_up.person, range(16), names))), rules)
+    with ThreadPoolExecutor(6) as pool:
+        samples = pool.map(lambda seed: tuples(sample_matches(members, rules, 4, seed), *PAIR), range(45))
+        drawn = Counter(pair for sample in samples for pair in sample)
+    assert len(drawn) == 12 and sum((count - 15) ** 2 / 15 for count in drawn.values()) < 20
+    assert sum(count for (_, other), count in drawn.items() if other < 4) == pytest.approx(90, abs=15)

@@ -11,6 +11,23 @@ from kinfold.operators.numbering import number_rows, running_total
 from kinfold.sources.scratch import pin
 from tests.helpers import tuples
 
+PLANNED_JOBS = [
+    "import_customer_files",
+    "cleanse_load_sales",
+    "delta_load_customers",
+    "match_name_with_email_or_birth",
+    "match_fuzzy_names",
+    "find_customer_matches",
+    "golden_records",
+    "build_customer_master",
+    "link_sales_to_masters",
+    "merge_delta_into_master",
+    "customer_clusters",
+    "revenue_rollup",
+    "top_masters_by_country",
+    "stream_cleanse_customers",
+]
+
 
 def plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -62,7 +79,7 @@ def test_running_totals_carry_over_from_range_to_range(spark):
     assert tuples(running_total(rows, ["group"], [F.desc("id")], "count", counted)) == tuples(expected)
 
 
-@pytest.mark.parametrize("job", ["link_sales_to_masters", "top_masters_by_country"])
+@pytest.mark.parametrize("job", PLANNED_JOBS)
 def test_plans_join_on_keys_only(tight_spark, folders, monkeypatch, job):
     plans = []
 
