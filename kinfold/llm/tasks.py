@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -18,7 +19,7 @@ from pyspark.sql.types import BinaryType, StructType
 from kinfold.llm.corpus import whole_text
 from kinfold.llm.ragged import bounded_spans
 from kinfold.sources.folders import Folder
-from kinfold.sources.scratch import scratch_folder
+from kinfold.sources.scratch import passing_folder
 
 # A task's working memory is a fixed multiple of this, or of its longest value if that is larger.
 SLICE_BYTES = 3 * 2**20
@@ -64,7 +65,7 @@ def derive(rows: DataFrame, source: str, compute: Callable[[pa.Array], Columns],
     added = StructType.fromDDL(schema)
     is_binary = isinstance(rows.select(source).schema[0].dataType, BinaryType)
     value = F.coalesce(source, F.lit(b"")) if is_binary else whole_text(source)
-    given = rows.drop("_source").select("*", value.alias("_source")).drop(source, *added.names)
+    given = rows.select("*", value.alias(uuid.uuid4().hex)).drop(source, *added.names)
     fields = [*given.schema.fields[:-1], *added.fields]
 
     def task(batches: Batches) -> Iterator[Columns]:
@@ -87,6 +88,6 @@ def _ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = scratch_folder(spark, "code")
+        folder = passing_folder(spark, "code")
         Folder(spark, folder).publish_bytes(_ARCHIVE, content.getvalue())
         spark.sparkContext.addPyFile(f"{folder}/{_ARCHIVE}")
