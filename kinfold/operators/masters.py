@@ -35,7 +35,7 @@ _TELLING_MEMBERS = 4
 def _merged_texts() -> list[Column]:
     """Aggregates: a reference's distinct matches, by id descending and then by rule, as two lists."""
     step = F.struct(F.col("matched_id_2").alias("id"), (-F.col("rule_number")).alias("order"), "rule_number")
-    steps = F.sort_array(F.collect_set(step), asc=False)
+    steps = F.sort_array(F.collect_set(F.when(F.col("matched_id_2").isNotNull(), step)), asc=False)
     return [number_list(steps["id"]).alias("_ids"), number_list(steps["rule_number"]).alias("_rules")]
 
 
@@ -102,12 +102,20 @@ def sharing_a_member(pairs: DataFrame, masters: DataFrame) -> DataFrame:
     return pairs.where(settled).select(*PAIR).union(checked.select(*PAIR).distinct())
 
 
-def new_masters(matches: DataFrame, records: DataFrame, policy: Policy) -> DataFrame:
-    """An unnumbered master for every reference of the matches, starting from the reference's own values."""
+def new_masters(matches: DataFrame, records: DataFrame, policy: Policy, placed: DataFrame | None = None) -> DataFrame:
+    """An unnumbered master for every reference of the matches, starting from the reference's own values.
+
+    Given the ids that are `placed` in other masters, every other record without a match becomes a singleton.
+    """
+    pairs, is_merged = matches.select(*MATCH), F.col("_ids") != ""
+    if placed is not None:
+        pairs = pairs.unionByName(placed.union(matches.select("matched_id_2")).toDF("matched_id_1"), True)
+    lineage = {name: F.when(is_merged, text) for name, text in _first_lineage().items()}
     return (
         as_references(records, policy)
-        .join(best_offers(matches.select(*MATCH), records, policy, *_merged_texts()), "reference_id")
-        .withColumns({**surviving_values(policy), **_first_lineage()})
+        .join(best_offers(pairs, records, policy, *_merged_texts()), "reference_id", "left")
+        .where(is_merged if placed is None else is_merged | F.col("_ids").isNull())
+        .withColumns({**surviving_values(policy), **lineage})
         .select("reference_id", *LINEAGE, *policy.attributes)
     )
 

@@ -29,17 +29,16 @@ def locate_decisions(decisions: DataFrame, matches: DataFrame) -> DataFrame:
     entered = decisions.groupBy(*DECISION).agg(
         F.count("*").alias("times_entered"), F.max("decided_at").alias("last_decided_at")
     )
-    reference, matched, nothing = F.col("reference_id"), F.col("matched_id"), F.lit(None).cast("long")
-    forward, swapped, missed = (
-        {"preference": OUTCOMES.index(outcome), "outcome": outcome, **dict(zip(PAIR, ids))}
-        for outcome, ids in zip(OUTCOMES, [(reference, matched), (matched, reference), (nothing, nothing)])
-    )
-    hits = entered.select("*", rows_of([forward, swapped])).join(matches.select(*MATCH), list(MATCH))
+    ids = F.col("reference_id"), F.col("matched_id")
+    ways = ({"outcome": outcome, **dict(zip(PAIR, pair))} for outcome, pair in zip(OUTCOMES, [ids, ids[::-1]]))
+    hit = F.when(F.col("exists"), F.struct(F.array_position(F.lit(list(OUTCOMES)), F.col("outcome")), "outcome", *PAIR))
     return (
-        hits.unionByName(entered.select("*", rows_of([missed])))
+        entered.select("*", rows_of(ways))
+        .join(matches.select(*MATCH, F.lit(True).alias("exists")), list(MATCH), "left")
         .groupBy(*entered.columns)
-        .agg(F.min_by(F.struct("outcome", *PAIR), "preference").alias("best"))
-        .select(*entered.columns, "best.*")
+        .agg(F.min(hit).alias("best"))
+        .select(*entered.columns, *(f"best.{name}" for name in ("outcome", *PAIR)))
+        .fillna({"outcome": NOT_FOUND})
     )
 
 

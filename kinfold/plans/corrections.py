@@ -51,14 +51,16 @@ def unmerge(cycle: Cycle, policy: Policy, decisions: DataFrame) -> DataFrame:
     written = repairs.where(~is_deleted).join(
         affected["master_id", "created_date", "created_cycle"], "master_id", "left"
     )
+    last_match_id = highest(history, "id")
     closed = {
-        "id": F.monotonically_increasing_id() + highest(history, "id") + 1,
+        "id": F.monotonically_increasing_id() + last_match_id + 1,
         "to_be_merged": F.lit(False),
         "created_date": moment(cycle.time),
     }
     found = replayed.matches.join(history, list(MATCH), "left_anti").withColumns(closed)
     with cycle.step(name, "close") as change:
-        change.upsert(policy.match_table, withdrawn.unionByName(found), ["id"], cycles.DONE)
+        recorded = change.upsert(policy.match_table, withdrawn.unionByName(found), ["id"], cycles.DONE)
+        change.progress[cycles.LAST_ID.format(policy.match_table)] = max(last_match_id, highest(recorded, "id"))
         _rewrite_masters(change, cycle, policy, written, repairs.where(is_deleted))
         change.progress[cycles.LINKED.format(name)] = 0
     if name == CUSTOMER.name and warehouse.has(cycles.LINKED_SALES):
@@ -79,7 +81,8 @@ def fold_duplicates(cycle: Cycle, policy: Policy, decisions: DataFrame | None =
     _require_between_cycles(cycle, name)
     stored, records = warehouse.read(policy.master_table), warehouse.read(name)
     golden = masters.comparable_masters(stored, records, policy.rules)
-    links = spanning_pairs(block_members(golden, policy.rules), decisions and review.rejections(decisions))
+    rejected = None if decisions is None else review.rejections(decisions)
+    links = spanning_pairs(block_members(golden, policy.rules), rejected)
     groups = linked_clusters(links).select(F.col("id").alias("reference_id"), "cluster_id")
     grouped, survives = pin(stored.join(groups, "reference_id")), F.col("reference_id") == F.col("cluster_id")
     survivors, retired = grouped.where(survives), grouped.where(~survives)
@@ -116,9 +119,10 @@ def _require_between_cycles(cycle: Cycle, name: str) -> None:
 
 
 def _rewrite_masters(change: Change, cycle: Cycle, policy: Policy, written: DataFrame, removed: DataFrame) -> None:
-    change.upsert(policy.master_table, cycle.stamped(written, policy), ["master_id"])
+    written = change.upsert(policy.master_table, cycle.stamped(written, policy), ["master_id"])
     change.delete(policy.master_table, removed.select("master_id"))
-    change.progress[cycles.RETIRED.format(policy.entity.name)] = cycle.last_master_id(policy)
+    last_id = max(cycle.last_master_id(policy), highest(written, "master_id"))
+    change.progress[cycles.LAST_ID.format(policy.master_table)] = last_id
 
 
 def _as_masters(repairs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import moment
@@ -29,20 +29,21 @@ from kinfold.operators.numbering import highest
 from kinfold.policies import CUSTOMERS, MASTER_SOURCE, Policy
 from kinfold.rules import MatchRule, RuleError
 from kinfold.session import side_by_side
-from kinfold.sources.scratch import pin
+from kinfold.sources.scratch import pin, pin_counted
 from kinfold.sources.warehouse import Change, Warehouse
 
 STEPS = ("load", "match", "review", "merge", "close", "link")
 OPEN, DONE = "open", "done"
 LINKED_SALES, CUSTOMER_KEYS = "linked_sales", "customer_keys"
 
-# Notes in a warehouse's progress, each about one entity.
+# Notes in a warehouse's progress, each about one entity or table.
 CLOSED = "last closed cycle of {}"
 LINKED = "cycle of {} whose masters the stored keys follow"
 EDITED = "last cycle with edits of {}"
 FAILED_RULES = "rules that failed on {}"
 GROWN = "cycles that let singletons of {} grow"
-RETIRED = "highest master id of {} when some were removed"
+LAST_ID = "highest id ever given in {}"
+FOUNDING = "last cycle that compared the records of {} with each other"
 
 _log = logging.getLogger(__name__)
 
@@ -109,7 +110,8 @@ class Cycle:
         if decisions is not None:
             actions["review"] = lambda: self.review(policy, decisions)
         for step in STEPS[: STEPS.index(stop_after) + 1]:
-            if step == "match" or step in actions and not self.is_done(entity.name, step):
+            is_due = not self.is_done(entity.name, step) or step == "match" and self.failed_rules(entity.name)
+            if step in actions and is_due:
                 actions[step]()
 
     def is_done(self, table: str, step: str) -> bool:
@@ -171,9 +173,9 @@ class Cycle:
         if not rules:
             return
         records, waiting = self.warehouse.read(name), self.warehouse.read(name, [OPEN])
-        golden, edited, history = self._stored(policy.master_table), None, self._stored(policy.match_table)
-        first_id = 1 if history is None else highest(history, "id") + 1
-        is_first = golden is None or golden.isEmpty()
+        first_id, is_first = self._last_id(policy.match_table, "id") + 1, not self.last_master_id(policy)
+        has_edits = not is_first and self.noted(EDITED, name) > self.noted(CLOSED, name)
+        edited = self._refresh_masters(policy) if has_edits else None
 
         def find(rules: Sequence[MatchRule]) -> DataFrame:
             if is_first:
@@ -194,10 +196,12 @@ class Cycle:
                 F.lit(self.number).alias("cycle"),
                 moment(self.time).alias("created_date"),
             )
-            change.append(policy.match_table, rows, OPEN)
+            written = Observation()
+            change.append(policy.match_table, rows.observe(written, F.max("id").alias("last")), OPEN)
+            change.progress[LAST_ID.format(policy.match_table)] = written.get.get("last") or first_id - 1
+            if is_first:
+                change.progress[FOUNDING.format(name)] = self.number
 
-        if not is_first and self.noted(EDITED, name) > self.noted(CLOSED, name):
-            edited = self._refresh_masters(policy)
         with self.step(name, "match") as change:
             failed = []
             try:
@@ -248,8 +252,8 @@ class Cycle:
         if not skip_failed_rules:
             self._require_all_rules(name)
         with self.step(name, "merge") as change:
-            matches, waiting = (self.warehouse.read(table, [OPEN]) for table in (policy.match_table, name))
-            self._merge(change, policy, matches, waiting, grow_singletons)
+            matches = self.warehouse.read(policy.match_table, [OPEN])
+            self._merge(change, policy, matches, place_all=True, grow_singletons=grow_singletons)
             if grow_singletons:
                 change.progress[GROWN.format(name)] = [*self.noted(GROWN, name, []), self.number]
 
@@ -269,7 +273,7 @@ class Cycle:
             waiting = waiting.join(closing, F.col(side) == F.col(f"_served_{side}"), "left")
         closed_by = F.least(*(f"_served_{side}" for side in PAIR))
         with self.step(policy.entity.name, "match") as change:
-            self._merge(change, policy, chosen)
+            self._merge(change, policy, chosen, place_all=False)
             self._replace_open_matches(change, policy, waiting, closed_by.isNull())
         counts = waiting.groupBy(closed_by.alias("reference_id")).agg(F.count("*").alias("closed_matches"))
         return requests.join(counts, "reference_id", "left").select(
@@ -332,8 +336,7 @@ class Cycle:
 
     def last_master_id(self, policy: Policy) -> int:
         """The highest master_id that was ever given, so that none is given twice."""
-        stored = self._stored(policy.master_table)
-        return 0 if stored is None else max(highest(stored, "master_id"), self.noted(RETIRED, policy.entity.name))
+        return self._last_id(policy.master_table, "master_id")
 
     def stamped(self, changed: DataFrame, policy: Policy) -> DataFrame:
         """Masters as they are stored: updated in this cycle, and created in it unless they were before."""
@@ -380,6 +383,10 @@ class Cycle:
     def _stored(self, table: str) -> DataFrame | None:
         return self.warehouse.read(table) if self.warehouse.has(table) else None
 
+    def _last_id(self, table: str, column: str) -> int:
+        noted = self.noted(LAST_ID, table, None if self.warehouse.has(table) else 0)
+        return highest(self.warehouse.read(table), column) if noted is None else noted
+
     def _position(self, table: str) -> tuple[int, int]:
         number, step = self.warehouse.progress(table, (0, STEPS[-1]))
         return number, STEPS.index(step)
@@ -399,29 +406,27 @@ class Cycle:
             return change.upsert(policy.master_table, self.stamped(edited, policy), ["master_id"])
 
     def _merge(
-        self,
-        change: Change,
-        policy: Policy,
-        matches: DataFrame,
-        unplaced: DataFrame | None = None,
-        grow_singletons: bool = False,
+        self, change: Change, policy: Policy, matches: DataFrame, *, place_all: bool, grow_singletons: bool = False
     ) -> None:
-        """Update the stored masters that have matches, and add new ones for the rest and for `unplaced` records."""
+        """Merge matches into their stored or new masters. With `place_all`, the other records become singletons."""
         name, table = policy.entity.name, policy.master_table
-        waiting, stored = self.warehouse.read(name, [OPEN]), self._stored(table)
-        if stored is None:
-            added = holders = pin(masters.new_masters(matches, waiting, policy))
-        else:
+        waiting, closed = self.warehouse.read(name, [OPEN]), self.noted(CLOSED, name)
+        placed, last_id = waiting.select("id").limit(0), self.last_master_id(policy)
+        if last_id:
+            stored = self.warehouse.read(table)
             updated = masters.absorb(stored, matches, waiting, policy, grow_singletons=grow_singletons)
             updated = change.upsert(table, self.stamped(updated, policy), ["master_id"])
-            founding = matches.join(updated, matches["matched_id_1"] == updated["reference_id"], "left_anti")
-            added = pin(masters.new_masters(founding, waiting, policy))
+            matches = matches.join(updated, matches["matched_id_1"] == updated["reference_id"], "left_anti")
             # A waiting record can only be in a master that was written since the last cycle was closed.
-            recent = stored.where(F.col("updated_cycle") > self.noted(CLOSED, name))
-            holders = recent.union(updated).unionByName(added, allowMissingColumns=True)
-        if unplaced is not None:
-            added = added.unionByName(masters.singletons(unplaced, masters.members(holders), policy))
-        change.append(table, self.stamped(masters.numbered(added, self.last_master_id(policy)), policy))
+            placed = masters.members(stored.where(F.col("updated_cycle") > closed).union(updated))
+        if not last_id or self.noted(FOUNDING, name) > closed:
+            placed = placed.union(self.warehouse.read(name, [DONE]).select("id"))
+            added = masters.new_masters(matches, self.warehouse.read(name), policy, placed if place_all else None)
+        else:
+            added = masters.singletons(waiting if place_all else waiting.limit(0), placed, policy)
+        added, count = pin_counted(added)
+        change.append(table, self.stamped(masters.numbered(added, last_id), policy))
+        change.progress[LAST_ID.format(table)] = last_id + count
 
     def _master_of_key(self, policy: Policy, after_cycle: int, *carry: str) -> DataFrame:
         entity, stored = policy.entity, self.warehouse.read(policy.master_table)
