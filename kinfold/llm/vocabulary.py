@@ -28,7 +28,7 @@ from kinfold.llm.ragged import Ragged
 ID_TYPE = np.dtype("<u4")
 
 _LARGEST_FILE_BYTES = 2**26
-_REMEMBERED_BYTES = 2**26
+_REMEMBERED_BYTES = 40 * 2**20
 _MOST_CHUNKS = 256
 _PIECES_PER_CALL = 2000
 
@@ -220,7 +220,7 @@ class _Tiktoken(_Library):
 _LIBRARIES = {".json": _Tokenizers, ".model": _SentencePiece, ".tiktoken": _Tiktoken}
 
 
-@lru_cache(maxsize=3)
+@lru_cache(maxsize=2)
 def _opened(vocabulary: Vocabulary) -> _Library:
-    """Python workers outlive their tasks, and keep the last few tokenizers with what those remember."""
+    """Python workers outlive their tasks, and keep the last two tokenizers with what those remember."""
     return _LIBRARIES[Path(vocabulary.name).suffix](vocabulary.content)
