@@ -3,8 +3,8 @@
 Byte triplets from a sliding window are hashed into buckets and counted. The digest records in which quartile each
 bucket's count lies, which small edits barely change, along with the text's length and the spread of the counts.
 
-A digest is lower-case hex: two digits for the length, one each for the first and second quartile as sixteenths of the
-third, then two bits per bucket. Digests are compared by column expressions, without Python.
+A digest is a binary value: a byte for the length, half a byte each for the first and second quartile as sixteenths of
+the third, then two bits per bucket. Digests are compared by column expressions, without Python.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ BUCKETS = 512
 _WINDOW_BYTES = 5
 _STEP_BYTES = 2**16
 _LENGTH_STEPS_PER_DOUBLING = 8
-_HEADER_DIGITS = 4
-_BUCKETS_PER_WORD = 32
+_HEADER_BYTES = 2
+_WORD_BYTES = 8
 _LOW_BITS = 0x5555555555555555
 
 # Odd constants that mix the bits of a 32-bit word.
@@ -41,7 +41,7 @@ def quartile_digests(docs: DataFrame, buckets: int = BUCKETS, text: str = "text"
     """
     if buckets.bit_count() != 1 or not 16 <= buckets <= 1024:
         raise ValueError(f"buckets must be a power of two from 16 to 1024, not {buckets}")
-    return derive(docs, text, lambda texts: [_digests(Ragged.of_bytes(texts), buckets)], f"`{name}` string")
+    return derive(docs, text, lambda texts: [_digests(Ragged.of_bytes(texts), buckets)], f"`{name}` binary")
 
 
 def difference(one: Column, other: Column) -> Column:
@@ -52,13 +52,13 @@ def difference(one: Column, other: Column) -> Column:
     The result is null if a digest is, or if their numbers of buckets differ.
     """
 
-    def apart(start: int, digits: int, most: int) -> Column:
-        return F.least(F.abs(_number(one, start, digits) - _number(other, start, digits)), F.lit(most)) / most
+    def apart(shift: int, mask: int, most: int) -> Column:
+        fields = [F.shiftright(_number(each, 1, _HEADER_BYTES), shift).bitwiseAND(mask) for each in (one, other)]
+        return F.least(F.abs(fields[0] - fields[1]), F.lit(most)) / most
 
     def words(digest: Column) -> Column:
-        digits = _BUCKETS_PER_WORD // 2
-        starts = F.sequence(F.lit(_HEADER_DIGITS + 1), F.length(digest), F.lit(digits))
-        return F.transform(starts, lambda start: _number(digest, start, digits))
+        starts = F.sequence(F.lit(_HEADER_BYTES + 1), F.length(digest), F.lit(_WORD_BYTES))
+        return F.transform(starts, lambda start: _number(digest, start, _WORD_BYTES))
 
     def word_difference(codes: Column, other_codes: Column) -> Column:
         changed = codes.bitwiseXOR(other_codes)
@@ -72,7 +72,7 @@ def difference(one: Column, other: Column) -> Column:
     body = F.aggregate(
         F.zip_with(words(one), words(other), word_difference), F.lit(0), lambda total, part: total + part
     )
-    header = apart(1, 2, 2 * _LENGTH_STEPS_PER_DOUBLING) / 2 + (apart(3, 1, 8) + apart(4, 1, 8)) / 8
+    header = apart(8, 0xFF, 2 * _LENGTH_STEPS_PER_DOUBLING) / 2 + (apart(4, 0xF, 8) + apart(0, 0xF, 8)) / 8
     return F.when(F.length(one) == F.length(other), F.least(body + F.ceil(header * buckets), 2 * buckets))
 
 
@@ -82,15 +82,15 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def _buckets(digest: Column) -> Column:
-    return 2 * (F.length(digest) - _HEADER_DIGITS)
+    return 4 * (F.length(digest) - _HEADER_BYTES)
 
 
-def _number(digest: Column, start: Column | int, digits: int) -> Column:
-    """Some hex digits as a signed 64-bit number. Unlike a text, a binary value is cut without a scan."""
-    return F.conv(F.substring(digest.cast("binary"), start, digits).cast("string"), 16, -10).cast("long")
+def _number(digest: Column, start: Column | int, size: int) -> Column:
+    """Up to eight bytes as a signed 64-bit number."""
+    return F.conv(F.hex(F.substring(digest, start, size)), 16, -10).cast("long")
 
 
-def _digests(texts: Ragged, buckets: int) -> list[str]:
+def _digests(texts: Ragged, buckets: int) -> list[bytes]:
     counts = _triplet_counts(texts, buckets)
     quartiles = np.sort(counts, axis=1)[:, buckets // 4 - 1 : -1 : buckets // 4]
     codes = sum((counts > quartile[:, None]).view(np.uint8) for quartile in quartiles.T)
@@ -98,7 +98,7 @@ def _digests(texts: Ragged, buckets: int) -> list[str]:
     length = np.floor(_LENGTH_STEPS_PER_DOUBLING * np.log2(texts.lengths + 1))
     ratios = np.minimum(16 * quartiles[:, :2] // np.maximum(quartiles[:, 2:], 1), 15)
     header = np.column_stack([length, ratios[:, 0] << 4 | ratios[:, 1]]).astype(np.uint8)
-    return [digest.tobytes().hex() for digest in np.hstack([header, body])]
+    return [digest.tobytes() for digest in np.hstack([header, body])]
 
 
 def _triplet_counts(texts: Ragged, buckets: int) -> np.ndarray:

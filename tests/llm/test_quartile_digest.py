@@ -40,14 +40,14 @@ def compared(spark, ones: list[str | None], others: list[str | None]) -> list[di
 @pytest.mark.parametrize("buckets", [16, BUCKETS])
 def test_digests_equal_those_made_by_hand(spark, buckets):
     rows = by_id(quartile_digests(documents(spark, ODD_TEXTS).coalesce(1), buckets))
-    assert [row["digest"] for row in rows] == [digest_by_hand(text, buckets) for text in ODD_TEXTS]
+    assert [row["digest"].hex() for row in rows] == [digest_by_hand(text, buckets) for text in ODD_TEXTS]
 
 
 def test_the_score_is_as_defined_and_bounded(spark):
     texts = [*ODD_TEXTS[:-3], *(doc["text"] for doc in stored("documents")[:8])]
     pairs = [(one, other) for one in texts for other in texts]
     for row, (one, other) in zip(compared(spark, *map(list, zip(*pairs))), pairs, strict=True):
-        assert row["difference"] == difference_by_hand(row["one"], row["other"])
+        assert row["difference"] == difference_by_hand(row["one"].hex(), row["other"].hex())
         assert 0 <= row["likeness"] <= 1 and (row["likeness"] == 1) == ((one or "") == (other or ""))
 
 
@@ -66,12 +66,12 @@ def test_likeness_falls_with_the_share_of_text_replaced(spark):
 
 def test_missing_or_unlike_digests_have_no_score(spark):
     pairs = spark.createDataFrame(
-        [(None, "0" * 12), ("0" * 12, None), ("0" * 12, "0" * 20)], "one string, other string"
+        [(None, bytes(6)), (bytes(6), None), (bytes(6), bytes(10))], "one binary, other binary"
     )
     assert [row[0] for row in pairs.select(likeness(pairs.one, pairs.other)).collect()] == [None] * 3
 
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     rows = by_id(quartile_digests(documents(spark, ["a", "a", "a"], [1, 1, None], digest=["x"] * 3), 16))
-    assert rows == [{"doc_id": doc_id, "digest": digest_by_hand("a", 16)} for doc_id in (None, 1, 1)]
+    assert rows == [{"doc_id": doc_id, "digest": bytes.fromhex(digest_by_hand("a", 16))} for doc_id in (None, 1, 1)]
     assert quartile_digests(documents(spark, [])).collect() == []
