@@ -66,12 +66,12 @@ class Field:
         """scores[node, label], given a row of feature numbers for each node."""
         return sum(self.weights.take(column, axis=0) for column in features.T)
 
-    def sum_product(self, forest: Forest, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    def sum_product(self, forest: Forest, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """marginals[node, label], the expected count of each transition, and the log partition function."""
-        nodes, potentials = len(features), np.exp(self.transitions)
+        nodes, potentials = len(scores), np.exp(self.transitions)
         # An extra last node with an extra last label stands above all roots.
         inside = np.zeros((nodes + 1, len(potentials)))
-        inside[:-1, :-1] = self.scores(features)
+        inside[:-1, :-1] = scores
         upward = []
         for level in reversed(forest.levels):
             scale = inside[level, :-1].max(axis=1, keepdims=True)
@@ -106,7 +106,10 @@ def fit(
     if not len(labels):
         raise ValueError("there are no labelled examples to learn from")
     n_labels, barred = allowed.shape[1], np.where(allowed, 0, _FORBIDDEN)
-    used, features = np.unique(features, return_inverse=True)
+    # Many nodes have the same row of features, which is then scored once.
+    as_values = np.ascontiguousarray(features).view(f"V{features.shape[1] * features.itemsize}").ravel()
+    _, distinct, row_of_node = np.unique(as_values, return_index=True, return_inverse=True)
+    used, rows = np.unique(features[distinct], return_inverse=True)
     seen = np.zeros(allowed.shape)
     np.add.at(seen, (np.append(labels, n_labels)[forest.parents], labels), 1)
 
@@ -114,13 +117,14 @@ def fit(
         return Field(parameters[: len(used)], parameters[len(used) :] + barred)
 
     def per_feature(amounts: np.ndarray) -> np.ndarray:
-        spread = (np.repeat(column, features.shape[1]) for column in amounts.T)
-        return np.column_stack([np.bincount(features.ravel(), column) for column in spread])
+        spread = (np.repeat(np.bincount(row_of_node, column), rows.shape[1]) for column in amounts.T)
+        return np.column_stack([np.bincount(rows.ravel(), column) for column in spread])
 
     observed = np.vstack([per_feature(np.eye(n_labels)[labels]), seen])
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        marginals, expected, log_partition = field_of(parameters).sum_product(forest, features)
+        field = field_of(parameters)
+        marginals, expected, log_partition = field.sum_product(forest, field.scores(rows)[row_of_node])
         value = log_partition - np.sum(parameters * observed) + penalty / 2 * np.sum(parameters**2)
         return value, np.vstack([per_feature(marginals), expected]) - observed + penalty * parameters
 

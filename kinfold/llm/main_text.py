@@ -29,7 +29,7 @@ BOILERPLATE, CONTENT, FRAME = range(3)
 _ALLOWED = np.array([[1, 0, 0], [1, 1, 0], [1, 1, 1], [1, 1, 1]], bool)
 
 
-def train_content_model(labelled: DataFrame, sample_pages: int = 2000, penalty: float = 1.0) -> crf.Field:
+def train_content_model(labelled: DataFrame, sample_pages: int = 3000, penalty: float = 1.0) -> crf.Field:
     """Learn from pages with their `html` and the main `text` that `extract_main_text` should give for it.
 
     At most `sample_pages` rows, drawn by hash, are collected for training.
@@ -59,7 +59,7 @@ def extract_main_text(pages: DataFrame, model: crf.Field, threshold: float = 0.5
 
     def extract(htmls: pa.Array) -> Columns:
         parsed = Pages(htmls.to_pylist())
-        marginals, _, _ = model.sum_product(parsed.forest, parsed.features()[0])
+        marginals, _, _ = model.sum_product(parsed.forest, model.scores(parsed.features()[0]))
         content = marginals[parsed.block_nodes, CONTENT]
         kept = (content > threshold).tolist()
         spans = [slice(*ends) for ends in pairwise(parsed.block_offsets)]

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property, lru_cache
 from itertools import compress
 
 import numpy as np
 
 from kinfold.llm.crf import Forest, numbered_features
-from kinfold.llm.dom import BLOCK_TAGS, Dom, attribute_values
+from kinfold.llm.dom import BLOCK_TAGS, HEADINGS, Dom, attribute_values
 
 # Words that authors use in class, id and role for the parts of a page around its article.
 PART_NAMES = {
@@ -28,6 +28,7 @@ ARTICLE_NAMES = "article body content entry main post prose story text"
 _TAG_NUMBERS = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
 _OUTER_TAGS = [_TAG_NUMBERS[tag] for tag in ("aside", "dialog", "footer", "form", "menu", "nav", "search")]
 _ARTICLE_TAGS = [_TAG_NUMBERS[tag] for tag in ("article", "main")]
+_HEADING_TAGS = [_TAG_NUMBERS[tag] for tag in HEADINGS]
 _HEADER = len(PART_NAMES)
 
 # "has-sidebar" and "tag-social" say nothing about what the element itself is.
@@ -81,53 +82,66 @@ class Pages:
         outer = np.isin(tags, _OUTER_TAGS) | (parts > 0) & (parts != _HEADER)
         header = (tags == _TAG_NUMBERS["header"]) | (parts == _HEADER)
         article = (np.isin(tags, _ARTICLE_TAGS) | (named_article > 0)) & ~outer
-
-        own_chars = self.per_node(map(len, self.texts))
-        own_links = self.per_node(self._link_chars)
-        chars, blocks = below(own_chars), below(self.per_node(1 for _ in self.texts))
+        own_chars, own_links = self.per_node(map(len, self.texts)), self.per_node(self._link_chars)
         in_article = above(article) > 0
-        # A first guess at how likely text is to be the article's, only used to find two landmarks of each page.
+
+        # A first guess at how likely text is to be the article's. It finds two landmarks of each page: the headline,
+        # and the core that holds the most prose.
         promise = 0.01 ** np.minimum(above(outer | header & ~in_article), 4) * np.where(in_article, 20, 1)
-        plain_heading = (tags == _TAG_NUMBERS["h1"]) * (np.minimum(own_chars, 40) - 0.9 * np.minimum(own_links, 40))
-        headline = self._places(plain_heading * promise)
+        rank = (tags == _TAG_NUMBERS["h1"]) + 1e-6 * (tags == _TAG_NUMBERS["h2"])
+        headline = self._places(promise * rank * (own_chars > 0) * np.where(own_links < own_chars, 1, 0.1))
         prose = (own_chars - own_links) * promise
         core = self._places(self._gathered(prose))
+        standing = _grade(self._share_of_best(promise, promise * (prose > 0)), 0.02, 0.5)
 
-        tag, part = (tags, len(BLOCK_TAGS)), _joint((parts, len(PART_NAMES) + 1), _flag(named_article))
-        role = (np.select([outer, header, article], [1, 2, 3]), 4)
-        size = _grade(chars, 1, 25, 80, 300, 1200)
-        links = _grade(below(own_links) / np.maximum(chars, 1), 0.01, 0.3, 0.6, 0.9)
-        stock = [len(text) < _SHORT_BLOCK_CHARS and bool(_STOCK_WORDING.search(text.lower())) for text in self.texts]
-        first_blocks = np.maximum.accumulate(self.block_nodes).searchsorted(np.arange(len(tags)))
-        opens_with_stock = _flag(np.append(stock, 0)[first_blocks] * blocks)
-        # A thread is a run of like elements that each hold several blocks.
-        alike = self._like_siblings(blocks > 1)
-        holds_run = _flag(np.bincount(self.forest.parents + 1, alike > 1, len(tags) + 1)[1:])
-        page_prose = below(prose)
-        share = page_prose / np.maximum(page_prose[self.roots[self.page_of_node]], 1e-12)
+        tag, role = (tags, len(BLOCK_TAGS)), (np.select([outer, header, article], [1, 2, 3]), 4)
+        size = _grade(below(own_chars), 1, 25, 80, 300, 1200)
+        links = _grade(below(own_links) / np.maximum(below(own_chars), 1), 0.01, 0.3, 0.6, 0.9)
         return numbered_features(
             tag,
-            part,
             core,
             headline,
+            standing,
+            _joint((parts, len(PART_NAMES) + 1), _flag(named_article)),
             _joint(core, headline),
+            _joint(core, links),
             _joint(role, core),
             _joint(role, headline),
+            _joint(role, _flag(in_article), _flag(below(article) - article), _flag(below(outer) - outer)),
             _joint(tag, links),
-            _joint(size, links),
             _joint(tag, _flag(own_chars)),
-            _joint(role, _flag(in_article), _flag(below(article) - article), _flag(below(outer) - outer)),
+            _joint(size, links),
             _joint(size, _flag(below(np.bincount(self._control_nodes, minlength=len(tags))))),
-            _joint(_grade(below(self.per_node(stock)) / np.maximum(blocks, 1), 0.01, 0.2, 0.9), _grade(blocks, 2, 4)),
-            _joint(opens_with_stock, _grade(blocks, 2, 4), headline),
-            _joint(_grade(alike, 2, 4), holds_run, headline),
-            _grade(share, 0.001, 0.1, 0.5, 0.9, 0.999),
+            _joint(standing, size),
+            _joint(standing, links),
+            _grade(self._share_of_best(below(prose), below(prose)), 0.001, 0.1, 0.5, 0.9, 0.999),
+            *self._block_features(headline),
         )
 
-    def _like_siblings(self, counted: np.ndarray) -> np.ndarray:
-        """For each counted node, how many counted ones have its parent, tag and attributes."""
-        nodes = self._nodes
-        return np.fromiter(map(Counter(compress(nodes, counted)).__getitem__, nodes), np.int64) * counted
+    def _block_features(self, headline: Codes) -> list[Codes]:
+        """How a node's blocks begin, are worded and repeat, which tells a thread of comments from a run of sections."""
+        below, count = self.forest.subtree_sums, len(self._nodes)
+        blocks = below(self.per_node(1 for _ in self.texts))
+        stock = [len(text) < _SHORT_BLOCK_CHARS and bool(_STOCK_WORDING.search(text.lower())) for text in self.texts]
+        first_blocks = np.maximum.accumulate(self.block_nodes).searchsorted(np.arange(count))
+
+        def opens_with(per_block: Sequence[bool]) -> Codes:
+            return _flag(np.append(per_block, False)[first_blocks] * blocks)
+
+        # Of the elements with several blocks, how many have the same parent, tag and attributes.
+        counted = (blocks > 1) & (self.forest.depths > 0)
+        alike = np.fromiter(map(Counter(compress(self._nodes, counted)).__getitem__, self._nodes), np.int64) * counted
+        holds_run = _flag(np.bincount(self.forest.parents + 1, alike > 1, count + 1)[1:])
+        headings = np.isin(self._tags[self.block_nodes], _HEADING_TAGS)
+        return [
+            _joint(_grade(below(self.per_node(stock)) / np.maximum(blocks, 1), 0.01, 0.2, 0.9), _grade(blocks, 2, 4)),
+            _joint(opens_with(stock), _grade(blocks, 2, 4), headline),
+            _joint(opens_with(headings), _grade(alike, 2, 4), holds_run, headline),
+        ]
+
+    def _share_of_best(self, values: np.ndarray, rivals: np.ndarray) -> np.ndarray:
+        """Each value over the greatest of the rivals in its page."""
+        return values / np.maximum(np.maximum.reduceat(rivals, self.roots)[self.page_of_node], 1e-12)
 
     def _gathered(self, amounts: np.ndarray) -> np.ndarray:
         """Leaves hand their amount to their parent, and every node shares half of what it then has with its parent."""

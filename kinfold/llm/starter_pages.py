@@ -30,7 +30,7 @@ _SEMANTIC_TAGS = {
 _WORDS = "a an el de la of to und lorem ipsum dolor amet tempor aliqua veniam nostrud voluptate consectetur".split()
 
 
-def starter_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 2000, seed: int = 0) -> DataFrame:
     """`count` rows of html and its main text."""
     pages = [_Layout(Random(f"{seed} {number}")).page() for number in range(count)]
     return spark.createDataFrame(pa.table(list(zip(*pages)), ["html", "text"]))
@@ -172,11 +172,17 @@ class _Layout:
                 *[lambda: self._some(inset)] * 4,
             )()
 
+        def section(depth: int) -> str:
+            heading = self._content(f"h{depth + 2}", 6) if has_headings else ""
+            inner = self._several(lambda: section(depth + 1), 6) if not depth and self._happens(0.15) else ""
+            return wrapping.format(heading + (inner or self._several(item, 4)))
+
         title = self._content(self._pick(*["h1"] * 6, "h2"), 12) if self._happens(0.9) else ""
         title = self._box("header", title) if title and self._happens(0.2) else title
-        section = self._pick(*["{}"] * 4, "<section>{}</section>", "<div>{}</div>")
-        body = self._content(paragraph, longest)
-        body += self._several(lambda: section.format(self._several(item, 6)), 3) if self._happens(0.85) else ""
+        wrapping, has_headings = self._pick("{}", "{}", "<section>{}</section>", "<div>{}</div>"), self._happens(0.5)
+        has_sections = self._happens(0.85)
+        body = self._content(paragraph, longest) if not has_sections or self._happens(0.8) else ""
+        body += self._several(lambda: section(0), 5) if has_sections else ""
         body = self._box("article", body) if self._happens(0.25) else body
         end = self._some(self._footer, lambda: self._comments(named=True)) if self._happens(0.3) else ""
         return self._box("article", title + body + end) if boxed else title + body + end

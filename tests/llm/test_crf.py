@@ -18,7 +18,7 @@ def test_marginals_equal_those_of_all_labellings():
     field, features = crf.Field(chance.normal(size=(5, 3)), chance.normal(size=(4, 3))), chance.integers(5, size=(8, 2))
     labellings = np.array(list(product(range(3), repeat=8)))
     weights = np.exp([score(each, field.scores(features), field.transitions, FOREST.parents) for each in labellings])
-    marginals, _, log_partition = field.sum_product(FOREST, features)
+    marginals, _, log_partition = field.sum_product(FOREST, field.scores(features))
     assert log_partition == pytest.approx(np.log(weights.sum()))
     assert marginals == pytest.approx(np.average(np.eye(3)[labellings], axis=0, weights=weights))
 
@@ -36,7 +36,7 @@ def test_viterbi_finds_the_best_of_all_labellings():
 def test_training_learns_what_only_the_edges_can_tell():
     features, labels = np.array([[1], [0], [0], [0], [0], [2], [2], [0]]), np.array([1, 1, 1, 1, 1, 0, 0, 0])
     field = crf.fit(FOREST, features, 4, labels, np.ones((3, 2), bool), penalty=0.01)
-    assert (field.sum_product(FOREST, features)[0][np.arange(8), labels] > 0.9).all()
+    assert (field.sum_product(FOREST, field.scores(features))[0][np.arange(8), labels] > 0.9).all()
     assert not field.weights[3].any()
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from kinfold.llm.dom import Dom
 from kinfold.llm.main_text import extract_main_text, train_content_model
+from kinfold.llm.page_features import Pages
 from kinfold.llm.queries import page_texts
 from kinfold.llm.starter_pages import starter_pages
 from tests.llm.samples import by_id, stored, tables
@@ -69,6 +70,13 @@ def test_blocks_are_read_as_a_browser_shows_them(page, blocks):
     assert [block.text for block in Dom.parse([page]).blocks] == blocks
 
 
+def test_a_page_looks_the_same_whatever_else_is_in_its_batch():
+    pages = ["", *LAYOUTS.values(), FIRST, "<div></div>"]
+    assert Pages(pages).features()[0].tolist() == [
+        row for page in pages for row in Pages([page]).features()[0].tolist()
+    ]
+
+
 def test_the_article_is_found_in_layouts_written_by_hand(spark, model):
     expected = f"Harbour reopens\n\n{FIRST}\n\nYes.\n\n{SECOND}"
     assert dict(zip(LAYOUTS, extracted(spark, model, list(LAYOUTS.values())))) == dict.fromkeys(LAYOUTS, expected)
