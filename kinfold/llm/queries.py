@@ -1,7 +1,7 @@
 """Ready-made jobs over the corpus tables of a folder: each applies one operator with its production settings.
 
-They report sizes and checksums where the operator's own output is bulky. Files that they write on the way go to a new
-folder under `spark.checkpoint.dir`, and tokenizer files come from the folder that TOKENIZER_DIR names.
+They report sizes and checksums where the operator's own output is bulky. Files that they write on the way lie under
+`spark.checkpoint.dir` until the application ends. Tokenizer files come from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from kinfold.llm.pii_patterns import PATTERNS
 from kinfold.llm.starter_pages import starter_pages
 from kinfold.llm.starter_spans import starter_spans
 from kinfold.llm.vocabulary import ID_TYPE, Vocabulary
-from kinfold.sources.scratch import scratch_folder
+from kinfold.sources.scratch import passing_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -24,7 +24,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store and read them back: where each one's ids lie, and their checksum."""
     docs, vocabulary = read_table(spark, folder, "documents"), Vocabulary.load(WORD_VOCABULARY)
-    store = token_store.write_token_store(docs, scratch_folder(spark, "tokens"), vocabulary, end_id=1)
+    store = token_store.write_token_store(docs, passing_folder(spark, "tokens"), vocabulary, end_id=1)
     return store.read().select("doc_id", "start", _n_tokens(), F.crc32("ids").alias("ids_crc32"), "stored_bytes")
 
 
@@ -42,7 +42,7 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to a web archive, then look up every URL in its index and fetch the records."""
     pages = read_table(spark, folder, "pages")
-    archive = warc.write_archive(pages, scratch_folder(spark, "archive"))
+    archive = warc.write_archive(pages, passing_folder(spark, "archive"))
     return archive.fetch(archive.captures_of(pages)).select(
         "page_id",
         F.length("payload").cast("long").alias("payload_bytes"),
@@ -89,7 +89,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_sequences(docs: DataFrame) -> DataFrame:
     """Sequences of up to 1,024 ids. Each piece of a document fills a sequence alone, so its `offset` there is 0."""
-    folder = scratch_folder(docs.sparkSession, "sequences")
+    folder = f"{passing_folder(docs.sparkSession, 'packing')}/sequences"
     return packing.pack_documents(docs, folder, Vocabulary.load(BYTE_VOCABULARY), end_id=0).select(
         "doc_id",
         "start",
