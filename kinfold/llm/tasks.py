@@ -48,7 +48,11 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], s
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(columns), schema=arrow_schema) for columns in task(batches))
+        # With one allocator, Arrow and numpy reuse each other's memory, and a worker hands it back after each task.
+        pa.set_memory_pool(pa.system_memory_pool())
+        for columns in task(batches):
+            yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     spark = rows.sparkSession
     if spark.conf.get(_BATCH_SETTING, None) is None:
