@@ -57,9 +57,6 @@ def local_settings(cores: int, memory: str, *, short_run: bool = False) -> dict[
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.buffer.pageSize": "1m",
-        # Hadoop starts a process for every local file it creates, so checksum and marker files are left out.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.ui.explainMode": "simple",
