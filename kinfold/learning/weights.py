@@ -53,21 +53,23 @@ class AgreementModel:
     """By class, column and level: the chance of that level."""
 
     @classmethod
-    def fit(cls, pairs: DataFrame, steps: int = 100) -> AgreementModel:
-        """Fit to pairs with a column `levels`, the result of `features.agreement_levels`."""
+    def fit(cls, pairs: DataFrame, tolerance: float = 1e-7) -> AgreementModel:
+        """Fit to pairs with a column `levels`, the result of `features.agreement_levels`, until no chance moves."""
         patterns = sorted(_pattern_weights(pairs).collect())
         counts = np.array([count for _, count in patterns], dtype=float)
         levels = np.array([levels for levels, _ in patterns], dtype=int).reshape(-1, len(COMPARED_COLUMNS))
         seen = np.eye(len(LEVELS))[levels]
         guess = np.array([[_AGREEING if c in same else _DISAGREEING for c in COMPARED_COLUMNS] for same in _CLASSES])
         shares, chances = np.full(len(_CLASSES), 1 / len(_CLASSES)), guess
-        for _ in range(steps):
+        while True:
             likelihood = shares * np.exp(np.einsum("pcl,kcl->pk", seen, np.log(chances)))
             claimed = likelihood / likelihood.sum(axis=1, keepdims=True) * counts[:, None]
             sizes = claimed.sum(axis=0) + _GUESS_WEIGHT
             shares = sizes / sizes.sum()
-            chances = (np.einsum("pk,pcl->kcl", claimed, seen) + _GUESS_WEIGHT * guess) / sizes[:, None, None]
-        return cls(shares, chances)
+            refitted = (np.einsum("pk,pcl->kcl", claimed, seen) + _GUESS_WEIGHT * guess) / sizes[:, None, None]
+            if np.abs(refitted - chances).max() < tolerance:
+                return cls(shares, refitted)
+            chances = refitted
 
     def score(self, levels: Column) -> Column:
         """The chance that a pair with these levels is one person."""
