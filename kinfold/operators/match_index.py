@@ -38,35 +38,34 @@ def candidates(known: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _keys(way: Alternative) -> Column:
-    """The identical columns, with one trigram from the prefix of each similar column; null if a value is missing."""
-
-    def extended(keys: Column, prefix: Column) -> Column:
-        parts = F.array(F.struct(keys.alias("keys"), prefix.alias("prefix")))
-        return F.flatten(F.transform(parts, lambda part: _combinations(part["keys"], part["prefix"])))
-
+    """The identical columns, with one signature of each similar column; null if a value is missing."""
     identical = compound_key(way.label, *map(F.col, way.equal))
     keys = F.when(identical.isNotNull(), F.array(F.xxhash64(identical)))
     for comparison in way.similar:
-        keys = extended(keys, _prefix(comparison))
+        keys = F.zip_with(F.array(keys), F.array(_signatures(comparison)), _combinations)[0]
     return keys
 
 
-def _combinations(keys: Column, prefix: Column) -> Column:
-    return F.flatten(F.transform(keys, lambda key: F.transform(prefix, lambda trigram: F.xxhash64(key, trigram))))
+def _combinations(ones: Column, others: Column) -> Column:
+    return F.flatten(F.transform(ones, lambda one: F.transform(others, lambda other: F.xxhash64(one, other))))
 
 
-def _prefix(comparison: Comparison) -> Column:
-    """In any fixed order, the first trigrams of two texts overlap if the texts are similar enough.
+def _signatures(comparison: Comparison) -> Column:
+    """In any fixed order, two texts that are similar enough share one of their first trigrams, or even a pair.
 
     This order is by hash, but with the trigrams at the edge of a word last, since those are the commonest.
     """
+    # Every text has two trigrams or more, so sharing just one gives a similarity of 1/3 at most.
+    shared = 2 if comparison.similarity > 0.34 else 1
 
     def rank(trigram: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(trigram), 3) - F.length(F.trim(trigram)).cast("long") * 2**61
 
-    def first(hashes: Column) -> Column:
-        size = F.array_size(hashes)
-        return F.slice(hashes, 1, (size - F.ceil(comparison.similarity * size - _SLACK) + 1).cast("int"))
+    def signatures(ranks: Column) -> Column:
+        size = F.array_size(ranks)
+        first = F.slice(ranks, 1, (size - F.ceil(comparison.similarity * size - _SLACK) + shared).cast("int"))
+        pairs = F.transform(first, lambda later, place: _combinations(F.slice(ranks, 1, place), F.array(later)))
+        return F.flatten(pairs) if shared == 2 else first
 
     ordered = F.sort_array(F.transform(trigrams(words(F.col(comparison.column))), rank))
-    return F.flatten(F.transform(F.array(ordered), first))
+    return F.transform(F.array(ordered), signatures)[0]

@@ -140,7 +140,7 @@ class Warehouse:
         with self.change() as change:
             for partition, folders in chosen.items():
                 change.append(table, self._current(table, folders), partition)
-            if chosen != partitions and upserts:
+            if chosen != partitions and joined_upserts:
                 change.hide(table, self._upserted_keys(table, joined_upserts))
             change.forget(table, [folder for folders in chosen.values() for folder in folders], joined_upserts)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 import pytest
 
@@ -64,7 +64,12 @@ def folders(tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(scope="session")
+def pytest_collection_modifyitems(items):
+    """Tests that wait for a job's result come late, so that those jobs run beside the other tests."""
+    items.sort(key=lambda test: ("idle" in test.fixturenames, "result" in test.fixturenames))
+
+
+@pytest.fixture(scope="session", autouse=True)
 def job_runs(request, spark, tight_spark, folders):
     """Runs the jobs of all selected tests a few at a time, as one small job cannot keep the cores busy."""
     jobs = all_jobs()
@@ -88,3 +93,9 @@ def job_runs(request, spark, tight_spark, folders):
 def result(job_runs, name, tables) -> list[dict]:
     """The rows of the job `name` on the input `tables`; both are parameters of the test."""
     return job_runs[name, tables].result()
+
+
+@pytest.fixture
+def idle(job_runs) -> None:
+    """For tests that count Spark's work: no other job is running."""
+    wait(job_runs.values())

@@ -167,6 +167,8 @@ def test_an_edit_that_matches_nothing_any_more_still_reaches_its_master_and_sale
 def test_a_rule_that_failed_once_is_retried_and_reviewed_before_the_merge(spark, monkeypatch, two_cycles):
     def failing(records, rules):
         matches = find_matches(records, rules)
+        if not any(root in file for file in records.inputFiles()):
+            return matches
         return matches.where(F.when(F.col("rule_number") == 1, F.raise_error("lost for the test")).isNull())
 
     root = Warehouse(spark).root

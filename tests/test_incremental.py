@@ -2,19 +2,25 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import replace
 from functools import partial
+from random import Random
+from string import ascii_lowercase
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from kinfold.jobs import all_jobs
+from kinfold.limits import SMALL_CLUSTER_LINKS
 from kinfold.model import CUSTOMER, SALES
-from kinfold.operators import loading, masters, match_index
+from kinfold.operators import cluster_shapes, loading, masters, match_index
 from kinfold.operators.matching import find_matches
 from kinfold.plans.cycle import LINKED_SALES, Cycle
 from kinfold.plans.resolution import loaded
 from kinfold.policies import CUSTOMERS, EXTRA_CUSTOMER_RULES
+from kinfold.rules import rules_from_config
 from kinfold.sources.inputs import Inputs
 from kinfold.sources.scratch import spool
 from kinfold.sources.warehouse import Warehouse
@@ -36,16 +42,18 @@ def rows_moved(spark, action: Callable[[], object]) -> int:
         context.removeJobTag(tag)
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    # Spark soon forgets the stages that it skipped.
-    run = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    stages = map(engine.statusStore().lastStageAttempt, run)
-    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+    jobs, moved = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag)), 0
+    for number in {stage for job in jobs for stage in job.stageIds}:
+        # Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = engine.statusStore().lastStageAttempt(number)
+            moved += stage.shuffleWriteRecords() + stage.outputRecords()
+    return moved
 
 
 def strangers(count: int) -> list[dict]:
-    return [named(number, uuid.uuid5(uuid.NAMESPACE_OID, str(number)).hex[:10]) for number in range(count)]
+    """Namesakes whose first names have nothing to do with each other."""
+    return [named(number, "".join(Random(number).choices(ascii_lowercase, k=10))) for number in range(count)]
 
 
 def test_the_watermarks_reach_the_staging_scan(spark, folders):
@@ -71,7 +79,8 @@ def test_a_later_cycle_writes_only_the_masters_and_sales_that_it_changes(either_
 
 
 def test_matching_records_always_share_an_index_key(spark, folders):
-    rules = (*CUSTOMERS.rules, *EXTRA_CUSTOMER_RULES)
+    loosest = {8: [["date_of_birth"], [{"column": "first_name", "similarity": 0.2}]]}
+    rules = (*CUSTOMERS.rules, *EXTRA_CUSTOMER_RULES, *rules_from_config(loosest))
     records = loaded(spark, folders["medium"], CUSTOMER)
     matches = find_matches(records, rules).collect()
     for rule in rules:
@@ -81,7 +90,7 @@ def test_matching_records_always_share_an_index_key(spark, folders):
 
 
 @pytest.mark.parametrize("stream", ["current", "arrivals", "alerts", "people"])
-def test_a_batch_of_one_row_costs_the_same_against_ten_times_the_state(spark, tmp_path, stream):
+def test_a_batch_of_one_row_costs_the_same_against_ten_times_the_state(spark, idle, tmp_path, stream):
     def cost(count: int) -> int:
         known = frame(spark, "stg_customer", strangers(count)).withColumnRenamed("id", "master_id")
         start = {
@@ -108,7 +117,7 @@ def test_a_batch_of_one_row_costs_the_same_against_ten_times_the_state(spark, tm
 
 
 @pytest.mark.parametrize("job", ["master_attribute_conflicts", "split_business_keys", "clusters_respecting_rejections"])
-def test_work_grows_with_a_crowd_and_not_with_its_pairs(spark, tmp_path_factory, job):
+def test_work_grows_with_a_crowd_and_not_with_its_pairs(spark, idle, tmp_path_factory, job):
     def cost(size: int) -> int:
         crowd = [
             row | {"first_name": "Ann", "last_name": row["first_name"], "phone_number": "1"} for row in strangers(size)
@@ -120,10 +129,10 @@ def test_work_grows_with_a_crowd_and_not_with_its_pairs(spark, tmp_path_factory,
         folder = write_tables(tmp_path_factory.mktemp("crowd"), tables)
         return rows_moved(spark, lambda: all_jobs()[job](spark, folder).collect())
 
-    assert cost(1600) <= 2.3 * cost(800)
+    assert 1600 < cost(1600) <= 2.3 * cost(800)
 
 
-def test_a_crowds_masters_are_not_compared_member_by_member(spark):
+def test_a_crowds_masters_are_not_compared_member_by_member(spark, idle):
     def cost(size: int) -> int:
         lineages = [(first, ",".join(map(str, [*range(first, size), 1000 + first]))) for first in range(size)]
         crowd = spark.createDataFrame(lineages, "reference_id long, merged_ids string")
@@ -132,17 +141,18 @@ def test_a_crowds_masters_are_not_compared_member_by_member(spark):
         )
         return rows_moved(spark, lambda: masters.sharing_a_member(pairs, crowd).collect())
 
-    assert cost(200) <= 4.2 * cost(100)
+    assert 200 < cost(200) <= 4.2 * cost(100)
 
 
 @pytest.mark.parametrize("job", ["match_chain_depth", "cluster_weak_links"])
-def test_a_long_chain_does_not_cost_a_pass_per_link(tight_spark, tmp_path, monkeypatch, job):
+def test_a_long_chain_does_not_cost_a_pass_per_link(spark, tmp_path, monkeypatch, job):
     chain = [person(n, "Ann", phone_number=f"5{n // 2}", address=f"{(n + 1) // 2} Row") for n in range(300)]
-    passes = []
-    monkeypatch.setattr("kinfold.operators.cluster_shapes.spool", lambda rows: passes.append(1) or spool(rows))
-    rows = all_jobs()[job](tight_spark, write_tables(tmp_path, {"stg_customer": chain})).collect()
+    session, spooled = spark.newSession(), []
+    session.conf.set(SMALL_CLUSTER_LINKS.setting, 7)
+    monkeypatch.setattr(cluster_shapes, "spool", lambda rows: spooled.append(rows.sparkSession) or spool(rows))
+    rows = all_jobs()[job](session, write_tables(tmp_path, {"stg_customer": chain})).collect()
     expected = {
         "match_chain_depth": [(n, 0, n, n - 1 if n else None) for n in range(300)],
         "cluster_weak_links": [(n, n + 1, 0, n + 1, 299 - n) for n in range(1, 298)],
     }
-    assert sorted(rows) == expected[job] and len(passes) < 30
+    assert sorted(rows) == expected[job] and 0 < spooled.count(session) < 30
