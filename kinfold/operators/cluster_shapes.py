@@ -128,7 +128,12 @@ def _walk(members: DataFrame, rejected: DataFrame, links: DataFrame, clusters: D
 def shortest_chains(members: DataFrame, rejected: DataFrame) -> DataFrame:
     """For every linked record, its `hops` from the cluster's first record and the neighbour on the way."""
     spanning = pin(spanning_pairs(members, rejected))
-    clusters = linked_clusters(spanning)
+    linked = linked_clusters(spanning)
+    clusters, is_second = linked.where(F.col("cluster_size") > 2), F.col("id") != F.col("cluster_id")
+    # Most clusters are a single pair, which needs no walk.
+    couples = linked.where(F.col("cluster_size") == 2).select(
+        "id", "cluster_id", is_second.cast("int"), F.when(is_second, F.col("cluster_id"))
+    )
     pair_counts = (
         members.join(clusters, "id")
         .groupBy("cluster_id", "block")
@@ -146,7 +151,7 @@ def shortest_chains(members: DataFrame, rejected: DataFrame) -> DataFrame:
     chains = _solve(links, F.array(*PAIR), graph_tasks.shortest_chains, "id", "hops", "via_id")
     if large is not None:
         chains = chains.unionByName(_walk(members, rejected, spanning, large).join(large.drop("cluster_size"), "id"))
-    return chains.select("id", "cluster_id", F.col("hops").cast("int"), "via_id")
+    return chains.select("id", "cluster_id", F.col("hops").cast("int"), "via_id").union(couples)
 
 
 def _bridges_by_joins(links: DataFrame, walk: DataFrame) -> DataFrame:

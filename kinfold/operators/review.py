@@ -42,12 +42,6 @@ def locate_decisions(decisions: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def rejected_matches(located: DataFrame) -> DataFrame:
-    """The distinct matches that located decisions hit, each with the time of its last rejection."""
-    hits = located.where(F.col("outcome") != NOT_FOUND)
-    return hits.groupBy(*MATCH).agg(F.max("last_decided_at").alias("last_decided_at"))
-
-
 def rejections(decisions: DataFrame) -> DataFrame:
     """The distinct matches that decisions reject wherever matches have the smaller id first."""
     ids = ("reference_id", "matched_id")
