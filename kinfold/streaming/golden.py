@@ -19,7 +19,7 @@ from kinfold.operators.thinning import spanning_pairs
 from kinfold.policies import CUSTOMERS, Policy
 from kinfold.session import side_by_side
 from kinfold.sources.inputs import Inputs
-from kinfold.sources.scratch import pin, spool
+from kinfold.sources.scratch import pin
 from kinfold.sources.warehouse import Change, Warehouse
 from kinfold.streaming.customers import CURRENT_CUSTOMERS, upsert_customers
 from kinfold.streaming.replay import both_deliveries, replay
@@ -44,11 +44,11 @@ def keep_people_current(
         stored = warehouse.read(CURRENT_CUSTOMERS, if_absent=arrived.schema)
 
         def clusters_of(records: DataFrame) -> DataFrame:
-            return spool(having_keys(members, having_keys(members, records.select("id")).select("cluster_id")))
+            return pin(having_keys(members, having_keys(members, records.select("id")).select("cluster_id")))
 
         def with_arrived(records: DataFrame) -> DataFrame:
             others = records.join(arrived, "id", "left_anti").select("id")
-            return spool(arrived.unionByName(having_keys(stored, others)))
+            return pin(arrived.unionByName(having_keys(stored, others)))
 
         dissolved = clusters_of(arrived)
         loose = with_arrived(dissolved)
@@ -59,7 +59,7 @@ def keep_people_current(
 
         reached = clusters_of(review.pair_ids(links).join(loose_ids, "id", "left_anti"))
         records = with_arrived(dissolved.union(reached))
-        regrouped = spool(components.clusters(records, links.union(reached)))
+        regrouped = pin(components.clusters(records, links.union(reached)))
 
         def store_people() -> None:
             change.delete(PEOPLE, dissolved.union(reached).select("cluster_id").distinct())
