@@ -4,6 +4,8 @@ import os
 import random
 from datetime import date, timedelta
 
+import pytest
+
 from kinfold.model import CUSTOMER, SALES, SUPPLIER
 from kinfold.operators.importing import import_files, ledger_table, rejects_table
 from kinfold.plans.imports import import_named_files
@@ -72,8 +74,10 @@ def test_only_a_carriage_return_outside_quotes_ends_the_line(spark, tmp_path):
     assert tuples(staged, "id", "country") == list(enumerate(endings.values(), start=1))
 
 
-def test_any_text_survives_the_import(spark, tmp_path):
-    chance = random.Random(0)
+@pytest.mark.parametrize("buffer_chars", [16, 128, 2**20])
+def test_any_text_survives_the_import_wherever_the_readers_buffer_ends(spark, tmp_path, buffer_chars):
+    chance, spark = random.Random(0), spark.newSession()
+    spark.conf.set("spark.sql.csv.parser.inputBufferSize", buffer_chars)
     rows = [
         ["s", *("".join(chance.choices('a ,"\r\n\\', k=chance.randrange(4))) for _ in range(6))] for _ in range(90_000)
     ]
