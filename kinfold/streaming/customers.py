@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +30,13 @@ SEEN_CUSTOMERS, DUPLICATE_ALERTS = "seen_customers", "duplicate_alerts"
 REVIEWED_MATCHES = "reviewed_matches"
 
 
-def upsert_customers(batch: DataFrame, change: Change) -> DataFrame:
-    """Store and return the current versions of the customers in a cleansed batch."""
+def upsert_customers(
+    batch: DataFrame, change: Change, combine: Callable[[DataFrame, DataFrame], DataFrame] = latest_versions
+) -> DataFrame:
+    """Store and return the current versions of the customers in a cleansed batch, as `combine` picks them."""
     rows = quarantine_blank_keys(change, batch, CURRENT_CUSTOMERS, CUSTOMER.key)
     versions = rows.withColumn("version_count", F.lit(1))
-    return upsert_combined(change, CURRENT_CUSTOMERS, versions, ["id"], latest_versions)
+    return upsert_combined(change, CURRENT_CUSTOMERS, versions, ["id"], combine)
 
 
 def keep_customers_current(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:

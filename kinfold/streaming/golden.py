@@ -17,13 +17,14 @@ from kinfold.operators.matching import block_members
 from kinfold.operators.survivorship import group_values
 from kinfold.operators.thinning import spanning_pairs
 from kinfold.policies import CUSTOMERS, Policy
+from kinfold.rules import check_rules
 from kinfold.session import side_by_side
 from kinfold.sources.inputs import Inputs
 from kinfold.sources.scratch import pin
 from kinfold.sources.warehouse import Change, Warehouse
 from kinfold.streaming.customers import CURRENT_CUSTOMERS, upsert_customers
 from kinfold.streaming.replay import both_deliveries, replay
-from kinfold.streaming.sinks import into_warehouse
+from kinfold.streaming.sinks import into_warehouse, latest_versions
 
 PEOPLE, PERSON_MEMBERS = "people", "person_members"
 
@@ -36,29 +37,37 @@ def keep_people_current(
     An edit can split its cluster, so the clusters of a batch's customers are dissolved. Their records are matched anew,
     among themselves and with the others that share an index key. Only clusters that this reaches are written.
     """
+    check_rules(policy.rules, staged.columns)
     rejected = review.rejections(decisions)
 
+    def indexed_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The keys outweigh their record, so they are added only as it is written."""
+        latest = latest_versions(stored.drop(match_index.KEYS), arrived)
+        return match_index.indexed(latest, policy.rules, *latest.columns)
+
     def apply(batch: DataFrame, change: Change) -> None:
-        arrived = upsert_customers(batch, change)
+        arrived = upsert_customers(batch, change, indexed_versions)
         members = warehouse.read(PERSON_MEMBERS, if_absent=StructType.fromDDL("id long, cluster_id long"))
         stored = warehouse.read(CURRENT_CUSTOMERS, if_absent=arrived.schema)
 
         def clusters_of(records: DataFrame) -> DataFrame:
             return pin(having_keys(members, having_keys(members, records.select("id")).select("cluster_id")))
 
-        def with_arrived(records: DataFrame) -> DataFrame:
-            others = records.join(arrived, "id", "left_anti").select("id")
-            return pin(arrived.unionByName(having_keys(stored, others)))
+        def stored_records(ids: DataFrame) -> DataFrame:
+            return pin(having_keys(stored.drop(match_index.KEYS), ids.select("id")))
 
         dissolved = clusters_of(arrived)
-        loose = with_arrived(dissolved)
-        loose_ids = Measured(loose.select("id")).join_side
-        near = match_index.candidates(stored, loose).join(loose_ids, "id", "left_anti")
-        compared = pin(on_sides(near, right=False).unionByName(on_sides(loose.drop(match_index.KEYS))))
+        freed = stored_records(dissolved.join(arrived, "id", "left_anti"))
+        loose = arrived.drop(match_index.KEYS).unionByName(freed)
+        loose_ids, compared = Measured(loose.select("id")).join_side, on_sides(loose)
+        if warehouse.has(CURRENT_CUSTOMERS):
+            sought = arrived.unionByName(match_index.indexed(freed, policy.rules, *freed.columns))
+            near = pin(match_index.candidates(stored, sought).join(loose_ids, "id", "left_anti"))
+            compared = on_sides(near, right=False).unionByName(compared)
         links = pin(spanning_pairs(block_members(compared, policy.rules), rejected))
 
         reached = clusters_of(review.pair_ids(links).join(loose_ids, "id", "left_anti"))
-        records = with_arrived(dissolved.union(reached))
+        records = loose.unionByName(stored_records(reached))
         regrouped = pin(components.clusters(records, links.union(reached)))
 
         def store_people() -> None:
@@ -69,8 +78,7 @@ def keep_people_current(
             warehouse.spark, store_people, lambda: change.upsert(PERSON_MEMBERS, regrouped["id", "cluster_id"], ["id"])
         )
 
-    cleansed = loading.cleanse(staged)
-    return into_warehouse(match_index.indexed(cleansed, policy.rules, *cleansed.columns), warehouse, PEOPLE, apply)
+    return into_warehouse(loading.cleanse(staged), warehouse, PEOPLE, apply)
 
 
 @job

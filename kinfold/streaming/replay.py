@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kinfold.model import Entity
 from kinfold.sources.inputs import Inputs
-from kinfold.sources.scratch import passing_folder
+from kinfold.sources.scratch import COMPRESSION, passing_folder
 from kinfold.sources.warehouse import Warehouse
 
 WAVES = 3
@@ -42,7 +42,7 @@ def replay(warehouse: Warehouse, job: Callable[..., DataStreamWriter], *tables:
     folders = [passing_folder(spark, "feed") for _ in tables]
     for waves in zip(*map(in_waves, tables)):
         for rows, folder in zip(waves, folders):
-            rows.write.mode("append").parquet(folder)
+            rows.write.mode("append").parquet(folder, compression=COMPRESSION)
         streams = [spark.readStream.schema(rows.schema).parquet(folder) for rows, folder in zip(waves, folders)]
         catch_up(job(Warehouse(spark, warehouse.root), *streams))
     return Warehouse(spark, warehouse.root)

@@ -4,6 +4,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable
 from contextlib import suppress
+from pathlib import Path
 from random import Random
 from string import ascii_lowercase
 
@@ -18,10 +19,12 @@ from kinfold.operators.masters import find_master_matches
 from kinfold.operators.matching import find_matches_between
 from kinfold.policies import CUSTOMERS, EXTRA_CUSTOMER_RULES
 from kinfold.sources.inputs import Inputs
-from kinfold.sources.scratch import spool
+from kinfold.sources.scratch import shared_folder, spool
 from kinfold.sources.warehouse import Warehouse
+from kinfold.streaming.golden import keep_people_current
 from tests.helpers import frame, tuples
 from tests.made_up import person
+from tests.test_streaming import Feed, restart
 
 
 def work_of(spark, action: Callable[[], object]) -> Counter:
@@ -72,6 +75,27 @@ def test_keys_too_many_to_broadcast_do_not_shuffle_a_record_each(spark, idle, br
     assert work["bytes"] < bytes_per_key * known.select(F.explode(match_index.KEYS)).count()
 
 
+def test_a_stream_of_people_keeps_index_keys_out_of_its_checkpoints(spark, idle, tmp_path):
+    def job(warehouse, rows):
+        decisions = frame(spark, "review_decisions", [])
+        return keep_people_current(warehouse, rows.withColumn("delivery", F.lit(1)), decisions)
+
+    def checkpoints() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("rdd-*/part-*"))
+
+    people, feed = long_named(range(100), 50), Feed(spark, tmp_path, "stg_customer")
+    keys = match_index.indexed(frame(spark, "stg_customer", people), CUSTOMERS.rules)
+    before = checkpoints()
+    feed.send(*people)
+    restart(spark, tmp_path, job, feed)
+    size = 0
+    for part in checkpoints() - before:
+        # Spark may be cleaning up at the same time.
+        with suppress(FileNotFoundError):
+            size += part.stat().st_size
+    assert size < 8 * keys.select(F.explode(match_index.KEYS)).count()
+
+
 def test_coarser_index_keys_lose_no_match(spark, folders):
     records = Inputs(spark, folders["small"]).staged(CUSTOMER)
     known, new = records.where("id % 3 > 0"), records.where("id % 3 = 0")
