@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kinfold.limits import BROADCAST_BYTES
 from kinfold.model import CUSTOMER
 from kinfold.operators import match_index
+from kinfold.operators.blocks import block_pairs, on_sides
 from kinfold.operators.masters import find_master_matches
 from kinfold.operators.matching import find_matches_between
 from kinfold.policies import CUSTOMERS, EXTRA_CUSTOMER_RULES
@@ -75,6 +76,15 @@ def test_keys_too_many_to_broadcast_do_not_shuffle_a_record_each(spark, idle, br
     assert work["bytes"] < bytes_per_key * known.select(F.explode(match_index.KEYS)).count()
 
 
+def test_members_without_a_pair_are_only_counted(spark, idle):
+    session, kept = broadcasting_at_most(spark, 10_000), []
+    block = F.when(F.col("id") < 2000, F.col("id") % 1000).otherwise(F.col("id"))
+    members = on_sides(session.range(50_000).withColumn("block", block))
+    work = work_of(spark, lambda: kept.extend(tuples(block_pairs(members).where("id_1 < id_2"))))
+    assert kept == [(n, n + 1000) for n in range(1000)]
+    assert work["rows"] < 60_000
+
+
 def test_a_stream_of_people_keeps_index_keys_out_of_its_checkpoints(spark, idle, tmp_path):
     def job(warehouse, rows):
         decisions = frame(spark, "review_decisions", [])
