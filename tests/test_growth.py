@@ -13,18 +13,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from kinfold.limits import BROADCAST_BYTES
-from kinfold.model import CUSTOMER
+from kinfold.model import CUSTOMER, SALES
 from kinfold.operators import match_index
 from kinfold.operators.blocks import block_pairs, on_sides
 from kinfold.operators.masters import find_master_matches
 from kinfold.operators.matching import find_matches_between
+from kinfold.plans.cycle import LINKED_SALES, Cycle
 from kinfold.policies import CUSTOMERS, EXTRA_CUSTOMER_RULES
 from kinfold.sources.inputs import Inputs
 from kinfold.sources.scratch import shared_folder, spool
 from kinfold.sources.warehouse import Warehouse
 from kinfold.streaming.golden import keep_people_current
 from tests.helpers import frame, tuples
-from tests.made_up import person
+from tests.made_up import person, staged
 from tests.test_streaming import Feed, restart
 
 
@@ -123,3 +124,14 @@ def test_reading_after_a_large_upsert_does_not_shuffle_the_untouched_rows(spark,
         change.upsert("rows", session.range(500).select(key, F.lit("new").alias("value")), ["key"])
     assert work_of(spark, lambda: read.extend(tuples(warehouse.read("rows"))))["rows"] < 2500
     assert read == [(n or None, "new" if n < 500 else "old") for n in range(20_000)]
+
+
+def test_sales_in_several_files_are_shuffled_once_on_their_way_to_a_master(spark, idle, tmp_path):
+    session, count = broadcasting_at_most(spark, 100), 40_000
+    sale = frame(session, "stg_sales", [staged(SALES, 0)]).withColumn("id", F.explode(F.expr(f"sequence(1L, {count})")))
+    keys = {"transaction_id": F.expr("sha2(string(id), 256)"), "customer_id": F.expr("concat('key', id % 5)")}
+    sale.withColumns(keys).repartition(4).write.parquet(str(tmp_path / "stg_sales.parquet"))
+    people = frame(session, "stg_customer", long_named(range(5), 9))
+    warehouse, sales = Warehouse(session), Inputs(session, str(tmp_path)).staged(SALES)
+    assert work_of(spark, lambda: Cycle(warehouse).run(people, sales))["rows"] < 1.2 * count
+    assert warehouse.read(LINKED_SALES).count() == count
