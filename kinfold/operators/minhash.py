@@ -3,6 +3,9 @@
 Texts that agree in a whole band are candidates, and candidates are checked exactly, so every pair returned is
 right. A pair of similarity s is missed with probability (1 - s ** rows) ** bands: with the defaults, 0.4% at
 0.7 and less than one in a million at 0.8. Texts with the same trigrams are never missed.
+
+Unlike texts that agree in a band by chance grow with the square of the table. The join rules them out by the `parity`
+of their trigrams, which loses no similar pair, so they are never shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.similarity import jaccard, trigrams
+from kinfold.functions.similarity import parity, spelling_similarity, trigrams
 from kinfold.functions.text import words
 from kinfold.operators.blocks import block_pairs, on_sides
 from kinfold.operators.matching import in_pair_order
@@ -20,6 +23,12 @@ from kinfold.sources.scratch import pin
 
 BANDS, ROWS = 64, 7
 
+# A whole record has too many trigrams for one parity, so they are split in two by their sign.
+_HALVES = {"low": lambda piece: piece < 0, "high": lambda piece: piece >= 0}
+
+# Makes rounding errors widen the filter rather than narrow it.
+_SLACK = 1e-9
+
 
 def _band_keys(hashes: Column, bands: int, rows: int) -> Column:
     """One key per band for a non-empty array of trigram hashes."""
@@ -37,6 +46,11 @@ def _band_keys(hashes: Column, bands: int, rows: int) -> Column:
     return keys(hashes)
 
 
+def _could_be_similar(threshold: float) -> Column:
+    unshared = sum(F.bit_count(F.col(f"{half}_1").bitwiseXOR(F.col(f"{half}_2"))) for half in _HALVES)
+    return unshared <= (1 - threshold) / (1 + threshold) * (F.col("size_1") + F.col("size_2")) + _SLACK
+
+
 def similar_texts(
     records: DataFrame, text: Column, threshold: float, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
@@ -45,18 +59,20 @@ def similar_texts(
     hashes = F.transform(trigrams(F.col("spelling")), lambda piece: F.xxhash64(piece))
     texts = pin(spelled.groupBy("spelling").agg(F.min("id").alias("id")).withColumn("trigrams", hashes))
     keys = _band_keys(F.col("trigrams"), bands, rows)
-    buckets = pin(texts.select("id", keys.alias("keys"))).select("id", F.explode("keys").alias("block"))
-    candidates = block_pairs(on_sides(buckets)).where(F.col("id_1") < F.col("id_2")).distinct()
+    parities = (parity(F.filter("trigrams", belongs)).alias(half) for half, belongs in _HALVES.items())
+    outlines = pin(texts.select("id", F.array_size("trigrams").alias("size"), *parities, keys.alias("block")))
+    candidates = (
+        block_pairs(on_sides(outlines.withColumn("block", F.explode("block"))), filtered=True)
+        .where((F.col("id_1") < F.col("id_2")) & _could_be_similar(threshold))
+        .select("id_1", "id_2")
+        .distinct()
+    )
     for side in (1, 2):
-        described = texts.toDF(*(f"{name}_{side}" for name in texts.columns))
+        described = texts["id", "spelling"].toDF(f"id_{side}", f"spelling_{side}")
         candidates = candidates.join(described.hint("merge"), f"id_{side}")
-    similar = pin(
-        candidates.select(
-            F.col("spelling_1").alias("spelling"),
-            F.col("spelling_2").alias("block"),
-            jaccard(F.col("trigrams_1"), F.col("trigrams_2")).alias("similarity"),
-        ).where(F.col("similarity") >= threshold)
-    )
+    one, other = F.col("spelling_1"), F.col("spelling_2")
+    scored = candidates.select(one, other, spelling_similarity(one, other)).toDF("spelling", "block", "similarity")
+    similar = pin(scored).where(F.col("similarity") >= threshold)
 
     # Each text is a block of its own records, which the records of the texts similar to it visit.
     at_home = spelled.select("id", F.col("spelling").alias("block"), F.lit(None).cast("double").alias("similarity"))

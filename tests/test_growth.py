@@ -18,6 +18,7 @@ from kinfold.operators import match_index
 from kinfold.operators.blocks import block_pairs, on_sides
 from kinfold.operators.masters import find_master_matches
 from kinfold.operators.matching import find_matches_between
+from kinfold.operators.minhash import similar_texts
 from kinfold.plans.cycle import LINKED_SALES, Cycle
 from kinfold.policies import CUSTOMERS, EXTRA_CUSTOMER_RULES
 from kinfold.sources.inputs import Inputs
@@ -107,6 +108,14 @@ def test_a_stream_of_people_keeps_index_keys_out_of_its_checkpoints(spark, idle,
     assert size < 8 * keys.select(F.explode(match_index.KEYS)).count()
 
 
+def test_texts_that_share_a_band_by_chance_are_not_shuffled(spark, idle):
+    def cost(count: int) -> int:
+        texts = spark.createDataFrame([(n, f"{word(0, 35)} {word(n + 1, 25)}") for n in range(count)], ["id", "text"])
+        return work_of(spark, lambda: similar_texts(texts, F.col("text"), 0.7).collect())["rows"]
+
+    assert 0 < cost(2000) <= 4.6 * cost(500)
+
+
 def test_coarser_index_keys_lose_no_match(spark, folders):
     records = Inputs(spark, folders["small"]).staged(CUSTOMER)
     known, new = records.where("id % 3 > 0"), records.where("id % 3 = 0")
