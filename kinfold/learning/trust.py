@@ -21,7 +21,7 @@ from kinfold.operators.loading import FORMS, STANDARD_FORMS, standardize
 from kinfold.operators.lookup import Lookup
 from kinfold.plans.resolution import Resolution
 from kinfold.policies import CUSTOMERS
-from kinfold.sources.scratch import spool
+from kinfold.sources.scratch import pin, spool
 
 _FACT = ("cluster_id", "attribute")
 _WITNESS = ("source_system", "attribute")
@@ -58,29 +58,47 @@ def customer_claims(clusters: DataFrame, customers: DataFrame) -> DataFrame:
     return claims(clusters, customers, CUSTOMERS.attributes, find_fillers(standardize(customers)))
 
 
+def _witnessed(stated: DataFrame) -> DataFrame:
+    """The claims about facts that several records speak of, and whether those disagree: `is_disputed`."""
+    witnesses, has_witness = F.sum("records").alias("witnesses"), F.col("witnesses") > 1
+    # Most people have one record. Their claims are dropped before any value is shuffled.
+    people = stated.groupBy(*_FACT).agg(witnesses).where(has_witness).select("cluster_id").distinct()
+    stated = Lookup(people, "cluster_id").attach(stated.select(*_FACT, "source_system", "value", "records"), "inner")
+    facts = stated.groupBy(*_FACT).agg(witnesses, (F.min("value") < F.max("value")).alias("is_disputed"))
+    return spool(Lookup(facts.where(has_witness).drop("witnesses"), *_FACT).attach(stated, "inner"))
+
+
 def source_trust(stated: DataFrame, passes: int = 3) -> Lookup:
-    """`trust` from 0 to 1 per source system and attribute, and the number of `people` that it rests on."""
-    stated = stated.where(F.col("grade") != _FILLER).dropna(subset=["source_system"])
-    weighed, all_sources = stated.withColumn("trust", F.lit(0.5)), Window.partitionBy("attribute")
+    """`trust` from 0 to 1 per source system and attribute, and the number of `people` that it rests on.
+
+    A value that all witnesses give is fully believed whatever their trust, so only disputes are weighed in each pass.
+    """
+    stated = _witnessed(stated.where(F.col("grade") != _FILLER).dropna(subset=["source_system"]))
+    disputed, agreeing = stated.where("is_disputed"), F.count_distinct("cluster_id")
+    agreed = stated.where(~F.col("is_disputed")).groupBy(*_WITNESS)
+    agreed = pin(agreed.agg(agreeing.cast("double").alias("belief"), agreeing.alias("people")))
+    weighed, all_sources = disputed.withColumn("trust", F.lit(0.5)), Window.partitionBy("attribute")
     average = (F.sum("belief").over(all_sources) + 1) / (F.sum("people").over(all_sources) + 2)
     shrunk = F.round((F.col("belief") + _PRIOR_PEOPLE * average) / (F.col("people") + _PRIOR_PEOPLE), 6)
     weight = F.sum(F.col("records") * F.col("trust"))
     for _ in range(passes):
         by_value = weighed.groupBy(*_FACT, "value").agg(weight.alias("backing"))
-        by_fact = weighed.groupBy(*_FACT).agg(weight.alias("heard"), F.sum("records").alias("witnesses"))
-        witnessed = Lookup(by_fact.where(F.col("witnesses") > 1), *_FACT)
+        by_fact = Lookup(weighed.groupBy(*_FACT).agg(weight.alias("heard")), *_FACT)
         # A record is no witness to itself, and a person counts once however many records they have.
         belief = (F.col("backing") - F.col("trust")) / (F.col("heard") - F.col("trust"))
         trust = Lookup(
-            witnessed.attach(weighed.join(by_value, [*_FACT, "value"]), "inner")
+            by_fact.attach(weighed, "inner")
+            .join(by_value, [*_FACT, "value"])
             .groupBy("cluster_id", *_WITNESS)
-            .agg((F.sum(belief * F.col("records")) / F.sum("records")).alias("belief"))
+            .agg((F.sum(belief * F.col("records")) / F.sum("records")).alias("belief"), F.lit(1).alias("people"))
+            .drop("cluster_id")
+            .unionByName(agreed)
             .groupBy(*_WITNESS)
-            .agg(F.sum("belief").alias("belief"), F.count("*").alias("people"))
+            .agg(F.sum("belief").alias("belief"), F.sum("people").alias("people"))
             .select(*_WITNESS, shrunk.alias("trust"), "people"),
             *_WITNESS,
         )
-        weighed = trust.attach(stated, "inner").drop("people")
+        weighed = trust.attach(disputed, "inner").drop("people")
     return trust
 
 
@@ -108,6 +126,8 @@ def most_trusted_values(stated: DataFrame, trust: Lookup, like: DataFrame, attri
     most_backed = -F.col("backing")
     votes = (
         trust.attach(stated)
+        # One shuffle serves both counts.
+        .repartition(*_FACT, "value")
         .groupBy(*_FACT, "grade", "value", "spelling")
         .agg(backing)
         .groupBy(*_FACT, "grade", "value")

@@ -12,6 +12,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from kinfold.learning.trust import source_trust
 from kinfold.limits import BROADCAST_BYTES
 from kinfold.model import CUSTOMER, SALES
 from kinfold.operators import match_index
@@ -116,6 +117,21 @@ def test_texts_that_share_a_band_by_chance_are_not_shuffled(spark, idle):
     assert 0 < cost(2000) <= 4.6 * cost(500)
 
 
+def test_further_passes_over_trust_cost_only_the_disputes(spark, idle):
+    number = F.col("id")
+    stated = spark.range(20_000).select(
+        F.floor(number / 2).alias("cluster_id"),
+        F.when(number % 2 == 0, "crm").otherwise("store").alias("source_system"),
+        F.lit("address").alias("attribute"),
+        F.lit(0).alias("grade"),
+        F.when(number < 20, number).otherwise(0).cast("string").alias("value"),
+        F.lit(1).alias("records"),
+    )
+    once, thrice = (work_of(spark, lambda passes=passes: source_trust(stated, passes))["rows"] for passes in (1, 3))
+    assert thrice - once < 1000
+    assert tuples(source_trust(stated).rows) == [("crm", "address", 0.999, 10_000), ("store", "address", 0.999, 10_000)]
+
+
 def test_coarser_index_keys_lose_no_match(spark, folders):
     records = Inputs(spark, folders["small"]).staged(CUSTOMER)
     known, new = records.where("id % 3 > 0"), records.where("id % 3 = 0")
