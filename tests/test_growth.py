@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from kinfold.learning.trust import source_trust
 from kinfold.limits import BROADCAST_BYTES
-from kinfold.model import CUSTOMER, SALES
+from kinfold.model import CUSTOMER, SALES, SUPPLIER
 from kinfold.operators import match_index
 from kinfold.operators.blocks import block_pairs, on_sides
+from kinfold.operators.importing import import_files
 from kinfold.operators.masters import find_master_matches
 from kinfold.operators.matching import find_matches_between
 from kinfold.operators.minhash import similar_texts
@@ -28,6 +29,7 @@ from kinfold.sources.warehouse import Warehouse
 from kinfold.streaming.golden import keep_people_current
 from tests.helpers import frame, tuples
 from tests.made_up import person, staged
+from tests.test_importing import deliver
 from tests.test_streaming import Feed, restart
 
 
@@ -132,6 +134,17 @@ def test_further_passes_over_trust_cost_only_the_disputes(spark, idle):
     assert tuples(source_trust(stated).rows) == [("crm", "address", 0.999, 10_000), ("store", "address", 0.999, 10_000)]
 
 
+def test_small_files_do_not_cost_a_task_each(spark, idle, tmp_path):
+    session, count = spark.newSession(), 300
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    for number in range(count):
+        deliver(tmp_path, SUPPLIER, f"{number}.csv", f"Header\na{number},,,,,,\nb{number},,,,,,\n")
+    warehouse = Warehouse(session)
+    assert work_of(spark, lambda: import_files(warehouse, str(tmp_path), SUPPLIER))["tasks"] < count
+    expected = enumerate((f"{letter}{number}" for number in range(count) for letter in "ab"), start=1)
+    assert tuples(warehouse.read("stg_supplier"), "id", "supplier_id") == list(expected)
+
+
 def test_coarser_index_keys_lose_no_match(spark, folders):
     records = Inputs(spark, folders["small"]).staged(CUSTOMER)
     known, new = records.where("id % 3 > 0"), records.where("id % 3 = 0")
