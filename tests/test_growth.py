@@ -21,6 +21,7 @@ from kinfold.operators.importing import import_files
 from kinfold.operators.masters import find_master_matches
 from kinfold.operators.matching import find_matches_between
 from kinfold.operators.minhash import similar_texts
+from kinfold.operators.spellings import near_spellings
 from kinfold.plans.cycle import LINKED_SALES, Cycle
 from kinfold.policies import CUSTOMERS, EXTRA_CUSTOMER_RULES
 from kinfold.sources.inputs import Inputs
@@ -111,6 +112,15 @@ def test_a_stream_of_people_keeps_index_keys_out_of_its_checkpoints(spark, idle,
     assert size < 8 * keys.select(F.explode(match_index.KEYS)).count()
 
 
+def test_spellings_that_meet_by_chance_are_not_shuffled(spark, idle):
+    def cost(count: int) -> int:
+        spellings = [("name", 0.8, word(n, 14, "abcde")) for n in range(count)]
+        values = on_sides(spark.createDataFrame(spellings, "scope string, threshold double, spelling string"))
+        return work_of(spark, lambda: near_spellings(values, many_scopes=False).collect())["rows"]
+
+    assert 0 < cost(16_000) <= 4.4 * cost(4000)
+
+
 def test_texts_that_share_a_band_by_chance_are_not_shuffled(spark, idle):
     def cost(count: int) -> int:
         texts = spark.createDataFrame([(n, f"{word(0, 35)} {word(n + 1, 25)}") for n in range(count)], ["id", "text"])
