@@ -68,10 +68,19 @@ def stream_import_sales_files(spark: SparkSession, folder: str) -> DataFrame:
 def keep_sales_linked(warehouse: Warehouse, staged: DataFrame, keys: Lookup) -> DataStreamWriter:
     """Upsert the latest version of each sale with its master. The stream needs a `delivery` number."""
 
+    def linked_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """Versions are chosen first, so that all keys are joined just once. A stored one keeps its master."""
+        arrived = arrived.withColumns({"stored_master_id": F.lit(None).cast("long"), "version_count": F.lit(1)})
+        stored = arrived.limit(0).unionByName(stored.withColumnRenamed("customer_master_id", "stored_master_id"), True)
+        return (
+            keys.attach(latest_versions(stored, arrived))
+            .withColumn("customer_master_id", F.coalesce("customer_master_id", "stored_master_id"))
+            .select(*LINKED_SALE, "delivery", "version_count")
+        )
+
     def apply(batch: DataFrame, change: Change) -> None:
-        linked = keys.attach(quarantine_blank_keys(change, batch, CURRENT_SALES, SALES.key))
-        versions = linked.select(*LINKED_SALE, "delivery", F.lit(1).alias("version_count"))
-        upsert_combined(change, CURRENT_SALES, versions, ["id"], latest_versions)
+        arrived = quarantine_blank_keys(change, batch, CURRENT_SALES, SALES.key)
+        upsert_combined(change, CURRENT_SALES, arrived, ["id"], linked_versions)
 
     return into_warehouse(loading.cleanse(staged), warehouse, CURRENT_SALES, apply)
 

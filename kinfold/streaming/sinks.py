@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kinfold.operators.lookup import having_keys
-from kinfold.sources.scratch import pin
+from kinfold.operators.sieve import Sieve
+from kinfold.sources.scratch import pin, pin_counted
 from kinfold.sources.warehouse import Change, Warehouse
 
 
@@ -45,20 +46,33 @@ def upsert_combined(
     """Write and return `combine(the stored rows with the keys of rows, rows)`. No other row is written."""
     stored = change.warehouse.read(table, if_absent=rows.schema)
     if change.warehouse.has(table):
-        stored = having_keys(stored, rows.select(*key))
-    return change.upsert(table, combine(stored, rows), key)
+        stored = pin(having_keys(stored, rows.select(*key)))
+        # Readers then have only the replaced keys to look out for, and not the new ones too.
+        change.delete(table, stored.select(*key))
+    return change.append(table, combine(stored, rows))
 
 
 def latest_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per id, the version edited last, or on a tie that of the later `delivery`; `version_count` adds up."""
     values = [name for name in arrived.columns if name not in ("id", "version_count")]
     latest = F.max_by(F.struct(*values), F.struct("updated_date", "delivery"))
-    return (
-        stored.unionByName(arrived)
-        .groupBy("id")
-        .agg(latest.alias("latest"), F.sum("version_count").cast("int").alias("version_count"))
-        .select("id", "latest.*", "version_count")
-    )
+    versions = stored.unionByName(arrived).select("id", *values, F.col("version_count").cast("int"))
+
+    def chosen(rivals: DataFrame) -> DataFrame:
+        return (
+            rivals.groupBy("id")
+            .agg(latest.alias("latest"), F.sum("version_count").cast("int").alias("version_count"))
+            .select("id", "latest.*", "version_count")
+        )
+
+    # Most ids have a single version, which need not be shuffled.
+    repeated, count = pin_counted(versions.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    if not count:
+        return versions
+    if not Sieve.can_hold(repeated, count):
+        return chosen(versions)
+    sieve = Sieve(repeated, count)
+    return sieve.stopped(versions).union(chosen(sieve.passing(versions)))
 
 
 def quarantine_blank_keys(change: Change, rows: DataFrame, table: str, key: str) -> DataFrame:

@@ -18,6 +18,7 @@ from kinfold.model import CUSTOMER, SALES, SUPPLIER
 from kinfold.operators import match_index
 from kinfold.operators.blocks import block_pairs, on_sides
 from kinfold.operators.importing import import_files
+from kinfold.operators.lookup import Lookup
 from kinfold.operators.masters import find_master_matches
 from kinfold.operators.matching import find_matches_between
 from kinfold.operators.minhash import similar_texts
@@ -28,6 +29,8 @@ from kinfold.sources.inputs import Inputs
 from kinfold.sources.scratch import shared_folder, spool
 from kinfold.sources.warehouse import Warehouse
 from kinfold.streaming.golden import keep_people_current
+from kinfold.streaming.sales import CURRENT_SALES, keep_sales_linked
+from kinfold.streaming.sinks import latest_versions
 from tests.helpers import frame, tuples
 from tests.made_up import person, staged
 from tests.test_importing import deliver
@@ -155,6 +158,21 @@ def test_small_files_do_not_cost_a_task_each(spark, idle, tmp_path):
     assert tuples(warehouse.read("stg_supplier"), "id", "supplier_id") == list(expected)
 
 
+def test_a_batch_of_sales_shuffles_the_customer_keys_once(spark, idle, tmp_path):
+    session, count = broadcasting_at_most(spark, 10_000), 5000
+    known = session.range(count).select(F.format_string("key%d", "id"), "id").toDF("customer_id", "customer_master_id")
+    keys, feed = Lookup(known, "customer_id"), Feed(session, tmp_path, "stg_sales")
+
+    def job(warehouse, rows):
+        return keep_sales_linked(warehouse, rows.withColumn("delivery", F.lit(1)), keys)
+
+    for number in (1, 2):
+        feed.send(staged(SALES, number, customer_id=f"key{number}"))
+        assert work_of(spark, lambda: restart(session, tmp_path, job, feed))["rows"] < 1.1 * count
+    linked = restart(session, tmp_path, job, feed).read(CURRENT_SALES)
+    assert tuples(linked, "id", "customer_master_id") == [(1, 1), (2, 2)]
+
+
 def test_coarser_index_keys_lose_no_match(spark, folders):
     records = Inputs(spark, folders["small"]).staged(CUSTOMER)
     known, new = records.where("id % 3 > 0"), records.where("id % 3 = 0")
@@ -183,3 +201,15 @@ def test_sales_in_several_files_are_shuffled_once_on_their_way_to_a_master(spark
     warehouse, sales = Warehouse(session), Inputs(session, str(tmp_path)).staged(SALES)
     assert work_of(spark, lambda: Cycle(warehouse).run(people, sales))["rows"] < 1.2 * count
     assert warehouse.read(LINKED_SALES).count() == count
+
+
+def test_rows_with_a_single_version_are_not_shuffled(spark, idle):
+    def versions(count: int, delivery: int):
+        values = {"updated_date": F.lit(1), "version_count": F.lit(1), "delivery": F.lit(delivery)}
+        return spark.range(count).withColumns({**values, "text": F.expr("sha1(string(id))")})
+
+    chosen, columns = [], ("id", "delivery", "version_count")
+    stored, arrived = versions(10, 2), versions(20_000, 1)
+    assert work_of(spark, lambda: chosen.extend(latest_versions(stored, arrived).collect()))["bytes"] < 15 * 20_000
+    expected = [(n, 2, 2) if n < 10 else (n, 1, 1) for n in range(20_000)]
+    assert sorted(tuple(row[name] for name in columns) for row in chosen) == expected
