@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kinfold.model import MATCH
 from kinfold.operators import masters
+from kinfold.operators.id_set import IdSet
 from kinfold.operators.review import mark_decided, pair_ids
 from kinfold.policies import Policy
 from kinfold.sources.scratch import spool
@@ -41,12 +42,10 @@ def replay(
     first, rejections = history.where(cycle == 1), history.where(is_rejected).select(*MATCH)
     decisions = decisions.select("reference_id", "matched_id", "rule_number").union(rejections)
     affected = spool(pair_ids(first.where(is_rejected)).distinct())
+    affected_ids = IdSet(affected)
 
-    def of_affected(matches: DataFrame, how: str = "left_semi") -> DataFrame:
-        return matches.join(affected.toDF("matched_id_1"), "matched_id_1", how)
-
-    founded = masters.new_masters(of_affected(first.where(~is_rejected)), records, policy)
-    alone = masters.singletons(records.join(affected, "id", "left_semi"), pair_ids(first.where(~is_rejected)), policy)
+    founded = masters.new_masters(affected_ids.inside(first.where(~is_rejected), "matched_id_1"), records, policy)
+    alone = masters.singletons(affected_ids.inside(records), pair_ids(first.where(~is_rejected)), policy)
     rebuilt, found = spool(founded.unionByName(alone)), first.select(*MATCH, is_rejected, cycle).limit(0)
 
     for number, grow_singletons in sorted(later_cycles.items()):
@@ -55,15 +54,14 @@ def replay(
         updated = spool(
             masters.absorb(rebuilt, matches.where(~is_rejected), new, policy, grow_singletons=grow_singletons)
         )
-        elsewhere = of_affected(merged, "left_anti")
+        affected_ids = IdSet(affected)
+        former, elsewhere = affected_ids.inside(merged, "matched_id_1"), affected_ids.outside(merged, "matched_id_1")
         if not grow_singletons:
             founders = stored.where(F.col("merged_ids").isNotNull()).select(F.col("reference_id").alias("matched_id_1"))
             elsewhere = elsewhere.join(founders, "matched_id_1", "left_semi")
-        touched = spool(
-            of_affected(merged).select("matched_id_2").union(matches.select("matched_id_2")).toDF("id").distinct()
-        )
+        touched = spool(former.select("matched_id_2").union(matches.select("matched_id_2")).toDF("id").distinct())
         placed = masters.members(updated).union(elsewhere.select("matched_id_2"))
-        alone = masters.singletons(new.join(touched, "id", "left_semi"), placed, policy)
+        alone = masters.singletons(IdSet(touched).inside(new), placed, policy)
         rebuilt = spool(rebuilt.join(updated, "reference_id", "left_anti").unionByName(updated).unionByName(alone))
         affected, found = affected.union(touched), found.unionByName(matches.withColumn("cycle", F.lit(number)))
     return Replay(affected, rebuilt, found)

@@ -12,7 +12,8 @@ from kinfold.jobs import job
 from kinfold.model import CUSTOMER, MATCH, SALES
 from kinfold.operators import masters, repair, review
 from kinfold.operators.components import linked_clusters
-from kinfold.operators.lookup import Lookup, having_keys
+from kinfold.operators.id_set import IdSet
+from kinfold.operators.lookup import Lookup
 from kinfold.operators.matching import block_members
 from kinfold.operators.numbering import highest
 from kinfold.operators.thinning import spanning_pairs
@@ -41,11 +42,12 @@ def unmerge(cycle: Cycle, policy: Policy, decisions: DataFrame) -> DataFrame:
     stored, history = warehouse.read(policy.master_table), warehouse.read(policy.match_table)
     merged_first = history.where((F.col("cycle") == 1) & ~F.col("is_rejected")).drop("is_rejected")
     withdrawn = pin(review.mark_decided(merged_first, decisions).where("is_rejected").select(history.columns))
-    history = history.join(withdrawn, "id", "left_anti").unionByName(withdrawn)
+    history = IdSet(withdrawn.select("id")).outside(history).unionByName(withdrawn)
 
     later_cycles = {number: number in cycle.noted(cycles.GROWN, name, []) for number in range(2, cycle.number + 1)}
     replayed = repair.replay(stored, history, warehouse.read(name), decisions, policy, later_cycles)
-    affected = pin(having_keys(stored, replayed.affected.toDF("reference_id")))
+    affected_ids = IdSet(replayed.affected)
+    affected = pin(affected_ids.inside(stored, "reference_id"))
     repairs = pin(masters.differences(affected, replayed.masters, policy, cycle.last_master_id(policy)))
     is_deleted = F.col("change") == masters.DELETED
     written = repairs.where(~is_deleted).join(
@@ -57,7 +59,8 @@ def unmerge(cycle: Cycle, policy: Policy, decisions: DataFrame) -> DataFrame:
         "to_be_merged": F.lit(False),
         "created_date": moment(cycle.time),
     }
-    found = replayed.matches.join(history, list(MATCH), "left_anti").withColumns(closed)
+    known = affected_ids.inside(history, "matched_id_1")
+    found = replayed.matches.join(known, list(MATCH), "left_anti").withColumns(closed)
     with cycle.step(name, "close") as change:
         recorded = change.upsert(policy.match_table, withdrawn.unionByName(found), ["id"], cycles.DONE)
         change.progress[cycles.LAST_ID.format(policy.match_table)] = max(last_match_id, highest(recorded, "id"))
@@ -148,7 +151,7 @@ def unmerge_after_later_cycles(
         cycle = Cycle(warehouse, number)
         cycle.run(*staged, inputs.decisions() if number > 1 else None)
     repairs = _as_masters(unmerge(cycle, CUSTOMERS, inputs.decisions()))
-    kept = warehouse.read(CUSTOMERS.master_table).join(repairs, "master_id", "left_anti")
+    kept = IdSet(repairs.select("master_id")).outside(warehouse.read(CUSTOMERS.master_table), "master_id")
     return with_sale_counts(repairs.union(kept.select(*MASTER_COLUMNS, F.lit(masters.KEPT))), warehouse)
 
 
