@@ -8,6 +8,7 @@ from kinfold.operators import masters
 from kinfold.operators.id_set import IdSet
 from kinfold.policies import CUSTOMERS
 from kinfold.sources.scratch import spool
+from kinfold.sources.warehouse import Warehouse
 from tests.helpers import frame, tuples
 from tests.made_up import person
 from tests.test_growth import broadcasting_at_most, work_of
@@ -51,3 +52,14 @@ def test_founding_masters_shuffles_only_records_with_a_match(spark, idle, record
     assert work_of(spark, found)["rows"] < COUNT / 4
     expected = [(n, f"{n},{n + 100}") for n in range(100)] + [(n, None) for n in range(201, COUNT)]
     assert sorted(row[:2] for row in added) == expected
+
+
+def test_reading_after_large_upserts_by_id_shuffles_no_row(spark, idle, session):
+    warehouse, read = Warehouse(session), []
+    for count, value in ((COUNT, "first"), (1000, "second"), (500, "third")):
+        with warehouse.change() as change:
+            change.upsert("rows", session.range(count).withColumn("value", F.lit(value)), ["id"])
+    with warehouse.change() as change:
+        change.delete("rows", session.range(10))
+    assert work_of(spark, lambda: read.extend(tuples(Warehouse(session, warehouse.root).read("rows"))))["rows"] < 100
+    assert read == [(n, "third" if n < 500 else "second" if n < 1000 else "first") for n in range(10, COUNT)]
