@@ -63,3 +63,19 @@ def test_reading_after_large_upserts_by_id_shuffles_no_row(spark, idle, session)
         change.delete("rows", session.range(10))
     assert work_of(spark, lambda: read.extend(tuples(Warehouse(session, warehouse.root).read("rows"))))["rows"] < 100
     assert read == [(n, "third" if n < 500 else "second" if n < 1000 else "first") for n in range(10, COUNT)]
+
+
+@pytest.fixture(scope="module")
+def golden(records):
+    """A singleton for each of the records, numbered like it."""
+    alone = masters.singletons(records, records.limit(0), CUSTOMERS)
+    return spool(alone.withColumn("master_id", F.col("reference_id")))
+
+
+def test_a_history_shuffles_only_the_versions_of_touched_masters(spark, idle, golden):
+    current, versions = masters.next_versions(None, golden, ["address"], 1), []
+    touched = golden.where("master_id < 20").withColumn("address", F.when(F.col("master_id") >= 10, F.col("address")))
+    work = work_of(spark, lambda: versions.extend(masters.next_versions(current, touched, ["address"], 2).collect()))
+    assert work["rows"] < 100
+    expected = [(n, 1, 2 if n < 10 else None) for n in range(COUNT)] + [(n, 2, None) for n in range(10)]
+    assert sorted(row[:3] for row in versions) == sorted(expected)
