@@ -86,8 +86,9 @@ def fold_duplicates(cycle: Cycle, policy: Policy, decisions: DataFrame | None =
     golden = masters.comparable_masters(stored, records, policy.rules)
     rejected = None if decisions is None else review.rejections(decisions)
     links = spanning_pairs(block_members(golden, policy.rules), rejected)
-    groups = linked_clusters(links).select(F.col("id").alias("reference_id"), "cluster_id")
-    grouped, survives = pin(stored.join(groups, "reference_id")), F.col("reference_id") == F.col("cluster_id")
+    groups = pin(linked_clusters(links).select(F.col("id").alias("reference_id"), "cluster_id"))
+    duplicates = IdSet(groups.select("reference_id")).inside(stored, "reference_id")
+    grouped, survives = pin(duplicates.join(groups, "reference_id")), F.col("reference_id") == F.col("cluster_id")
     survivors, retired = grouped.where(survives), grouped.where(~survives)
 
     gained = masters.members(retired, "cluster_id").subtract(masters.members(survivors, "cluster_id"))
@@ -95,16 +96,17 @@ def fold_duplicates(cycle: Cycle, policy: Policy, decisions: DataFrame | None =
     grown = pin(masters.absorb(survivors, gained, records, policy, grow_singletons=True))
     successors = Lookup(survivors.select("cluster_id", F.col("master_id").alias("successor_id")), "cluster_id")
     redirects = successors.attach(retired).select(F.col("master_id").alias("former_id"), "successor_id")
-    redirects = Lookup(redirects, "former_id")
+    redirects, retired_ids = Lookup(redirects, "former_id"), IdSet(retired.select("master_id"))
 
     def redirect(table: str, key: str, column: str) -> None:
         if warehouse.has(table):
             rows = warehouse.read(table)
+            rows = retired_ids.inside(rows, column) if retired_ids.is_small else rows
             moved = redirects.attach(rows.withColumnRenamed(column, "former_id"), "inner")
             change.upsert(table, moved.withColumnRenamed("successor_id", column).select(rows.columns), [key])
 
     with cycle.step(name, "close") as change:
-        written = survivors.join(grown, "master_id", "left_anti").unionByName(grown)
+        written = IdSet(grown.select("master_id")).outside(survivors, "master_id").unionByName(grown)
         _rewrite_masters(change, cycle, policy, written, retired)
         redirect(redirect_table, "retired_id", "master_id")
         change.append(redirect_table, redirects.rows.toDF("retired_id", "master_id"))

@@ -1,11 +1,15 @@
 """Steps that concern few of the stored rows do not shuffle the others. All records are made up."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from kinfold.model import MATCH
 from kinfold.operators import masters
 from kinfold.operators.id_set import IdSet
+from kinfold.plans.corrections import fold_duplicates
+from kinfold.plans.cycle import LINKED_SALES, Cycle
 from kinfold.policies import CUSTOMERS
 from kinfold.sources.scratch import spool
 from kinfold.sources.warehouse import Warehouse
@@ -79,3 +83,16 @@ def test_a_history_shuffles_only_the_versions_of_touched_masters(spark, idle, go
     assert work["rows"] < 100
     expected = [(n, 1, 2 if n < 10 else None) for n in range(COUNT)] + [(n, 2, None) for n in range(10)]
     assert sorted(row[:3] for row in versions) == sorted(expected)
+
+
+def test_folding_masters_shuffles_only_the_sales_that_move(spark, idle, session, golden):
+    policy, warehouse, sales = replace(CUSTOMERS, rules=CUSTOMERS.numbered(3)), Warehouse(session), 10 * COUNT
+    cycle, originals = Cycle(warehouse), golden.where("master_id < 200")
+    copies = originals.withColumns({name: F.col(name) + 200 for name in ("master_id", "reference_id")})
+    stored = cycle.stamped(originals.union(copies), policy)
+    with cycle.step("customer", "close") as change:
+        change.replace("customer", stored.withColumnRenamed("reference_id", "id"))
+        change.replace(policy.master_table, stored)
+        change.replace(LINKED_SALES, session.range(sales).withColumn("customer_master_id", F.col("id")))
+    assert work_of(spark, lambda: fold_duplicates(cycle, policy))["rows"] < sales / 2
+    assert tuples(warehouse.read(LINKED_SALES)) == [(n, n - 200 if 200 <= n < 400 else n) for n in range(sales)]
