@@ -96,3 +96,12 @@ def test_folding_masters_shuffles_only_the_sales_that_move(spark, idle, session,
         change.replace(LINKED_SALES, session.range(sales).withColumn("customer_master_id", F.col("id")))
     assert work_of(spark, lambda: fold_duplicates(cycle, policy))["rows"] < sales / 2
     assert tuples(warehouse.read(LINKED_SALES)) == [(n, n - 200 if 200 <= n < 400 else n) for n in range(sales)]
+
+
+def test_absorbing_many_matches_shuffles_no_other_master(spark, idle, golden, matches, records):
+    def absorb() -> None:
+        grown.extend(masters.absorb(golden, matches, records, CUSTOMERS, grow_singletons=True).collect())
+
+    grown = []
+    assert work_of(spark, absorb)["rows"] < COUNT / 4
+    assert sorted((row.master_id, row.merged_ids) for row in grown) == [(n, f"{n},{n + 100}") for n in range(100)]
