@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinfold.model import MATCH
 from kinfold.operators import masters
+from kinfold.operators.blocks import Blocks, on_sides
 from kinfold.operators.id_set import IdSet
 from kinfold.plans.corrections import fold_duplicates
 from kinfold.plans.cycle import LINKED_SALES, Cycle
@@ -105,3 +106,10 @@ def test_absorbing_many_matches_shuffles_no_other_master(spark, idle, golden, ma
     grown = []
     assert work_of(spark, absorb)["rows"] < COUNT / 4
     assert sorted((row.master_id, row.merged_ids) for row in grown) == [(n, f"{n},{n + 100}") for n in range(100)]
+
+
+def test_a_member_on_both_sides_is_shuffled_once(spark, idle):
+    rows = spark.range(COUNT).withColumn("block", F.nullif(F.floor(F.col("id") / 2), F.lit(0)))
+    blocks, pairs = Blocks(spool(on_sides(rows))), []
+    assert work_of(spark, lambda: pairs.extend(tuples(blocks.ordinary_pairs())))["rows"] <= COUNT
+    assert pairs == [(n, n - n % 2 + place) for n in range(2, COUNT) for place in (0, 1)]
