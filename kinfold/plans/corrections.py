@@ -61,13 +61,14 @@ def unmerge(cycle: Cycle, policy: Policy, decisions: DataFrame) -> DataFrame:
     }
     known = affected_ids.inside(history, "matched_id_1")
     found = replayed.matches.join(known, list(MATCH), "left_anti").withColumns(closed)
+    was_linked = cycle.noted(cycles.LINKED, name) == cycle.noted(cycles.CLOSED, name)
     with cycle.step(name, "close") as change:
         recorded = change.upsert(policy.match_table, withdrawn.unionByName(found), ["id"], cycles.DONE)
         change.progress[cycles.LAST_ID.format(policy.match_table)] = max(last_match_id, highest(recorded, "id"))
         _rewrite_masters(change, cycle, policy, written, repairs.where(is_deleted))
         change.progress[cycles.LINKED.format(name)] = 0
     if name == CUSTOMER.name and warehouse.has(cycles.LINKED_SALES):
-        cycle.link()
+        cycle.link(masters.members(affected).union(masters.members(repairs)) if was_linked else None)
     return repairs
 
 

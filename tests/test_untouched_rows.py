@@ -5,17 +5,17 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from kinfold.model import MATCH
+from kinfold.model import MATCH, SALES
 from kinfold.operators import masters
 from kinfold.operators.blocks import Blocks, on_sides
 from kinfold.operators.id_set import IdSet
 from kinfold.plans.corrections import fold_duplicates
-from kinfold.plans.cycle import LINKED_SALES, Cycle
+from kinfold.plans.cycle import CLOSED, CUSTOMER_KEYS, LINKED_SALES, Cycle
 from kinfold.policies import CUSTOMERS
 from kinfold.sources.scratch import spool
 from kinfold.sources.warehouse import Warehouse
 from tests.helpers import frame, tuples
-from tests.made_up import person
+from tests.made_up import person, staged
 from tests.test_growth import broadcasting_at_most, work_of
 
 COUNT = 4000
@@ -113,3 +113,32 @@ def test_a_member_on_both_sides_is_shuffled_once(spark, idle):
     blocks, pairs = Blocks(spool(on_sides(rows))), []
     assert work_of(spark, lambda: pairs.extend(tuples(blocks.ordinary_pairs())))["rows"] <= COUNT
     assert pairs == [(n, n - n % 2 + place) for n in range(2, COUNT) for place in (0, 1)]
+
+
+@pytest.fixture
+def unlinked(session, records, golden) -> Warehouse:
+    """A closed first cycle, in which every customer has a sale of the same id that is still to be linked."""
+    warehouse = Warehouse(session)
+    cycle, sale = Cycle(warehouse), frame(session, "stg_sales", [staged(SALES, 0)]).first().asDict()
+    with cycle.step("customer", "close") as change:
+        change.replace("customer", records)
+        change.replace(CUSTOMERS.master_table, cycle.stamped(golden, CUSTOMERS))
+        change.progress[CLOSED.format("customer")] = 1
+    sale |= {name: F.col(name) for name in ("id", "customer_id")}
+    sales = records.select(*(F.lit(sale[f.name]).cast(f.dataType).alias(f.name) for f in SALES.staging_schema))
+    cycle.load(sales, SALES.name, SALES.key)
+    return warehouse
+
+
+def test_a_later_link_shuffles_only_the_keys_that_can_have_moved(spark, idle, session, unlinked, golden):
+    Cycle(unlinked, 1).link()
+    cycle, added = Cycle(unlinked, 2), golden.where("master_id = 7").withColumn("master_id", F.col("master_id") + COUNT)
+    with cycle.step("customer", "close") as change:
+        change.append(CUSTOMERS.master_table, cycle.stamped(added, CUSTOMERS))
+    assert work_of(spark, cycle.link)["rows"] < 100
+    assert tuples(unlinked.read(LINKED_SALES).where("id != customer_master_id"), "id") == [(7,)]
+
+    with unlinked.change() as change:
+        change.delete(CUSTOMERS.master_table, added.select("master_id"))
+    assert work_of(spark, lambda: cycle.link(session.range(7, 8)))["rows"] < 100
+    assert tuples(unlinked.read(CUSTOMER_KEYS), "customer_master_id") == [(n,) for n in range(COUNT)]
