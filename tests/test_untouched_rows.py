@@ -17,6 +17,7 @@ from kinfold.sources.warehouse import Warehouse
 from tests.helpers import frame, tuples
 from tests.made_up import person, staged
 from tests.test_growth import broadcasting_at_most, work_of
+from tests.test_incremental import rows_moved
 
 COUNT = 4000
 
@@ -142,3 +143,11 @@ def test_a_later_link_shuffles_only_the_keys_that_can_have_moved(spark, idle, se
         change.delete(CUSTOMERS.master_table, added.select("master_id"))
     assert work_of(spark, lambda: cycle.link(session.range(7, 8)))["rows"] < 100
     assert tuples(unlinked.read(CUSTOMER_KEYS), "customer_master_id") == [(n,) for n in range(COUNT)]
+
+
+def test_linking_writes_no_scratch_copy_of_the_sales(spark, idle, unlinked):
+    columns, moved = unlinked.read(SALES.name).columns, []
+    shuffled = work_of(spark, lambda: moved.append(rows_moved(spark, Cycle(unlinked).link)))["rows"]
+    assert moved[0] - shuffled == sum(unlinked.read(name).count() for name in (SALES.name, LINKED_SALES, CUSTOMER_KEYS))
+    assert tuples(unlinked.read(LINKED_SALES), "id", "customer_master_id") == [(n, n) for n in range(COUNT)]
+    assert unlinked.read(SALES.name).columns == columns
