@@ -151,3 +151,17 @@ def test_linking_writes_no_scratch_copy_of_the_sales(spark, idle, unlinked):
     assert moved[0] - shuffled == sum(unlinked.read(name).count() for name in (SALES.name, LINKED_SALES, CUSTOMER_KEYS))
     assert tuples(unlinked.read(LINKED_SALES), "id", "customer_master_id") == [(n, n) for n in range(COUNT)]
     assert unlinked.read(SALES.name).columns == columns
+
+
+def test_numbering_masters_shuffles_only_their_ids(spark, idle, golden):
+    is_merged, numbered = F.col("reference_id") % 3 == 0, []
+    added = golden.drop("master_id").withColumn("merged_ids", F.when(is_merged, "1,2"))
+    assert work_of(spark, lambda: numbered.extend(masters.numbered(added, 7).collect()))["bytes"] < 20 * COUNT
+    expected = enumerate(sorted(range(COUNT), key=lambda n: (n % 3 > 0, n)), start=8)
+    assert sorted((row.master_id, row.reference_id) for row in numbered) == list(expected)
+
+
+@pytest.mark.parametrize("ids", [[-(2**63), -64, -1, 0, 63, 64, 2**63 - 1], [None, 1], [1, 1, 2]])
+def test_extreme_null_and_repeated_references_are_numbered_without_gaps(spark, ids):
+    added = spark.createDataFrame([(n, None) for n in reversed(ids)], "reference_id long, merged_ids string")
+    assert tuples(masters.numbered(added, 0), "master_id", "reference_id") == list(enumerate(ids, start=1))
