@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinfold.model import MATCH, SALES
-from kinfold.operators import masters
+from kinfold.operators import loading, masters
 from kinfold.operators.blocks import Blocks, on_sides
 from kinfold.operators.id_set import IdSet
 from kinfold.plans.corrections import fold_duplicates
@@ -165,3 +165,14 @@ def test_numbering_masters_shuffles_only_their_ids(spark, idle, golden):
 def test_extreme_null_and_repeated_references_are_numbered_without_gaps(spark, ids):
     added = spark.createDataFrame([(n, None) for n in reversed(ids)], "reference_id long, merged_ids string")
     assert tuples(masters.numbered(added, 0), "master_id", "reference_id") == list(enumerate(ids, start=1))
+
+
+def test_a_later_load_does_not_shuffle_the_stored_ids(spark, idle, records):
+    later = {"id": F.col("id") + COUNT - 1, "updated_date": F.expr("updated_date + interval 1 day")}
+    delivered, outcomes = records.where("id < 2").withColumns(later), []
+
+    def load() -> None:
+        outcomes.extend(tuples(loading.sort_staged(delivered, records, "customer_id")[0], "id", "outcome"))
+
+    assert work_of(spark, load)["rows"] < 100
+    assert outcomes == [(COUNT - 1, loading.ID_CONFLICT), (COUNT, loading.LOADED)]
