@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinfold.model import MATCH, SALES
-from kinfold.operators import loading, masters
+from kinfold.operators import loading, masters, match_index
 from kinfold.operators.blocks import Blocks, on_sides
 from kinfold.operators.id_set import IdSet
 from kinfold.plans.corrections import fold_duplicates
@@ -176,3 +176,11 @@ def test_a_later_load_does_not_shuffle_the_stored_ids(spark, idle, records):
 
     assert work_of(spark, load)["rows"] < 100
     assert outcomes == [(COUNT - 1, loading.ID_CONFLICT), (COUNT, loading.LOADED)]
+
+
+def test_new_index_keys_are_shuffled_for_the_sieve_and_the_join_only(spark, idle, records):
+    known, new = (match_index.indexed(records.where(part), CUSTOMERS.rules) for part in ("id < 2", "id % 20 = 1"))
+    found = []
+    work = work_of(spark, lambda: found.extend(tuples(match_index.candidates(known, new), "id")))
+    assert found == [(1,)]
+    assert work["rows"] < 2.2 * new.select(F.explode(match_index.KEYS)).count()
