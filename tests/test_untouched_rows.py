@@ -184,3 +184,11 @@ def test_new_index_keys_are_shuffled_for_the_sieve_and_the_join_only(spark, idle
     work = work_of(spark, lambda: found.extend(tuples(match_index.candidates(known, new), "id")))
     assert found == [(1,)]
     assert work["rows"] < 2.2 * new.select(F.explode(match_index.KEYS)).count()
+
+
+def test_a_change_feed_shuffles_only_the_touched_masters(spark, idle, golden):
+    touched, changes = spool(golden.where("master_id < 10").withColumn("address", F.lit("1 Row"))), []
+    work = work_of(spark, lambda: changes.extend(masters.attribute_changes(golden, touched, ["address"]).collect()))
+    assert work["rows"] < 100
+    expected = [(n, masters.UPDATED, "1 Row") for n in range(10)]
+    assert sorted((row.master_id, row.change, row.new_value) for row in changes) == expected
