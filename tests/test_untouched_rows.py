@@ -192,3 +192,11 @@ def test_a_change_feed_shuffles_only_the_touched_masters(spark, idle, golden):
     assert work["rows"] < 100
     expected = [(n, masters.UPDATED, "1 Row") for n in range(10)]
     assert sorted((row.master_id, row.change, row.new_value) for row in changes) == expected
+
+
+def test_a_delivery_as_large_as_the_master_costs_no_index_keys(spark, idle, golden, records):
+    known, new, found = golden.where("master_id < 300"), records.where("id between 299 and 598"), []
+    rules = CUSTOMERS.numbered(4)
+    work = work_of(spark, lambda: found.extend(tuples(masters.find_master_matches(known, records, new, rules))))
+    assert found == [(299, 299, 4)]
+    assert work["rows"] < match_index.indexed(new, rules).select(F.explode(match_index.KEYS)).count()
